@@ -23,7 +23,7 @@ from saldo.tables import FORM_101, FORM_101_AMOUNTS
 
 def encodings(files: DataFrame) -> DataFrame:
     """Each file's encoding, and how many bytes, characters and Cyrillic characters it holds."""
-    cyrillic = F.regexp_replace("text", r"[^Ѐ-ӿ]++", "")
+    cyrillic = F.regexp_replace("text", r"[^\x{400}-\x{4FF}]++", "")
     return with_text(files).select(
         "file_id",
         "encoding",
