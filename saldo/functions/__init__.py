@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM."""
+"""Expressions over columns. All of them run in the JVM.
+
+``values`` and ``csv_text`` build SQL text rather than Column objects. A load instantiates them for
+every column of every table, and a Column costs several calls into the JVM per operator.
+"""

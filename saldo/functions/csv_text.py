@@ -1,4 +1,4 @@
-"""Splitting CSV text that is held in a column.
+"""Splitting CSV text that is held in a column. Functions take and return Spark SQL expressions.
 
 Spark's CSV reader takes one header and one encoding for a whole scan, and ``from_csv`` takes one
 record of a fixed width. Delivered files each have their own, so they are split here.
@@ -10,9 +10,6 @@ plain text. All quantifiers are possessive, so matching is linear and needs no s
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 LINE_END = r"(?:\r?\n|\z)"
 
@@ -27,28 +24,25 @@ def _record(separator: str) -> str:
     return rf"{without_quotes}|{field}(?:{re.escape(separator)}{field})*+"
 
 
-def split_records(text: Column, separator: str) -> Column:
+def split_records(text: str, separator: str) -> str:
     """The text's records, without their line ends. An empty line is an empty string."""
-    return F.regexp_extract_all(text, F.lit(rf"(?!\z)({_record(separator)}){LINE_END}"), 1)
+    return rf"regexp_extract_all({text}, r'(?!\z)({_record(separator)}){LINE_END}')"
 
 
-def first_record(text: Column, separator: str) -> Column:
+def first_record(text: str, separator: str) -> str:
     """The first record that is not an empty line, or the empty string if there is none."""
-    return F.regexp_extract(text, rf"\A(?:\r?\n)*+({_record(separator)})", 1)
-
+    return rf"regexp_extract({text}, r'\A(?:\r?\n)*+({_record(separator)})')"
 
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({INSIDE_QUOTES})"?+(.*)'
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
-
-def split_fields(record: Column, separator: str) -> Column:
+def split_fields(record: str, separator: str) -> str:
     """A record's fields, unquoted and untrimmed."""
-    fields = F.regexp_extract_all(
-        F.concat(F.lit(separator), record), F.lit(f"{re.escape(separator)}({_field(separator)})"), 1
-    )
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, re.escape(separator))
-    )
+    escaped = re.escape(separator)
+    fields = f"regexp_extract_all('{separator}' || {record}, r'{escaped}({_field(separator)})')"
+    parts = rf'(?s)\A"({INSIDE_QUOTES})"?+(.*)'
+    inside, after = (f"regexp_extract(field, r'{parts}', {group})" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inside}, '""', '"') || {after}, field)"""
+    return f"""if(
+        contains({record}, '"'),
+        transform({fields}, field -> {unquoted}),
+        split({record}, r'{escaped}')
+    )"""

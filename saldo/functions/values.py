@@ -1,12 +1,9 @@
-"""Strict parsing of text values.
+"""Strict parsing of text values. Each function takes and returns a Spark SQL expression.
 
 Spark's casts forgive too much for a ledger: they trim spaces, read ``2018`` as a date and ``1d``
 or ``NaN`` as a number. Each parser here gives null unless the whole text has the expected form.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The accepted forms: yyyy-MM-dd, dd.MM.yyyy, a time of day, integers and decimal numbers.
 YEAR = r"(?!0000)[0-9]{4}"
 ISO_DATE = rf"{YEAR}-[0-9]{{2}}-[0-9]{{2}}"
@@ -24,26 +21,28 @@ FORMS = {
 }
 
 
-def matches(text: Column, form: str) -> Column:
+def matches(text: str, form: str) -> str:
     """Whether all of the text has the form; a trailing line break does not pass."""
-    return text.rlike(rf"\A(?:{form})\z")
+    return rf"rlike({text}, r'\A(?:{form})\z')"
 
 
-def empty_to_null(text: Column) -> Column:
+def empty_to_null(text: str) -> str:
     """Null for exactly the empty string. A lone space and the word NULL stay text."""
-    return F.when(text != "", text)
+    return f"if({text} != '', {text}, NULL)"
 
 
-def parse_date(text: Column) -> Column:
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    iso = F.when(matches(text, ISO_DATE), text).when(matches(text, DOTTED_DATE), reordered)
-    return iso.try_cast("date")
+def parse_date(text: str) -> str:
+    return f"""try_cast(CASE
+        WHEN {matches(text, ISO_DATE)} THEN {text}
+        WHEN {matches(text, DOTTED_DATE)}
+            THEN substr({text}, 7, 4) || '-' || substr({text}, 4, 2) || '-' || substr({text}, 1, 2)
+    END AS date)"""
 
 
-def parse_value(text: Column, type_name: str) -> Column:
+def parse_value(text: str, type_name: str) -> str:
     """The text as a value of a Spark SQL type, or null if it is malformed or out of range."""
     if type_name == "string":
         return text
     if type_name == "date":
         return parse_date(text)
-    return F.when(matches(text, FORMS[type_name]), text.try_cast(type_name))
+    return f"if({matches(text, FORMS[type_name])}, try_cast({text} AS {type_name}), NULL)"

@@ -1,22 +1,23 @@
 """Suggesting asset or liability for accounts whose stored type is unusable."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ASSET, LIABILITY, ledger_account
-from saldo.functions.amounts import or_zero
 from saldo.learning.splits import split_by_id
 from saldo.operators.turnover import entries
 from saldo.session import materialize
 
-CATEGORIES = ["ledger_account", "first_order", "section", "currency_code"]
-BEHAVIOUR = ["activity", "credit_lean", "usual_size"]
+TRAITS = ["ledger_account", "currency_code", "activity", "credit_share", "usual_size"]
 
 # Far more than the few thousand codes of a chart of accounts, so that few of them collide.
-HASHED_FEATURES = 2**15
+HASHED_FEATURES = 2**16
+
+# Added to the count of every hashed feature, so it must be small for their sum to stay small.
+SMOOTHING = 0.01
 
 
 def _features(accounts: DataFrame, postings: DataFrame) -> DataFrame:
@@ -26,50 +27,45 @@ def _features(accounts: DataFrame, postings: DataFrame) -> DataFrame:
         F.max(ledger_account(F.trim("account_number"))).alias("ledger_account"),
         F.max("currency_code").alias("currency_code"),
     )
-    # Each figure is scaled to about 1, like the categories, as all share one penalty.
+    # Behaviour is cut into a few broad classes, each with enough accounts to be counted reliably.
+    is_credit = (F.col("side") == "credit").cast("int")
     behaviour = (
         entries(postings)
         .groupBy("account_rk")
         .agg(
-            (F.log1p(F.count("*")) / 5).alias("activity"),
-            F.avg(F.when(F.col("side") == "credit", 1).otherwise(-1)).alias("credit_lean"),
-            (F.avg(F.log1p(F.abs("amount"))) / 10).alias("usual_size"),
+            F.width_bucket(F.log10(F.count("*")), F.lit(0), F.lit(2), 2).alias("activity"),
+            F.width_bucket(F.avg(is_credit), F.lit(0.3), F.lit(0.7), 2).alias("credit_share"),
+            F.width_bucket(F.avg(F.log10(F.abs("amount"))), F.lit(3), F.lit(4), 1).alias(
+                "usual_size"
+            ),
         )
     )
     rows = described.join(behaviour, "account_rk", "left").withColumns(
-        {
-            "first_order": F.substring("ledger_account", 1, 3),
-            "section": F.substring("ledger_account", 1, 1),
-            **{name: or_zero(name) for name in BEHAVIOUR},
-        }
-    )
-    hasher = FeatureHasher(
-        inputCols=CATEGORIES + BEHAVIOUR, outputCol="features", numFeatures=HASHED_FEATURES
+        {trait: F.coalesce(F.col(trait).cast("string"), F.lit("none")) for trait in TRAITS}
     )
+    hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=HASHED_FEATURES)
     return hasher.transform(rows).select(
         "account_rk", "label", split_by_id("account_rk", "label"), "features"
     )
 
 
 def predict_account_types(accounts: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each account's ``asset_probability`` and ``predicted_type``, by logistic regression.
+    """Each account's ``asset_probability`` and ``predicted_type``.
 
-    An account's ``label`` is its type if its versions name exactly one of the two. The model sees
-    numbers, currencies and posting behaviour, and the labels of the ``train`` accounts only.
+    An account's ``label`` is its type if its versions name exactly one of the two. The model is
+    naive Bayes over the ledger account, the currency and posting behaviour. It is fitted to the
+    ``train`` accounts by counting, in one pass, so the same input gives the same model.
     """
     rows = materialize(_features(accounts, postings))
     training = rows.where("split = 'train'").withColumn(
         "is_asset", (F.col("label") == ASSET).cast("double")
     )
-    if training.isEmpty():
-        probability = F.lit(0.5)
+    asset_share = training.agg(F.avg("is_asset")).first()[0]
+    if asset_share is None or asset_share in (0, 1):
+        probability = F.lit(0.5 if asset_share is None else asset_share)
     else:
-        regression = LogisticRegression(
-            labelCol="is_asset", regParam=1e-4, standardization=False, maxIter=25, tol=1e-4
-        )
-        rows = regression.fit(training).transform(rows)
-        # Later digits depend on the order in which the tasks' gradients are added.
-        probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+        rows = NaiveBayes(labelCol="is_asset", smoothing=SMOOTHING).fit(training).transform(rows)
+        probability = vector_to_array(F.col("probability"))[1]
     return rows.select(
         "account_rk",
         "label",

@@ -1,41 +1,45 @@
 """Casting text rows to a table's declared columns, and naming what does not fit."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.values import empty_to_null, parse_value
 from saldo.tables import Field
 
-FAULT = "struct<column_name: string, reason: string>"
+NO_FAULT = "CAST(NULL AS struct<column_name: string, reason: string>)"
 
 
-def fault(column_name: str | None, reason: str) -> Column:
-    name = "CAST(NULL AS string)" if column_name is None else f"'{column_name}'"
-    return F.expr(f"named_struct('column_name', {name}, 'reason', '{reason}')")
+def fault(column_name: str | None, reason: str) -> str:
+    """SQL for a fault of one column, or of the record as a whole."""
+    name = "string(NULL)" if column_name is None else f"'{column_name}'"
+    return f"struct({name} AS column_name, '{reason}' AS reason)"
 
 
-def typed_values(texts: Column, fields: Sequence[Field]) -> Column:
-    """A struct of texts as a struct of values, with null for each malformed one."""
-    return F.struct(
-        *(parse_value(texts[field.name], field.type).alias(field.name) for field in fields)
-    )
+def struct_of(fields: Sequence[Field], expressions: Iterable[str]) -> str:
+    named = (f"{expression} AS {field.name}" for field, expression in zip(fields, expressions))
+    return f"struct({', '.join(named)})"
+
+
+def typed_values(texts: str, fields: Sequence[Field]) -> str:
+    """SQL that turns a struct of texts into a struct of values, null for each malformed one."""
+    return struct_of(fields, (parse_value(f"{texts}.{field.name}", field.type) for field in fields))
 
 
-def first_fault(texts: Column, values: Column, fields: Sequence[Field]) -> Column:
-    """The first field that is ``missing``, ``malformed`` or ``too_long``; null if all are sound."""
-    faults = []
+def first_fault(texts: str, values: str, fields: Sequence[Field]) -> str:
+    """SQL for the first field that is ``missing``, ``malformed`` or ``too_long``, if any."""
+    checks = []
     for field in fields:
-        text = texts[field.name]
+        text, value = f"{texts}.{field.name}", f"{values}.{field.name}"
         if field.required:
-            faults.append(F.when(text.isNull(), fault(field.name, "missing")))
+            checks.append((f"{text} IS NULL", field.name, "missing"))
         if field.type != "string":
-            unreadable = text.isNotNull() & values[field.name].isNull()
-            faults.append(F.when(unreadable, fault(field.name, "malformed")))
+            checks.append((f"{value} IS NULL AND {text} IS NOT NULL", field.name, "malformed"))
         if field.max_length is not None:
-            faults.append(F.when(F.length(text) > field.max_length, fault(field.name, "too_long")))
-    return F.coalesce(*faults, F.lit(None).cast(FAULT))
+            checks.append((f"length({text}) > {field.max_length}", field.name, "too_long"))
+    cases = (f"WHEN {condition} THEN {fault(name, reason)}" for condition, name, reason in checks)
+    return f"CASE {' '.join(cases)} END" if checks else NO_FAULT
 
 
 def check_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -44,14 +48,13 @@ def check_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     An empty string is null, and so is a field for which the rows have no column.
     """
     texts = (
-        empty_to_null(rows[field.name]) if field.name in rows.columns else F.lit(None)
+        empty_to_null(field.name) if field.name in rows.columns else "string(NULL)"
         for field in fields
     )
-    named = (text.cast("string").alias(field.name) for text, field in zip(texts, fields))
     return (
-        rows.withColumn("texts", F.struct(*named))
-        .withColumn("values", typed_values(F.col("texts"), fields))
-        .withColumn("fault", first_fault(F.col("texts"), F.col("values"), fields))
+        rows.withColumn("texts", F.expr(struct_of(fields, texts)))
+        .withColumn("values", F.expr(typed_values("texts", fields)))
+        .withColumn("fault", F.expr(first_fault("texts", "values", fields)))
         .drop("texts")
     )
 

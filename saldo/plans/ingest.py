@@ -14,7 +14,7 @@ from saldo.plans.audit import audit_rows, last_log_id, local_time
 from saldo.plans.stages import stage
 from saldo.session import cached, run_together
 from saldo.sources.csv_files import read_delivery
-from saldo.sources.deliveries import accepted_rows, checked_records, parse_files
+from saldo.sources.deliveries import accepted_rows, checked_records, files_for, parse_files
 from saldo.sources.layouts import ARRIVAL_COLUMN, EXTRACT_LAYOUTS, POSTING_FILES, Layout
 from saldo.sources.warehouse import Append, Warehouse
 from saldo.tables import FILE_JOURNAL, LOAD_LOGS, QUARANTINE, Table
@@ -22,12 +22,6 @@ from saldo.tables import FILE_JOURNAL, LOAD_LOGS, QUARANTINE, Table
 log = logging.getLogger(__name__)
 
 
-def _unseen(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    if not warehouse.partitions(FILE_JOURNAL):
-        return files
-    return files.join(warehouse.read(FILE_JOURNAL).select("file_id"), "file_id", "anti")
-
-
 @stage("load files")
 def load_files(
     warehouse: Warehouse,
@@ -43,7 +37,14 @@ def load_files(
     """
     started = datetime.now()
     warehouse.create(*(layout.table for layout in layouts), LOAD_LOGS, FILE_JOURNAL)
-    with cached(parse_files(_unseen(warehouse, files), layouts, fallback_charset)) as parsed:
+    if warehouse.partitions(FILE_JOURNAL):
+        seen = warehouse.read(FILE_JOURNAL).select("file_id")
+        files = files_for(files, layouts).join(seen, "file_id", "anti")
+        if files.isEmpty():
+            log.info("no new files")
+            return
+
+    with cached(parse_files(files, layouts, fallback_charset)) as parsed:
         loaded = F.isnull("reason")
         verdicts = parsed.select(
             "file_id",
@@ -54,9 +55,6 @@ def load_files(
             F.when(loaded, F.col("records")).alias("row_count"),
         )
         verdicts = serial_numbers(verdicts, "file_id", loaded, "log_id")
-        if parsed.isEmpty():
-            log.info("no new files")
-            return
         verdicts = verdicts.withColumn("log_id", F.col("log_id") + last_log_id(warehouse))
 
         with warehouse.load_batch() as append:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import on_days
+from saldo.functions.dates import arrived_before, on_days
 from saldo.operators.balances import balance_spans, daily_balances, opening_balances
 from saldo.operators.turnover import TurnoverMethod, credit_side_turnover
 from saldo.operators.versions import distinct_days
@@ -126,27 +126,27 @@ def resume_backfill(
 def restate(
     warehouse: Warehouse,
     ledger: Ledger,
-    late_postings: DataFrame,
     period: Period,
+    since: date,
     method: TurnoverMethod = credit_side_turnover,
 ) -> DataFrame:
-    """Bring a built period up to date with late postings, which ``ledger`` already includes.
+    """Bring a built period up to date with the postings that arrived on or after ``since``.
 
     Turnover is recomputed for the days with late postings, and balances from the first such day
     to the period's end. Returns the old and new balances of each credited account, from the day
     of its first late posting on.
     """
-    late = late_postings.where(on_days("oper_date", period))
+    late = ledger.postings.where(on_days("oper_date", period) & ~arrived_before("loaded_at", since))
     days = distinct_days(late)
     affected = Period(days[0], period.end) if days else []
-    since = late.groupBy(F.col("credit_account_rk").alias("account_rk")).agg(
-        F.min("oper_date").alias("since")
+    first_late = late.groupBy(F.col("credit_account_rk").alias("account_rk")).agg(
+        F.min("oper_date").alias("first_late")
     )
     before = materialize(
         warehouse.read(BALANCE_MART)
         .where(on_days("on_date", affected))
-        .join(since, "account_rk")
-        .where("on_date >= since")
+        .join(first_late, "account_rk")
+        .where("on_date >= first_late")
         .select(
             "on_date",
             "account_rk",

@@ -105,8 +105,8 @@ def attribute_problems(accounts: DataFrame, chart: DataFrame) -> DataFrame:
         F.count_if(usual_type == ASSET).alias("asset_rows"),
         F.count_if(usual_type == LIABILITY).alias("liability_rows"),
     )
-    good_number = number.isNotNull() & matches(number, "[0-9]{20}")
-    good_code = code.isNotNull() & matches(code, "[0-9]{3}")
+    good_number = number.isNotNull() & F.expr(matches("account_number", "[0-9]{20}"))
+    good_code = code.isNotNull() & F.expr(matches("currency_code", "[0-9]{3}"))
     number_code = F.substring(number, 6, 3)
     same_currency = (code == number_code) | (
         code.isin(*ROUBLE_CODES) & number_code.isin(*ROUBLE_CODES)

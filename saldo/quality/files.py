@@ -9,8 +9,7 @@ from saldo.operators.skew import running_totals
 from saldo.session import materialize
 from saldo.sources.deliveries import (
     accepted_rows,
-    by_layout,
-    files_for,
+    bind_headers,
     parse_files,
     record_fields,
     with_header,
@@ -35,15 +34,11 @@ def encodings(files: DataFrame) -> DataFrame:
 
 def header_problems(files: DataFrame) -> DataFrame:
     """Every ``missing``, ``unknown`` or ``repeated`` column, or ``no_header``, of each file."""
-    header, names = F.col("header"), F.col("names")
+    # A plain inline would make Spark infer a filter that decodes each file many times over.
     return (
-        with_header(with_text(files_for(files, ALL_LAYOUTS)))
-        .withColumn("names", by_layout(ALL_LAYOUTS, lambda layout: layout.bound_names(header)))
-        .select(
-            "file_id",
-            F.inline(by_layout(ALL_LAYOUTS, lambda layout: layout.header_problems(names))),
-            "target_table",
-        )
+        bind_headers(files, ALL_LAYOUTS)
+        .select("file_id", F.inline_outer("problems"), "target_table")
+        .where(F.isnotnull("problem"))
     )
 
 
@@ -53,23 +48,24 @@ def inferred_types(files: DataFrame) -> DataFrame:
     ``loses_zeros`` marks a numeric column in which inference would drop a leading zero.
     """
     # The header goes through as record 0, so that a column without values still has a row.
-    cells = (
-        with_records(with_text(files))
-        .select(
+    records = f"concat(array(header), transform(records, record -> {record_fields('record')}))"
+    counts = (
+        with_records(with_header(with_text(files)))
+        .selectExpr("file_id", f"posexplode({records}) AS (record, fields)")
+        .selectExpr("file_id", "record", "posexplode(fields) AS (index, text)")
+        .selectExpr(
             "file_id",
-            F.posexplode(
-                F.concat(F.array("header"), F.transform("records", lambda each: record_fields(each)))
-            ).alias("record", "fields"),
+            "index",
+            "if(record = 0, text, NULL) AS name",
+            "if(record > 0 AND text != '', text, NULL) AS value",
+        )
+        .groupBy("file_id", "index", "name")
+        .agg(
+            F.count("value").alias("values"),
+            F.count(F.expr(parse_value("value", "bigint"))).alias("integers"),
+            F.count_if(F.expr(matches("value", DOUBLE))).alias("numbers"),
+            F.count_if(F.col("value").rlike(r"\A0[0-9]")).alias("padded"),
         )
-        .select("file_id", "record", F.posexplode("fields").alias("index", "text"))
-    )
-    text, in_header = F.col("text"), F.col("record") == 0
-    value = F.when(~in_header & (text != ""), text)
-    counts = cells.groupBy("file_id", "index", F.when(in_header, text).alias("name")).agg(
-        F.count(value).alias("values"),
-        F.count(parse_value(value, "bigint")).alias("integers"),
-        F.count_if(matches(value, DOUBLE)).alias("numbers"),
-        F.count_if(value.rlike(r"\A0[0-9]")).alias("padded"),
     )
     values = F.sum("values")
     numeric = (values > 0) & (F.sum("numbers") == values)

@@ -91,9 +91,10 @@ def late_posting_restatement(
 ) -> DataFrame:
     """Close a period with the postings known at its end, then restate it for the later ones."""
     warehouse, ledger = Warehouse.scratch(spark), Ledger.from_folder(spark, data_dir)
-    in_time = arrived_before("loaded_at", period.end + DAY)
-    marts.build_marts(warehouse, ledger.with_postings(ledger.postings.where(in_time)), period)
-    return marts.restate(warehouse, ledger, ledger.postings.where(~in_time), period)
+    closed_on = period.end + DAY
+    in_time = ledger.postings.where(arrived_before("loaded_at", closed_on))
+    marts.build_marts(warehouse, ledger.with_postings(in_time), period)
+    return marts.restate(warehouse, ledger, period, since=closed_on)
 
 
 def running_balance(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:

@@ -12,12 +12,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
+# Settings that can only be chosen before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A month close compiles several hundred classes, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,7 +26,24 @@ SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName("saldo").config(map=SETTINGS)
+    return SparkSession.builder.appName("saldo").config(map=STARTUP_SETTINGS)
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Tune the run-time settings that the session has not chosen itself. None changes a result."""
+    defaults = {
+        # Split a skewed join even where the aggregation after it must then shuffle again.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A small shuffle here often feeds much work: spans become days, and days become files.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # List a table's day folders with one task per core rather than one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -74,11 +74,12 @@ def read_delivery(
     texts = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MISSHAPEN).toDF(
         *names, MISSHAPEN
     )
-    width = F.size(split_fields(F.col(MISSHAPEN), layout.separator))
-    misshapen = F.when(width > len(names), fault(None, "surplus_field"))
-    if layout.strict:
-        misshapen = misshapen.otherwise(fault(None, "missing_field"))
-    found = F.coalesce(F.when(F.isnotnull(MISSHAPEN), misshapen), "fault")
+    surplus = f"size({split_fields(MISSHAPEN, layout.separator)}) > {len(names)}"
+    too_short = fault(None, "missing_field") if layout.strict else "fault"
+    found = F.expr(
+        f"CASE WHEN {MISSHAPEN} IS NULL THEN fault "
+        f"WHEN {surplus} THEN {fault(None, 'surplus_field')} ELSE {too_short} END"
+    )
     complaint = F.concat_ws(" ", F.lit(f"{path} rejected:"), found["reason"], found["column_name"])
     return (
         check_rows(texts, layout.fields)
@@ -90,11 +91,9 @@ def read_delivery(
 
 def check_header(names: list[str], layout: Layout) -> None:
     """Raise unless the names hold every required column and, where it matters, no unknown one."""
-    known = [field.name for field in layout.fields]
-    required = [field.name for field in layout.fields if field.required or layout.exact_header]
-    problems = [f"missing {name}" for name in required if name not in names]
+    problems = [f"missing {name}" for name in layout.required_columns if name not in names]
     if not layout.exact_header:
-        problems += [f"unknown {name}" for name in names if name not in known]
+        problems += [f"unknown {name}" for name in names if name not in layout.columns]
     if problems or not names:
         raise RejectedDelivery(f"header: {', '.join(problems) if names else 'no_header'}")
 

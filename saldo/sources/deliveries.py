@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.charsets import FALLBACK_CHARSET, decode_text, detect_encoding, enable_decoding
 from saldo.functions.csv_text import first_record, split_fields, split_records
 from saldo.functions.values import empty_to_null
-from saldo.operators.conform import fault, first_fault, typed_values
+from saldo.operators.conform import fault, first_fault, struct_of, typed_values
 from saldo.sources.layouts import ALL_LAYOUTS, ARRIVAL_COLUMN, Layout
-from saldo.sources.ledger import read_parquet
+from saldo.sources.ledger import no_rows, read_parquet
 from saldo.tables import DELIVERIES
 
 
@@ -48,28 +48,33 @@ def files_at(spark: SparkSession, sources: Iterable[tuple[str, str]]) -> DataFra
         )
         for path, target in sources
     )
-    return reduce(DataFrame.unionByName, scans)
+    return reduce(DataFrame.unionByName, scans, no_rows(spark, DELIVERIES))
 
 
 def files_for(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return files.where(F.col("target_table").isin([layout.table.name for layout in layouts]))
 
 
-def by_layout(layouts: Sequence[Layout], build: Callable[[Layout], Column]) -> Column:
-    """For each file, the expression that ``build`` gives for its target's layout."""
-    target = F.col("target_table")
-    return F.coalesce(*(F.when(target == layout.table.name, build(layout)) for layout in layouts))
+def _by_layout(layouts: Sequence[Layout], build: Callable[[Layout], str]) -> str:
+    """SQL that is, for each file, what ``build`` gives for its target's layout."""
+    cases = (f"WHEN '{layout.table.name}' THEN {build(layout)}" for layout in layouts)
+    return f"CASE target_table {' '.join(cases)} END"
 
 
-def _by_separator(layouts: Sequence[Layout], build: Callable[[str], Column]) -> Column:
-    """Like :func:`by_layout`; a target without a layout has the default separator."""
-    result = build(Layout.separator)
+def _by_separator(layouts: Sequence[Layout], split: Callable[[str, str], str], text: str) -> str:
+    """SQL that splits by the target's separator, or by the default one for an unknown target."""
+    result = split(text, Layout.separator)
     for separator in sorted({layout.separator for layout in layouts} - {Layout.separator}):
-        targets = [layout.table.name for layout in layouts if layout.separator == separator]
-        result = F.when(F.col("target_table").isin(targets), build(separator)).otherwise(result)
+        targets = (f"'{layout.table.name}'" for layout in layouts if layout.separator == separator)
+        result = f"if(target_table IN ({', '.join(targets)}), {split(text, separator)}, {result})"
     return result
 
 
+def record_fields(record: str, layouts: Sequence[Layout] = ALL_LAYOUTS) -> str:
+    """SQL for the fields of one of a file's records."""
+    return _by_separator(layouts, split_fields, record)
+
+
 def with_text(files: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
     """Add each file's ``encoding`` and decoded ``text``."""
     enable_decoding(files.sparkSession)
@@ -81,105 +86,100 @@ def with_text(files: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
 
 def with_header(texts: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -> DataFrame:
     """Add the names in each text's ``header``, or null if it has no record."""
-    line = F.col("header_line")
-    return (
-        texts.withColumn(
-            "header_line", _by_separator(layouts, lambda sep: first_record(F.col("text"), sep))
-        )
-        .withColumn("header", F.when(line != "", record_fields(line, layouts)))
-        .drop("header_line")
+    return texts.selectExpr(
+        "*", f"{_by_separator(layouts, first_record, 'text')} AS first_record"
+    ).selectExpr(
+        "* EXCEPT (first_record)",
+        f"if(first_record != '', {record_fields('first_record', layouts)}, NULL) AS header",
     )
 
 
 def with_records(texts: DataFrame, layouts: Sequence[Layout] = ALL_LAYOUTS) -> DataFrame:
-    """Add each text's ``header``, the texts of its data ``records``, and ``has_empty_line``."""
-    return (
-        with_header(texts, layouts)
-        .withColumn("lines", _by_separator(layouts, lambda sep: split_records(F.col("text"), sep)))
-        .withColumns(
-            {
-                "records": F.expr("slice(array_remove(lines, ''), 2, size(lines))"),
-                "has_empty_line": F.array_contains("lines", ""),
-            }
-        )
-        .drop("lines")
+    """Add the texts of each file's data ``records``, and whether it ``has_empty_line``."""
+    return texts.selectExpr(
+        "*", f"{_by_separator(layouts, split_records, 'text')} AS all_lines"
+    ).selectExpr(
+        "* EXCEPT (all_lines)",
+        "slice(array_remove(all_lines, ''), 2, size(all_lines)) AS records",
+        "array_contains(all_lines, '') AS has_empty_line",
     )
 
 
-def record_fields(record: Column, layouts: Sequence[Layout] = ALL_LAYOUTS) -> Column:
-    """The fields of one of a file's records, split by its target's separator."""
-    return _by_separator(layouts, lambda separator: split_fields(record, separator))
+def _names(layout: Layout) -> str:
+    return "header" if layout.exact_header else "transform(header, name -> lower(name))"
 
 
-def _bound(files: DataFrame, layouts: Sequence[Layout], fallback: str) -> DataFrame:
-    """Add each header's ``problems``, and the ``positions`` of the layout's fields in it."""
+def _header_problems(layout: Layout) -> str:
+    def strings(names: list[str]) -> str:
+        return f"CAST(array({', '.join(map(repr, names))}) AS array<string>)"
 
-    def positions(layout: Layout) -> Column:
-        each = (f"int(array_position(names, '{field.name}')) - 1" for field in layout.fields)
-        return F.expr(f"array({', '.join(each)})")
+    def listed(problem: str, names: str) -> str:
+        return f"transform({names}, name -> struct('{problem}' AS problem, name AS column_name))"
 
+    found = {"missing": f"array_except({strings(layout.required_columns)}, names)"}
+    if not layout.exact_header:
+        repeats = "filter(names, (name, index) -> array_position(names, name) <= index)"
+        found["unknown"] = f"array_except(names, {strings(layout.columns)})"
+        found["repeated"] = f"array_distinct({repeats})"
+    problems = ", ".join(listed(problem, names) for problem, names in found.items())
+    return f"if(names IS NULL, {listed('no_header', 'array(string(NULL))')}, concat({problems}))"
+
+
+def _positions(layout: Layout) -> str:
+    each = (f"int(array_position(names, '{column}')) - 1" for column in layout.columns)
+    return f"array({', '.join(each)})"
+
+
+def bind_headers(
+    files: DataFrame, layouts: Sequence[Layout], fallback: str = FALLBACK_CHARSET
+) -> DataFrame:
+    """The layouts' files, decoded, with each header held against its table.
+
+    ``problems`` lists the header's distinct ``(problem, column_name)`` pairs, and ``positions``
+    says where in a record each of the table's columns stands, or -1.
+    """
     return (
-        with_records(with_text(files_for(files, layouts), fallback), layouts)
-        .withColumn("names", by_layout(layouts, lambda layout: layout.bound_names(F.col("header"))))
-        .withColumns(
-            {
-                "problems": by_layout(layouts, lambda each: each.header_problems(F.col("names"))),
-                "positions": by_layout(layouts, positions),
-            }
+        with_header(with_text(files_for(files, layouts), fallback), layouts)
+        .selectExpr("*", f"{_by_layout(layouts, _names)} AS names")
+        .selectExpr(
+            "*",
+            f"{_by_layout(layouts, _header_problems)} AS problems",
+            f"{_by_layout(layouts, _positions)} AS positions",
         )
     )
 
 
-def _checked(layout: Layout) -> Column:
-    """For each of a file's records, the struct of its typed ``values`` and its first ``fault``."""
-    fields, width = layout.fields, F.size("names")
-
-    def bind(found: Column) -> Column:
-        texts = (
-            empty_to_null(F.get(found, F.expr(f"positions[{index}]"))).alias(field.name)
-            for index, field in enumerate(fields)
-        )
-        return F.struct(F.size(found).alias("width"), F.struct(*texts).alias("texts"))
-
-    def parse(record: Column) -> Column:
-        return record.withField("values", typed_values(record["texts"], fields))
-
-    def judge(record: Column) -> Column:
-        misshapen = F.when(record["width"] > width, fault(None, "surplus_field"))
-        if layout.strict:
-            misshapen = misshapen.when(record["width"] < width, fault(None, "missing_field"))
-        verdict = misshapen.otherwise(first_fault(record["texts"], record["values"], fields))
-        return F.struct(record["values"].alias("values"), verdict.alias("fault"))
-
-    # One step per transform, since a lambda computes a subexpression as often as it is written.
-    split = F.transform("records", lambda record: split_fields(record, layout.separator))
-    return F.when(F.size("problems") == 0, reduce(F.transform, (bind, parse, judge), split))
-
-
-def _rejection(layout: Layout, checked: Column) -> Column:
-    """Why a file is rejected, or null if it is accepted."""
-    faults = F.transform(
-        checked["fault"],
-        lambda found, index: F.when(
-            found.isNotNull(),
-            F.concat_ws(
-                " ",
-                F.format_string("record %d:", index + 1),
-                found["reason"],
-                found["column_name"],
-            ),
-        ),
+def _checked(layout: Layout) -> str:
+    """SQL for an array with each record's typed ``values`` and first ``fault``."""
+    fields = layout.fields
+    texts = (empty_to_null(f"get(record, positions[{index}])") for index in range(len(fields)))
+    verdict = f"""CASE
+        WHEN record.width > size(names) THEN {fault(None, "surplus_field")}
+        WHEN record.width < size(names) AND {layout.strict} THEN {fault(None, "missing_field")}
+        ELSE {first_fault("record.texts", "record.values", fields)}
+    END"""
+    # One transform per step, since a lambda computes a subexpression as often as it is written.
+    steps = (
+        split_fields("record", layout.separator),
+        f"struct(size(record) AS width, {struct_of(fields, texts)} AS texts)",
+        f"struct(record.width, record.texts, {typed_values('record.texts', fields)} AS values)",
+        f"struct(record.values, {verdict} AS fault)",
     )
-    header = "transform(problems, each -> concat_ws(' ', each.problem, each.column_name))"
-    reasons = [
-        F.when(F.size("problems") > 0, F.expr(f"'header: ' || array_join({header}, ', ')")),
-        F.get(F.array_compact(faults), 0),
-    ]
-    if layout.strict:
-        foreign = ~F.col("encoding").isin("ascii", "utf-8")
-        reasons.insert(0, F.when(foreign, "encoding: not UTF-8 without a byte-order mark"))
-        reasons.append(F.when(F.col("has_empty_line"), "empty line"))
-    return F.coalesce(*reasons)
+    checked = reduce(lambda array, step: f"transform({array}, record -> {step})", steps, "records")
+    return f"if(size(problems) = 0, {checked}, NULL)"
+
+
+def _rejection(layout: Layout) -> str:
+    """SQL for why a file is rejected, null if it is accepted."""
+    problems = "transform(problems, each -> concat_ws(' ', each.problem, each.column_name))"
+    message = "concat_ws(' ', 'record', (index + 1) || ':', fault.reason, fault.column_name)"
+    faults = f"transform({layout.table.name}.fault, (fault, index) -> nvl2(fault, {message}, NULL))"
+    return f"""CASE
+        WHEN {layout.strict} AND encoding NOT IN ('ascii', 'utf-8') THEN 'encoding: ' || encoding
+        WHEN size(problems) > 0 THEN 'header: ' || array_join({problems}, ', ')
+        WHEN {layout.strict} AND has_empty_line THEN 'empty line'
+        ELSE get(array_compact({faults}), 0)
+    END"""
 
 
 def parse_files(
@@ -192,17 +192,19 @@ def parse_files(
     table for :func:`accepted_rows`. Cache the result before filtering it: Spark would otherwise
     push the filter down and parse each file again for it.
     """
-    checked = _bound(files, layouts, fallback).withColumns(
-        {layout.table.name: by_layout([layout], _checked) for layout in layouts}
-    )
-    return checked.select(
-        "file_id",
-        "file_name",
-        "target_table",
-        "received_at",
-        by_layout(layouts, lambda each: _rejection(each, F.col(each.table.name))).alias("reason"),
-        F.size("records").cast("bigint").alias("records"),
-        *(F.col(f"{each.table.name}.values").alias(each.table.name) for each in layouts),
+    tables = {layout.table.name: _by_layout([layout], _checked) for layout in layouts}
+    return (
+        with_records(bind_headers(files, layouts, fallback), layouts)
+        .selectExpr("*", *(f"{checked} AS {table}" for table, checked in tables.items()))
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "target_table",
+            "received_at",
+            f"{_by_layout(layouts, _rejection)} AS reason",
+            "bigint(size(records)) AS records",
+            *(f"{table}.values AS {table}" for table in tables),
+        )
     )
 
 
@@ -223,8 +225,8 @@ def checked_records(
     A faulty record has a ``reason``, the ``column_name`` at fault, and its ``record_text``.
     """
     return (
-        _bound(files, [layout], fallback)
-        .withColumn("checked", _checked(layout))
+        with_records(bind_headers(files, [layout], fallback), [layout])
+        .selectExpr("*", f"{_checked(layout)} AS checked")
         .select("file_id", "received_at", F.posexplode(F.arrays_zip("records", "checked")))
         .select(
             "file_id",

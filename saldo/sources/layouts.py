@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from saldo.tables import (
     ACCOUNTS,
     CHART,
@@ -48,32 +45,13 @@ class Layout:
     def fields(self) -> tuple[Field, ...]:
         return tuple(field for field in self.table.fields if field.name != ARRIVAL_COLUMN)
 
-    def bound_names(self, header: Column) -> Column:
-        """A header's names in the form in which they are compared with the table's columns."""
-        return header if self.exact_header else F.transform(header, lambda name: F.lower(name))
-
-    def header_problems(self, names: Column) -> Column:
-        """The distinct ``(problem, column_name)`` pairs in :meth:`bound_names`; null is no header."""
-
-        def listed(problem: str, columns: Column) -> Column:
-            return F.transform(
-                columns,
-                lambda name: F.struct(F.lit(problem).alias("problem"), name.alias("column_name")),
-            )
-
-        required = [field.name for field in self.fields if field.required or self.exact_header]
-        problems = [listed("missing", F.array_except(_strings(required), names))]
-        if not self.exact_header:
-            known = _strings([field.name for field in self.fields])
-            repeats = F.filter(names, lambda name, at: F.array_position(names, name) <= at)
-            problems.append(listed("unknown", F.array_except(names, known)))
-            problems.append(listed("repeated", F.array_distinct(repeats)))
-        no_header = listed("no_header", F.array(F.lit(None).cast("string")))
-        return F.when(names.isNull(), no_header).otherwise(F.concat(*problems))
-
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
 
-def _strings(names: list[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(map(repr, names))}) AS array<string>)")
+    @property
+    def required_columns(self) -> list[str]:
+        return [field.name for field in self.fields if field.required or self.exact_header]
 
 
 CHART_FILES = Layout(CHART)

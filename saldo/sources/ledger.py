@@ -7,6 +7,7 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.session import apply_defaults
 from saldo.tables import ACCOUNTS, CHART, POSTINGS, RATES, SOURCE_BALANCES, Table
 
 
@@ -29,6 +30,7 @@ class Ledger:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Ledger:
+        apply_defaults(spark)
         return cls(partial(read_parquet, spark, folder))
 
     def replacing(self, replaced: Table, rows: DataFrame) -> Ledger:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import on_days
-from saldo.session import scratch_folder
+from saldo.session import apply_defaults, scratch_folder
 from saldo.sources import paths
 from saldo.sources.ledger import Ledger
 from saldo.tables import CONTROL_TABLES, CORE_TABLES, Table
@@ -53,6 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         if prefix and not prefix.isidentifier():
             raise ValueError(f"{prefix!r} cannot start the name of a schema")
+        apply_defaults(spark)
         self.spark = spark
         self.root = paths.qualified(spark, root)
         self.prefix = prefix
