@@ -21,6 +21,9 @@ from saldo.sources.layouts import Layout
 # The names of the files that an export leaves in its folder, checksums included.
 EXPORT_FILE = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
 
+# Spark's default format stops at milliseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 # Spark's reader copies a record here when it has more or fewer fields than the header.
 MISSHAPEN = "_misshapen_record"
 
@@ -122,4 +125,6 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         emptyValue=empty,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        timestampFormat=f"{TIMESTAMP_FORMAT}XXX",
+        timestampNTZFormat=TIMESTAMP_FORMAT,
     )

@@ -1,14 +1,17 @@
 """Building small tables, and comparing results without regard to row order."""
 
 import math
+import uuid
 from collections import defaultdict
 from datetime import date, datetime, time
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from saldo.sources.ledger import Ledger
+from saldo.sources.warehouse import Warehouse
 from saldo.tables import DELIVERIES, DETAIL_TABLES, LOAD_LOGS, STAGED_ACCOUNTS
 
 INPUT_TABLES = (*DETAIL_TABLES, STAGED_ACCOUNTS, DELIVERIES, LOAD_LOGS)
@@ -55,6 +58,17 @@ def ledger_of(spark, contents):
     return Ledger(lambda table: frame(spark, table, contents.get(table, [])))
 
 
+def failing(rows, column):
+    """The rows, but any task that computes the column fails."""
+    error = F.raise_error(F.lit("made-up failure")).cast(rows.schema[column].dataType)
+    return rows.repartition(1).withColumn(column, error)
+
+
+def reopened(warehouse):
+    """The same files as a new process would find them, with nothing about them in the catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, f"t{uuid.uuid4().hex}_")
+
+
 def write_folder(folder, contents):
     for table in INPUT_TABLES:
         rows = arrow_table(table, contents.get(table, []))
