@@ -116,7 +116,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
     # A record of a single empty field would be an empty line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    rows.write.csv(
+    rows.write.format("csv").save(
         folder,
         mode="overwrite",
         header=True,
