@@ -12,7 +12,7 @@ from saldo.operators.turnover import entries
 def dormant_accounts(
     accounts: DataFrame, postings: DataFrame, day: date, min_idle_days: int = 30
 ) -> DataFrame:
-    """The accounts open on ``day`` that have been idle since their last posting or their opening."""
+    """The accounts open on ``day`` that are long idle, counted from a posting or their opening."""
     open_accounts = (
         accounts.groupBy("account_rk")
         .agg(F.min("data_actual_date").alias("opened_date"), F.bool_or(valid_on(day)).alias("open"))

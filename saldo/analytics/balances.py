@@ -86,7 +86,8 @@ def balance_workings(
     opening = previous.groupBy("account_rk").agg(
         F.lit(period.eve).alias("on_date"), F.max("balance_out").alias("balance_out")
     )
-    yesterday = Window.partitionBy("account_rk").orderBy(F.unix_date("on_date")).rangeBetween(-1, -1)
+    history = Window.partitionBy("account_rk").orderBy(F.unix_date("on_date"))
+    yesterday = history.rangeBetween(-1, -1)
     return (
         daily_balances(spans)
         .unionByName(opening, allowMissingColumns=True)

@@ -20,7 +20,9 @@ from saldo.sources.ledger import Ledger
 
 def _links(postings: DataFrame, *carried: Column | str) -> DataFrame:
     return postings.select(
-        F.col("debet_account_rk").alias("payer"), F.col("credit_account_rk").alias("payee"), *carried
+        F.col("debet_account_rk").alias("payer"),
+        F.col("credit_account_rk").alias("payee"),
+        *carried,
     )
 
 
@@ -40,73 +42,15 @@ def _following(links: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFrame],
         )
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each account, whichever of itself and its neighbours has the least hash."""
-    first_end = f"IF(xxhash64({seed}, payer) < xxhash64({seed}, payee), payer, payee)"
-    return (
-        links.selectExpr(f"{first_end} AS leader", "explode(array(payer, payee)) AS account_rk")
-        .groupBy("account_rk")
-        .agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
-    )
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends of each link by their leaders, and drop the loops and repeats."""
-    for end in ("payer", "payee"):
-        links = (
-            links.join(leaders.withColumnRenamed("account_rk", end), end)
-            .withColumn(end, F.col("leader"))
-            .drop("leader")
-        )
-    return (
-        links.where("payer != payee")
-        .selectExpr("least(payer, payee) AS payer", "greatest(payer, payee) AS payee")
-        .distinct()
-    )
-
-
-def components(postings: DataFrame) -> DataFrame:
-    """Each account's set of linked accounts, as the least ``component_rk`` and ``component_size``.
-
-    The graph is contracted until no link is left: every account follows whichever of itself and
-    its neighbours comes first in a fresh pseudo-random order. That removes a constant share of
-    the accounts each time, so even a long chain takes logarithmically many steps (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
-    """
-    links = _links(postings).distinct()
-    steps: list[DataFrame] = []
-    remaining = True
-    while remaining:
-        steps.append(materialize(_leaders(links, seed=len(steps))))
-        links, remaining = _checkpoint_with(_contract(links, steps[-1]), F.count("*"))
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = later.toDF("leader", "last_leader")
-        return earlier.join(onward, "leader", "left").select(
-            "account_rk", F.coalesce("last_leader", "leader").alias("leader")
-        )
-
-    members = materialize(reduce(follow, reversed(steps)))
-    sets = members.groupBy("leader").agg(
-        F.min("account_rk").alias("component_rk"), F.count("*").alias("component_size")
-    )
-    # Most accounts of a ledger are in one component.
-    hot = HotKeys.find(members, "leader")
-    return (
-        hot.scatter(members, "leader", "account_rk")
-        .join(hot.replicate(sets, "leader"), ["leader", "salt"])
-        .select("account_rk", "component_rk", "component_size")
-    )
-
-
 def flow_rank(ledger: Ledger, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's PageRank ``score``, with links weighted by the roubles credited along them.
 
     An account that pays nobody spreads its score evenly, so the scores always add up to 1.
     """
     hot = HotKeys.find(ledger.postings, "debet_account_rk")
+    rated = with_rate(ledger.postings, ledger.rates)
     weighted = materialize(
-        _links(with_rate(ledger.postings, ledger.rates), in_roubles("credit_amount").alias("weight"))
+        _links(rated, in_roubles("credit_amount").alias("weight"))
         .where("payer != payee AND weight > 0")
         .groupBy("payer", "payee")
         .agg(F.sum("weight").alias("weight"))

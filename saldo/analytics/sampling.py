@@ -58,7 +58,8 @@ def value_weighted_sample(ledger: Ledger, expected_rows: int = 1000, seed: int =
         .repartition(shuffle_partitions(drawn.sparkSession), "block", "probability")
         .withColumn("copy", F.explode(F.sequence("block", block_end)))
         .where(
-            (F.col("copy") == F.col("first_copy")) | (_uniform(seed, *columns, "copy") < probability)
+            (F.col("copy") == F.col("first_copy"))
+            | (_uniform(seed, *columns, "copy") < probability)
         )
         .select(*columns, "probability")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_start
+from saldo.operators.skew import most_frequent
 from saldo.operators.turnover import SIDES, entries
 
 # 2**12 HyperLogLog registers give a standard error of 1.6%; small sets are counted exactly.
@@ -50,9 +51,9 @@ def busiest_accounts(postings: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch names at most ``2 / share`` candidates per side and misses no such
     account. Only the candidates are then counted, so the other accounts are never shuffled.
     """
-    total = postings.count()
-    found = postings.freqItems([f"{side}_account_rk" for side in SIDES], share / 2).first()
-    candidates = ", ".join(str(account) for accounts in found for account in accounts) or "NULL"
+    sketches = (most_frequent(f"{side}_account_rk", share) for side in SIDES)
+    total, *found = postings.agg(F.count("*"), *sketches).first()
+    candidates = ", ".join(str(account) for side in found for account, _ in side) or "NULL"
     return (
         entries(postings)
         .where(f"account_rk IN ({candidates})")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.amounts import or_zero
-from saldo.functions.dates import hour_start
 from saldo.operators.skew import HotKeys, join_null_safe, running_totals
 from saldo.operators.turnover import entries, on_side
 
@@ -16,11 +15,11 @@ def statements(postings: DataFrame) -> DataFrame:
     """Every entry of every account and currency, with the debit and credit totals up to it.
 
     Entries that tie on booking day and arrival time show the same totals. Most statements are
-    sorted whole in one task. Those of hot accounts are summed per moment, accumulated hour by hour
+    sorted whole in one task. Those of hot accounts are summed per moment, accumulated in blocks
     across the cluster, and joined back to their entries.
     """
-    is_hot = HotKeys.find(postings, "credit_account_rk", "debet_account_rk").holds("account_rk")
     rows = entries(postings, "currency_rk", *ORDER)
+    is_hot = HotKeys.find(rows, "account_rk").salts("account_rk") > 1
     amounts = {
         f"running_{side}": or_zero(on_side(side, F.col("amount"))) for side in ("debet", "credit")
     }
@@ -34,8 +33,7 @@ def statements(postings: DataFrame) -> DataFrame:
     moments = hot_rows.groupBy(*STATEMENT, *ORDER).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
-    block = F.struct("oper_date", hour_start("loaded_at"))
-    totals = running_totals(moments, STATEMENT, ORDER, block, {name: F.col(name) for name in amounts})
+    totals = running_totals(moments, STATEMENT, ORDER, {name: F.col(name) for name in amounts})
     return ordinary.unionByName(join_null_safe(hot_rows, totals, STATEMENT + ORDER)).select(
         *STATEMENT, *ORDER, "side", "counterparty_rk", "amount", *amounts
     )

@@ -115,7 +115,8 @@ def correspondence(ledger: Ledger) -> DataFrame:
     """
     hot = HotKeys.find(ledger.postings, "debet_account_rk")
     spans = _ledger_accounts(ledger)
-    sums = [F.sum(name).alias(name) for name in ("postings", "debet_amount_rub", "credit_amount_rub")]
+    measures = ("postings", "debet_amount_rub", "credit_amount_rub")
+    sums = [F.sum(name).alias(name) for name in measures]
     pairs = (
         with_rate(ledger.postings, ledger.rates)
         .groupBy("oper_date", F.col("debet_account_rk").alias("account_rk"), "credit_account_rk")

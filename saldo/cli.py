@@ -38,6 +38,7 @@ from saldo.tables import (
 log = logging.getLogger("saldo")
 
 LAYOUTS = {layout.table.name: layout for layout in ALL_LAYOUTS}
+STREAM_JOBS = ("files", "postings", "turnover", "ledger-turnover", "balances", "arrivals")
 SHOWN_ROWS = 50
 
 Args = argparse.Namespace
@@ -108,7 +109,7 @@ def create_tables(warehouse: Warehouse, args: Args) -> None:
         setup.move_in(warehouse, contents)
 
 
-@command(*FILES, option("--charset", default=FALLBACK_CHARSET, help="of files that are not Unicode"))
+@command(*FILES, option("--charset", default=FALLBACK_CHARSET, help="of non-Unicode files"))
 def load_files(warehouse: Warehouse, args: Args) -> None:
     """Load the CSV files not seen before, each whole or not at all."""
     ingest.load_files(warehouse, _files(warehouse, args), ALL_LAYOUTS, args.charset)
@@ -188,7 +189,7 @@ def month_close(warehouse: Warehouse, args: Args) -> None:
 
 
 @command(
-    option("job", choices=["files", "postings", "turnover", "ledger-turnover", "balances", "arrivals"]),
+    option("job", choices=STREAM_JOBS),
     option("inbox", help="the folder into which Parquet files arrive"),
     option("--every", metavar="INTERVAL", help="keep running; without it, catch up and end"),
     option("--report-date", type=date.fromisoformat, help="balances close the month before this"),

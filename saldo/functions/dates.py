@@ -31,7 +31,7 @@ def valid_on(day: date | Column) -> Column:
 
 
 def ends_before_start() -> Column:
-    """Whether a version's dates are the wrong way round, so that it is valid on no day."""
+    """Whether a version ends before it starts, so that it is valid on no day."""
     end = F.col("data_actual_end_date")
     return end.isNotNull() & (end < F.col("data_actual_date"))
 

@@ -7,7 +7,7 @@ HELD_OUT_EVERY = 4
 
 
 def split_by_id(row_id: str, label: str) -> Column:
-    """``unlabelled`` without a label, else ``test`` for every fourth id and ``train`` for the rest."""
+    """``unlabelled`` without a label, else ``test`` for every fourth id, else ``train``."""
     return (
         F.when(F.isnull(label), "unlabelled")
         .when(F.col(row_id) % HELD_OUT_EVERY == 0, "test")

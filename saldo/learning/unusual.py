@@ -2,7 +2,7 @@
 
 Four habits are learned: the size of amounts, how often a payer is a stranger, booking at weekends,
 and arriving late. Each gives a surprise, the negative logarithm of a likelihood, and the score is
-their sum. A posting is left out of the habits that judge it, so an outlier cannot vouch for
+their sum. A posting is left out of the habits that score it, so an outlier cannot vouch for
 itself, and an account with little history leans on the others of its ledger account.
 """
 
@@ -83,7 +83,8 @@ def _size_moment(total: str, own_part: Column) -> Column:
     """A moment of the account's other log amounts, drawn towards that of its peers."""
     prior = F.try_divide(f"peers.{total}", "peers.sized")
     others = F.col("own.sized") - F.isnotnull("size").cast("int")
-    return (F.col(f"own.{total}") - or_zero(own_part) + PEER_WEIGHT * prior) / (others + PEER_WEIGHT)
+    total_of_others = F.col(f"own.{total}") - or_zero(own_part)
+    return (total_of_others + PEER_WEIGHT * prior) / (others + PEER_WEIGHT)
 
 
 def _trait_surprise(trait: str) -> Column:
@@ -96,7 +97,7 @@ def _trait_surprise(trait: str) -> Column:
 
 
 def posting_scores(ledger: Ledger) -> DataFrame:
-    """Every posting with its surprises, ``score``, ``main_reason`` and whether it ``needs_review``."""
+    """Every posting with its surprises, ``score``, ``main_reason`` and ``needs_review``."""
     traits = _traits(ledger)
     dealings = materialize(_dealings(traits))
     # A stranger's one posting is found by its arrival time too, which spreads out a busy pair.

@@ -6,6 +6,8 @@ map-side. Joins and running totals cannot, and use the tools here.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,50 +15,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.amounts import or_zero
-from saldo.session import shuffle_partitions
+from saldo.session import materialize, shuffle_partitions
 
-# The least share of rows that Spark's frequent-items sketch can look for.
-LEAST_SHARE = 1e-4
-MAX_SALTS = 1024
+# The most values that Spark's frequent-items sketch can track.
+MAX_TRACKED = 1_000_000
+
+
+def most_frequent(column: str, share: float) -> Column:
+    """Aggregate to ``(item, count)`` for the values that may hold ``share`` of the rows.
+
+    The sketch has a fixed size, and its counts are off by less than a quarter of that share.
+    """
+    tracked = min(math.ceil(12 / share), MAX_TRACKED)
+    return F.expr(f"approx_top_k({column}, {min(math.ceil(2 / share), tracked)}, {tracked})")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values that may hold too many rows for one task, and how many ways to split each."""
+    """The integer keys that hold too many rows for one task, by how many ways each is split."""
 
-    values: Sequence[int]
-    salts: int
+    by_salts: Mapping[int, Sequence[int]]
 
     @classmethod
-    def find(cls, rows: DataFrame, *columns: str) -> HotKeys:
-        """Sketch key columns in one pass for every value that could fill half a task.
-
-        The sketch misses none of them and names at most 10,000 values per column. Some of those
-        are not hot, which costs a little work and changes no result.
-        """
-        tasks = shuffle_partitions(rows.sparkSession)
-        found = rows.freqItems(list(columns), max(0.5 / tasks, LEAST_SHARE)).first()
-        values = {value for values in found for value in values if value is not None}
-        return cls(sorted(values), min(4 * tasks, MAX_SALTS))
-
-    def holds(self, key: str) -> Column:
-        return F.expr(f"{key} IN ({', '.join(map(str, self.values))})" if self.values else "false")
+    def find(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Find, in one pass without a shuffle, the keys that would fill over half a task."""
+        share = 0.5 / shuffle_partitions(rows.sparkSession)
+        total, frequent = rows.agg(F.count("*"), most_frequent(key, share)).first()
+        by_salts = defaultdict(list)
+        for value, count in frequent:
+            if value is not None and count > share * total:
+                by_salts[2 ** math.ceil(math.log2(2 * count / (share * total)))].append(value)
+        return cls(dict(by_salts))
+
+    def salts(self, key: str) -> Column:
+        """How many ways a row's key is split: 1 unless it is hot."""
+        cases = (
+            f"WHEN {key} IN ({', '.join(map(str, values))}) THEN {salts}"
+            for salts, values in self.by_salts.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if self.by_salts else "1")
 
     def scatter(self, rows: DataFrame, key: str, *by: str) -> DataFrame:
         """Add a ``salt`` that splits each hot key's rows by a hash of other columns."""
-        salt = F.pmod(F.xxhash64(*by), F.lit(self.salts)).cast("int")
-        return rows.withColumn("salt", F.when(self.holds(key), salt).otherwise(0))
+        return rows.withColumn("salt", F.pmod(F.xxhash64(*by), self.salts(key)).cast("int"))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each hot key's rows for every ``salt``, to be joined with scattered rows."""
-        last = F.when(self.holds(key), self.salts - 1).otherwise(0)
-        return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
+        return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts(key) - 1)))
 
 
 def join_null_safe(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns of the same name, with null equal to null, keeping one copy of the keys."""
+    """Join on columns of the same name, with null equal to null, keeping one copy of the keys.
+
+    Both sides are shuffled afresh, even one just aggregated by the keys. Adaptive execution needs
+    that to split a skewed key of ``rows``.
+    """
     same = F.expr(" AND ".join(f"base.{key} <=> lookup.{key}" for key in keys))
     joined = rows.alias("base").join(lookup.alias("lookup"), same, how)
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
@@ -64,18 +79,17 @@ def join_null_safe(
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    totals: Mapping[str, Column],
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add running sums per key without sorting all of a key's rows in one task.
 
-    ``block`` must never decrease along ``order``, as the hour of a timestamp does. Each block is
-    summed on its own, and then gets the sum of the blocks before it. Tied rows share their totals.
+    The rows, which should be unique in ``keys`` and ``order``, are cut into consecutive blocks of
+    about equal size. Each block is summed on its own and then gets the sum of those before it.
     """
-    rows = rows.withColumn("block", block)
+    # The cuts come from a sample, so a checkpoint fixes them for both readers and for any retry.
+    rows = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    )
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy(*keys, "block").agg(
         *(

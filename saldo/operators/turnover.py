@@ -66,7 +66,7 @@ def credit_side_turnover(ledger: Ledger) -> DataFrame:
 
 
 def account_currency_turnover(ledger: Ledger) -> DataFrame:
-    """Turnover of postings without a currency: each is in its credit account's currency that day."""
+    """Turnover for extracts without a currency, taken from the credit account on each day."""
     postings = ledger.postings
     currencies = timeline(ledger.accounts, "account_rk", distinct_days(postings), ["currency_rk"])
     sums = as_of(_credited_sums(postings), currencies, "account_rk", day="on_date")

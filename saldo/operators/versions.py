@@ -1,7 +1,7 @@
 """Looking up versioned rows, such as accounts and rates, as they stood on a day.
 
 Versions may overlap or repeat, so joining facts to them directly would multiply the facts. They
-are first resolved into a timeline of spans that do not overlap, which any fact matches at most once.
+are first resolved into a timeline of disjoint spans, which any fact matches at most once.
 """
 
 from collections.abc import Iterable, Sequence
@@ -60,7 +60,7 @@ def timeline(
             key,
             "from_date",
             "cuts[cut + 1] - 1 AS to_date",
-            "filter(ranges, range -> range.first <= from_date AND from_date <= range.last) AS valid",
+            "filter(ranges, each -> each.first <= from_date AND from_date <= each.last) AS valid",
         )
         .where("size(valid) > 0")
         .select(

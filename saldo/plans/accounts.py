@@ -37,7 +37,7 @@ def merge_account_changes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         changes = materialize(_latest_changes(checked, warehouse.read(ACCOUNTS)))
         faulty = (
             checked.where(F.isnotnull("fault"))
-            .withColumns({"error_column": F.col("fault.column_name"), "error": F.col("fault.reason")})
+            .selectExpr("*", "fault.column_name AS error_column", "fault.reason AS error")
             .join(warehouse.read(REJECTED_ACCOUNTS).select("stg_row_id"), "stg_row_id", "anti")
         )
         with warehouse.load_batch() as append:

@@ -35,15 +35,25 @@ def load_files(
     if it was rejected. Files already in the journal are skipped, so after a stop the same call
     loads exactly what is missing.
     """
-    started = datetime.now()
     warehouse.create(*(layout.table for layout in layouts), LOAD_LOGS, FILE_JOURNAL)
-    if warehouse.partitions(FILE_JOURNAL):
-        seen = warehouse.read(FILE_JOURNAL).select("file_id")
-        files = files_for(files, layouts).join(seen, "file_id", "anti")
-        if files.isEmpty():
+    if not warehouse.partitions(FILE_JOURNAL):
+        _load(warehouse, files, layouts, fallback_charset)
+        return
+    # Only ids meet the journal. The few new ones, of known size, then pick out their contents.
+    offered_ids = files_for(files, layouts).select("file_id")
+    with cached(offered_ids.join(warehouse.read(FILE_JOURNAL), "file_id", "anti")) as new_ids:
+        least, greatest = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
+        if least is None:
             log.info("no new files")
             return
+        in_range = files.where(F.col("file_id").between(least, greatest))
+        _load(warehouse, in_range.join(new_ids, "file_id", "semi"), layouts, fallback_charset)
+
 
+def _load(
+    warehouse: Warehouse, files: DataFrame, layouts: Sequence[Layout], fallback_charset: str
+) -> None:
+    started = datetime.now()
     with cached(parse_files(files, layouts, fallback_charset)) as parsed:
         loaded = F.isnull("reason")
         verdicts = parsed.select(
@@ -85,7 +95,7 @@ def _append_audited(warehouse: Warehouse, append: Append, table: Table, rows: Da
 
 @stage("load rows")
 def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append typed rows as one audited load and return their number, counted as they are written."""
+    """Append typed rows as one audited load, and return how many were written."""
     with warehouse.load_batch() as append:
         return _append_audited(warehouse, append, table, rows)
 

@@ -48,8 +48,7 @@ def refresh_turnover(
     method: TurnoverMethod = credit_side_turnover,
 ) -> None:
     """Recompute the turnover of a period, or of any set of days, from their postings alone."""
-    postings = ledger.postings.where(on_days("oper_date", days))
-    warehouse.replace_days(TURNOVER_MART, method(ledger.with_postings(postings)), days)
+    warehouse.replace_days(TURNOVER_MART, method(ledger.booked_on(days)), days)
 
 
 @stage("balances")
@@ -65,7 +64,8 @@ def refresh_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> No
 
 @stage("key check")
 def warn_of_ambiguous_keys(ledger: Ledger, period: Period) -> None:
-    counts = dict(ambiguous_keys(ledger, period).groupBy("kind").count().collect())
+    ambiguous = ambiguous_keys(ledger.booked_on(period), period)
+    counts = dict(ambiguous.groupBy("kind").count().collect())
     for kind, description in AMBIGUITIES.items():
         if kind in counts:
             log.warning("%d %s; the greatest value counts", counts[kind], description)
@@ -136,7 +136,7 @@ def restate(
     to the period's end. Returns the old and new balances of each credited account, from the day
     of its first late posting on.
     """
-    late = ledger.postings.where(on_days("oper_date", period) & ~arrived_before("loaded_at", since))
+    late = ledger.booked_on(period).postings.where(~arrived_before("loaded_at", since))
     days = distinct_days(late)
     affected = Period(days[0], period.end) if days else []
     first_late = late.groupBy(F.col("credit_account_rk").alias("account_rk")).agg(

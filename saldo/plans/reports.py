@@ -47,6 +47,6 @@ def import_report(warehouse: Warehouse, path: str) -> int:
 
 
 def copy_report(warehouse: Warehouse, folder: str) -> int:
-    """Export the report and import it again. A failed export raises, so nothing stale is imported."""
+    """Export the report and import it. A failed export raises, so nothing stale is imported."""
     export_report(warehouse, folder)
     return import_report(warehouse, folder)

@@ -27,7 +27,7 @@ def move_in(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """The ``layer``, ``table_name``, ``column_count`` and ``row_count`` of each of the ten tables."""
+    """The ``layer``, ``table_name``, ``column_count`` and ``row_count`` of the ten tables."""
 
     def describe(table: Table) -> DataFrame:
         rows = warehouse.read(table)

@@ -25,7 +25,7 @@ OPEN_END = 2**31 - 1
 
 
 def version_counts(accounts: DataFrame) -> DataFrame:
-    """``(account_rk, from_date, versions)``: how many are valid from each start or end to the next."""
+    """``(account_rk, from_date, versions)``: how many are valid from each start or end on."""
     changes = (
         accounts.where(~ends_before_start())
         .selectExpr(
@@ -71,7 +71,7 @@ def gaps_and_overlaps(accounts: DataFrame) -> DataFrame:
 
 
 def compact_history(accounts: DataFrame) -> DataFrame:
-    """Fuse versions that say the same and touch or overlap; drop those that end before they start."""
+    """Fuse versions that say the same and touch or overlap, and drop those valid on no day."""
     history = Window.partitionBy(*DESCRIPTION).orderBy("data_actual_date")
     covered_until = F.max("last_day").over(history.rowsBetween(Window.unboundedPreceding, -1))
     last_day = F.max("last_day")

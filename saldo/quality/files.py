@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import hour_start
 from saldo.functions.values import DOUBLE, matches, parse_value
-from saldo.operators.skew import running_totals
+from saldo.operators.skew import join_null_safe, running_totals
 from saldo.session import materialize
 from saldo.sources.deliveries import (
     accepted_rows,
@@ -88,9 +87,8 @@ def inferred_types(files: DataFrame) -> DataFrame:
 
 
 def _with_copy_number(files: DataFrame, *keys: str) -> DataFrame:
-    """Number the files that agree in ``keys`` in order of arrival. Reads ``files`` twice."""
-    order = ["received_at", "file_id"]
-    return running_totals(files, keys, order, hour_start("received_at"), {"copy_number": F.lit(1)})
+    """Number the files that agree in ``keys`` in order of arrival."""
+    return running_totals(files, keys, ["received_at", "file_id"], {"copy_number": F.lit(1)})
 
 
 def repeated_files(files: DataFrame) -> DataFrame:
@@ -114,7 +112,7 @@ def repeated_files(files: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        _with_copy_number(fingerprints.join(repeated, delivery), *delivery)
+        _with_copy_number(join_null_safe(fingerprints, repeated, delivery), *delivery)
         .where("copy_number > 1")
         .select(
             "file_id",

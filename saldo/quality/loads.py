@@ -11,12 +11,9 @@ from saldo.operators.skew import join_null_safe, running_totals
 
 MICROSECONDS = 1e6
 
-# Durations are ranked in blocks about 1% wide.
-BLOCKS_PER_DOUBLING = 64
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, nulls and distinct values of every column, in one scan per table."""
+    """Every column's exact numbers of rows, nulls and distinct values, in one scan per table."""
 
     def profile(name: str, rows: DataFrame) -> DataFrame:
         columns = (
@@ -38,8 +35,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _median_durations(timed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact median ``duration`` per key. Spark's ``median`` would gather a key's rows."""
     tally = timed.groupBy(*keys, "duration").agg(F.count("*").alias("equal"))
-    block = F.floor(F.log2("duration") * BLOCKS_PER_DOUBLING)
-    ranked = running_totals(tally, keys, ["duration"], block, {"up_to": F.col("equal")})
+    ranked = running_totals(tally, keys, ["duration"], {"up_to": F.col("equal")})
     sizes = tally.groupBy(*keys).agg(F.sum("equal").alias("size"))
     # A middle value has at least half of the loads on or below it, and half on or above it.
     return (

@@ -12,7 +12,7 @@ from saldo.tables import POSTING_VALUES
 
 
 def collapse_copies(postings: DataFrame) -> DataFrame:
-    """One row per distinct posting, with how many ``copies`` came and when the first and last did."""
+    """Each distinct posting, with how many ``copies`` came and when the first and last did."""
     return postings.groupBy(*POSTING_VALUES).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -101,7 +101,8 @@ def reversal_origins(postings: DataFrame) -> DataFrame:
     negated = postings.where("credit_amount > 0").withColumns(
         {"credit_amount": -F.col("credit_amount"), "debet_amount": -F.col("debet_amount")}
     )
-    candidates = join_null_safe(negated.select(*POSTING_VALUES), reversals, key, "semi")
+    reversed_keys = reversals.select(key).distinct()
+    candidates = join_null_safe(negated.select(*POSTING_VALUES), reversed_keys, key, "semi")
     so_far = Window.partitionBy(*key).orderBy("oper_date")
     history = (
         candidates.withColumn("candidate_date", F.col("oper_date"))

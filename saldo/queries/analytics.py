@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.analytics import activity, balances, flows, sampling, sketches, statements, turnover
+from saldo.analytics.components import linked_accounts
 from saldo.operators.balances import ledger_balance_spans
 from saldo.operators.turnover import credit_side_turnover
 from saldo.periods import Period
@@ -82,7 +83,7 @@ def dormant_accounts(spark: SparkSession, data_dir: str, day: date = QUARTER.end
 
 def account_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of accounts linked by postings, which can be reconciled apart from each other."""
-    return flows.components(Ledger.from_folder(spark, data_dir).postings)
+    return linked_accounts(Ledger.from_folder(spark, data_dir).postings)
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from saldo.queries.common_sql import (
 from saldo.queries.dates import JANUARY
 
 _MONTH_START = "date_trunc('month', p.oper_date)::DATE AS month_start"
-_CREDIT_ACCOUNT = "account_days a ON a.account_rk = p.credit_account_rk AND a.oper_date = p.oper_date"
+_CREDIT_ACCOUNT = "account_days a ON a.account_rk = credit_account_rk AND a.oper_date = p.oper_date"
 
 AVERAGE_BALANCES = statement(
     marts(JANUARY),

@@ -27,7 +27,7 @@ def learn_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_ledger_turnover(
     spark: SparkSession, data_dir: str, horizon: Period = MARCH
 ) -> DataFrame:
-    """Each ledger account's daily credit turnover over the horizon, forecast from the days before."""
+    """Each ledger account's daily credit turnover over a horizon, forecast from the days before."""
     return forecast_turnover(Ledger.from_folder(spark, data_dir), books_until(horizon.eve), horizon)
 
 

@@ -64,7 +64,8 @@ checked AS (
                 WHEN account IS NULL THEN ['account_rk', 'malformed']
                 WHEN length(account_number) > 20 THEN ['account_number', 'too_long']
                 WHEN length(char_type) > 1 THEN ['char_type', 'too_long']
-                WHEN p.currency_rk IS NOT NULL AND currency IS NULL THEN ['currency_rk', 'malformed']
+                WHEN p.currency_rk IS NOT NULL AND currency IS NULL
+                    THEN ['currency_rk', 'malformed']
                 WHEN length(currency_code) > 3 THEN ['currency_code', 'too_long']
            END AS fault
     FROM parsed p
@@ -75,7 +76,8 @@ CONFORMED_ACCOUNT_ROWS = statement(
     """
 SELECT * EXCLUDE (fault) FROM checked WHERE fault IS NULL
 UNION ALL BY NAME
-SELECT stg_row_id, fault[1] AS error_column, fault[2] AS error FROM checked WHERE fault IS NOT NULL""",
+SELECT stg_row_id, fault[1] AS error_column, fault[2] AS error
+FROM checked WHERE fault IS NOT NULL""",
 )
 
 MERGED_ACCOUNTS = statement(

@@ -62,7 +62,7 @@ def mart_backfill(spark: SparkSession, data_dir: str, period: Period = JANUARY)
 def mart_backfill_resume(
     spark: SparkSession, data_dir: str, period: Period = QUARTER, stop: date = date(2018, 2, 15)
 ) -> DataFrame:
-    """The balances of a backfill that stops between a day's turnover and its balances, and goes on."""
+    """The balances of a backfill resumed after stopping between a day's turnover and balances."""
     warehouse, ledger = Warehouse.scratch(spark), Ledger.from_folder(spark, data_dir)
     marts.store_opening_balances(warehouse, ledger, period.eve)
     marts.refresh_turnover(warehouse, ledger, Period(period.start, stop))

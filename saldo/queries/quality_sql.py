@@ -77,7 +77,8 @@ stretches AS (
 runs AS (
     SELECT *, CASE versions WHEN 0 THEN 'gap' WHEN 1 THEN 'sound' ELSE 'overlap' END AS kind,
            row_number() OVER (PARTITION BY account_rk ORDER BY from_date)
-           - row_number() OVER (PARTITION BY account_rk, least(versions, 2) ORDER BY from_date) AS run
+           - row_number() OVER (PARTITION BY account_rk, least(versions, 2)
+                                ORDER BY from_date) AS run
     FROM stretches
 )""",
     """
@@ -153,7 +154,8 @@ ORPHAN_POSTINGS = statement(
     ENTRIES,
     f"""
 SELECT account_rk, side, currency_rk,
-       if(account_rk IN (SELECT account_rk FROM md_account_d), 'not_valid', 'unknown_account') AS reason,
+       CASE WHEN account_rk IN (SELECT account_rk FROM md_account_d) THEN 'not_valid'
+            ELSE 'unknown_account' END AS reason,
        count(*) AS postings, sum(amount) AS amount,
        min(oper_date) AS first_date, max(oper_date) AS last_date
 FROM entries e

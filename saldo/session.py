@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.sources import paths
+
 # Settings that can only be chosen before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -30,12 +32,14 @@ def session_builder() -> SparkSession.Builder:
 
 
 def apply_defaults(spark: SparkSession) -> None:
-    """Tune the run-time settings that the session has not chosen itself. None changes a result."""
+    """Tune the run-time settings that the session has not chosen itself."""
     defaults = {
         # Split a skewed join even where the aggregation after it must then shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small shuffle here often feeds much work: spans become days, and days become files.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Change case with the JVM's own tables; loading those of ICU takes seconds per executor.
+        "spark.sql.icu.caseMappings.enabled": "false",
         # List a table's day folders with one task per core rather than one per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             spark.sparkContext.defaultParallelism
@@ -73,6 +77,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield ``store(rows)``, which writes rows to the shared folder and reads them back.
+
+    The tables last until the block ends. Unlike a checkpoint, a table tells the planner its true
+    size; a checkpoint keeps the estimate, which in a loop of joins grows without bound.
+    """
+    with paths.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
+
+        yield store
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions read them; lost parts are recomputed."""

@@ -23,7 +23,7 @@ from saldo.tables import DELIVERIES
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's table of delivered files, spread out if it has fewer splits than there are cores."""
+    """A folder's delivered files, spread out if they have fewer splits than there are cores."""
     files = read_parquet(spark, folder, DELIVERIES)
     cores = spark.sparkContext.defaultParallelism
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files

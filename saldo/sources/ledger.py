@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo.functions.dates import on_days
 from saldo.session import apply_defaults
 from saldo.tables import ACCOUNTS, CHART, POSTINGS, RATES, SOURCE_BALANCES, Table
 
 
 def read_parquet(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table name>.parquet``, a file or a folder, with the declared schema."""
+    apply_defaults(spark)
     return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
 
 
@@ -30,7 +33,6 @@ class Ledger:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Ledger:
-        apply_defaults(spark)
         return cls(partial(read_parquet, spark, folder))
 
     def replacing(self, replaced: Table, rows: DataFrame) -> Ledger:
@@ -40,6 +42,10 @@ class Ledger:
         """The same ledger with other postings, such as those known at some moment."""
         return self.replacing(POSTINGS, postings)
 
+    def booked_on(self, days: Collection[date]) -> Ledger:
+        """The same ledger with the postings of some days only."""
+        return self.with_postings(self.postings.where(on_days("oper_date", days)))
+
     def without_rates(self) -> Ledger:
         """The same ledger converting at 1, for work that reads no rouble amounts."""
         return self.replacing(RATES, no_rows(self.postings.sparkSession, RATES))

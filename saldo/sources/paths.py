@@ -1,5 +1,9 @@
 """Looking at and making paths on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +42,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a random name inside ``parent``, and remove that folder afterwards."""
+    file_system, location = _locate(spark, f"{parent}/work-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    try:
+        yield location.toString()
+    finally:
+        file_system.delete(location, True)
+
+
 def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saldo.analytics.turnover import ledger_turnover
 from saldo.functions.accounts import balance_sign
-from saldo.functions.dates import delay_days, hour_start, is_late, month_start, on_days
-from saldo.operators.balances import UNITS, balances_on, ledger_balance_spans, net_debit
+from saldo.functions.dates import delay_days, hour_start, is_late, month_start
+from saldo.operators.balances import UNITS, balance_spans, balances_on, net_debit, opening_balances
 from saldo.operators.turnover import credit_side_turnover
 from saldo.operators.versions import as_of
 from saldo.periods import Period
@@ -21,7 +21,15 @@ from saldo.sources.ledger import Ledger, no_rows
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.inbox import start
 from saldo.streaming.totals import LiveTotals
-from saldo.tables import FORM_101_AMOUNTS, POSTINGS, TURNOVER_AMOUNTS, Field, doubles
+from saldo.tables import (
+    ACCOUNTS,
+    BALANCE_MART,
+    FORM_101_AMOUNTS,
+    TURNOVER_AMOUNTS,
+    TURNOVER_MART,
+    Field,
+    doubles,
+)
 
 LIVE_TURNOVER = LiveTotals(
     "live_account_turnover",
@@ -89,7 +97,9 @@ def maintain_ledger_turnover(
     """Keep Form 101's month-to-date turnover current in ``LIVE_LEDGER_TURNOVER``."""
 
     def totals_of(batch: DataFrame) -> DataFrame:
-        return ledger_turnover(ledger.with_postings(batch))
+        credited = batch.select(F.col("credit_account_rk").alias("account_rk")).distinct()
+        accounts = ledger.accounts.join(credited, "account_rk", "semi")
+        return ledger_turnover(ledger.with_postings(batch).replacing(ACCOUNTS, accounts))
 
     return _keep_current(LIVE_LEDGER_TURNOVER, warehouse, postings, totals_of, every)
 
@@ -119,16 +129,21 @@ def maintain_closing_balances(
     """Keep each account's balance on the period's last day current in ``LIVE_BALANCES``.
 
     A closing balance is linear in the postings. The table starts as it would be without any, and
-    each batch adds its signed turnover.
+    each batch adds its signed turnover. The period opens with the balance mart's rows for the day
+    before it, or with the source balances if the mart does not hold that day.
     """
-    quiet = ledger.with_postings(no_rows(warehouse.spark, POSTINGS))
-    spans = materialize(ledger_balance_spans(quiet, period))
+    if period.eve in warehouse.stored_days(BALANCE_MART):
+        previous = warehouse.read(BALANCE_MART).where(F.col("on_date") == period.eve)
+    else:
+        previous = opening_balances(ledger, period.eve)
+    no_turnover = no_rows(warehouse.spark, TURNOVER_MART)
+    spans = materialize(balance_spans(ledger.accounts, previous, no_turnover, period))
     if period.end not in warehouse.stored_days(LIVE_BALANCES.table):
         LIVE_BALANCES.merge(warehouse, balances_on(spans, [period.end]), BEFORE_FIRST_BATCH)
     signs = materialize(_signs_until_close(spans, period))
 
     def totals_of(batch: DataFrame) -> DataFrame:
-        booked = ledger.with_postings(batch.where(on_days("oper_date", period)))
+        booked = ledger.with_postings(batch).booked_on(period)
         return (
             as_of(credit_side_turnover(booked), signs, "account_rk", day="on_date")
             .where(F.isnotnull("sign"))

@@ -49,7 +49,9 @@ def _validity(rng, lengths):
 
 def _posting(rng):
     day = rng.choice([_day(rng), _day(rng, date(2018, 1, 1), 12), date(2018, 3, 25)])
-    credited, debited = (rng.choice([HUB, rng.choice(KNOWN_ACCOUNTS), rng.randrange(50)]) for _ in "cd")
+    credited, debited = (
+        rng.choice([HUB, rng.choice(KNOWN_ACCOUNTS), rng.randrange(50)]) for _ in range(2)
+    )
     delay = timedelta(days=rng.choice([-1, 0, 0, 0, 1, 2, 30]), minutes=rng.choice([0, 150, 1439]))
     arrival = datetime(day.year, day.month, day.day) + delay
     amounts = rng.choice(AMOUNTS), rng.choice(AMOUNTS)
@@ -179,7 +181,8 @@ def _deliveries(rng):
         target = rng.choice([layout.table.name] * 30 + [layout.table.name.upper()])
         content = _content(rng, layout)
         for _ in range(rng.choice([1] * 9 + [3])):
-            arrival = datetime(2018, 2, 13) + timedelta(minutes=rng.choice([0, 20, 1440, 4000, 4001]))
+            delay = timedelta(minutes=rng.choice([0, 20, 1440, 4000, 4001]))
+            arrival = datetime(2018, 2, 13) + delay
             files.append((f"{target}_{rng.randrange(4)}.csv", target, arrival, None, content))
     ids = rng.sample(range(-5, 1000), len(files))
     return [(file_id, *file) for file_id, file in zip(ids, files)]

@@ -46,7 +46,8 @@ def delivery(file_id, table, content, name=None, received_at=datetime(2018, 1, 1
 
 def arrow_table(table, rows):
     schema = pa.schema((field.name, ARROW_TYPES[field.type]) for field in table.fields)
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, table, rows):

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from saldo.analytics.sampling import COPY_BLOCK, value_weighted_sample
+from saldo.analytics.sketches import busiest_accounts
 from saldo.queries import analytics
 from saldo.queries.common_sql import ENTRIES, RATED_POSTINGS, statement
 from saldo.sources.ledger import Ledger
@@ -65,9 +66,20 @@ def test_busiest_accounts_are_exactly_those_above_the_share(spark, data_dir):
     assert exact and sorted(map(tuple, found)) == sorted(exact)
 
 
+def test_busiest_accounts_among_far_more_than_the_sketch_tracks(spark):
+    postings = spark.range(1_000_000).selectExpr(
+        "if(id % 500 = 0, -1, if(id % 1001 = 1, -2, id)) AS credit_account_rk",
+        "id AS debet_account_rk",
+        "1d AS credit_amount",
+        "1d AS debet_amount",
+    )
+    assert busiest_accounts(postings).collect() == [("credit", -1, 2000, 1_000_000)]
+
+
 def test_sample_follows_the_chances(spark, data_dir):
     _, population = run_sql(data_dir, CHANCES)
-    chances, copies = {row[:7]: row[7] for row in population}, Counter(row[:7] for row in population)
+    chances = {row[:7]: row[7] for row in population}
+    copies = Counter(row[:7] for row in population)
     sample = analytics.audit_sample(spark, data_dir).collect()
     drawn = Counter(row[:7] for row in sample)
 
@@ -78,7 +90,8 @@ def test_sample_follows_the_chances(spark, data_dir):
         expected, found = Counter(), Counter(map(group_of, sample))
         for row in population:
             expected[group_of(row)] += row[7]
-        assert all(abs(found[key] - mean) <= 5 + 5 * math.sqrt(mean) for key, mean in expected.items())
+        for group, mean in expected.items():
+            assert abs(found[group] - mean) <= 5 + 5 * math.sqrt(mean)
 
 
 def test_sample_does_not_depend_on_partitioning(spark, sample_dir):

@@ -86,8 +86,9 @@ def test_loading_appends_to_stored_rows(spark, data_dir, files, query, table):
 
 
 def test_month_close_reports_the_enlarged_tables(spark, data_dir, files, tmp_path):
-    tables = write_folder(tmp_path, {each: enlarged(data_dir, files, each) for each in DETAIL_TABLES})
-    assert_matches_sql(reports.month_close(spark, data_dir), tables, reports_sql.JANUARY_FORM_101_COPY)
+    contents = {table: enlarged(data_dir, files, table) for table in DETAIL_TABLES}
+    copy = reports.month_close(spark, data_dir)
+    assert_matches_sql(copy, write_folder(tmp_path, contents), reports_sql.JANUARY_FORM_101_COPY)
 
 
 def test_quarantine_names_each_faulty_record(spark, data_dir, files):

@@ -38,7 +38,9 @@ def load(warehouse, *files, **options):
 def test_the_journal_says_why_each_file_was_rejected(warehouse):
     reasons = {
         (SOURCE_BALANCES, "\n"): "header: no_header",
-        (SOURCE_BALANCES, "on_date;ON_DATE;x"): "header: missing account_rk, unknown x, repeated on_date",
+        (SOURCE_BALANCES, "on_date;ON_DATE;x"): (
+            "header: missing account_rk, unknown x, repeated on_date"
+        ),
         (SOURCE_BALANCES, BALANCES + "\n2018-01-03;3;"): "record 3: surplus_field",
         (SOURCE_BALANCES, BALANCES + "2018-01-03\n;"): "record 3: missing account_rk",
         (SOURCE_BALANCES, BALANCES.replace("02.01", "30.02")): "record 2: malformed on_date",
@@ -103,7 +105,8 @@ def test_a_very_long_quoted_field(warehouse):
 def test_sound_records_load_and_faulty_ones_keep_their_text(spark, warehouse):
     text = "oper_date;credit_account_rk;debet_account_rk\n2018-01-09;1;2\n\n2018-01-09;x;2\n"
     ingest.load_sound_records(warehouse, frame(spark, DELIVERIES, [delivery(5, POSTINGS, text)]))
-    assert_same_rows(warehouse.read(POSTINGS), [(jan(9), 1, 2, None, None, None, datetime(2018, 1, 15))])
+    sound = (jan(9), 1, 2, None, None, None, datetime(2018, 1, 15))
+    assert_same_rows(warehouse.read(POSTINGS), [sound])
     assert_same_rows(
         warehouse.read(QUARANTINE), [(5, 2, "credit_account_rk", "malformed", "2018-01-09;x;2")]
     )
@@ -120,7 +123,8 @@ def test_a_bulk_load_binds_by_name_and_is_audited_once(warehouse, tmp_path):
 
 
 def test_a_bulk_load_of_rates_ignores_other_columns(warehouse, tmp_path):
-    (tmp_path / "rates.csv").write_text(f"fault,{','.join(RATES.columns)}\nx,2018-01-09,,11,5.5,036")
+    header = ",".join(["fault", *RATES.columns])
+    (tmp_path / "rates.csv").write_text(f"{header}\nx,2018-01-09,,11,5.5,036")
     ingest.load_csv(warehouse, str(tmp_path), RATE_FILES)
     assert_same_rows(warehouse.read(RATES), [(jan(9), None, 11, 5.5, "036")])
 
@@ -159,7 +163,8 @@ def test_merging_the_same_changes_twice_changes_nothing(spark, warehouse):
     merged = [ACCOUNT_ROW, version(1, jan(2)), *stored[2:]]
     for outcomes in ("updated inserted kept kept", "updated updated kept kept"):
         result = merge_account_changes(warehouse, frame(spark, STAGED_ACCOUNTS, staged))
-        assert_same_rows(result, [(*row, outcome) for row, outcome in zip(merged, outcomes.split())])
+        expected = [(*row, outcome) for row, outcome in zip(merged, outcomes.split())]
+        assert_same_rows(result, expected)
         assert_same_rows(
             warehouse.read(REJECTED_ACCOUNTS), [(*faulty, "data_actual_end_date", "malformed")]
         )

@@ -29,7 +29,7 @@ def computed_balances(warehouse):
     return warehouse.read(BALANCE_MART).where("on_date >= DATE '2018-01-01'")
 
 
-def test_filling_day_by_day_equals_a_backfill_and_a_rerun_changes_nothing(warehouse, ledger, odd_dir):
+def test_day_by_day_equals_a_backfill_and_a_rerun_changes_nothing(warehouse, ledger, odd_dir):
     for day in FIRST_DAYS:
         marts.build_marts(warehouse, ledger, Period.day(day))
     assert_matches_sql(computed_balances(warehouse), odd_dir, FIRST_DAYS_BALANCES)
@@ -50,7 +50,8 @@ def test_spans_expand_to_the_daily_balances(spark, data_dir):
 
 
 def test_resuming_leaves_the_finished_files_alone(warehouse, ledger, odd_dir):
-    assert marts.resume_backfill(warehouse, ledger, Period(jan(1), jan(2))) == Period(jan(1), jan(2))
+    two_days = Period(jan(1), jan(2))
+    assert marts.resume_backfill(warehouse, ledger, two_days) == two_days
     finished = set(warehouse.read(BALANCE_MART).inputFiles())
 
     restarted = reopened(warehouse)

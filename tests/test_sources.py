@@ -18,13 +18,15 @@ NOTES = Table("test", "notes", (Field("before", "string"), Field("after", "strin
 
 
 def all_texts(alphabet, longest):
-    return ["".join(text) for length in range(longest + 1) for text in product(alphabet, repeat=length)]
+    lengths = range(longest + 1)
+    return ["".join(text) for length in lengths for text in product(alphabet, repeat=length)]
 
 
 def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
     texts = frame(spark, NOTES, [(text, None) for text in all_texts('a;"\r\n', 6)])
     fields = f"if(record = '', array(), {split_fields('record', ';')})"
-    split = texts.selectExpr("before", f"transform({split_records('before', ';')}, record -> {fields})")
+    lines = split_records("before", ";")
+    split = texts.selectExpr("before", f"transform({lines}, record -> {fields})")
     for text, records in split.collect():
         assert records == plain_loader.split(text, ";"), repr(text)
 
@@ -70,12 +72,16 @@ def test_only_inference_drops_leading_zeros(spark, tmp_path):
     (tmp_path / "codes.csv").write_bytes("код;rate\n036;1.5\n".encode("windows-1251"))
     as_text = scan_csv(spark, str(tmp_path), ";", "windows-1251")
     assert as_text.first().asDict() == {"код": "036", "rate": "1.5"}
-    assert scan_csv(spark, str(tmp_path), ";", "windows-1251", infer_types=True).first() == (36, 1.5)
+    inferred = scan_csv(spark, str(tmp_path), ";", "windows-1251", infer_types=True)
+    assert inferred.first() == (36, 1.5)
 
 
 def test_database_appends_add_up(spark):
     database = Database.embedded(spark)
-    rows = [version(2**62, jan(1), number=" 007 ", code=""), version(-1, jan(9), jan(31), code=None)]
+    rows = [
+        version(2**62, jan(1), number=" 007 ", code=""),
+        version(-1, jan(9), jan(31), code=None),
+    ]
     for _ in range(2):
         database.append(frame(spark, ACCOUNTS, rows), "accounts")
     for split_column in ("account_rk", "data_actual_end_date", "currency_rk"):
@@ -93,6 +99,7 @@ def test_a_failed_database_write_raises_and_adds_nothing(spark):
 def test_bound_values_are_only_ever_data(spark):
     hostile = "' OR 1 = 1 --"
     tables = {"notes": frame(spark, NOTES, [(hostile, "found"), ("other", "not found")])}
-    by_name = run_statement(spark, tables, "SELECT after FROM notes WHERE before = :x", {"x": hostile})
+    named = "SELECT after FROM notes WHERE before = :text"
+    by_name = run_statement(spark, tables, named, {"text": hostile})
     by_place = run_statement(spark, tables, "SELECT after FROM notes WHERE before = ?", [hostile])
     assert by_name.collect() == by_place.collect() == [("found",)]

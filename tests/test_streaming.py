@@ -22,7 +22,11 @@ from tests.support import (
 )
 
 JOBS = {
-    "turnover": (marts.maintain_turnover, marts.LIVE_TURNOVER.read, streams_sql.TURNOVER_BY_CURRENCY),
+    "turnover": (
+        marts.maintain_turnover,
+        marts.LIVE_TURNOVER.read,
+        streams_sql.TURNOVER_BY_CURRENCY,
+    ),
     "ledger turnover": (
         marts.maintain_ledger_turnover,
         marts.LIVE_LEDGER_TURNOVER.read,

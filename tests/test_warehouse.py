@@ -40,8 +40,9 @@ def test_a_failed_replacement_leaves_the_old_rows(filled):
 
 
 def test_a_row_of_another_day_is_refused(spark, filled):
+    stray = frame(spark, BALANCE_MART, [(jan(3), 9, 0.0, 0.0)])
     with pytest.raises(Exception, match="outside the days"):
-        filled.replace_days(BALANCE_MART, frame(spark, BALANCE_MART, [(jan(3), 9, 0.0, 0.0)]), [jan(2)])
+        filled.replace_days(BALANCE_MART, stray, [jan(2)])
     assert_same_rows(filled.read(BALANCE_MART), THREE_DAYS)
 
 
