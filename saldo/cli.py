@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +20,8 @@ from saldo.queries.catalog import ready_made_queries
 from saldo.session import session_builder
 from saldo.sources.csv_files import export_csv
 from saldo.sources.deliveries import files_at, read_deliveries
-from saldo.sources.layouts import ALL_LAYOUTS
+from saldo.sources.jdbc import Database
+from saldo.sources.layouts import ALL_LAYOUTS, Layout
 from saldo.sources.ledger import read_parquet
 from saldo.sources.statements import run_statement
 from saldo.sources.warehouse import Warehouse
@@ -38,6 +41,7 @@ from saldo.tables import (
 log = logging.getLogger("saldo")
 
 LAYOUTS = {layout.table.name: layout for layout in ALL_LAYOUTS}
+TABLES = {table.name: table for table in (*CORE_TABLES, *CONTROL_TABLES, *live_marts.LIVE_TABLES)}
 STREAM_JOBS = ("files", "postings", "turnover", "ledger-turnover", "balances", "arrivals")
 SHOWN_ROWS = 50
 
@@ -78,6 +82,10 @@ FILES = (
     option("--file", type=_file_source, action="append", default=[], metavar="TABLE=PATH"),
     option("--deliveries", metavar="FOLDER", help="a folder that holds extract_files.parquet"),
 )
+DATABASE = (
+    option("connection", type=Path, help="a JSON file with the JDBC url and its properties"),
+    option("database_table"),
+)
 CSV_OUTPUT = option("--csv", metavar="FOLDER", help="export the whole result instead of showing it")
 
 
@@ -92,6 +100,10 @@ def _files(warehouse: Warehouse, args: Args) -> DataFrame:
     return files
 
 
+def _database(args: Args) -> Database:
+    return Database(**json.loads(args.connection.read_text()))
+
+
 def _output(rows: DataFrame, args: Args) -> None:
     if args.csv:
         export_csv(rows, args.csv)
@@ -115,11 +127,35 @@ def load_files(warehouse: Warehouse, args: Args) -> None:
     ingest.load_files(warehouse, _files(warehouse, args), ALL_LAYOUTS, args.charset)
 
 
-@command(option("table", choices=LAYOUTS), option("path"), option("--charset", default="utf-8"))
+@command(
+    option("table", choices=LAYOUTS),
+    option("path"),
+    option("--charset", help="detected unless given"),
+    option("--exported", action="store_true", help="the files come from --csv, not from a sender"),
+)
 def load_bulk(warehouse: Warehouse, args: Args) -> None:
     """Load one CSV delivery of any size, all rows or none."""
-    rows = ingest.load_csv(warehouse, args.path, LAYOUTS[args.table], args.charset)
-    log.info("loaded %d rows into %s", rows, args.table)
+    layout = Layout.of_export(TABLES[args.table]) if args.exported else LAYOUTS[args.table]
+    log.info("loaded %d rows", ingest.load_csv(warehouse, args.path, layout, args.charset))
+
+
+@command(option("table", choices=LAYOUTS), *FILES)
+def salvage_files(warehouse: Warehouse, args: Args) -> None:
+    """Load the sound records of rejected files, and put the faulty ones in quarantine."""
+    ingest.load_sound_records(warehouse, _files(warehouse, args), LAYOUTS[args.table])
+
+
+@command(option("table", choices=LAYOUTS), *DATABASE, option("split_column"))
+def from_database(warehouse: Warehouse, args: Args) -> None:
+    """Load a table of a relational database, read in parallel ranges of one column."""
+    rows = _database(args).read(warehouse.spark, args.database_table, args.split_column)
+    log.info("loaded %d rows", ingest.load_foreign_rows(warehouse, LAYOUTS[args.table], rows))
+
+
+@command(option("table", choices=TABLES), *DATABASE)
+def to_database(warehouse: Warehouse, args: Args) -> None:
+    """Append a table to a relational database, all rows or none."""
+    _database(args).append(warehouse.read(TABLES[args.table]), args.database_table)
 
 
 @command(option("folder", help="a folder that holds stg_account_d.parquet"))
@@ -147,6 +183,12 @@ def fill_balances(warehouse: Warehouse, args: Args) -> None:
     marts.refresh_balances(warehouse, warehouse.ledger(), _period(args))
 
 
+@command(*DAYS)
+def check_keys(warehouse: Warehouse, args: Args) -> None:
+    """Fail if a backfill would have to choose between rates, opening balances or versions."""
+    marts.check_keys(warehouse.ledger(), _period(args), strict=True)
+
+
 @command(*DAYS, METHOD, option("--resume", action="store_true", help="skip the finished days"))
 def backfill(warehouse: Warehouse, args: Args) -> None:
     """Fill both daily marts for a range of days."""
@@ -224,7 +266,7 @@ def stream(warehouse: Warehouse, args: Args) -> None:
 )
 def sql(warehouse: Warehouse, args: Args) -> None:
     """Run SQL over the tables, named without their layer, with :name markers for values."""
-    tables = {table.name: warehouse.read(table) for table in (*CORE_TABLES, *CONTROL_TABLES)}
+    tables = {name: warehouse.read(table) for name, table in TABLES.items()}
     _output(run_statement(warehouse.spark, tables, args.statement, dict(args.bind)), args)
 
 

@@ -17,7 +17,8 @@ def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a date column is one of ``days``, in a form that prunes partitions."""
     if isinstance(days, Period):
         return F.col(column).between(days.start, days.end)
-    return F.col(column).isin(sorted(days))
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})" if days else "false")
 
 
 def valid_in(first_day: date | Column, last_day: date | Column) -> Column:

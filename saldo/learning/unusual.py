@@ -34,9 +34,9 @@ SUMS = ("postings", "sized", "size", "size_squared", "weekend", "late", "strange
 
 
 def _traits(ledger: Ledger) -> DataFrame:
-    """Each posting with what it adds to its account's habits."""
+    """Each posting with what it adds to its account's habits. A zero amount has no ``size``."""
     postings = ledger.postings
-    size = F.log1p(F.abs(in_roubles("credit_amount")))
+    size = F.log(F.abs(in_roubles("credit_amount")))
     return attach_rates(
         postings, rates_in_force(ledger.rates, distinct_days(postings))
     ).withColumns(
@@ -124,7 +124,7 @@ def posting_scores(ledger: Ledger) -> DataFrame:
         .select(
             *POSTINGS.columns,
             "ledger_account",
-            F.expm1(mean).alias("usual_amount_rub"),
+            F.exp(mean).alias("usual_amount_rub"),
             *parts.values(),
             score.alias("score"),
             F.when(score > 0, main_reason).alias("main_reason"),

@@ -59,6 +59,13 @@ def check_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
+def values_or_fail(checked: DataFrame, source: str) -> DataFrame:
+    """The typed columns of :func:`check_rows`. A faulty row fails whichever job reads it."""
+    complaint = F.concat_ws(" ", F.lit(f"{source} rejected:"), "fault.reason", "fault.column_name")
+    values = F.when(F.isnull("fault"), F.col("values")).otherwise(F.raise_error(complaint))
+    return checked.select(values.alias("values")).select("values.*")
+
+
 def conform(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Type the text columns of ``fields`` and keep any others.
 

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.charsets import FALLBACK_CHARSET
+from saldo.operators.conform import check_rows, values_or_fail
 from saldo.operators.skew import serial_numbers
 from saldo.plans.audit import audit_rows, last_log_id, local_time
 from saldo.plans.stages import stage
-from saldo.session import cached, run_together
-from saldo.sources.csv_files import read_delivery
+from saldo.session import cached, run_together, work_tables
+from saldo.sources.csv_files import check_header, read_delivery
 from saldo.sources.deliveries import accepted_rows, checked_records, files_for, parse_files
 from saldo.sources.layouts import ARRIVAL_COLUMN, EXTRACT_LAYOUTS, POSTING_FILES, Layout
 from saldo.sources.warehouse import Append, Warehouse
@@ -41,7 +42,8 @@ def load_files(
         return
     # Only ids meet the journal. The few new ones, of known size, then pick out their contents.
     offered_ids = files_for(files, layouts).select("file_id")
-    with cached(offered_ids.join(warehouse.read(FILE_JOURNAL), "file_id", "anti")) as new_ids:
+    with work_tables(warehouse.spark) as store:
+        new_ids = store(offered_ids.join(warehouse.read(FILE_JOURNAL), "file_id", "anti"))
         least, greatest = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
         if least is None:
             log.info("no new files")
@@ -101,12 +103,24 @@ def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
 
 
 @stage("load CSV")
-def load_csv(warehouse: Warehouse, path: str, layout: Layout, encoding: str = "utf-8") -> int:
+def load_csv(warehouse: Warehouse, path: str, layout: Layout, encoding: str | None = None) -> int:
     """Append a delivery of any size as one audited load. One faulty record rejects all of it."""
     rows = read_delivery(warehouse.spark, path, layout, encoding)
-    return load_rows(
-        warehouse, layout.table, rows.withColumn(ARRIVAL_COLUMN, local_time(datetime.now()))
-    )
+    return load_rows(warehouse, layout.table, _arriving_now(rows))
+
+
+@stage("load foreign rows")
+def load_foreign_rows(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> int:
+    """Append rows from another system, bound by name and checked like the records of a file."""
+    names = [name.lower() for name in rows.columns]
+    check_header(names, layout)
+    texts = rows.toDF(*names).select([F.col(name).cast("string") for name in names])
+    typed = values_or_fail(check_rows(texts, layout.fields), layout.table.name)
+    return load_rows(warehouse, layout.table, _arriving_now(typed))
+
+
+def _arriving_now(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ARRIVAL_COLUMN, local_time(datetime.now()))
 
 
 @stage("load sound records")

@@ -63,12 +63,15 @@ def refresh_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> No
 
 
 @stage("key check")
-def warn_of_ambiguous_keys(ledger: Ledger, period: Period) -> None:
+def check_keys(ledger: Ledger, period: Period, strict: bool = False) -> None:
+    """Warn of, or if ``strict`` refuse, input that the figures would have to choose between."""
     ambiguous = ambiguous_keys(ledger.booked_on(period), period)
     counts = dict(ambiguous.groupBy("kind").count().collect())
-    for kind, description in AMBIGUITIES.items():
-        if kind in counts:
-            log.warning("%d %s; the greatest value counts", counts[kind], description)
+    findings = [f"{counts[kind]} {text}" for kind, text in AMBIGUITIES.items() if kind in counts]
+    if findings and strict:
+        raise ValueError("; ".join(findings))
+    for finding in findings:
+        log.warning("%s; the greatest value counts", finding)
 
 
 def build_marts(
@@ -100,7 +103,7 @@ def backfill(
     run_together(
         warehouse.spark,
         partial(build_marts, warehouse, ledger, period, method),
-        partial(warn_of_ambiguous_keys, ledger, period),
+        partial(check_keys, ledger, period),
     )
 
 

@@ -41,12 +41,12 @@ def export_report(warehouse: Warehouse, folder: str) -> None:
     export_csv(warehouse.read(FORM_101), folder)
 
 
-def import_report(warehouse: Warehouse, path: str) -> int:
+def import_report(warehouse: Warehouse, path: str, encoding: str | None = None) -> int:
     """Append an export, edited or not, to the copy table: all of its rows or none."""
-    return load_csv(warehouse, path, REPORT_FILES)
+    return load_csv(warehouse, path, REPORT_FILES, encoding)
 
 
 def copy_report(warehouse: Warehouse, folder: str) -> int:
     """Export the report and import it. A failed export raises, so nothing stale is imported."""
     export_report(warehouse, folder)
-    return import_report(warehouse, folder)
+    return import_report(warehouse, folder, "utf-8")

@@ -135,7 +135,7 @@ def export_table_csv(
     rows, folder = read_parquet(spark, data_dir, table), scratch_folder(spark, "export")
     export_csv(rows, folder)
     export_csv(rows, folder)
-    return read_delivery(spark, folder, layouts.Layout.of_export(table))
+    return read_delivery(spark, folder, layouts.Layout.of_export(table), "utf-8")
 
 
 def database_append_and_read(

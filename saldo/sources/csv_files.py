@@ -5,6 +5,7 @@ A path holds one delivery: a file, or a folder of files that share an encoding a
 
 from __future__ import annotations
 
+import codecs
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from saldo.functions.charsets import enable_decoding
+from saldo.functions.charsets import FALLBACK_CHARSET, enable_decoding
 from saldo.functions.csv_text import split_fields
-from saldo.operators.conform import check_rows, fault
+from saldo.operators.conform import check_rows, fault, values_or_fail
 from saldo.sources import paths
 from saldo.sources.layouts import Layout
 
@@ -29,7 +30,7 @@ MISSHAPEN = "_misshapen_record"
 
 
 class RejectedDelivery(ValueError):
-    """A delivery's header does not fit its table."""
+    """A delivery's encoding or header does not fit its table."""
 
 
 def _reader(spark: SparkSession, separator: str, encoding: str, multiline: bool) -> DataFrameReader:
@@ -58,17 +59,34 @@ def scan_csv(
     )
 
 
+def delivery_encoding(spark: SparkSession, path: str, has_text: bool = True) -> str:
+    """UTF-16 by its byte-order mark, else UTF-8 if every line is valid, else the fallback charset.
+
+    Dates and numbers read alike in the last two, so without ``has_text`` no scan is needed.
+    """
+    lines = spark.read.text(path)
+    first = lines.select(F.substring(F.col("value").cast("binary"), 1, 2)).first()
+    if first and first[0] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
+        return "utf-16"
+    if has_text and not lines.where(~F.is_valid_utf8("value")).isEmpty():
+        return FALLBACK_CHARSET
+    return "utf-8"
+
+
 def read_delivery(
-    spark: SparkSession, path: str, layout: Layout, encoding: str = "utf-8"
+    spark: SparkSession, path: str, layout: Layout, encoding: str | None = None
 ) -> DataFrame:
     """A delivery's records, bound by header name and typed as the layout declares.
 
     A bad header raises :class:`RejectedDelivery` at once. A faulty record fails whichever job
     reads it, so a write of the result stores all rows or none. Files without text columns cannot
-    hold quoted line breaks, and are split across tasks.
+    hold quoted line breaks, and are split across tasks. The encoding is detected unless given.
     """
-    multiline = any(field.type == "string" for field in layout.fields)
-    reader = _reader(spark, layout.separator, encoding, multiline)
+    has_text = any(field.type == "string" for field in layout.fields)
+    encoding = encoding or delivery_encoding(spark, path, has_text)
+    if layout.strict and encoding != "utf-8":
+        raise RejectedDelivery(f"encoding: {encoding}")
+    reader = _reader(spark, layout.separator, encoding, has_text or encoding.startswith("utf-16"))
     header = reader.csv(path).columns
     names = header if layout.exact_header else [name.lower() for name in header]
     check_header(names, layout)
@@ -83,13 +101,7 @@ def read_delivery(
         f"CASE WHEN {MISSHAPEN} IS NULL THEN fault "
         f"WHEN {surplus} THEN {fault(None, 'surplus_field')} ELSE {too_short} END"
     )
-    complaint = F.concat_ws(" ", F.lit(f"{path} rejected:"), found["reason"], found["column_name"])
-    return (
-        check_rows(texts, layout.fields)
-        .select(F.when(found.isNull(), F.col("values")).otherwise(F.raise_error(complaint)))
-        .toDF("values")
-        .select("values.*")
-    )
+    return values_or_fail(check_rows(texts, layout.fields).withColumn("fault", found), path)
 
 
 def check_header(names: list[str], layout: Layout) -> None:

@@ -136,7 +136,7 @@ class Warehouse:
         stray = F.raise_error(F.lit(f"a row for {table.name} lies outside the days to replace"))
         rows = rows.withColumn(column, F.when(on_days(column, days), rows[column]).otherwise(stray))
         held = {day for day in self.stored_days(table) if day in days}
-        written = self._write(table, rows, F.collect_set(column))
+        written = self._write(table, rows, F.collect_set(column), gather=len(days) > 1)
         for day in sorted(held - set(written)):
             self._clear(table, {column: day})
 
@@ -166,7 +166,8 @@ class Warehouse:
             if table in appended or not table.loaded:
                 raise ValueError(f"{table.name} cannot take these rows in load batch {batch}")
             appended.add(table)
-            return self._write(table, rows.withColumn(BATCH, F.lit(batch)), F.count("*"))
+            stamped = rows.withColumn(BATCH, F.lit(batch))
+            return self._write(table, stamped, F.count("*"), gather=table.day_column is not None)
 
         yield append
         paths.make_marker(self.spark, f"{self.root}/ctl/finished_batches/{batch}")
@@ -194,19 +195,22 @@ class Warehouse:
         last = self.finished_batches()
         rows = keep(self._scan(table)).unionByName(added.withColumn(BATCH, F.lit(last)))
         held = {int(partition[BATCH]) for partition in self.partitions(table)}
-        written = self._write(table, rows, F.collect_set(BATCH))
+        written = self._write(table, rows, F.collect_set(BATCH), gather=len(held) > 1)
         for batch in sorted(held - set(written)):
             self._clear(table, {BATCH: batch})
 
-    def _write(self, table: Table, rows: DataFrame, metric: Column):
-        """Overwrite the partitions that ``rows`` fall in, and return an aggregate of the rows."""
+    def _write(self, table: Table, rows: DataFrame, metric: Column, gather: bool):
+        """Overwrite the partitions that ``rows`` fall in, and return an aggregate of the rows.
+
+        The rows are rebalanced into files of even size. Where they fall in several partitions,
+        ``gather`` brings each one's rows together; a large partition is still split over tasks.
+        """
         self.create(table)
         partitioning = _partition_columns(table)
         observation = Observation()
-        # Rebalancing fuses small days into few files and splits a busy day over many tasks.
         (
             rows.select(*_stored_columns(table), *partitioning)
-            .hint("rebalance", *partitioning)
+            .hint("rebalance", *(partitioning if gather else ()))
             .observe(observation, metric.alias("metric"))
             .write.insertInto(self.name(table), overwrite=True)
         )

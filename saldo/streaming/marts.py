@@ -61,6 +61,10 @@ LIVE_ARRIVALS = LiveTotals(
     },
 )
 
+LIVE_TABLES = [
+    live.table for live in (LIVE_TURNOVER, LIVE_BALANCES, LIVE_LEDGER_TURNOVER, LIVE_ARRIVALS)
+]
+
 # Spark numbers a stream's batches from 0.
 BEFORE_FIRST_BATCH = -1
 

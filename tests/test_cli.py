@@ -1,11 +1,13 @@
 """A month end from the command line, on made-up files."""
 
+import json
 import uuid
 
 import pytest
 
 from saldo.cli import main
 from saldo.sources.csv_files import scan_csv
+from saldo.sources.jdbc import Database
 
 FILES = {
     "md_account_d": "data_actual_date;account_rk;account_number;char_type;currency_code\n"
@@ -39,6 +41,25 @@ def test_two_month_ends(spark, saldo, tmp_path):
     assert found == [("2018-01-31", "800.0"), ("2018-02-28", "807.0")]
 
 
+def test_accounts_sent_out_and_loaded_back_are_doubled_and_noticed(spark, saldo, tmp_path, caplog):
+    table, connection = "md_account_d", tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": Database.embedded(spark).url}))
+    (tmp_path / "accounts.csv").write_bytes(FILES[table].encode())
+    assert saldo("load-bulk", table, f"{tmp_path}/accounts.csv") == 0
+    assert saldo("check-keys", "2018-01-01") == 0
+
+    assert saldo("sql", f"SELECT * FROM {table}", "--csv", f"{tmp_path}/out") == 0
+    assert saldo("to-database", table, str(connection), "accounts") == 0
+    assert saldo("from-database", table, str(connection), "accounts", "account_rk") == 0
+    assert saldo("load-bulk", table, f"{tmp_path}/out", "--exported") == 0
+
+    assert saldo("sql", f"SELECT * FROM {table}", "--csv", f"{tmp_path}/out") == 0
+    row = ("2017-01-01", None, "1", "30102840000000000001", "А", None, "840")
+    assert scan_csv(spark, f"{tmp_path}/out").collect() == [row] * 3
+    assert saldo("check-keys", "2018-01-01") == 1
+    assert "1 accounts have overlapping versions" in caplog.text
+
+
 def test_a_failed_stage_gives_a_failing_exit_code(saldo, caplog):
     assert saldo("report", "2018-02-01") == 1
     assert "stage 'Form 101' failed" in caplog.text

@@ -26,6 +26,7 @@ from saldo.tables import (
 )
 from tests.support import assert_same_rows, delivery, failing, frame, jan, reopened, version
 
+CHARSETS = ["utf-8", "utf-8-sig", "utf-16", "windows-1251"]
 BALANCES = "on_date;account_rk\n2018-01-01;1\n02.01.2018;2\n"
 ACCOUNT_TEXT = "CHAR_TYPE;account_rk;Data_Actual_Date;currency_code\r\nП;1;01.01.2018;036\r\n"
 ACCOUNT_ROW = version(1, jan(1), char_type="П", code="036")
@@ -83,12 +84,11 @@ def test_a_load_that_stops_before_its_audit_is_redone_without_doubling(warehouse
 
 
 def test_files_on_disk_load_alike_in_every_encoding_and_only_once(spark, warehouse, tmp_path):
-    charsets = ["utf-8", "utf-8-sig", "utf-16", "windows-1251"]
-    for charset in charsets:
+    for charset in CHARSETS:
         (tmp_path / f"{charset}.csv").write_bytes(ACCOUNT_TEXT.encode(charset))
     for _ in range(2):
         ingest.load_files(warehouse, files_at(spark, [(f"{tmp_path}/*.csv", ACCOUNTS.name)]))
-    assert_same_rows(warehouse.read(ACCOUNTS), [ACCOUNT_ROW] * len(charsets))
+    assert_same_rows(warehouse.read(ACCOUNTS), [ACCOUNT_ROW] * len(CHARSETS))
 
 
 def test_another_single_byte_charset(warehouse):
@@ -113,15 +113,22 @@ def test_sound_records_load_and_faulty_ones_keep_their_text(spark, warehouse):
     assert [row.row_count for row in warehouse.read(LOAD_LOGS).collect()] == [1]
 
 
-def test_a_bulk_load_binds_by_name_and_is_audited_once(warehouse, tmp_path):
+@pytest.mark.parametrize("charset", CHARSETS)
+def test_a_bulk_load_binds_by_name_and_is_audited_once(warehouse, tmp_path, charset):
     for part in "ab":
-        (tmp_path / f"{part}.csv").write_bytes((ACCOUNT_TEXT + "А;2;2018-01-02").encode("cp1251"))
-    assert ingest.load_csv(warehouse, str(tmp_path), ACCOUNT_FILES, "windows-1251") == 4
+        (tmp_path / f"{part}.csv").write_bytes((ACCOUNT_TEXT + "А;2;2018-01-02").encode(charset))
+    assert ingest.load_csv(warehouse, str(tmp_path), ACCOUNT_FILES) == 4
     assert_same_rows(warehouse.read(ACCOUNTS), [ACCOUNT_ROW, version(2, jan(2), code=None)] * 2)
     audit = warehouse.read(LOAD_LOGS).select("log_id", "table_name", "row_count")
     assert_same_rows(audit, [(1, "MD_ACCOUNT_D", 4)])
 
 
+@pytest.mark.parametrize("charset", CHARSETS)
+def test_a_bulk_load_without_text_columns(warehouse, tmp_path, charset):
+    (tmp_path / "balances.csv").write_bytes(BALANCES.encode(charset))
+    assert ingest.load_csv(warehouse, str(tmp_path), BALANCE_FILES) == 2
+
+
 def test_a_bulk_load_of_rates_ignores_other_columns(warehouse, tmp_path):
     header = ",".join(["fault", *RATES.columns])
     (tmp_path / "rates.csv").write_text(f"{header}\nx,2018-01-09,,11,5.5,036")
