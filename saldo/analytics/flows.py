@@ -36,7 +36,8 @@ def _checkpoint_with(rows: DataFrame, metric: Column):
 @contextmanager
 def _following(links: DataFrame, hot: HotKeys) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Partition the links by payer once; yields a join of per-payer rows to their links."""
-    with cached(hot.scatter(links, "payer", "payee").repartition("payer", "salt")) as spread:
+    scattered = hot.scatter(links, "payer", "payee")
+    with cached(scattered.repartition(hot.tasks, "payer", "salt")) as spread:
         yield lambda payers: spread.join(
             hot.replicate(payers, "payer").hint("shuffle_hash"), ["payer", "salt"]
         )

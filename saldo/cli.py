@@ -142,7 +142,7 @@ def load_bulk(warehouse: Warehouse, args: Args) -> None:
 @command(option("table", choices=LAYOUTS), *FILES)
 def salvage_files(warehouse: Warehouse, args: Args) -> None:
     """Load the sound records of rejected files, and put the faulty ones in quarantine."""
-    ingest.load_sound_records(warehouse, _files(warehouse, args), LAYOUTS[args.table])
+    ingest.salvage_rejected(warehouse, _files(warehouse, args), LAYOUTS[args.table])
 
 
 @command(option("table", choices=LAYOUTS), *DATABASE, option("split_column"))

@@ -34,6 +34,13 @@ def first_record(text: str, separator: str) -> str:
     return rf"regexp_extract({text}, r'\A(?:\r?\n)*+({_record(separator)})')"
 
 
+def leaves_quote_open(line: str, separator: str) -> str:
+    """Whether a line ends inside a quoted field, so that its record goes on in the next line."""
+    escaped = re.escape(separator)
+    closed_field = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^{escaped}]*+'
+    return rf"NOT rlike({line}, r'\A{closed_field}(?:{escaped}{closed_field})*+\z')"
+
+
 def split_fields(record: str, separator: str) -> str:
     """A record's fields, unquoted and untrimmed."""
     escaped = re.escape(separator)

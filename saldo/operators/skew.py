@@ -20,6 +20,9 @@ from saldo.session import materialize, shuffle_partitions
 # The most values that Spark's frequent-items sketch can track.
 MAX_TRACKED = 1_000_000
 
+# Beyond one task per core, a task should have about this many rows to be worth starting.
+ROWS_PER_TASK = 1_000_000
+
 
 def most_frequent(column: str, share: float) -> Column:
     """Aggregate to ``(item, count)`` for the values that may hold ``share`` of the rows.
@@ -32,20 +35,24 @@ def most_frequent(column: str, share: float) -> Column:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The integer keys that hold too many rows for one task, by how many ways each is split."""
+    """The integer keys that hold too many rows for one of ``tasks``, by how many ways to split."""
 
     by_salts: Mapping[int, Sequence[int]]
+    tasks: int
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
         """Find, in one pass without a shuffle, the keys that would fill over half a task."""
-        share = 0.5 / shuffle_partitions(rows.sparkSession)
-        total, frequent = rows.agg(F.count("*"), most_frequent(key, share)).first()
+        spark = rows.sparkSession
+        most_tasks = shuffle_partitions(spark)
+        total, frequent = rows.agg(F.count("*"), most_frequent(key, 0.5 / most_tasks)).first()
+        tasks = min(max(total // ROWS_PER_TASK, spark.sparkContext.defaultParallelism), most_tasks)
+        share = 0.5 / tasks
         by_salts = defaultdict(list)
         for value, count in frequent:
             if value is not None and count > share * total:
                 by_salts[2 ** math.ceil(math.log2(2 * count / (share * total)))].append(value)
-        return cls(dict(by_salts))
+        return cls(dict(by_salts), tasks)
 
     def salts(self, key: str) -> Column:
         """How many ways a row's key is split: 1 unless it is hot."""

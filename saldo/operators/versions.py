@@ -7,7 +7,7 @@ are first resolved into a timeline of disjoint spans, which any fact matches at
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import each_period, valid_on
@@ -18,7 +18,7 @@ from saldo.periods import covering_periods
 STRETCH_DAYS = 100
 
 
-def distinct_days(rows: DataFrame, column: str = "oper_date") -> list[date]:
+def distinct_days(rows: DataFrame, column: Column | str = "oper_date") -> list[date]:
     """The days that occur in a date column. The calendar bounds their number."""
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions.amounts import or_zero
 from saldo.functions.charsets import FALLBACK_CHARSET
 from saldo.operators.conform import check_rows, values_or_fail
 from saldo.operators.skew import serial_numbers
@@ -132,7 +133,6 @@ def load_sound_records(
 ) -> None:
     """Load the files' sound records as one audited load, and put the faulty ones in quarantine.
 
-    This is for salvaging files that :func:`load_files` rejects, so it loads whatever it is given.
     Files with a faulty header are left out, since none of their records can be bound.
     """
     warehouse.create(layout.table, QUARANTINE)
@@ -144,6 +144,16 @@ def load_sound_records(
         _append_audited(warehouse, append, layout.table, records.where(F.isnull("reason")))
 
 
+def salvage_rejected(warehouse: Warehouse, files: DataFrame, layout: Layout) -> None:
+    """:func:`load_sound_records` for those of the files that were rejected and not yet salvaged."""
+    waiting = (
+        warehouse.read(FILE_JOURNAL)
+        .where("NOT loaded")
+        .join(warehouse.read(QUARANTINE).select("file_id").distinct(), "file_id", "anti")
+    )
+    load_sound_records(warehouse, files.join(waiting, "file_id", "semi"), layout)
+
+
 def file_audit(warehouse: Warehouse) -> DataFrame:
     """The audit rows of file loads, each with the ``file_id`` that it was written for."""
     journal = warehouse.read(FILE_JOURNAL).select("log_id", "file_id")
@@ -171,5 +181,5 @@ def reconcile_loads(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return (
         counts.where(F.col("target_table").isin(names))
         .groupBy("target_table")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
     )

@@ -14,7 +14,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from saldo.functions.charsets import FALLBACK_CHARSET, enable_decoding
-from saldo.functions.csv_text import split_fields
+from saldo.functions.csv_text import leaves_quote_open, split_fields
 from saldo.operators.conform import check_rows, fault, values_or_fail
 from saldo.sources import paths
 from saldo.sources.layouts import Layout
@@ -36,7 +36,13 @@ class RejectedDelivery(ValueError):
 def _reader(spark: SparkSession, separator: str, encoding: str, multiline: bool) -> DataFrameReader:
     enable_decoding(spark)
     return spark.read.options(
-        header=True, sep=separator, encoding=encoding, escape='"', multiLine=multiline
+        header=True,
+        sep=separator,
+        encoding=encoding,
+        multiLine=multiline,
+        escape='"',
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
     )
 
 
@@ -59,18 +65,25 @@ def scan_csv(
     )
 
 
-def delivery_encoding(spark: SparkSession, path: str, has_text: bool = True) -> str:
-    """UTF-16 by its byte-order mark, else UTF-8 if every line is valid, else the fallback charset.
+def inspect_delivery(spark: SparkSession, path: str, layout: Layout) -> tuple[str, bool]:
+    """A delivery's encoding, and whether its files may be split across tasks at any line end.
 
-    Dates and numbers read alike in the last two, so without ``has_text`` no scan is needed.
+    It is UTF-16 by its byte-order mark, else UTF-8 if every line is valid, else in the fallback
+    charset. Dates and numbers read alike in the last two and hold no line breaks, so only a layout
+    with text needs the scan.
     """
     lines = spark.read.text(path)
     first = lines.select(F.substring(F.col("value").cast("binary"), 1, 2)).first()
     if first and first[0] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
-        return "utf-16"
-    if has_text and not lines.where(~F.is_valid_utf8("value")).isEmpty():
-        return FALLBACK_CHARSET
-    return "utf-8"
+        return "utf-16", False
+    if all(field.type != "string" for field in layout.fields):
+        return "utf-8", True
+    not_utf8, continued = lines.agg(
+        F.bool_or(~F.is_valid_utf8("value")),
+        F.bool_or(F.expr(leaves_quote_open("value", layout.separator))),
+    ).first()
+    # Line by line, Spark would take a record of one blank field for an empty line.
+    return FALLBACK_CHARSET if not_utf8 else "utf-8", not continued and len(layout.fields) > 1
 
 
 def read_delivery(
@@ -79,14 +92,13 @@ def read_delivery(
     """A delivery's records, bound by header name and typed as the layout declares.
 
     A bad header raises :class:`RejectedDelivery` at once. A faulty record fails whichever job
-    reads it, so a write of the result stores all rows or none. Files without text columns cannot
-    hold quoted line breaks, and are split across tasks. The encoding is detected unless given.
+    reads it, so a write of the result stores all rows or none. The encoding is detected unless
+    given. Empty lines and a UTF-8 byte-order mark are passed over, even in a strict layout.
     """
-    has_text = any(field.type == "string" for field in layout.fields)
-    encoding = encoding or delivery_encoding(spark, path, has_text)
-    if layout.strict and encoding != "utf-8":
-        raise RejectedDelivery(f"encoding: {encoding}")
-    reader = _reader(spark, layout.separator, encoding, has_text or encoding.startswith("utf-16"))
+    detected, splittable = inspect_delivery(spark, path, layout)
+    if layout.strict and detected != "utf-8":
+        raise RejectedDelivery(f"encoding: {detected}")
+    reader = _reader(spark, layout.separator, encoding or detected, multiline=not splittable)
     header = reader.csv(path).columns
     names = header if layout.exact_header else [name.lower() for name in header]
     check_header(names, layout)

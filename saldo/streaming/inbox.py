@@ -22,7 +22,7 @@ def read_inbox(
 
 
 def replay(rows: DataFrame, table: Table, arrival_column: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to start a live table off from history."""
+    """A stored table as a stream of several batches, to rebuild a live table from history."""
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
     files_per_batch = max(rows.rdd.getNumPartitions() // batches, 1)

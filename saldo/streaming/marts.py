@@ -3,9 +3,7 @@
 Each function starts a query and returns it. For ``every``, see :func:`saldo.streaming.inbox.start`.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +12,7 @@ from saldo.functions.accounts import balance_sign
 from saldo.functions.dates import delay_days, hour_start, is_late, month_start
 from saldo.operators.balances import UNITS, balance_spans, balances_on, net_debit, opening_balances
 from saldo.operators.turnover import credit_side_turnover
-from saldo.operators.versions import as_of
+from saldo.operators.versions import as_of, distinct_days
 from saldo.periods import Period
 from saldo.session import materialize
 from saldo.sources.ledger import Ledger, no_rows
@@ -69,30 +67,16 @@ LIVE_TABLES = [
 BEFORE_FIRST_BATCH = -1
 
 
-def _keep_current(
-    live: LiveTotals,
-    warehouse: Warehouse,
-    postings: DataFrame,
-    totals_of: Callable[[DataFrame], DataFrame],
-    every: str | None,
-    stream_name: str | None = None,
-) -> StreamingQuery:
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        live.merge(warehouse, totals_of(batch), batch_id)
-
-    warehouse.create(live.table)
-    return start(postings, warehouse, stream_name or live.name, apply_batch, every)
-
-
 def maintain_turnover(
     warehouse: Warehouse, ledger: Ledger, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the turnover per day, credit account and currency current in ``LIVE_TURNOVER``."""
 
-    def totals_of(batch: DataFrame) -> DataFrame:
-        return credit_side_turnover(ledger.with_postings(batch))
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = credit_side_turnover(ledger.with_postings(batch))
+        LIVE_TURNOVER.merge(warehouse, totals, distinct_days(batch), batch_id)
 
-    return _keep_current(LIVE_TURNOVER, warehouse, postings, totals_of, every)
+    return start(postings, warehouse, LIVE_TURNOVER.name, apply_batch, every)
 
 
 def maintain_ledger_turnover(
@@ -100,12 +84,14 @@ def maintain_ledger_turnover(
 ) -> StreamingQuery:
     """Keep Form 101's month-to-date turnover current in ``LIVE_LEDGER_TURNOVER``."""
 
-    def totals_of(batch: DataFrame) -> DataFrame:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         credited = batch.select(F.col("credit_account_rk").alias("account_rk")).distinct()
         accounts = ledger.accounts.join(credited, "account_rk", "semi")
-        return ledger_turnover(ledger.with_postings(batch).replacing(ACCOUNTS, accounts))
+        totals = ledger_turnover(ledger.with_postings(batch).replacing(ACCOUNTS, accounts))
+        months = distinct_days(batch, month_start("oper_date"))
+        LIVE_LEDGER_TURNOVER.merge(warehouse, totals, months, batch_id)
 
-    return _keep_current(LIVE_LEDGER_TURNOVER, warehouse, postings, totals_of, every)
+    return start(postings, warehouse, LIVE_LEDGER_TURNOVER.name, apply_batch, every)
 
 
 def _signs_until_close(spans: DataFrame, period: Period) -> DataFrame:
@@ -143,12 +129,13 @@ def maintain_closing_balances(
     no_turnover = no_rows(warehouse.spark, TURNOVER_MART)
     spans = materialize(balance_spans(ledger.accounts, previous, no_turnover, period))
     if period.end not in warehouse.stored_days(LIVE_BALANCES.table):
-        LIVE_BALANCES.merge(warehouse, balances_on(spans, [period.end]), BEFORE_FIRST_BATCH)
+        untouched = balances_on(spans, [period.end])
+        LIVE_BALANCES.merge(warehouse, untouched, [period.end], BEFORE_FIRST_BATCH)
     signs = materialize(_signs_until_close(spans, period))
 
-    def totals_of(batch: DataFrame) -> DataFrame:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         booked = ledger.with_postings(batch).booked_on(period)
-        return (
+        changes = (
             as_of(credit_side_turnover(booked), signs, "account_rk", day="on_date")
             .where(F.isnotnull("sign"))
             .groupBy("account_rk")
@@ -160,14 +147,19 @@ def maintain_closing_balances(
                 ),
             )
         )
+        LIVE_BALANCES.merge(warehouse, changes, [period.end], batch_id)
+
+    name = f"{LIVE_BALANCES.name}_{period.end:%Y%m%d}"
+    return start(postings, warehouse, name, apply_batch, every)
 
-    stream_name = f"{LIVE_BALANCES.name}_{period.end:%Y%m%d}"
-    return _keep_current(LIVE_BALANCES, warehouse, postings, totals_of, every, stream_name)
+
+def _arrival_month() -> Column:
+    return month_start(F.col("loaded_at").cast("date"))
 
 
 def hourly_arrivals(postings: DataFrame) -> DataFrame:
     """Per hour of arrival, how many postings were late and how far back they reach."""
-    arrival_month = month_start(F.col("loaded_at").cast("date"))
+    arrival_month = _arrival_month()
     return postings.groupBy(arrival_month, hour_start("loaded_at")).agg(
         F.count("*").alias("postings"),
         F.count_if(is_late()).alias("late_postings"),
@@ -181,4 +173,9 @@ def monitor_arrivals(
     warehouse: Warehouse, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_arrivals` current in ``LIVE_ARRIVALS``."""
-    return _keep_current(LIVE_ARRIVALS, warehouse, postings, hourly_arrivals, every)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        months = distinct_days(batch, _arrival_month())
+        LIVE_ARRIVALS.merge(warehouse, hourly_arrivals(batch), months, batch_id)
+
+    return start(postings, warehouse, LIVE_ARRIVALS.name, apply_batch, every)

@@ -4,15 +4,14 @@ The table itself is the stream's state. No watermark is needed to bound a state
 may come any time late, and a batch reads and rewrites only the days that it touches.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import on_days
-from saldo.operators.versions import distinct_days
-from saldo.session import cached
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import Field, Table
 
@@ -36,8 +35,10 @@ class LiveTotals:
     def read(self, warehouse: Warehouse) -> DataFrame:
         return warehouse.read(self.table).drop("last_batch")
 
-    def merge(self, warehouse: Warehouse, totals: DataFrame, batch_id: int) -> None:
-        """Upsert one batch's totals.
+    def merge(
+        self, warehouse: Warehouse, totals: DataFrame, days: Collection[date], batch_id: int
+    ) -> None:
+        """Upsert one batch's totals, which all fall on ``days``.
 
         Each row records the last batch merged into it, so a batch that is applied again after a
         stop changes only the days that it had not reached.
@@ -48,16 +49,12 @@ class LiveTotals:
             f"{aggregate}({field.name})) AS {field.name}"
             for field, aggregate in self.measures.items()
         )
-        with cached(totals):
-            days = distinct_days(totals, table.day_column)
-            rows = (
-                warehouse.read(table)
-                .where(on_days(table.day_column, days))
-                .unionByName(totals, allowMissingColumns=True)
-                .groupBy(*(key.name for key in self.keys))
-                .agg(
-                    *map(F.expr, merged),
-                    F.greatest(F.max("last_batch"), F.lit(batch_id)).alias("last_batch"),
-                )
-            )
-            warehouse.replace_days(table, rows, days)
+        last_batch = F.greatest(F.max("last_batch"), F.lit(batch_id)).alias("last_batch")
+        rows = (
+            warehouse.read(table)
+            .where(on_days(table.day_column, days))
+            .unionByName(totals, allowMissingColumns=True)
+            .groupBy(*(key.name for key in self.keys))
+            .agg(*map(F.expr, merged), last_batch)
+        )
+        warehouse.replace_days(table, rows, days)

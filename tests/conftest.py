@@ -1,8 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from saldo.session import session_builder
+from saldo.session import materialize, session_builder
 from saldo.sources.warehouse import Warehouse
 from tests import odd_ledger
 
@@ -50,3 +51,25 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """The queries that a module's selected tests want a ``result`` of, started side by side."""
+    queries = dict.fromkeys(
+        test.callspec.params["query"]
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    )
+
+    def run(query):
+        return materialize(query(spark, data_dir))
+
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query):
+    return running_queries[query].result()

@@ -17,10 +17,10 @@ ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
+def data_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROW_COUNTS.get(name, 0)
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+def test_query_on_empty_tables(result, query):
+    assert result.count() == ROW_COUNTS.get(query.__name__, 0)

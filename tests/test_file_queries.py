@@ -73,16 +73,16 @@ def test_streamed_files_are_audited_like_a_batch_load(spark, data_dir, verdicts)
         (loading.import_report_files, FORM_101_COPY),
     ],
 )
-def test_loading_into_an_empty_table(spark, data_dir, files, query, table):
-    assert_same_rows(query(spark, data_dir), plain_loader.loaded_rows(files, table), tolerance=0)
+def test_loading_into_an_empty_table(result, files, table):
+    assert_same_rows(result, plain_loader.loaded_rows(files, table), tolerance=0)
 
 
 @pytest.mark.parametrize(
     "query, table",
     [(loading.load_balance_extracts, SOURCE_BALANCES), (loading.load_exchange_rates, RATES)],
 )
-def test_loading_appends_to_stored_rows(spark, data_dir, files, query, table):
-    assert_same_rows(query(spark, data_dir), enlarged(data_dir, files, table), tolerance=0)
+def test_loading_appends_to_stored_rows(result, data_dir, files, table):
+    assert_same_rows(result, enlarged(data_dir, files, table), tolerance=0)
 
 
 def test_month_close_reports_the_enlarged_tables(spark, data_dir, files, tmp_path):

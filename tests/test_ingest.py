@@ -9,7 +9,13 @@ from saldo.plans.accounts import merge_account_changes
 from saldo.plans.setup import move_in
 from saldo.plans.stages import StageFailed
 from saldo.sources.deliveries import files_at
-from saldo.sources.layouts import ACCOUNT_FILES, ALL_LAYOUTS, BALANCE_FILES, RATE_FILES
+from saldo.sources.layouts import (
+    ACCOUNT_FILES,
+    ALL_LAYOUTS,
+    BALANCE_FILES,
+    POSTING_FILES,
+    RATE_FILES,
+)
 from saldo.tables import (
     ACCOUNTS,
     CHART,
@@ -102,15 +108,21 @@ def test_a_very_long_quoted_field(warehouse):
     assert_same_rows(warehouse.read(CHART), [("А", None, name, None)])
 
 
-def test_sound_records_load_and_faulty_ones_keep_their_text(spark, warehouse):
-    text = "oper_date;credit_account_rk;debet_account_rk\n2018-01-09;1;2\n\n2018-01-09;x;2\n"
-    ingest.load_sound_records(warehouse, frame(spark, DELIVERIES, [delivery(5, POSTINGS, text)]))
+def test_salvaging_loads_sound_records_once_and_keeps_the_text_of_others(spark, warehouse):
+    header = "oper_date;credit_account_rk;debet_account_rk\n"
+    rejected = delivery(5, POSTINGS, header + "2018-01-09;1;2\n\n2018-01-09;x;2\n")
+    accepted = delivery(6, POSTINGS, header + "2018-01-09;1;2\n")
+    load(warehouse, rejected, accepted)
+    files = frame(spark, DELIVERIES, [rejected, accepted])
+    for _ in range(2):
+        ingest.salvage_rejected(warehouse, files, POSTING_FILES)
     sound = (jan(9), 1, 2, None, None, None, datetime(2018, 1, 15))
-    assert_same_rows(warehouse.read(POSTINGS), [sound])
+    assert_same_rows(warehouse.read(POSTINGS), [sound, sound])
     assert_same_rows(
         warehouse.read(QUARANTINE), [(5, 2, "credit_account_rk", "malformed", "2018-01-09;x;2")]
     )
-    assert [row.row_count for row in warehouse.read(LOAD_LOGS).collect()] == [1]
+    audit = warehouse.read(LOAD_LOGS).select("log_id", "row_count")
+    assert_same_rows(audit, [(1, 1), (2, 1), (3, 0)])
 
 
 @pytest.mark.parametrize("charset", CHARSETS)

@@ -88,8 +88,8 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_equals_its_statement(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_equals_its_statement(result, data_dir, query):
+    assert_matches_sql(result, data_dir, STATEMENTS[query])
 
 
 def test_flow_rank_equals_its_statement_to_many_digits(spark, data_dir):

@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from saldo.functions.csv_text import split_fields, split_records
-from saldo.sources.csv_files import export_csv, read_delivery, scan_csv
+from saldo.sources.csv_files import export_csv, inspect_delivery, read_delivery, scan_csv
 from saldo.sources.jdbc import Database
 from saldo.sources.layouts import Layout
 from saldo.sources.statements import run_statement
@@ -31,11 +31,14 @@ def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
         assert records == plain_loader.split(text, ";"), repr(text)
 
 
-def test_every_short_text_survives_an_export(spark, tmp_path):
-    texts = [*all_texts('я ,"\\\r\n\t#', 3), "NULL", "007", None]
+@pytest.mark.parametrize("line_breaks", ["", "\r\n"])
+def test_every_short_text_survives_an_export(spark, tmp_path, line_breaks):
+    texts = [*all_texts('я ,"\\\t#\0' + line_breaks, 3), "NULL", "007", None]
     export_csv(frame(spark, NOTES, [(text, text) for text in texts]), str(tmp_path))
     read_back = read_delivery(spark, str(tmp_path), Layout.of_export(NOTES))
     assert_same_rows(read_back, [(text or None, text or None) for text in texts])
+    splittable = inspect_delivery(spark, str(tmp_path), Layout.of_export(NOTES))[1]
+    assert splittable == (not line_breaks)
 
 
 @pytest.mark.parametrize(
