@@ -16,6 +16,12 @@ def in_roubles(amount: str) -> Column:
     return F.col(amount) * F.col("rate")
 
 
+def plain_digits(amount: Column) -> Column:
+    """An amount as exact text that a person can edit. Spark writes ten million as ``1.0E7``."""
+    digits = F.regexp_replace(amount.cast("decimal(38, 12)").cast("string"), r"(?<=\d)0+$", "")
+    return F.when(F.abs(amount).between(1e7, 1e20), digits).otherwise(amount.cast("string"))
+
+
 def bucket_sums(measure: str) -> list[Column]:
     """Sum a measure over rouble accounts, over foreign-currency accounts and over all of them.
 

@@ -19,7 +19,7 @@ from saldo.operators.versions import distinct_days
 from saldo.periods import Period
 from saldo.plans.stages import stage
 from saldo.quality.keys import ambiguous_keys
-from saldo.session import materialize, run_together
+from saldo.session import materialize, run_together, work_tables
 from saldo.sources.ledger import Ledger
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import BALANCE_MART, TURNOVER_MART
@@ -36,6 +36,7 @@ AMBIGUITIES = {
 @stage("opening balances")
 def store_opening_balances(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
     """Start the balance mart: the source balances become its rows for ``day``."""
+    warehouse.create(BALANCE_MART)
     warehouse.replace_days(BALANCE_MART, opening_balances(ledger, day), [day])
     warehouse.mark_days(BALANCE_MART, [day])
 
@@ -48,6 +49,7 @@ def refresh_turnover(
     method: TurnoverMethod = credit_side_turnover,
 ) -> None:
     """Recompute the turnover of a period, or of any set of days, from their postings alone."""
+    warehouse.create(TURNOVER_MART)
     warehouse.replace_days(TURNOVER_MART, method(ledger.booked_on(days)), days)
 
 
@@ -126,6 +128,17 @@ def resume_backfill(
     return remaining
 
 
+def _balances_since(warehouse: Warehouse, first_days: DataFrame, period: Period) -> DataFrame:
+    """The stored balances of some accounts in a period, each from its ``first_day`` on."""
+    return (
+        warehouse.read(BALANCE_MART)
+        .where(on_days("on_date", period))
+        .join(first_days, "account_rk")
+        .where("on_date >= first_day")
+        .select(BALANCE_MART.columns)
+    )
+
+
 def restate(
     warehouse: Warehouse,
     ledger: Ledger,
@@ -141,24 +154,17 @@ def restate(
     """
     late = ledger.booked_on(period).postings.where(~arrived_before("loaded_at", since))
     days = distinct_days(late)
-    affected = Period(days[0], period.end) if days else []
-    first_late = late.groupBy(F.col("credit_account_rk").alias("account_rk")).agg(
-        F.min("oper_date").alias("first_late")
-    )
-    before = materialize(
-        warehouse.read(BALANCE_MART)
-        .where(on_days("on_date", affected))
-        .join(first_late, "account_rk")
-        .where("on_date >= first_late")
-        .select(
-            "on_date",
-            "account_rk",
-            F.col("balance_out").alias("old_balance_out"),
-            F.col("balance_out_rub").alias("old_balance_out_rub"),
+    affected = Period(min(days, default=period.end), period.end)
+    as_old = {name: f"old_{name}" for name in ("balance_out", "balance_out_rub")}
+    with work_tables(warehouse.spark) as store:
+        first_days = store(
+            late.groupBy(F.col("credit_account_rk").alias("account_rk")).agg(
+                F.min("oper_date").alias("first_day")
+            )
         )
-    )
-    if days:
-        refresh_turnover(warehouse, ledger, days, method)
-        refresh_balances(warehouse, ledger, affected)
-    after = warehouse.read(BALANCE_MART).where(on_days("on_date", affected))
-    return before.join(after, ["on_date", "account_rk"])
+        before = store(_balances_since(warehouse, first_days, affected).withColumnsRenamed(as_old))
+        if days:
+            refresh_turnover(warehouse, ledger, days, method)
+            refresh_balances(warehouse, ledger, affected)
+        after = _balances_since(warehouse, first_days, affected)
+        return materialize(before.join(after, ["on_date", "account_rk"]))

@@ -22,6 +22,7 @@ def refresh_reports(
 
     Other months stay as they were filed.
     """
+    warehouse.create(FORM_101)
     months = sorted({Period.month_before(report_date) for report_date in report_dates})
     if not months:
         return

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from saldo.functions.amounts import plain_digits
 from saldo.functions.charsets import FALLBACK_CHARSET, enable_decoding
 from saldo.functions.csv_text import leaves_quote_open, split_fields
 from saldo.operators.conform import check_rows, fault, values_or_fail
@@ -125,6 +126,16 @@ def check_header(names: list[str], layout: Layout) -> None:
         raise RejectedDelivery(f"header: {', '.join(problems) if names else 'no_header'}")
 
 
+def _with_plain_amounts(rows: DataFrame) -> DataFrame:
+    # Columns are taken by position, since the names of a query's result can be any text.
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    columns = (
+        plain_digits(F.col(name)) if type_name == "double" else name
+        for name, type_name in numbered.dtypes
+    )
+    return numbered.select(*columns).toDF(*rows.columns)
+
+
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows as UTF-8, comma-separated files with a header, replacing an earlier export.
 
@@ -140,7 +151,7 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
     # A record of a single empty field would be an empty line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    rows.write.format("csv").save(
+    _with_plain_amounts(rows).write.format("csv").save(
         folder,
         mode="overwrite",
         header=True,

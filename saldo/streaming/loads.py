@@ -36,13 +36,15 @@ def load_arriving_files(
 def append_unseen_postings(warehouse: Warehouse, postings: DataFrame) -> int:
     """Append the first copy of each posting that is not stored yet, and return how many that was.
 
-    Copies share their booking day, so only the days of ``postings`` are searched.
+    Copies share their booking day, so only the days of ``postings`` are searched. The search is a
+    semi-join, which for a batch small enough to broadcast scans those days without a shuffle.
     """
     days = distinct_days(postings)
     stored = warehouse.read(POSTINGS).where(on_days("oper_date", days))
     first_copies = postings.groupBy(*POSTING_VALUES).agg(F.min("loaded_at").alias("loaded_at"))
+    seen = join_null_safe(stored, first_copies, POSTING_VALUES, "semi")
     with warehouse.load_batch() as append:
-        return append(POSTINGS, join_null_safe(first_copies, stored, POSTING_VALUES, "anti"))
+        return append(POSTINGS, join_null_safe(first_copies, seen, POSTING_VALUES, "anti"))
 
 
 def load_arriving_postings(

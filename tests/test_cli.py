@@ -60,6 +60,25 @@ def test_accounts_sent_out_and_loaded_back_are_doubled_and_noticed(spark, saldo,
     assert "1 accounts have overlapping versions" in caplog.text
 
 
+def test_the_steps_one_by_one(spark, saldo, odd_dir, tmp_path):
+    spark.read.parquet(f"{odd_dir}/ft_posting_f.parquet").write.parquet(f"{tmp_path}/inbox")
+    for line in (
+        f"create-tables --copy-from {odd_dir}",
+        f"merge-accounts {odd_dir}",
+        "open-balances 2017-12-31",
+        "fill-turnover 2018-01-01 --method double-entry",
+        "fill-balances 2018-01-01",
+        "restate 2018-01-01 --since 2018-01-05",
+        f"export-report {tmp_path}/export",
+        f"import-report {tmp_path}/export",
+        f"stream arrivals {tmp_path}/inbox",
+    ):
+        assert saldo(*line.split()) == 0
+    statement = "SELECT sum(postings) = (SELECT count(*) FROM ft_posting_f) AS whole"
+    assert saldo("sql", f"{statement} FROM live_posting_arrivals", "--csv", f"{tmp_path}/out") == 0
+    assert scan_csv(spark, f"{tmp_path}/out").collect() == [("true",)]
+
+
 def test_a_failed_stage_gives_a_failing_exit_code(saldo, caplog):
     assert saldo("report", "2018-02-01") == 1
     assert "stage 'Form 101' failed" in caplog.text

@@ -14,7 +14,15 @@ from saldo.queries import marts_sql, reports_sql
 from saldo.queries.dates import FEBRUARY, JANUARY, MARCH, REPORT_DATES
 from saldo.sources.ledger import Ledger
 from saldo.tables import ACCOUNTS, BALANCE_MART, FORM_101, FORM_101_COPY
-from tests.support import assert_matches_sql, failing, jan, ledger_of, reopened, version
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    failing,
+    jan,
+    ledger_of,
+    reopened,
+    version,
+)
 
 FIRST_DAYS = Period(jan(1), jan(4))
 FIRST_DAYS_BALANCES = f"{marts_sql.JANUARY_BALANCES} WHERE on_date <= DATE '{FIRST_DAYS.end}'"
@@ -61,6 +69,15 @@ def test_resuming_leaves_the_finished_files_alone(warehouse, ledger, odd_dir):
     assert_matches_sql(computed_balances(restarted), odd_dir, FIRST_DAYS_BALANCES)
 
 
+@pytest.mark.parametrize("since", [date(2018, 2, 1), date(2030, 1, 1)])
+def test_restating_marts_that_are_up_to_date_changes_nothing(warehouse, ledger, odd_dir, since):
+    marts.build_marts(warehouse, ledger, FIRST_DAYS)
+    rows = marts.restate(warehouse, ledger, FIRST_DAYS, since).collect()
+    assert bool(rows) == (since.year == 2018)
+    assert_same_rows([row[:4] for row in rows], [row[:2] + row[4:] for row in rows])
+    assert_matches_sql(computed_balances(warehouse), odd_dir, FIRST_DAYS_BALANCES)
+
+
 def test_a_day_without_accounts_still_counts_as_finished(spark, warehouse):
     ledger = ledger_of(spark, {ACCOUNTS: [version(1, jan(3))]})
     marts.build_marts(warehouse, ledger, FIRST_DAYS)

@@ -56,6 +56,16 @@ def test_values_survive_an_export_exactly(spark, tmp_path, table, rows):
     assert sorted(map(tuple, read_back), key=repr) == sorted(rows, key=repr)
 
 
+def test_large_amounts_are_exported_in_plain_digits_and_exactly(spark, tmp_path):
+    amounts = spark.range(20_000).selectExpr(
+        "if(id = 0, 1e7, (rand(1) - 0.5) * pow(10, 8 + id % 12)) AS `sum(a.amount)`"
+    )
+    export_csv(amounts, str(tmp_path))
+    texts = [text for (text,) in scan_csv(spark, str(tmp_path)).collect()]
+    assert sorted(map(float, texts)) == sorted(amount for (amount,) in amounts.collect())
+    assert "10000000.0" in texts and not any("E" in text for text in texts)
+
+
 def test_an_export_replaces_the_one_before(spark, tmp_path):
     export_csv(spark.range(100), str(tmp_path))
     export_csv(spark.range(1), str(tmp_path))

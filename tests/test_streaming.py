@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from saldo.plans.ingest import reconcile_loads
-from saldo.queries import analytics_sql, streams_sql
-from saldo.queries.dates import JANUARY
+from saldo.plans.marts import build_marts
+from saldo.queries import analytics_sql, marts_sql, streams_sql
+from saldo.queries.dates import FEBRUARY, JANUARY
 from saldo.sources.ledger import Ledger
 from saldo.streaming import inbox, loads, marts
 from saldo.tables import CHART, DELIVERIES, POSTINGS
@@ -103,3 +104,14 @@ def test_no_file_is_lost_or_doubled(spark, warehouse, tmp_path):
     restarted = reopened(warehouse)
     loads.load_arriving_files(restarted, files).awaitTermination()
     assert_same_rows(reconcile_loads(restarted, [CHART]), [(CHART.name, 2, 1, 3, 3)])
+
+
+def test_a_later_month_opens_with_the_stored_balances(spark, warehouse, odd_dir):
+    ledger = Ledger.from_folder(spark, odd_dir)
+    build_marts(warehouse, ledger, JANUARY)
+    postings = inbox.replay(ledger.postings, POSTINGS, "loaded_at")
+    running = marts.maintain_closing_balances(warehouse, ledger, postings, FEBRUARY)
+    running.awaitTermination()
+    assert len(running.recentProgress) == 3
+    closing = f"{marts_sql.QUARTER_BALANCES} WHERE on_date = DATE '{FEBRUARY.end}'"
+    assert_matches_sql(marts.LIVE_BALANCES.read(warehouse), odd_dir, closing)
