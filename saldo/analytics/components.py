@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.skew import HotKeys
+from saldo.operators.skew import join_salted
 from saldo.session import materialize, work_tables
 
 # How many Arrow batches, of 10,000 links by default, a task reduces at a time.
@@ -85,9 +85,4 @@ def linked_accounts(postings: DataFrame) -> DataFrame:
         F.min("account_rk").alias("component_rk"), F.count("*").alias("component_size")
     )
     # Most accounts of a ledger are in one set.
-    hot = HotKeys.find(members, "leader")
-    return (
-        hot.scatter(members, "leader", "account_rk")
-        .join(hot.replicate(sets, "leader"), ["leader", "salt"])
-        .select("account_rk", "component_rk", "component_size")
-    )
+    return join_salted(members, sets, ["leader"]).drop("leader")

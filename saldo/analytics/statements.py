@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.amounts import or_zero
-from saldo.operators.skew import HotKeys, join_null_safe, running_totals
+from saldo.operators.skew import HotKeys, join_salted, running_totals
 from saldo.operators.turnover import entries, on_side
 
 STATEMENT = ["account_rk", "currency_rk"]
@@ -34,6 +34,6 @@ def statements(postings: DataFrame) -> DataFrame:
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     totals = running_totals(moments, STATEMENT, ORDER, {name: F.col(name) for name in amounts})
-    return ordinary.unionByName(join_null_safe(hot_rows, totals, STATEMENT + ORDER)).select(
+    return ordinary.unionByName(join_salted(hot_rows, totals, STATEMENT + ORDER)).select(
         *STATEMENT, *ORDER, "side", "counterparty_rk", "amount", *amounts
     )

@@ -13,13 +13,14 @@ from saldo.functions.accounts import ledger_account
 from saldo.functions.amounts import in_roubles, or_zero
 from saldo.functions.dates import is_late
 from saldo.operators.rates import attach_rates, rates_in_force
-from saldo.operators.skew import HotKeys
+from saldo.operators.skew import HotKeys, join_salted
 from saldo.operators.versions import distinct_days
 from saldo.session import materialize
 from saldo.sources.ledger import Ledger
 from saldo.tables import POSTINGS
 
 ACCOUNT = "credit_account_rk"
+PAIR = [ACCOUNT, "debet_account_rk"]
 
 # The habits of an account's peers weigh as much as this many of its own postings.
 PEER_WEIGHT = 5
@@ -50,7 +51,7 @@ def _traits(ledger: Ledger) -> DataFrame:
 
 def _dealings(traits: DataFrame) -> DataFrame:
     """The traits summed per account and payer. A ``stranger`` is a payer seen only once."""
-    return traits.groupBy(ACCOUNT, "debet_account_rk").agg(
+    return traits.groupBy(*PAIR).agg(
         F.count("*").alias("postings"),
         F.count("size").alias("sized"),
         or_zero(F.sum("size")).alias("size"),
@@ -58,7 +59,6 @@ def _dealings(traits: DataFrame) -> DataFrame:
         F.sum("weekend").alias("weekend"),
         F.sum("late").alias("late"),
         (F.count("*") == 1).cast("int").alias("stranger"),
-        F.min("loaded_at").alias("loaded_at"),
     )
 
 
@@ -100,13 +100,10 @@ def posting_scores(ledger: Ledger) -> DataFrame:
     """Every posting with its surprises, ``score``, ``main_reason`` and ``needs_review``."""
     traits = _traits(ledger)
     dealings = materialize(_dealings(traits))
-    # A stranger's one posting is found by its arrival time too, which spreads out a busy pair.
-    posting = [ACCOUNT, "debet_account_rk", "loaded_at"]
-    strangers = dealings.where("stranger = 1").select(*posting, "stranger")
+    strangers = dealings.where("stranger = 1").select(*PAIR, "stranger")
     hot = HotKeys.find(ledger.postings, ACCOUNT)
-    judged = hot.scatter(traits.join(strangers, posting, "left"), ACCOUNT, *POSTINGS.columns).join(
-        hot.replicate(_habits(dealings, ledger.accounts), ACCOUNT), [ACCOUNT, "salt"]
-    )
+    postings = hot.scatter(join_salted(traits, strangers, PAIR, "left"), ACCOUNT, *PAIR)
+    habits = hot.replicate(_habits(dealings, ledger.accounts), ACCOUNT)
 
     size, mean = F.col("size"), F.col("mean")
     variance = F.greatest(_size_moment("size_squared", size**2) - mean**2, F.lit(LEAST_VARIANCE))
@@ -119,7 +116,8 @@ def posting_scores(ledger: Ledger) -> DataFrame:
     score, greatest = sum(parts.values()), F.greatest(*parts.values())
     main_reason = F.coalesce(*(F.when(part == greatest, reason) for reason, part in parts.items()))
     return (
-        judged.withColumn("mean", _size_moment("size", size))
+        postings.join(habits, [ACCOUNT, "salt"])
+        .withColumn("mean", _size_moment("size", size))
         .withColumns({f"{reason}_surprise": surprise for reason, surprise in surprises.items()})
         .select(
             *POSTINGS.columns,

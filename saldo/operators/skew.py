@@ -63,8 +63,12 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1 END" if self.by_salts else "1")
 
     def scatter(self, rows: DataFrame, key: str, *by: str) -> DataFrame:
-        """Add a ``salt`` that splits each hot key's rows by a hash of other columns."""
-        return rows.withColumn("salt", F.pmod(F.xxhash64(*by), self.salts(key)).cast("int"))
+        """Add a ``salt`` that splits each hot key's rows by their task and by other columns.
+
+        The task tells even equal rows apart, and unlike a random number it is the same on a retry.
+        """
+        spread = F.xxhash64(F.spark_partition_id(), *by)
+        return rows.withColumn("salt", F.pmod(spread, self.salts(key)).cast("int"))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
         """Repeat each hot key's rows for every ``salt``, to be joined with scattered rows."""
@@ -74,17 +78,29 @@ class HotKeys:
 def join_null_safe(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on columns of the same name, with null equal to null, keeping one copy of the keys.
-
-    Both sides are shuffled afresh, even one just aggregated by the keys. Adaptive execution needs
-    that to split a skewed key of ``rows``.
-    """
+    """Join on columns of the same name, with null equal to null, keeping one copy of the keys."""
     same = F.expr(" AND ".join(f"base.{key} <=> lookup.{key}" for key in keys))
     joined = rows.alias("base").join(lookup.alias("lookup"), same, how)
     added = [] if how in ("semi", "anti") else [name for name in lookup.columns if name not in keys]
     return joined.select("base.*", *(f"lookup.{name}" for name in added))
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_null_safe`, splitting the hot keys of ``rows``. Reads ``rows`` twice."""
+    # Spark takes the nulls in two structs as equal.
+    keyed = {"key_hash": F.xxhash64(*keys), "whole_key": F.struct(*keys)}
+    on = [*keyed, "salt"]
+    hot = HotKeys.find(rows.withColumns(keyed), "key_hash")
+    rows = hot.scatter(rows.withColumns(keyed), "key_hash")
+    if hot.by_salts:
+        # Equal rows compress so well that adaptive execution would fuse their tasks again.
+        rows = rows.repartition(hot.tasks, *on)
+    lookup = hot.replicate(lookup.withColumns(keyed).drop(*keys), "key_hash")
+    return rows.join(lookup, on, how).drop(*on)
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.values import DOUBLE, matches, parse_value
-from saldo.operators.skew import join_null_safe, running_totals
+from saldo.operators.skew import join_salted, running_totals
 from saldo.session import materialize
 from saldo.sources.deliveries import (
     accepted_rows,
@@ -112,7 +112,7 @@ def repeated_files(files: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        _with_copy_number(join_null_safe(fingerprints, repeated, delivery), *delivery)
+        _with_copy_number(join_salted(fingerprints, repeated, delivery), *delivery)
         .where("copy_number > 1")
         .select(
             "file_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.amounts import HALF_KOPECK, or_zero
 from saldo.operators.rates import rates_by_start_day
-from saldo.operators.skew import join_null_safe
+from saldo.operators.skew import join_null_safe, join_salted
 from saldo.operators.turnover import entries
 from saldo.operators.versions import as_of, distinct_days, timeline
 from saldo.tables import POSTING_VALUES
@@ -113,6 +113,6 @@ def reversal_origins(postings: DataFrame) -> DataFrame:
             F.max(F.max("candidate_date")).over(so_far).alias("original_date"),
         )
     )
-    return join_null_safe(reversals, history, POSTING_VALUES).withColumn(
+    return join_salted(reversals, history, POSTING_VALUES).withColumn(
         "days_after", F.datediff("oper_date", "original_date")
     )

@@ -26,9 +26,13 @@ def replay(rows: DataFrame, table: Table, arrival_column: str, batches: int = 3)
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
     files_per_batch = max(rows.rdd.getNumPartitions() // batches, 1)
-    # The hash splits the rows of a large load, which all arrive at one moment.
-    order = [arrival_column, F.xxhash64(*table.columns)]
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(inbox)
+    # The task number splits the rows of a large load, which all arrive at one moment.
+    (
+        rows.withColumn("task", F.spark_partition_id())
+        .repartitionByRange(batches * files_per_batch, arrival_column, "task")
+        .drop("task")
+        .write.parquet(inbox)
+    )
     return read_inbox(spark, inbox, table, files_per_batch)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saldo.analytics.components import linked_accounts
 from saldo.operators.balances import ledger_balance_spans
-from saldo.operators.skew import HotKeys, running_totals, serial_numbers
+from saldo.operators.skew import HotKeys, join_salted, running_totals, serial_numbers
 from saldo.operators.turnover import credit_side_turnover
 from saldo.operators.versions import STRETCH_DAYS, timeline
 from saldo.periods import Period
@@ -22,7 +22,7 @@ from saldo.sources import paths
 from saldo.sources.deliveries import parse_files
 from saldo.sources.layouts import ALL_LAYOUTS
 from saldo.sources.ledger import Ledger, read_parquet
-from saldo.tables import ACCOUNTS, DELIVERIES, POSTINGS
+from saldo.tables import ACCOUNTS, BALANCE_MART, DELIVERIES, POSTINGS
 from tests.support import frame, jan, posting, version
 
 
@@ -84,6 +84,30 @@ def test_salting_spreads_only_the_hot_key_and_keeps_every_row(spark):
     assert total == 30_000 and largest < 1000
 
 
+def test_equal_rows_are_spread_too_and_null_keys_match(spark):
+    rows = spark.range(30_000, numPartitions=16).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    joined = join_salted(rows, rows.distinct().hint("merge"), ["key"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key IS NULL").groupBy("task")
+    sizes = [size for _, size in tasks.count().collect()]
+    assert sum(sizes) == 10_000 and len(sizes) > 1
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, warehouse):
+    days = spark.range(100_000, numPartitions=16).selectExpr(
+        "DATE '2018-01-01' + int(id < 100) AS on_date",
+        "xxhash64(id) AS account_rk",
+        "0d AS balance_out",
+        "0d AS balance_out_rub",
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        warehouse.replace_days(BALANCE_MART, days, JANUARY)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = Counter(file.split("/")[-2] for file in warehouse.read(BALANCE_MART).inputFiles())
+    assert files["on_date=2018-01-01"] > 2 and files["on_date=2018-01-02"] == 1
+
+
 def test_running_totals_carry_across_blocks(spark):
     rows = spark.range(200_000).selectExpr("id", "if(id % 3 = 0, NULL, 1) AS key")
     totals = running_totals(rows, ["key"], ["id"], {"total": F.col("id")})
