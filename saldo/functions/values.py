@@ -40,9 +40,9 @@ def parse_date(text: str) -> str:
 
 
 def parse_value(text: str, type_name: str) -> str:
-    """The text as a value of a Spark SQL type, or null if it is malformed or out of range."""
+    """The text as a value of a Spark SQL type, or null if empty, malformed or out of range."""
     if type_name == "string":
-        return text
+        return empty_to_null(text)
     if type_name == "date":
         return parse_date(text)
     return f"if({matches(text, FORMS[type_name])}, try_cast({text} AS {type_name}), NULL)"

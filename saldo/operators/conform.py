@@ -1,11 +1,11 @@
 """Casting text rows to a table's declared columns, and naming what does not fit."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.values import empty_to_null, parse_value
+from saldo.functions.values import parse_value
 from saldo.tables import Field
 
 NO_FAULT = "CAST(NULL AS struct<column_name: string, reason: string>)"
@@ -17,27 +17,23 @@ def fault(column_name: str | None, reason: str) -> str:
     return f"struct({name} AS column_name, '{reason}' AS reason)"
 
 
-def struct_of(fields: Sequence[Field], expressions: Iterable[str]) -> str:
-    named = (f"{expression} AS {field.name}" for field, expression in zip(fields, expressions))
-    return f"struct({', '.join(named)})"
+def typed_values(texts: Mapping[Field, str]) -> str:
+    """SQL for a struct of the fields' values, null where a text is empty or malformed."""
+    values = (f"{parse_value(text, field.type)} AS {field.name}" for field, text in texts.items())
+    return f"struct({', '.join(values)})"
 
 
-def typed_values(texts: str, fields: Sequence[Field]) -> str:
-    """SQL that turns a struct of texts into a struct of values, null for each malformed one."""
-    return struct_of(fields, (parse_value(f"{texts}.{field.name}", field.type) for field in fields))
-
-
-def first_fault(texts: str, values: str, fields: Sequence[Field]) -> str:
-    """SQL for the first field that is ``missing``, ``malformed`` or ``too_long``, if any."""
+def first_fault(texts: Mapping[Field, str], values: str) -> str:
+    """SQL for the first field that is ``malformed``, ``missing`` or ``too_long``, if any."""
     checks = []
-    for field in fields:
-        text, value = f"{texts}.{field.name}", f"{values}.{field.name}"
-        if field.required:
-            checks.append((f"{text} IS NULL", field.name, "missing"))
+    for field, text in texts.items():
+        value = f"{values}.{field.name}"
         if field.type != "string":
-            checks.append((f"{value} IS NULL AND {text} IS NOT NULL", field.name, "malformed"))
+            checks.append((f"{value} IS NULL AND {text} != ''", field.name, "malformed"))
+        if field.required:
+            checks.append((f"{value} IS NULL", field.name, "missing"))
         if field.max_length is not None:
-            checks.append((f"length({text}) > {field.max_length}", field.name, "too_long"))
+            checks.append((f"length({value}) > {field.max_length}", field.name, "too_long"))
     cases = (f"WHEN {condition} THEN {fault(name, reason)}" for condition, name, reason in checks)
     return f"CASE {' '.join(cases)} END" if checks else NO_FAULT
 
@@ -47,16 +43,11 @@ def check_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     An empty string is null, and so is a field for which the rows have no column.
     """
-    texts = (
-        empty_to_null(field.name) if field.name in rows.columns else "string(NULL)"
-        for field in fields
-    )
-    return (
-        rows.withColumn("texts", F.expr(struct_of(fields, texts)))
-        .withColumn("values", F.expr(typed_values("texts", fields)))
-        .withColumn("fault", F.expr(first_fault("texts", "values", fields)))
-        .drop("texts")
-    )
+    texts = {
+        field: field.name if field.name in rows.columns else "string(NULL)" for field in fields
+    }
+    typed = rows.withColumn("values", F.expr(typed_values(texts)))
+    return typed.withColumn("fault", F.expr(first_fault(texts, "values")))
 
 
 def values_or_fail(checked: DataFrame, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ A file too large for one row goes through :mod:`saldo.sources.csv_files` instead
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from saldo.functions.charsets import FALLBACK_CHARSET, decode_text, detect_encoding, enable_decoding
 from saldo.functions.csv_text import first_record, split_fields, split_records
-from saldo.functions.values import empty_to_null
-from saldo.operators.conform import fault, first_fault, struct_of, typed_values
+from saldo.operators.conform import fault, first_fault, typed_values
 from saldo.sources.layouts import ALL_LAYOUTS, ARRIVAL_COLUMN, Layout
 from saldo.sources.ledger import no_rows, read_parquet
-from saldo.tables import DELIVERIES
+from saldo.tables import DELIVERIES, Field
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +28,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
 
 
-def files_at(spark: SparkSession, sources: Iterable[tuple[str, str]]) -> DataFrame:
+def files_at(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
     """The files at each ``(path or glob, target table)`` as delivered files.
 
     A file's id is a hash of its target, path and modification time, so offering it again is
@@ -48,7 +47,9 @@ def files_at(spark: SparkSession, sources: Iterable[tuple[str, str]]) -> DataFra
         )
         for path, target in sources
     )
-    return reduce(DataFrame.unionByName, scans, no_rows(spark, DELIVERIES))
+    files = reduce(DataFrame.unionByName, scans, no_rows(spark, DELIVERIES))
+    may_overlap = len({target for _, target in sources}) < len(sources)
+    return files.dropDuplicates(["file_id"]) if may_overlap else files
 
 
 def files_for(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
@@ -151,18 +152,20 @@ def bind_headers(
 
 def _checked(layout: Layout) -> str:
     """SQL for an array with each record's typed ``values`` and first ``fault``."""
-    fields = layout.fields
-    texts = (empty_to_null(f"get(record, positions[{index}])") for index in range(len(fields)))
+
+    def texts(array: str) -> dict[Field, str]:
+        return {field: f"get({array}, positions[{n}])" for n, field in enumerate(layout.fields)}
+
     verdict = f"""CASE
-        WHEN record.width > size(names) THEN {fault(None, "surplus_field")}
-        WHEN record.width < size(names) AND {layout.strict} THEN {fault(None, "missing_field")}
-        ELSE {first_fault("record.texts", "record.values", fields)}
+        WHEN size(record.texts) > size(names) THEN {fault(None, "surplus_field")}
+        WHEN {layout.strict} AND size(record.texts) < size(names)
+            THEN {fault(None, "missing_field")}
+        ELSE {first_fault(texts("record.texts"), "record.values")}
     END"""
     # One transform per step, since a lambda computes a subexpression as often as it is written.
     steps = (
         split_fields("record", layout.separator),
-        f"struct(size(record) AS width, {struct_of(fields, texts)} AS texts)",
-        f"struct(record.width, record.texts, {typed_values('record.texts', fields)} AS values)",
+        f"struct(record AS texts, {typed_values(texts('record'))} AS values)",
         f"struct(record.values, {verdict} AS fault)",
     )
     checked = reduce(lambda array, step: f"transform({array}, record -> {step})", steps, "records")
@@ -220,7 +223,7 @@ def accepted_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
 def checked_records(
     files: DataFrame, layout: Layout, fallback: str = FALLBACK_CHARSET
 ) -> DataFrame:
-    """One row per record of a layout's files with a sound header, each judged on its own.
+    """One row per record of a layout's files with a sound header, each checked on its own.
 
     A faulty record has a ``reason``, the ``column_name`` at fault, and its ``record_text``.
     """

@@ -92,8 +92,9 @@ def test_a_load_that_stops_before_its_audit_is_redone_without_doubling(warehouse
 def test_files_on_disk_load_alike_in_every_encoding_and_only_once(spark, warehouse, tmp_path):
     for charset in CHARSETS:
         (tmp_path / f"{charset}.csv").write_bytes(ACCOUNT_TEXT.encode(charset))
+    overlapping = [(f"{tmp_path}/{pattern}", ACCOUNTS.name) for pattern in ("*.csv", "utf*")]
     for _ in range(2):
-        ingest.load_files(warehouse, files_at(spark, [(f"{tmp_path}/*.csv", ACCOUNTS.name)]))
+        ingest.load_files(warehouse, files_at(spark, overlapping))
     assert_same_rows(warehouse.read(ACCOUNTS), [ACCOUNT_ROW] * len(CHARSETS))
 
 
