@@ -1,18 +1,22 @@
 """Finding the encoding of a file's bytes and decoding them."""
 
+import codecs
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Byte-order marks: the encoding's name, its mark, and the charset of the bytes that follow.
-MARKS = (
-    ("utf-8-bom", b"\xef\xbb\xbf", "utf-8"),
-    ("utf-16le", b"\xff\xfe", "utf-16le"),
-    ("utf-16be", b"\xfe\xff", "utf-16be"),
-)
+BYTE_ORDER_MARKS = {
+    "utf-8-bom": codecs.BOM_UTF8,
+    "utf-16le": codecs.BOM_UTF16_LE,
+    "utf-16be": codecs.BOM_UTF16_BE,
+}
 
 # No test of validity tells single-byte charsets apart, so one of them is assumed.
 FALLBACK_CHARSET = "windows-1251"
 
+# The charset in which each byte is the character of the same number, for matching bytes by regex.
+BYTEWISE = "iso-8859-1"
+
 
 def enable_decoding(spark: SparkSession) -> None:
     """Let the session decode any Java charset, and undecodable bytes as U+FFFD."""
@@ -29,20 +33,33 @@ def detect_encoding(content: Column, fallback: str = FALLBACK_CHARSET) -> Column
     as_utf8 = content.cast("string")
     one_byte_each = F.length(as_utf8) == F.length(content)
     return F.coalesce(
-        *(F.when(_starts_with(content, mark), name) for name, mark, _ in MARKS),
+        *(F.when(_starts_with(content, mark), name) for name, mark in BYTE_ORDER_MARKS.items()),
         F.when(F.is_valid_utf8(as_utf8), F.when(one_byte_each, "ascii").otherwise("utf-8")),
         F.lit(fallback),
     )
 
 
+def _decode_utf16(body: Column, charset: str) -> Column:
+    """Java drops the character after half a surrogate pair, so such halves are replaced first."""
+    unit, replacement = (".{}", "\xfd\xff") if charset == "utf-16le" else ("{}.", "\xff\xfd")
+    plain, high, low = map(unit.format, (r"[^\xd8-\xdb]", r"[\xd8-\xdb]", r"[\xdc-\xdf]"))
+    unpaired = rf"(?s)\G((?:{plain}|{high}{low})*+){high}(?=..)"
+    mended = F.regexp_replace(F.decode(body, BYTEWISE), unpaired, f"$1{replacement}")
+    return F.decode(F.encode(mended, BYTEWISE), charset)
+
+
+def _decode_marked(content: Column, encoding: str) -> Column:
+    mark = BYTE_ORDER_MARKS[encoding]
+    body = F.substr(content, F.lit(len(mark) + 1))
+    is_utf8 = mark == codecs.BOM_UTF8
+    text = F.make_valid_utf8(body.cast("string")) if is_utf8 else _decode_utf16(body, encoding)
+    return F.when(_starts_with(content, mark), text)
+
+
 def decode_text(content: Column, fallback: str = FALLBACK_CHARSET) -> Column:
     """The text in its detected encoding, without the mark. Needs :func:`enable_decoding`."""
-    marked = (
-        F.when(
-            _starts_with(content, mark), F.decode(F.substr(content, F.lit(len(mark) + 1)), charset)
-        )
-        for _, mark, charset in MARKS
-    )
     return F.coalesce(
-        *marked, F.try_validate_utf8(content.cast("string")), F.decode(content, fallback)
+        *(_decode_marked(content, encoding) for encoding in BYTE_ORDER_MARKS),
+        F.try_validate_utf8(content.cast("string")),
+        F.decode(content, fallback),
     )

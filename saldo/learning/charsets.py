@@ -9,6 +9,7 @@ from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions.charsets import BYTEWISE
 from saldo.learning.splits import split_by_id
 from saldo.session import materialize
 
@@ -21,7 +22,7 @@ SMOOTHING = 1e-4
 
 def _byte_shares(files: DataFrame) -> DataFrame:
     """The files with a byte above 127, with each telling byte's share as ``features``."""
-    one_character_per_byte = F.decode("content", "iso-8859-1")
+    one_character_per_byte = F.decode("content", BYTEWISE)
     telling = F.regexp_extract_all(one_character_per_byte, F.lit(r"[\x00\x80-\xff]"), 0)
     rows = files.where(one_character_per_byte.rlike(r"[\x80-\xff]")).select(
         "file_id",

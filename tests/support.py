@@ -4,6 +4,7 @@ import math
 import uuid
 from collections import defaultdict
 from datetime import date, datetime, time
+from itertools import product
 
 import duckdb
 import pyarrow as pa
@@ -30,6 +31,12 @@ def jan(day):
     return date(2018, 1, day)
 
 
+def sequences(pieces, longest):
+    """Every text, or byte string, made of up to ``longest`` of the pieces."""
+    empty, lengths = pieces[0][:0], range(longest + 1)
+    return [empty.join(parts) for length in lengths for parts in product(pieces, repeat=length)]
+
+
 def posting(day, credited, debited, credit=1.0, debit=1.0, currency=None, loaded_at=None):
     arrival = loaded_at or datetime.combine(day, time(12))
     return day, credited, debited, credit, debit, currency, arrival

@@ -1,7 +1,6 @@
 """CSV text, CSV files, JDBC and bound SQL. The awkward text is made up for the tests."""
 
 from datetime import datetime
-from itertools import product
 
 import pytest
 
@@ -12,18 +11,13 @@ from saldo.sources.layouts import Layout
 from saldo.sources.statements import run_statement
 from saldo.tables import ACCOUNTS, BALANCE_MART, LOAD_LOGS, Field, Table
 from tests import plain_loader
-from tests.support import assert_same_rows, failing, frame, jan, version
+from tests.support import assert_same_rows, failing, frame, jan, sequences, version
 
 NOTES = Table("test", "notes", (Field("before", "string"), Field("after", "string")))
 
 
-def all_texts(alphabet, longest):
-    lengths = range(longest + 1)
-    return ["".join(text) for length in lengths for text in product(alphabet, repeat=length)]
-
-
 def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
-    texts = frame(spark, NOTES, [(text, None) for text in all_texts('a;"\r\n', 6)])
+    texts = frame(spark, NOTES, [(text, None) for text in sequences('a;"\r\n', 6)])
     fields = f"if(record = '', array(), {split_fields('record', ';')})"
     lines = split_records("before", ";")
     split = texts.selectExpr("before", f"transform({lines}, record -> {fields})")
@@ -33,7 +27,7 @@ def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
 def test_every_short_text_survives_an_export(spark, tmp_path, line_breaks):
-    texts = [*all_texts('я ,"\\\t#\0' + line_breaks, 3), "NULL", "007", None]
+    texts = [*sequences('я ,"\\\t#\0' + line_breaks, 3), "NULL", "007", None]
     export_csv(frame(spark, NOTES, [(text, text) for text in texts]), str(tmp_path))
     read_back = read_delivery(spark, str(tmp_path), Layout.of_export(NOTES))
     assert_same_rows(read_back, [(text or None, text or None) for text in texts])
