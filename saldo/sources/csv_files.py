@@ -20,8 +20,14 @@ from saldo.operators.conform import check_rows, fault, values_or_fail
 from saldo.sources import paths
 from saldo.sources.layouts import Layout
 
-# The names of the files that an export leaves in its folder, checksums included.
-EXPORT_FILE = re.compile(r"\.?(part-\d+-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+# The names of the files that an export leaves in its folder.
+EXPORT_FILE = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary")
+
+# On a local disk Hadoop keeps a checksum beside each file, and would refuse one edited by hand.
+WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 # Spark's default format stops at milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -162,4 +168,5 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         ignoreTrailingWhiteSpace=False,
         timestampFormat=f"{TIMESTAMP_FORMAT}XXX",
         timestampNTZFormat=TIMESTAMP_FORMAT,
+        **WITHOUT_CHECKSUMS,
     )

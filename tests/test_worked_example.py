@@ -7,13 +7,14 @@ import pytest
 from saldo.operators.turnover import account_currency_turnover
 from saldo.periods import Period
 from saldo.plans.marts import build_marts
-from saldo.plans.reports import refresh_reports
+from saldo.plans.reports import export_report, import_report, refresh_reports
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import (
     ACCOUNTS,
     BALANCE_MART,
     CHART,
     FORM_101,
+    FORM_101_COPY,
     POSTINGS,
     RATES,
     SOURCE_BALANCES,
@@ -137,3 +138,13 @@ def test_report_counted_once(built, ledger):
         report_line("", "40817", "П", "70 0 70  1 0 1  14 0 14  5 0 5"),
     ]
     assert_same_rows(built.read(FORM_101), LINES_WITHOUT_REPEATS + counted_once)
+
+
+def test_an_export_edited_in_place_is_imported_with_the_edit(built, ledger, tmp_path):
+    refresh_reports(built, ledger, [date(2018, 2, 1)])
+    export_report(built, str(tmp_path))
+    for file in tmp_path.glob("*.csv"):
+        file.write_bytes(file.read_bytes().replace(b"3174.0", b"3175.5"))
+    assert import_report(built, str(tmp_path)) == 6
+    edited = built.read(FORM_101_COPY).where("ledger_account = '30102'").first()
+    assert (edited.chapter, edited.balance_out_total) == (None, 3175.5)
