@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from saldo.periods import Period
 
 
+def _literal(day: date) -> str:
+    """A day as SQL. ``lit`` refuses years before 1000, which one slip of a typist can give."""
+    return f"DATE '{day}'"
+
+
 def on_days(column: str, days: Collection[date]) -> Column:
     """Whether a date column is one of ``days``, in a form that prunes partitions."""
     if isinstance(days, Period):
-        return F.col(column).between(days.start, days.end)
-    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+        return F.col(column).between(F.expr(_literal(days.start)), F.expr(_literal(days.end)))
+    listed = ", ".join(map(_literal, sorted(days)))
     return F.expr(f"{column} IN ({listed})" if days else "false")
 
 
@@ -75,8 +80,8 @@ def report_period(report_date: Column | str) -> list[Column]:
 
 def each_period(periods: Iterable[Period]) -> Column:
     """Repeat a row for each of a few periods, as the columns ``from_date`` and ``to_date``."""
-    bounds = F.array(*(F.struct(F.lit(period.start), F.lit(period.end)) for period in periods))
-    return F.inline(bounds.cast("array<struct<from_date: date, to_date: date>>"))
+    bounds = ", ".join(f"({_literal(each.start)}, {_literal(each.end)})" for each in periods)
+    return F.inline(F.expr(f"array({bounds})").cast("array<struct<from_date date, to_date date>>"))
 
 
 def each_day(first_day: str = "from_date", last_day: str = "to_date") -> Column:

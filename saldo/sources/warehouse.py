@@ -136,8 +136,10 @@ class Warehouse:
         stray = F.raise_error(F.lit(f"a row for {table.name} lies outside the days to replace"))
         rows = rows.withColumn(column, F.when(on_days(column, days), rows[column]).otherwise(stray))
         held = {day for day in self.stored_days(table) if day in days}
-        written = self._write(table, rows, F.collect_set(column), gather=len(days) > 1)
-        for day in sorted(held - set(written)):
+        # As text, since an observed date passes through Java's Julian calendar and time zone.
+        day_names = F.collect_set(F.col(column).cast("string"))
+        written = self._write(table, rows, day_names, gather=len(days) > 1)
+        for day in sorted(held - set(map(date.fromisoformat, written))):
             self._clear(table, {column: day})
 
     def mark_days(self, table: Table, days: Collection[date]) -> None:

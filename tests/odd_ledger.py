@@ -211,6 +211,32 @@ def _load_logs(rng):
     return rows
 
 
+def _extremes():
+    """Rows at the ends of the calendar, of the 64-bit keys and of Unicode."""
+    least, greatest, now = -(2**63), 2**63 - 1, datetime(2018, 1, 9)
+    days = [date(1, 3, 1), date(1582, 10, 10), date(1899, 12, 31), date.max]
+    header = "oper_date;credit_account_rk;debet_account_rk"
+    return {
+        POSTINGS: [
+            *((day, least, greatest, 1e15, -1e15, 11, datetime(day.year, 3, 1)) for day in days),
+            *((day, HUB, least, 3.0, None, greatest, now) for day in days),
+            *[(now.date(), 3, least, 1.0, 2.0, None, now)] * 200,
+        ],
+        ACCOUNTS: [
+            (days[0], date.max, least, NUMBERS[0], "А", 11, "840"),
+            (days[2], None, least, NUMBERS[0], "А", 11, "840"),
+            (date.max, date.max, greatest, "😀" * 6, chr(0xFFFF), None, None),
+            (now.date(), None, greatest, chr(0xFFFF), "😀", None, "😀"),
+        ],
+        RATES: [*((day, None, 11, 2.0, "840") for day in days), (now.date(), None, 10, -2.0, None)],
+        DELIVERIES: [
+            (file_id, "old.csv", POSTINGS.name, now, None, f"{header}\n{day};1;2".encode())
+            for file_id, day in zip((least, 5000, 5001, greatest), days)
+        ],
+        LOAD_LOGS: [(1000, "X", datetime(1, 3, 1), datetime(9999, 12, 31), 5)],
+    }
+
+
 def write(folder, seed=1):
     rng = random.Random(seed)
     accounts = _accounts(rng)
@@ -224,4 +250,6 @@ def write(folder, seed=1):
         DELIVERIES: _deliveries(rng),
         LOAD_LOGS: _load_logs(rng),
     }
+    for table, rows in _extremes().items():
+        contents[table] += rows
     return write_folder(folder, contents)
