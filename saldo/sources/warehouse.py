@@ -187,7 +187,10 @@ class Warehouse:
     def rewrite(
         self, table: Table, keep: Callable[[DataFrame], DataFrame], added: DataFrame
     ) -> None:
-        """Cut a loaded dimension down to ``keep(its rows)`` and add rows, in a single write."""
+        """Cut a loaded dimension down to ``keep(its rows)`` and add rows, in a single write.
+
+        Kept rows stay in their batch, so a stop between two batches' swaps cannot double them.
+        """
         if _partition_columns(table) != [BATCH]:
             raise ValueError(f"{table.name} is not a loaded dimension")
         if self.finished_batches() == 0:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions.dates import on_days
 from saldo.operators.skew import join_null_safe
 from saldo.operators.versions import distinct_days
-from saldo.plans.ingest import load_files
+from saldo.plans.ingest import load_files, load_rows
 from saldo.sources.layouts import EXTRACT_LAYOUTS, Layout
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.inbox import start
@@ -34,7 +34,7 @@ def load_arriving_files(
 
 
 def append_unseen_postings(warehouse: Warehouse, postings: DataFrame) -> int:
-    """Append the first copy of each posting that is not stored yet, and return how many that was.
+    """Load and audit the first copy of each posting not stored yet, and return their number.
 
     Copies share their booking day, so only the days of ``postings`` are searched. The search is a
     semi-join, which for a batch small enough to broadcast scans those days without a shuffle.
@@ -43,8 +43,8 @@ def append_unseen_postings(warehouse: Warehouse, postings: DataFrame) -> int:
     stored = warehouse.read(POSTINGS).where(on_days("oper_date", days))
     first_copies = postings.groupBy(*POSTING_VALUES).agg(F.min("loaded_at").alias("loaded_at"))
     seen = join_null_safe(stored, first_copies, POSTING_VALUES, "semi")
-    with warehouse.load_batch() as append:
-        return append(POSTINGS, join_null_safe(first_copies, seen, POSTING_VALUES, "anti"))
+    unseen = join_null_safe(first_copies, seen, POSTING_VALUES, "anti")
+    return load_rows(warehouse, POSTINGS, unseen)
 
 
 def load_arriving_postings(
