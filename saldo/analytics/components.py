@@ -1,85 +1,18 @@
-"""The sets of accounts that postings link, found by contracting the graph until no link is left.
+"""The sets of accounts that postings link."""
 
-In each step every account follows whichever account near it comes first in a fresh pseudo-random
-order. That removes a steady share of the accounts, so even a long chain takes logarithmically many
-steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Each task first
-reduces its own links to a forest, which shrinks the shuffles and saves most of the steps.
-"""
-
-from functools import reduce
-from itertools import batched
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.operators.graphs import connected_components
 from saldo.operators.skew import join_salted
 from saldo.session import materialize, work_tables
 
-# How many Arrow batches, of 10,000 links by default, a task reduces at a time.
-BATCHES_PER_FOREST = 200
-
-
-def _forests(links: DataFrame, seed: int) -> DataFrame:
-    """``(account_rk, root)`` links that connect the same accounts as ``links``, without a shuffle.
-
-    Among the links that one task holds, each connected set becomes a star around its account of
-    least hash.
-    """
-
-    def stars(batches):
-        for chunk in batched(batches, BATCHES_PER_FOREST):
-            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk).columns]
-            ends, hashes = np.concatenate(columns[:2]), np.concatenate(columns[2:])
-            _, first_seen, places = np.unique(hashes, return_index=True, return_inverse=True)
-            accounts, root = ends[first_seen], np.arange(len(first_seen))
-            pairs = places.reshape(2, len(columns[0]))
-            while pairs.size:
-                np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                pairs = root[pairs]
-                pairs = pairs[:, pairs[0] != pairs[1]]
-            yield pa.record_batch({"account_rk": accounts, "root": accounts[root]})
-
-    hashed = links.select("*", *(F.xxhash64(F.lit(seed), end) for end in links.columns))
-    return hashed.mapInArrow(stars, "account_rk bigint, root bigint")
-
-
-def _contract(forests: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct links between different leaders."""
-    # A root can have most accounts around it, so those are fused before the root is looked up.
-    return (
-        forests.join(leaders, "account_rk")
-        .select("leader", "root")
-        .distinct()
-        .join(leaders.toDF("root", "other_leader"), "root")
-        .where("leader != other_leader")
-        .selectExpr("least(leader, other_leader) AS one", "greatest(leader, other_leader) AS other")
-        .distinct()
-    )
-
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each account's leader after a later step too."""
-    return earlier.join(later.toDF("leader", "next_leader"), "leader", "left").select(
-        "account_rk", F.coalesce("next_leader", "leader").alias("leader")
-    )
-
 
 def linked_accounts(postings: DataFrame) -> DataFrame:
     """Each posted account with its set's least account, ``component_rk``, and the set's size."""
     links = postings.select("debet_account_rk", "credit_account_rk")
-    steps: list[DataFrame] = []
     with work_tables(postings.sparkSession) as store:
-        while not steps or not links.isEmpty():
-            seed = len(steps)
-            forests = store(_forests(links, seed))
-            leader = F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("leader")
-            steps.append(store(forests.groupBy("account_rk").agg(leader)))
-            links = store(_contract(forests, steps[-1]).hint("rebalance"))
-        members = materialize(reduce(_follow, reversed(steps)))
+        members = materialize(connected_components(links, store).toDF("account_rk", "leader"))
 
     sets = members.groupBy("leader").agg(
         F.min("account_rk").alias("component_rk"), F.count("*").alias("component_size")

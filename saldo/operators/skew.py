@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from saldo.functions.amounts import or_zero
 from saldo.session import materialize, shuffle_partitions
 
-# The most values that Spark's frequent-items sketch can track.
-MAX_TRACKED = 1_000_000
+# A smaller share needs more than the million values that Spark's frequent-items sketch can track.
+LEAST_SHARE = 1.25e-5
 
 # Beyond one task per core, a task should have about this many rows to be worth starting.
 ROWS_PER_TASK = 1_000_000
@@ -28,9 +28,11 @@ def most_frequent(column: str, share: float) -> Column:
     """Aggregate to ``(item, count)`` for the values that may hold ``share`` of the rows.
 
     The sketch has a fixed size, and its counts are off by less than a quarter of that share.
+    Raises ``ValueError`` for a share so small that the sketch could not keep this promise.
     """
-    tracked = min(math.ceil(12 / share), MAX_TRACKED)
-    return F.expr(f"approx_top_k({column}, {min(math.ceil(2 / share), tracked)}, {tracked})")
+    if not LEAST_SHARE <= share <= 1:
+        raise ValueError(f"share must lie between {LEAST_SHARE} and 1, not at {share}")
+    return F.expr(f"approx_top_k({column}, {math.ceil(2 / share)}, {math.ceil(12 / share)})")
 
 
 @dataclass(frozen=True)
@@ -42,10 +44,19 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find, in one pass without a shuffle, the keys that would fill over half a task."""
+        """Find the keys that would fill over half a task.
+
+        A sketch does so in one pass without a shuffle; for more tasks than it can tell apart,
+        the keys are counted exactly.
+        """
         spark = rows.sparkSession
         most_tasks = shuffle_partitions(spark)
-        total, frequent = rows.agg(F.count("*"), most_frequent(key, 0.5 / most_tasks)).first()
+        if 0.5 / most_tasks >= LEAST_SHARE:
+            total, frequent = rows.agg(F.count("*"), most_frequent(key, 0.5 / most_tasks)).first()
+        else:
+            total = rows.count()
+            counted = rows.groupBy(key).count()
+            frequent = counted.where(F.col("count") > 0.5 * total / most_tasks).collect()
         tasks = min(max(total // ROWS_PER_TASK, spark.sparkContext.defaultParallelism), most_tasks)
         share = 0.5 / tasks
         by_salts = defaultdict(list)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.sources import paths
 
+Store = Callable[[DataFrame], DataFrame]
+
 # Settings that can only be chosen before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -83,20 +85,35 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def default_setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value inside the block, unless the session has chosen one itself."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, free their shuffle files, and read them back."""
+    spark = rows.sparkSession
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield ``store(rows)``, which writes rows to the shared folder and reads them back.
 
     The tables last until the block ends. Unlike a checkpoint, a table tells the planner its true
     size; a checkpoint keeps the estimate, which in a loop of joins grows without bound.
     """
     with paths.temporary_folder(spark, shared_folder(spark)) as folder:
-
-        def store(rows: DataFrame) -> DataFrame:
-            path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
-            return spark.read.schema(rows.schema).parquet(path)
-
-        yield store
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

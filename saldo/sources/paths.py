@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +57,10 @@ def make_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, failing if it is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)

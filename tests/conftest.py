@@ -32,14 +32,25 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+def _sample(scale):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return f"{folder}/sf{scale}"
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    return _sample("0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample("0.1")
 
 
 @pytest.fixture(scope="session")
