@@ -38,12 +38,21 @@ def row_key() -> Column:
     return F.struct(document_id(), F.xxhash64("text").alias("text_hash")).alias("key")
 
 
+def hashed(findings: DataFrame) -> DataFrame:
+    """Have ``findings`` joined to texts as one hash table per partition.
+
+    They grow with the corpus, so they are not broadcast, and a merge join would sort the texts.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each row of ``docs`` as a struct ``document``, beside the finding with its :func:`row_key`.
 
     Inside the struct, the caller's column names cannot clash with those of the findings.
     """
-    return docs.select(row_key(), F.struct("*").alias("document")).join(findings, "key", "left")
+    wrapped = docs.select(row_key(), F.struct("*").alias("document"))
+    return wrapped.join(hashed(findings), "key", "left")
 
 
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:

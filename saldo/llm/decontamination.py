@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from saldo.llm.corpus import (
     keep_table,
-    let,
     places,
     row_key,
     whole_text,
