@@ -39,7 +39,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, packed_ids, decoded_sha256)``: the ids, and a digest of what they spell."""
+    """``(doc_id, n_tokens, packed_ids, decoded_sha256)``: the ids and a digest of their text."""
     vocabulary = byte_bpe()
     return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
         "doc_id",

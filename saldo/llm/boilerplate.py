@@ -69,7 +69,7 @@ def remove_boilerplate(
     precision: int = PRECISION,
     drop_emptied: bool = False,
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without the lines of ``min_sites`` sites or more.
+    """``docs``, with all their columns, without the lines that ``min_sites`` sites or more have.
 
     Lines end at ``\\n`` and are compared without their outer white space. Every occurrence goes,
     so a text that so many sites mirror whole is left blank; ``drop_emptied`` drops such rows.

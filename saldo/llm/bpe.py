@@ -38,7 +38,7 @@ def word_counts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, size: int = 100_000) -> str:
-    """Compile the ``size`` most frequent words into a file in the shared folder; return its path."""
+    """Compile the ``size`` commonest words into a file in the shared folder; return its path."""
     spark = docs.sparkSession
     frequent = (
         word_counts(docs, vocabulary)

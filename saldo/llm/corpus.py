@@ -56,7 +56,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack ``document``, with ``text`` as its text and ``n_chars`` to match, unless it is null."""
+    """Unpack ``document``. A non-null ``text`` becomes its text, and ``n_chars`` follows."""
     rows = rows.select("document", text.alias("new_text"))
     fields = {field.name: field.dataType for field in rows.schema["document"].dataType}
     document = F.col("document").withField("text", F.coalesce("new_text", "document.text"))

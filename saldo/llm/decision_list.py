@@ -73,7 +73,7 @@ def _histograms(examples: DataFrame, statistics: Sequence[str]) -> list[list[Row
 
 
 def _splits(bins: Sequence[Row]) -> Iterator[tuple[float, float, Condition]]:
-    """Each condition between two bins, after its gain and the relative width of the gap it is in."""
+    """``(gain, relative width of the gap, condition)`` for the useful cuts between two bins."""
     flagged, total = sum(row.flagged for row in bins), sum(row.total for row in bins)
     flagged_below = below = 0
     for lower, upper in pairwise(bins):

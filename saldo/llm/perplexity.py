@@ -42,7 +42,7 @@ MIN_CALIBRATION_TEXTS = 5
 
 
 def _symbols(texts: pa.Array, order: int) -> tuple[bytes, np.ndarray]:
-    """The texts as the model reads them, each after its ``BEGIN`` marks, and their bounds without."""
+    """The texts as the model reads them, and their bounds not counting the ``BEGIN`` marks."""
     words, by_text = split_at_spaces(texts)
     repeats = np.zeros(len(words) + 1, bool)
     repeats[1:-1] = pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
@@ -132,7 +132,7 @@ def _score_blocks(batches, order: int):
 
 
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """``(key, lang, n_symbols, perplexity)`` per byte for every row; null for a text without words."""
+    """``(key, lang, n_symbols, perplexity)`` for every row; null for a text without words."""
     order = model.order
     with _stored_blocks(docs, order) as blocks, work_tables(docs.sparkSession) as store:
         asked = blocks.select("block", F.explode("grams").alias("gram"))
@@ -157,7 +157,7 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
 
 
 def _calibrates(key: Column) -> Column:
-    """Copies of a text fall on one side, so no text sets a threshold for a model that has read it."""
+    """Copies fall on one side, so no text sets a threshold for a model that has read it."""
     return F.pmod(key["text_hash"], F.lit(CALIBRATION_FOLDS)) == 0
 
 

@@ -43,7 +43,7 @@ def _held_out() -> Column:
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode every text: its token count, and digests of the ids and the decoded text."""
+    """Encode and decode every text: its token count, and digests of its ids and decoded text."""
     vocabulary = byte_bpe(tokenizer_dir)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
     return bpe.decode(encoded, vocabulary).select(

@@ -65,7 +65,7 @@ class UnigramVocabulary:
         return cls(dict(zip(pieces, scores)), any(map(model.is_byte, range(len(model)))))
 
     def pieces_ending(self, tail: str) -> tuple[str, tuple[tuple[int, int], ...]]:
-        """The longest end of ``tail`` that begins a piece, and (length, cost) of those it ends in."""
+        """The longest end of ``tail`` that begins a piece; (length, cost) of those it ends in."""
         ends = [tail[start:] for start in range(len(tail))]
         scores = self.log_probabilities
         pieces = [(len(end), _cost(scores[end], 1)) for end in ends if end in scores]

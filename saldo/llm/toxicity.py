@@ -1,4 +1,4 @@
-"""Scoring toxicity by how much shorter a toxic zstandard dictionary makes a text than an ordinary one.
+"""Scoring toxicity by the bytes that a toxic zstandard dictionary saves over an ordinary one.
 
 Toxic documents consist mostly of ordinary words, so dictionaries of each class's most frequent
 strings would be nearly the same. These are trained by contrast instead. The toxic one holds the

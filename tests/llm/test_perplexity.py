@@ -21,7 +21,7 @@ def grams_of(text, order):
 
 
 def textbook_model(texts, order):
-    """The interpolated modified Kneser-Ney probability of an n-gram, by its recursive definition."""
+    """The interpolated modified Kneser-Ney probability, by its recursive definition."""
     counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
