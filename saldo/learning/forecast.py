@@ -20,6 +20,13 @@ from saldo.sources.ledger import Ledger
 # The kind of day after the seven weekdays.
 MONTH_END = 7
 
+# Ways to estimate a ledger account's share. A single huge posting does not move the median.
+SHARES = {
+    "median_share": "median(try_divide(actual, weight))",
+    "mean_share": "try_divide(sum(actual), sum(weight))",
+}
+VALIDATION_DAYS = 14
+
 
 def _daily_turnover(ledger: Ledger, training: Period, horizon: Period) -> DataFrame:
     """``actual`` turnover on every day, for each ledger account with a posting to learn from."""
@@ -65,38 +72,50 @@ def _day_weights(bank_totals: Mapping[date, float], span: Period) -> list[float]
     return [max(median(totals), 0.0) for totals in samples]
 
 
-def forecast_turnover(ledger: Ledger, training: Period, horizon: Period) -> DataFrame:
-    """The ``forecast`` for each ledger account and day of the horizon, from the training days.
-
-    It is the ledger account's median share of the bank's usual turnover, times that turnover for
-    the kind of day. Medians keep a single huge posting from moving it. ``actual`` and the flat
-    ``baseline``, the training mean, stand beside it for measuring its worth.
-    """
-    if horizon.start <= training.end:
-        raise ValueError("the horizon must follow the training days")
-    series = materialize(_daily_turnover(ledger, training, horizon))
+def _forecasts(series: DataFrame, training: Period, horizon: Period) -> DataFrame:
+    """The horizon's days with the ``baseline`` and a forecast for each of the ``SHARES``."""
     in_training = on_days("on_date", training)
     bank_totals = dict(series.where(in_training).groupBy("on_date").sum("actual").collect())
     weights = _day_weights(bank_totals, Period(training.start, horizon.end))
     series = series.withColumn(
-        "weight", F.lit(weights)[F.datediff("on_date", F.lit(training.start))]
+        "weight", F.get(F.lit(weights), F.datediff("on_date", F.lit(training.start)))
     )
     fitted = (
         series.where(in_training)
         .groupBy("ledger_account")
         .agg(
             F.avg("actual").alias("baseline"),
-            F.median(F.try_divide("actual", "weight")).alias("share"),
+            *(F.expr(share).alias(form) for form, share in SHARES.items()),
         )
     )
     return (
         series.where(on_days("on_date", horizon))
         .join(fitted, "ledger_account")
-        .select(
-            "ledger_account",
-            "on_date",
-            "actual",
-            "baseline",
-            F.greatest(F.col("share") * F.col("weight"), F.lit(0.0)).alias("forecast"),
-        )
+        .withColumns({form: F.expr(f"greatest({form} * weight, 0D)") for form in SHARES})
+    )
+
+
+def _best_form(series: DataFrame, training: Period) -> str:
+    """The form with the least absolute error on the last training days, fitted to those before."""
+    if len(training) < 2 * VALIDATION_DAYS:
+        return next(iter(SHARES))
+    validation = Period(training.end - (VALIDATION_DAYS - 1) * DAY, training.end)
+    tried = _forecasts(series, Period(training.start, validation.eve), validation)
+    errors = tried.selectExpr(*(f"sum(abs({form} - actual)) AS {form}" for form in SHARES)).first()
+    return min(SHARES, key=lambda form: errors[form] or 0.0)
+
+
+def forecast_turnover(ledger: Ledger, training: Period, horizon: Period) -> DataFrame:
+    """The ``forecast`` for each ledger account and day of the horizon, from the training days.
+
+    It is the ledger account's share of the bank's usual turnover, times that turnover for the kind
+    of day. How the share is estimated is chosen on the last two training weeks. ``actual`` and the
+    flat ``baseline``, the training mean, stand beside it for measuring its worth.
+    """
+    if horizon.start <= training.end:
+        raise ValueError("the horizon must follow the training days")
+    series = materialize(_daily_turnover(ledger, training, horizon))
+    forecast = F.col(_best_form(series, training)).alias("forecast")
+    return _forecasts(series, training, horizon).select(
+        "ledger_account", "on_date", "actual", "baseline", forecast
     )
