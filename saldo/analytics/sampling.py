@@ -10,7 +10,8 @@ from saldo.sources.ledger import Ledger
 from saldo.tables import POSTINGS
 
 # Copies of a posting share a hash bucket, so the fullest bucket bounds how often any one repeats.
-COUNT_BUCKETS = 4096
+# With this many buckets per row of the sample, about one posting in as many is shuffled.
+BUCKETS_PER_DRAW = 128
 
 # The copies of a much repeated posting are drawn in blocks of this many, spread over the cluster.
 COPY_BLOCK = 10_000
@@ -34,7 +35,7 @@ def value_weighted_sample(ledger: Ledger, expected_rows: int = 1000, seed: int =
         "size", or_zero(F.abs(in_roubles("credit_amount")))
     )
     total, most_copies = (
-        sized.groupBy(F.xxhash64(*columns).bitwiseAND(COUNT_BUCKETS - 1))
+        sized.groupBy(F.pmod(F.xxhash64(*columns), F.lit(BUCKETS_PER_DRAW * expected_rows + 1)))
         .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         .agg(F.sum("size"), F.max("rows"))
         .first()

@@ -14,7 +14,7 @@ from saldo.functions.dates import month_start
 from saldo.operators.rates import with_rate
 from saldo.operators.skew import HotKeys
 from saldo.operators.turnover import entries, on_side
-from saldo.operators.versions import as_of, distinct_days, timeline
+from saldo.operators.versions import as_of, timeline
 from saldo.sources.ledger import Ledger
 
 # How many characters of a ledger account name each level of the chart:
@@ -23,11 +23,10 @@ LEVEL_LENGTHS = (0, 1, 3, 5)
 
 
 def _ledger_accounts(ledger: Ledger, *attributes: str) -> DataFrame:
-    """The accounts' ledger accounts over the days of the postings."""
+    """The accounts' ledger accounts over time."""
     # Cutting numbers to their prefix keeps their order, so the greatest prefix is the right one.
     versions = ledger.accounts.select("*", ledger_account())
-    days = distinct_days(ledger.postings)
-    return timeline(versions, "account_rk", days, ["ledger_account", *attributes])
+    return timeline(versions, "account_rk", attributes=["ledger_account", *attributes])
 
 
 def _credited_days(ledger: Ledger, *sums: Column) -> DataFrame:

@@ -6,22 +6,25 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from saldo.functions.charsets import FALLBACK_CHARSET
+from saldo.learning.charsets import guess_single_byte_charsets
 from saldo.operators.turnover import METHODS
-from saldo.periods import Period
-from saldo.plans import accounts, ingest, marts, reports, setup
+from saldo.periods import OPENING_DAY, Period
+from saldo.plans import accounts, ingest, marts, reports, setup, upkeep
 from saldo.plans.month_close import close_month
 from saldo.plans.stages import StageFailed
 from saldo.queries.catalog import ready_made_queries
 from saldo.session import session_builder
 from saldo.sources.csv_files import export_csv
-from saldo.sources.deliveries import files_at, read_deliveries
+from saldo.sources.deliveries import read_deliveries
+from saldo.sources.file_scans import files_at
 from saldo.sources.jdbc import Database
-from saldo.sources.layouts import ALL_LAYOUTS, Layout
+from saldo.sources.layouts import ALL_LAYOUTS
 from saldo.sources.ledger import read_parquet
 from saldo.sources.statements import run_statement
 from saldo.sources.warehouse import Warehouse
@@ -41,8 +44,15 @@ from saldo.tables import (
 log = logging.getLogger("saldo")
 
 LAYOUTS = {layout.table.name: layout for layout in ALL_LAYOUTS}
-TABLES = {table.name: table for table in (*CORE_TABLES, *CONTROL_TABLES, *live_marts.LIVE_TABLES)}
-STREAM_JOBS = ("files", "postings", "turnover", "ledger-turnover", "balances", "arrivals")
+TABLES = {table.name: table for table in (*CORE_TABLES, *CONTROL_TABLES)}
+LIVE_MARTS = {
+    "turnover": live_marts.LIVE_TURNOVER,
+    "ledger-turnover": live_marts.LIVE_LEDGER_TURNOVER,
+    "balances": live_marts.LIVE_BALANCES,
+    "arrivals": live_marts.LIVE_ARRIVALS,
+}
+READERS = {name: partial(Warehouse.read, table=table) for name, table in TABLES.items()}
+READERS |= {live.name: live.read for live in LIVE_MARTS.values()}
 SHOWN_ROWS = 50
 
 Args = argparse.Namespace
@@ -81,11 +91,13 @@ METHOD = option("--method", choices=METHODS, default="credit-side", help="how tu
 FILES = (
     option("--file", type=_file_source, action="append", default=[], metavar="TABLE=PATH"),
     option("--deliveries", metavar="FOLDER", help="a folder that holds extract_files.parquet"),
+    option("--guess-charsets", action="store_true", help="learn each delivery's 8-bit charset"),
 )
 DATABASE = (
     option("connection", type=Path, help="a JSON file with the JDBC url and its properties"),
     option("database_table"),
 )
+CHARSET = option("--charset", default=FALLBACK_CHARSET, help="of files that are not Unicode")
 CSV_OUTPUT = option("--csv", metavar="FOLDER", help="export the whole result instead of showing it")
 
 
@@ -95,9 +107,12 @@ def _period(args: Args) -> Period:
 
 def _files(warehouse: Warehouse, args: Args) -> DataFrame:
     files = files_at(warehouse.spark, args.file)
-    if args.deliveries:
-        return files.unionByName(read_deliveries(warehouse.spark, args.deliveries))
-    return files
+    if not args.deliveries:
+        return files
+    delivered = read_deliveries(warehouse.spark, args.deliveries)
+    if args.guess_charsets:
+        delivered = delivered.join(guess_single_byte_charsets(delivered), "file_id", "left")
+    return files.unionByName(delivered, allowMissingColumns=True)
 
 
 def _database(args: Args) -> Database:
@@ -121,22 +136,41 @@ def create_tables(warehouse: Warehouse, args: Args) -> None:
         setup.move_in(warehouse, contents)
 
 
-@command(*FILES, option("--charset", default=FALLBACK_CHARSET, help="of non-Unicode files"))
+@command(*FILES, CHARSET)
 def load_files(warehouse: Warehouse, args: Args) -> None:
     """Load the CSV files not seen before, each whole or not at all."""
     ingest.load_files(warehouse, _files(warehouse, args), ALL_LAYOUTS, args.charset)
 
 
 @command(
-    option("table", choices=LAYOUTS),
+    option("table", choices=TABLES),
     option("path"),
-    option("--charset", help="detected unless given"),
+    CHARSET,
     option("--exported", action="store_true", help="the files come from --csv, not from a sender"),
 )
 def load_bulk(warehouse: Warehouse, args: Args) -> None:
-    """Load one CSV delivery of any size, all rows or none."""
-    layout = Layout.of_export(TABLES[args.table]) if args.exported else LAYOUTS[args.table]
-    log.info("loaded %d rows", ingest.load_csv(warehouse, args.path, layout, args.charset))
+    """Load all CSV files at a path into any table as one load, all rows or none."""
+    if args.exported or args.table not in LAYOUTS:
+        row_count = ingest.import_table(warehouse, args.path, TABLES[args.table])
+    else:
+        row_count = ingest.load_csv(warehouse, args.path, LAYOUTS[args.table], args.charset)
+    log.info("loaded %d rows", row_count)
+
+
+@command(option("file_ids", type=int, nargs="+", help="as the file journal lists them"))
+def withdraw_files(warehouse: Warehouse, args: Args) -> None:
+    """Take the rows of loaded files back out of their tables."""
+    files = warehouse.spark.sql("SELECT explode(?) AS file_id", [args.file_ids])
+    log.info("withdrew %d files", upkeep.withdraw_files(warehouse, files))
+
+
+@command(
+    option("table", choices=[name for name, table in TABLES.items() if table.loaded]),
+    option("--before", type=date.fromisoformat, help="leave this day and later ones alone"),
+)
+def compact(warehouse: Warehouse, args: Args) -> None:
+    """Merge the small files that many loads have left in a table."""
+    log.info("replaced %d files", upkeep.compact(warehouse, TABLES[args.table], args.before))
 
 
 @command(option("table", choices=LAYOUTS), *FILES)
@@ -152,10 +186,10 @@ def from_database(warehouse: Warehouse, args: Args) -> None:
     log.info("loaded %d rows", ingest.load_foreign_rows(warehouse, LAYOUTS[args.table], rows))
 
 
-@command(option("table", choices=TABLES), *DATABASE)
+@command(option("table", choices=READERS), *DATABASE)
 def to_database(warehouse: Warehouse, args: Args) -> None:
     """Append a table to a relational database, all rows or none."""
-    _database(args).append(warehouse.read(TABLES[args.table]), args.database_table)
+    _database(args).append(READERS[args.table](warehouse), args.database_table)
 
 
 @command(option("folder", help="a folder that holds stg_account_d.parquet"))
@@ -165,10 +199,12 @@ def merge_accounts(warehouse: Warehouse, args: Args) -> None:
     accounts.merge_account_changes(warehouse, staged).groupBy("outcome").count().show()
 
 
-@command(option("day", type=date.fromisoformat))
+@command(option("day", type=date.fromisoformat, nargs="?", help="must be the --opening-day"))
 def open_balances(warehouse: Warehouse, args: Args) -> None:
-    """Start the balance mart with the source balances."""
-    marts.store_opening_balances(warehouse, warehouse.ledger(), args.day)
+    """Start the balance mart with the source balances, on the opening day."""
+    if args.day not in (None, args.opening_day):
+        raise SystemExit(f"to open the books on {args.day}, give it as --opening-day")
+    marts.store_opening_balances(warehouse, warehouse.ledger())
 
 
 @command(*DAYS, METHOD)
@@ -231,15 +267,18 @@ def month_close(warehouse: Warehouse, args: Args) -> None:
 
 
 @command(
-    option("job", choices=STREAM_JOBS),
+    option("job", choices=("files", "postings", *LIVE_MARTS)),
     option("inbox", help="the folder into which Parquet files arrive"),
     option("--every", metavar="INTERVAL", help="keep running; without it, catch up and end"),
     option("--report-date", type=date.fromisoformat, help="balances close the month before this"),
+    option("--rebuild", action="store_true", help="forget the live mart and replay the inbox"),
 )
 def stream(warehouse: Warehouse, args: Args) -> None:
     """Keep a table current from an inbox of delivered files or postings."""
     rows = read_inbox(warehouse.spark, args.inbox, DELIVERIES if args.job == "files" else POSTINGS)
     ledger, every = warehouse.ledger(), args.every
+    if args.rebuild and args.job in LIVE_MARTS:
+        LIVE_MARTS[args.job].reset(warehouse)
     match args.job:
         case "files":
             running = live_loads.load_arriving_files(warehouse, rows, ALL_LAYOUTS, every)
@@ -266,7 +305,7 @@ def stream(warehouse: Warehouse, args: Args) -> None:
 )
 def sql(warehouse: Warehouse, args: Args) -> None:
     """Run SQL over the tables, named without their layer, with :name markers for values."""
-    tables = {name: warehouse.read(table) for name, table in TABLES.items()}
+    tables = {name: read(warehouse) for name, read in READERS.items()}
     _output(run_statement(warehouse.spark, tables, args.statement, dict(args.bind)), args)
 
 
@@ -274,6 +313,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="saldo", description="Bank-ledger jobs on Apache Spark.")
     parser.add_argument("--warehouse", metavar="FOLDER", help="where the tables are stored")
     parser.add_argument("--prefix", default="", help="put before the names of the catalog schemas")
+    parser.add_argument(
+        "--opening-day",
+        type=date.fromisoformat,
+        default=OPENING_DAY,
+        help="the day at whose end the source balances stand (default: %(default)s)",
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for function, options in COMMANDS.items():
         name, summary = function.__name__.replace("_", "-"), inspect.getdoc(function)
@@ -306,7 +351,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "query":
             _output(args.run(spark, args.data_dir), args)
         else:
-            args.run(Warehouse(spark, args.warehouse, args.prefix), args)
+            args.run(Warehouse(spark, args.warehouse, args.prefix, args.opening_day), args)
     except StageFailed as failure:
         log.error("%s", failure)
         return 1

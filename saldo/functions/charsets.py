@@ -19,16 +19,20 @@ BYTEWISE = "iso-8859-1"
 
 
 def enable_decoding(spark: SparkSession) -> None:
-    """Let the session decode any Java charset, and undecodable bytes as U+FFFD."""
-    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+    """Let the session decode any Java charset, and undecodable bytes as U+FFFD.
+
+    A session that has chosen otherwise keeps its choice, and fails on such files.
+    """
+    for setting in ("spark.sql.legacy.javaCharsets", "spark.sql.legacy.codingErrorAction"):
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, "true")
 
 
 def _starts_with(content: Column, mark: bytes) -> Column:
     return F.substring(content, 1, len(mark)) == F.lit(mark)
 
 
-def detect_encoding(content: Column, fallback: str = FALLBACK_CHARSET) -> Column:
+def detect_encoding(content: Column, fallback: Column | str = FALLBACK_CHARSET) -> Column:
     """The encoding named by a byte-order mark, else ``ascii``, ``utf-8`` or the fallback."""
     as_utf8 = content.cast("string")
     one_byte_each = F.length(as_utf8) == F.length(content)
@@ -39,7 +43,7 @@ def detect_encoding(content: Column, fallback: str = FALLBACK_CHARSET) -> Column
     )
 
 
-def _decode_utf16(body: Column, charset: str) -> Column:
+def decode_utf16(body: Column, charset: str) -> Column:
     """Java drops the character after half a surrogate pair, so such halves are replaced first."""
     unit, replacement = (".{}", "\xfd\xff") if charset == "utf-16le" else ("{}.", "\xff\xfd")
     plain, high, low = map(unit.format, (r"[^\xd8-\xdb]", r"[\xd8-\xdb]", r"[\xdc-\xdf]"))
@@ -52,14 +56,14 @@ def _decode_marked(content: Column, encoding: str) -> Column:
     mark = BYTE_ORDER_MARKS[encoding]
     body = F.substr(content, F.lit(len(mark) + 1))
     is_utf8 = mark == codecs.BOM_UTF8
-    text = F.make_valid_utf8(body.cast("string")) if is_utf8 else _decode_utf16(body, encoding)
+    text = F.make_valid_utf8(body.cast("string")) if is_utf8 else decode_utf16(body, encoding)
     return F.when(_starts_with(content, mark), text)
 
 
-def decode_text(content: Column, fallback: str = FALLBACK_CHARSET) -> Column:
+def decode_text(content: Column, fallback: Column | str = FALLBACK_CHARSET) -> Column:
     """The text in its detected encoding, without the mark. Needs :func:`enable_decoding`."""
     return F.coalesce(
         *(_decode_marked(content, encoding) for encoding in BYTE_ORDER_MARKS),
         F.try_validate_utf8(content.cast("string")),
-        F.decode(content, fallback),
+        F.call_function("decode", content, F.lit(fallback)),
     )

@@ -9,9 +9,10 @@ from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.charsets import BYTEWISE
+from saldo.functions.accounts import ASSET, LIABILITY
+from saldo.functions.charsets import BYTEWISE, FALLBACK_CHARSET, detect_encoding
 from saldo.learning.splits import split_by_id
-from saldo.session import materialize
+from saldo.session import materialize, scratch_folder, write_table
 
 # The bytes that differ between charsets: the zeros of UTF-16 and everything above ASCII.
 TELLING_BYTES = [0, *range(128, 256)]
@@ -19,16 +20,21 @@ TELLING_BYTES = [0, *range(128, 256)]
 # Every charset has a total training weight of 1, so the smoothing must be much smaller.
 SMOOTHING = 1e-4
 
+# More different labels than this cannot all be names of charsets.
+MAX_CHARSETS = 256
+
+SINGLE_BYTE_CHARSETS = (FALLBACK_CHARSET, "koi8-r", "ibm866")
+
+# Text that deliveries are sure to hold: the account types, and the lower-case Cyrillic letters.
+KNOWN_TEXTS = (ASSET, LIABILITY, "".join(map(chr, range(ord("а"), ord("я") + 1))))
+
 
 def _byte_shares(files: DataFrame) -> DataFrame:
     """The files with a byte above 127, with each telling byte's share as ``features``."""
     one_character_per_byte = F.decode("content", BYTEWISE)
     telling = F.regexp_extract_all(one_character_per_byte, F.lit(r"[\x00\x80-\xff]"), 0)
     rows = files.where(one_character_per_byte.rlike(r"[\x80-\xff]")).select(
-        "file_id",
-        "declared_charset",
-        split_by_id("file_id", "declared_charset"),
-        telling.alias("bytes"),
+        "file_id", "declared_charset", "split", telling.alias("bytes")
     )
     counter = CountVectorizerModel.from_vocabulary(list(map(chr, TELLING_BYTES)), "bytes", "counts")
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
@@ -41,9 +47,38 @@ def predict_charsets(files: DataFrame) -> DataFrame:
     The model is naive Bayes over byte shares, fitted to the ``train`` files. Charsets are weighted
     equally, so a rare one is recognised as well as a common one.
     """
+    return _fit_and_predict(files.select("*", split_by_id("file_id", "declared_charset")))
+
+
+def guess_single_byte_charsets(files: DataFrame) -> DataFrame:
+    """``(file_id, guessed_charset)`` for each file that is neither marked nor valid UTF-8.
+
+    Beside the labelled files, the model learns how each charset spells the ``KNOWN_TEXTS``, so it
+    can also name one that no sender has labelled yet.
+    """
+    label, split = F.col("declared_charset"), split_by_id("file_id", "declared_charset")
+    undecided = (
+        files.where(detect_encoding(F.col("content")) == FALLBACK_CHARSET)
+        .withColumn("declared_charset", F.when(label.isin(*SINGLE_BYTE_CHARSETS), label))
+        .select("file_id", "declared_charset", split, "content")
+    )
+    known = ", ".join(
+        f"(NULL, '{charset}', 'train', X'{text.encode(charset).hex()}')"
+        for charset in SINGLE_BYTE_CHARSETS
+        for text in KNOWN_TEXTS
+    )
+    spark = files.sparkSession
+    guesses = _fit_and_predict(undecided.union(spark.sql(f"VALUES {known}"))).dropna()
+    guesses = guesses.selectExpr("file_id", "predicted_charset AS guessed_charset")
+    return write_table(guesses, scratch_folder(spark, "charsets"))
+
+
+def _fit_and_predict(files: DataFrame) -> DataFrame:
     rows = materialize(_byte_shares(files))
     training = rows.where("split = 'train'")
-    sizes = dict(training.groupBy("declared_charset").count().collect())
+    sizes = dict(training.groupBy("declared_charset").count().limit(MAX_CHARSETS + 1).collect())
+    if len(sizes) > MAX_CHARSETS:
+        raise ValueError(f"the senders' labels name more than {MAX_CHARSETS} charsets")
     charsets = sorted(sizes)
     if len(charsets) < 2:
         only = F.lit(charsets[0] if charsets else None).cast("string")

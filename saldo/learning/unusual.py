@@ -76,7 +76,8 @@ def _habits(dealings: DataFrame, accounts: DataFrame) -> DataFrame:
     peers = own.groupBy("peer_group").agg(
         F.struct(*(F.sum(f"own.{name}").alias(name) for name in SUMS)).alias("peers")
     )
-    return own.join(peers, "peer_group").drop("peer_group")
+    # A few ledger accounts hold most accounts.
+    return join_salted(own, peers, ["peer_group"]).drop("peer_group")
 
 
 def _size_moment(total: str, own_part: Column) -> Column:

@@ -28,9 +28,9 @@ from saldo.sources.ledger import Ledger
 UNITS = ("", "_rub")
 
 
-def opening_balances(ledger: Ledger, day: date) -> DataFrame:
-    """Every source balance, whatever its own date, stamped with ``day`` and converted on it."""
-    stamped = ledger.source_balances.withColumn("on_date", F.lit(day))
+def opening_balances(ledger: Ledger) -> DataFrame:
+    """Every source balance, whatever its own date, stamped with the opening day and converted."""
+    stamped = ledger.source_balances.withColumn("on_date", F.lit(ledger.opening_day))
     return with_rate(stamped, ledger.rates, "on_date").select(
         "on_date", "account_rk", "balance_out", in_roubles("balance_out").alias("balance_out_rub")
     )
@@ -122,9 +122,20 @@ def balance_spans(
 def ledger_balance_spans(
     ledger: Ledger, period: Period, attributes: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`balance_spans` straight from the details, for a period that opens the books."""
-    opening = opening_balances(ledger, period.eve)
-    return balance_spans(ledger.accounts, opening, credit_side_turnover(ledger), period, attributes)
+    """:func:`balance_spans` straight from the details, rolled forward from the opening day."""
+    opening, books = opening_balances(ledger), ledger.books_through(period)
+    spans = balance_spans(ledger.accounts, opening, credit_side_turnover(ledger), books, attributes)
+    return spans.where(F.col("to_date") >= period.start).withColumn(
+        "from_date", F.greatest("from_date", F.lit(period.start))
+    )
+
+
+def balances_before(ledger: Ledger, period: Period) -> DataFrame:
+    """The balance mart's rows for the day before a period, straight from the details."""
+    if period.eve == ledger.opening_day:
+        return opening_balances(ledger)
+    spans = ledger_balance_spans(ledger, Period.day(period.eve))
+    return daily_balances(spans).drop("char_type")
 
 
 def daily_balances(spans: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from saldo.functions.amounts import or_zero
 from saldo.session import materialize, shuffle_partitions
@@ -23,6 +24,9 @@ LEAST_SHARE = 1.25e-5
 # Beyond one task per core, a task should have about this many rows to be worth starting.
 ROWS_PER_TASK = 1_000_000
 
+# So few rows make no key hot, however small the table.
+FEW_ROWS = 32
+
 
 def most_frequent(column: str, share: float) -> Column:
     """Aggregate to ``(item, count)`` for the values that may hold ``share`` of the rows.
@@ -44,24 +48,23 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find the keys that would fill over half a task.
+        """Find the keys that would fill over half a shuffle partition.
 
         A sketch does so in one pass without a shuffle; for more tasks than it can tell apart,
         the keys are counted exactly.
         """
         spark = rows.sparkSession
         most_tasks = shuffle_partitions(spark)
-        if 0.5 / most_tasks >= LEAST_SHARE:
-            total, frequent = rows.agg(F.count("*"), most_frequent(key, 0.5 / most_tasks)).first()
+        share = 0.5 / most_tasks
+        if share >= LEAST_SHARE:
+            total, frequent = rows.agg(F.count("*"), most_frequent(key, share)).first()
         else:
             total = rows.count()
-            counted = rows.groupBy(key).count()
-            frequent = counted.where(F.col("count") > 0.5 * total / most_tasks).collect()
+            frequent = rows.groupBy(key).count().where(F.col("count") > share * total).collect()
         tasks = min(max(total // ROWS_PER_TASK, spark.sparkContext.defaultParallelism), most_tasks)
-        share = 0.5 / tasks
         by_salts = defaultdict(list)
         for value, count in frequent:
-            if value is not None and count > share * total:
+            if value is not None and count > max(share * total, FEW_ROWS):
                 by_salts[2 ** math.ceil(math.log2(2 * count / (share * total)))].append(value)
         return cls(dict(by_salts), tasks)
 
@@ -104,7 +107,9 @@ def join_salted(
     keyed = {"key_hash": F.xxhash64(*keys), "whole_key": F.struct(*keys)}
     on = [*keyed, "salt"]
     hot = HotKeys.find(rows.withColumns(keyed), "key_hash")
-    rows = hot.scatter(rows.withColumns(keyed), "key_hash")
+    # Only integers are sure to come out the same when a task is retried.
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    rows = hot.scatter(rows.withColumns(keyed), "key_hash", *integers)
     if hot.by_salts:
         # Equal rows compress so well that adaptive execution would fuse their tasks again.
         rows = rows.repartition(hot.tasks, *on)

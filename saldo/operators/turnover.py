@@ -67,9 +67,8 @@ def credit_side_turnover(ledger: Ledger) -> DataFrame:
 
 def account_currency_turnover(ledger: Ledger) -> DataFrame:
     """Turnover for extracts without a currency, taken from the credit account on each day."""
-    postings = ledger.postings
-    currencies = timeline(ledger.accounts, "account_rk", distinct_days(postings), ["currency_rk"])
-    sums = as_of(_credited_sums(postings), currencies, "account_rk", day="on_date")
+    currencies = timeline(ledger.accounts, "account_rk", attributes=["currency_rk"])
+    sums = as_of(_credited_sums(ledger.postings), currencies, "account_rk", day="on_date")
     return _converted(sums, ledger.rates).select(TURNOVER_MART.columns)
 
 

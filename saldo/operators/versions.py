@@ -28,17 +28,42 @@ def versions_on(versions: DataFrame, day: date) -> DataFrame:
     return versions.where(valid_on(day)).select(F.lit(day).alias("on_date"), "*")
 
 
+def _with_own_stretches(versions: DataFrame, key: str) -> DataFrame:
+    """Repeat each version for its key's stretches, as ``from_date`` and ``to_date``.
+
+    A stretch begins with each ``STRETCH_DAYS`` of the calendar in which some version of the key
+    starts or ends, and lasts until the next one.
+    """
+    bounds = F.array("data_actual_date", "data_actual_end_date")
+    block_start = f"bound - pmod(unix_date(bound), {STRETCH_DAYS})"
+    stretch = f"(day AS from_date, nvl(get(starts, n + 1) - 1, DATE '{date.max}') AS to_date)"
+    starts = (
+        versions.select(key, F.explode(bounds).alias("bound"))
+        .groupBy(key)
+        .agg(F.expr(f"sort_array(collect_set({block_start})) AS starts"))
+    )
+    stretches = f"inline(transform(starts, (day, n) -> {stretch}))"
+    return versions.join(starts, key).selectExpr("*", stretches)
+
+
 def timeline(
-    versions: DataFrame, key: str, days: Iterable[date], attributes: Sequence[str] = ()
+    versions: DataFrame,
+    key: str,
+    days: Iterable[date] | None = None,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """Disjoint spans ``(key, from_date, to_date, *attributes)`` on which some version is valid.
 
     Each attribute is the greatest non-null value among the versions valid throughout the span.
-    The spans reach no further than needed to cover ``days``.
+    The spans cover all time and depend on the key's own versions alone. Given ``days``, they reach
+    no further than needed to cover those, which saves a join.
     """
+    if days is None:
+        stretched = _with_own_stretches(versions, key)
+    else:
+        stretched = versions.select("*", each_period(covering_periods(days, STRETCH_DAYS)))
     ranges = (
-        versions.select("*", each_period(covering_periods(days, STRETCH_DAYS)))
-        .select(
+        stretched.select(
             key,
             F.col("from_date").alias("stretch"),
             F.greatest("data_actual_date", "from_date").alias("first"),

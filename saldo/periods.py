@@ -8,6 +8,9 @@ from datetime import date, timedelta
 
 DAY = timedelta(days=1)
 
+# Unless a ledger is given another, its source balances are those at the end of this day.
+OPENING_DAY = date(2017, 12, 31)
+
 
 @dataclass(frozen=True, order=True)
 class Period:

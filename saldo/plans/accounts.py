@@ -33,20 +33,19 @@ def merge_account_changes(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     included, so merging again changes nothing. Returns the account table with each row's
     ``outcome``: ``updated``, ``inserted`` or ``kept``.
     """
-    with cached(check_rows(staged, ACCOUNTS.fields)) as checked:
+    with (
+        warehouse.rewrite_batch(ACCOUNTS) as batch,
+        cached(check_rows(staged, ACCOUNTS.fields)) as checked,
+    ):
         changes = materialize(_latest_changes(checked, warehouse.read(ACCOUNTS)))
         faulty = (
             checked.where(F.isnotnull("fault"))
             .selectExpr("*", "fault.column_name AS error_column", "fault.reason AS error")
             .join(warehouse.read(REJECTED_ACCOUNTS).select("stg_row_id"), "stg_row_id", "anti")
         )
-        with warehouse.load_batch() as append:
-            append(REJECTED_ACCOUNTS, faulty)
-    warehouse.rewrite(
-        ACCOUNTS,
-        keep=lambda rows: rows.join(changes, VERSION_KEY, "anti"),
-        added=changes.select(ACCOUNTS.columns),
-    )
+        batch(REJECTED_ACCOUNTS, faulty)
+        kept = warehouse.read_with_origin(ACCOUNTS).join(changes, VERSION_KEY, "anti")
+        batch.replace(ACCOUNTS, kept.unionByName(changes, allowMissingColumns=True))
     return (
         warehouse.read(ACCOUNTS)
         .join(changes.select(*VERSION_KEY, "outcome"), VERSION_KEY, "left")

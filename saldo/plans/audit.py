@@ -5,24 +5,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.sources.warehouse import Warehouse
-from saldo.tables import LOAD_LOGS
-
 
 def local_time(moment: datetime) -> Column:
     """A wall-clock time as a literal, untouched by the session's time zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def last_log_id(warehouse: Warehouse) -> int:
-    """The greatest id in the audit trail, or 0."""
-    if not warehouse.partitions(LOAD_LOGS):
-        return 0
-    return warehouse.read(LOAD_LOGS).agg(F.max("log_id")).first()[0] or 0
-
-
 def audit_rows(loads: DataFrame, started: datetime) -> DataFrame:
-    """Audit rows for loads ``(log_id, target_table, row_count)`` that end now."""
+    """Audit rows for loads ``(log_id, target_table, row_count)`` that end now.
+
+    Files that are loaded side by side in one batch all get that batch's start and end.
+    """
     return loads.select(
         F.col("log_id").cast("bigint"),
         F.upper("target_table").alias("table_name"),

@@ -1,9 +1,10 @@
 """Loading the detail layer. Every load appends, is audited, and is stored whole or not at all."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +13,57 @@ from saldo.functions.amounts import or_zero
 from saldo.functions.charsets import FALLBACK_CHARSET
 from saldo.operators.conform import check_rows, values_or_fail
 from saldo.operators.skew import serial_numbers
-from saldo.plans.audit import audit_rows, last_log_id, local_time
+from saldo.plans.audit import audit_rows, local_time
 from saldo.plans.stages import stage
-from saldo.session import cached, run_together, work_tables
-from saldo.sources.csv_files import check_header, read_delivery
+from saldo.session import Store, cached, run_together, work_tables
+from saldo.sources.csv_files import open_delivery
 from saldo.sources.deliveries import accepted_rows, checked_records, files_for, parse_files
+from saldo.sources.file_scans import ScannedFiles, scanned_files
 from saldo.sources.layouts import ARRIVAL_COLUMN, EXTRACT_LAYOUTS, POSTING_FILES, Layout
-from saldo.sources.warehouse import Append, Warehouse
+from saldo.sources.warehouse import LoadBatch, Warehouse
 from saldo.tables import FILE_JOURNAL, LOAD_LOGS, QUARANTINE, Table
 
 log = logging.getLogger(__name__)
 
+VERDICT_COLUMNS = ("file_id", "file_name", "target_table", "reason", "records")
+AS_ORIGIN = {"file_id": "source_file", "record_number": "source_record"}
+
+
+def _together(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _not_among(files: DataFrame, known: DataFrame, store: Store) -> DataFrame | None:
+    """The files whose id is not in ``known``, or None if there are none."""
+    # Only ids meet the journal. The few new ones, of known size, then pick out their contents.
+    new_ids = store(files.select("file_id").join(known, "file_id", "anti"))
+    least, greatest = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
+    if least is None:
+        log.info("no new files")
+        return None
+    return files.where(F.col("file_id").between(least, greatest)).join(new_ids, "file_id", "semi")
+
+
+def _held(files: DataFrame) -> list[DataFrame]:
+    """The files that come with their ``content``, if the rows have such a column."""
+    if "content" not in files.columns:
+        return []
+    return [files.where(F.isnull("path")) if "path" in files.columns else files]
+
+
+@contextmanager
+def _scans(
+    files: DataFrame, layouts: Sequence[Layout], fallback_charset: str
+) -> Iterator[list[ScannedFiles]]:
+    """The files that come with a ``path``, in one scan for each layout that has any."""
+    with ExitStack() as stack:
+        scans = []
+        for layout in layouts if "path" in files.columns else ():
+            own = files_for(files, [layout]).where(F.isnotnull("path"))
+            if not own.isEmpty():
+                scans.append(stack.enter_context(scanned_files(own, layout, fallback_charset)))
+        yield scans
+
 
 @stage("load files")
 def load_files(
@@ -33,94 +74,116 @@ def load_files(
 ) -> None:
     """Append each delivered file for one of the layouts' tables, or reject it whole.
 
-    An accepted file gets an audit row. Every file gets a row in the file journal, with the reason
-    if it was rejected. Files already in the journal are skipped, so after a stop the same call
-    loads exactly what is missing.
+    A row of ``files`` holds a file's ``content``, or the ``path`` of a file of any size. An
+    accepted file gets an audit row. Every file gets a row in the file journal, with the reason if
+    it was rejected. Files already in the journal are skipped, so after a stop the same call loads
+    exactly what is missing.
     """
     warehouse.create(*(layout.table for layout in layouts), LOAD_LOGS, FILE_JOURNAL)
-    if not warehouse.partitions(FILE_JOURNAL):
-        _load(warehouse, files, layouts, fallback_charset)
-        return
-    # Only ids meet the journal. The few new ones, of known size, then pick out their contents.
-    offered_ids = files_for(files, layouts).select("file_id")
-    with work_tables(warehouse.spark) as store:
-        new_ids = store(offered_ids.join(warehouse.read(FILE_JOURNAL), "file_id", "anti"))
-        least, greatest = new_ids.agg(F.min("file_id"), F.max("file_id")).first()
-        if least is None:
-            log.info("no new files")
+    with warehouse.load_batch() as append, ExitStack() as stack:
+        store, new = stack.enter_context(work_tables(warehouse.spark)), files_for(files, layouts)
+        if warehouse.has_files(FILE_JOURNAL):
+            new = _not_among(new, warehouse.read(FILE_JOURNAL), store)
+        if new is None:
             return
-        in_range = files.where(F.col("file_id").between(least, greatest))
-        _load(warehouse, in_range.join(new_ids, "file_id", "semi"), layouts, fallback_charset)
+        verdicts, rows = [], {layout: [] for layout in layouts}
+        for held in _held(new):
+            parsed = stack.enter_context(cached(parse_files(held, layouts, fallback_charset)))
+            verdicts.append(parsed.select(*VERDICT_COLUMNS))
+            for layout in layouts:
+                rows[layout].append(accepted_rows(parsed, layout))
+        for scan in stack.enter_context(_scans(new, layouts, fallback_charset)):
+            verdicts.append(store(scan.verdicts()))
+            rejected = verdicts[-1].where(F.isnotnull("reason"))
+            sound = scan.records.drop("record_text", "column_name", "reason")
+            rows[scan.layout].append(sound.join(rejected, "file_id", "anti"))
+        if verdicts:
+            _store_files(warehouse, append, _together(verdicts), rows)
 
 
-def _load(
-    warehouse: Warehouse, files: DataFrame, layouts: Sequence[Layout], fallback_charset: str
+def _store_files(
+    warehouse: Warehouse,
+    append: LoadBatch,
+    verdicts: DataFrame,
+    rows: dict[Layout, list[DataFrame]],
 ) -> None:
-    started = datetime.now()
-    with cached(parse_files(files, layouts, fallback_charset)) as parsed:
-        loaded = F.isnull("reason")
-        verdicts = parsed.select(
-            "file_id",
-            "file_name",
-            "target_table",
-            "reason",
-            loaded.alias("loaded"),
-            F.when(loaded, F.col("records")).alias("row_count"),
-        )
-        verdicts = serial_numbers(verdicts, "file_id", loaded, "log_id")
-        verdicts = verdicts.withColumn("log_id", F.col("log_id") + last_log_id(warehouse))
-
-        with warehouse.load_batch() as append:
-            offered, *_ = run_together(
-                warehouse.spark,
-                partial(append, FILE_JOURNAL, verdicts),
-                *(partial(append, each.table, accepted_rows(parsed, each)) for each in layouts),
-            )
-            accepted = append(LOAD_LOGS, audit_rows(verdicts.where(loaded), started))
+    loaded = F.isnull("reason")
+    journal = serial_numbers(verdicts, "file_id", loaded, "log_id").withColumns(
+        {
+            "loaded": loaded,
+            "row_count": F.when(loaded, F.col("records")),
+            "log_id": F.col("log_id") + append.before.last_log_id,
+        }
+    )
+    writes = (
+        partial(append, layout.table, _together(own).withColumnsRenamed(AS_ORIGIN))
+        for layout, own in rows.items()
+        if own
+    )
+    offered, *_ = run_together(warehouse.spark, partial(append, FILE_JOURNAL, journal), *writes)
+    accepted = append(LOAD_LOGS, audit_rows(journal.where(loaded), append.started))
     if accepted < offered:
-        journal = warehouse.name(FILE_JOURNAL)
-        log.warning("rejected %d of %d files; %s says why", offered - accepted, offered, journal)
+        name = warehouse.name(FILE_JOURNAL)
+        log.warning("rejected %d of %d files; %s says why", offered - accepted, offered, name)
 
 
-def _append_audited(warehouse: Warehouse, append: Append, table: Table, rows: DataFrame) -> int:
-    started = datetime.now()
-    warehouse.create(table, LOAD_LOGS)
-    row_count, last_id = run_together(
-        warehouse.spark, partial(append, table, rows), partial(last_log_id, warehouse)
-    )
+def _audit(warehouse: Warehouse, append: LoadBatch, table: Table, row_count: int) -> int:
+    """Audit a batch as a single load, and return its id."""
+    log_id = append.before.last_log_id + 1
     load = warehouse.spark.sql(
-        "SELECT ? AS log_id, ? AS target_table, ? AS row_count",
-        args=[last_id + 1, table.name, row_count],
+        "SELECT ? AS log_id, ? AS target_table, ? AS row_count", [log_id, table.name, row_count]
     )
-    append(LOAD_LOGS, audit_rows(load, started))
-    return row_count
+    append(LOAD_LOGS, audit_rows(load, append.started))
+    return log_id
 
 
 @stage("load rows")
-def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
-    """Append typed rows as one audited load, and return how many were written."""
+def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame | Callable[[], DataFrame]) -> int:
+    """Append typed rows to any table as one audited load, and return how many were written.
+
+    Rows that depend on what is stored should be given as a function: it is called inside the
+    batch, which fails if another load gets in between.
+    """
     with warehouse.load_batch() as append:
-        return _append_audited(warehouse, append, table, rows)
+        rows = rows if isinstance(rows, DataFrame) else rows()
+        # A computed table has no batches. Its rows appear when their one job commits.
+        row_count = append(table, rows) if table.loaded else warehouse.write(table, rows)["count"]
+        if table != LOAD_LOGS:
+            _audit(warehouse, append, table, row_count)
+    return row_count
 
 
 @stage("load CSV")
-def load_csv(warehouse: Warehouse, path: str, layout: Layout, encoding: str | None = None) -> int:
-    """Append a delivery of any size as one audited load. One faulty record rejects all of it."""
-    rows = read_delivery(warehouse.spark, path, layout, encoding)
-    return load_rows(warehouse, layout.table, _arriving_now(rows))
+def load_csv(
+    warehouse: Warehouse, path: str, layout: Layout, fallback_charset: str = FALLBACK_CHARSET
+) -> int:
+    """Append all files at a path as one audited load. One faulty record rejects them all."""
+    with open_delivery(warehouse.spark, path, layout, fallback_charset) as rows:
+        return load_rows(warehouse, layout.table, _arriving_now(rows))
+
+
+def import_table(warehouse: Warehouse, path: str, table: Table) -> int:
+    """Append an export of any table, marts and report included: all of its rows or none."""
+    return load_csv(warehouse, path, Layout.of_export(table))
 
 
 @stage("load foreign rows")
 def load_foreign_rows(warehouse: Warehouse, layout: Layout, rows: DataFrame) -> int:
     """Append rows from another system, bound by name and checked like the records of a file."""
     names = [name.lower() for name in rows.columns]
-    check_header(names, layout)
+    problems = [f"missing {name}" for name in layout.required_columns if name not in names]
+    if not layout.exact_header:
+        problems += [f"unknown {name}" for name in names if name not in layout.columns]
+    if problems:
+        raise ValueError(f"columns: {', '.join(problems)}")
     texts = rows.toDF(*names).select([F.col(name).cast("string") for name in names])
     typed = values_or_fail(check_rows(texts, layout.fields), layout.table.name)
     return load_rows(warehouse, layout.table, _arriving_now(typed))
 
 
 def _arriving_now(rows: DataFrame) -> DataFrame:
+    if ARRIVAL_COLUMN in rows.columns:
+        return rows
     return rows.withColumn(ARRIVAL_COLUMN, local_time(datetime.now()))
 
 
@@ -133,25 +196,34 @@ def load_sound_records(
 ) -> None:
     """Load the files' sound records as one audited load, and put the faulty ones in quarantine.
 
-    Files with a faulty header are left out, since none of their records can be bound.
+    The files are journalled as loaded, and those loaded before, in either way, are skipped. Files
+    with a faulty header are left out, since none of their records can be bound.
     """
     warehouse.create(layout.table, QUARANTINE)
-    with (
-        cached(checked_records(files, layout, fallback_charset)) as records,
-        warehouse.load_batch() as append,
-    ):
-        append(QUARANTINE, records.where(F.isnotnull("reason")))
-        _append_audited(warehouse, append, layout.table, records.where(F.isnull("reason")))
+    with warehouse.load_batch() as append, ExitStack() as stack:
+        store = stack.enter_context(work_tables(warehouse.spark))
+        loaded = warehouse.read(FILE_JOURNAL).where("loaded")
+        if (new := _not_among(files_for(files, [layout]), loaded, store)) is None:
+            return
+        parts = [checked_records(held, layout, fallback_charset) for held in _held(new)]
+        scans = stack.enter_context(_scans(new, [layout], fallback_charset))
+        records = store(_together([*parts, *(scan.records for scan in scans)]))
+        is_sound = F.isnull("reason")
+        append(QUARANTINE, records.where(~is_sound))
+        row_count = append(layout.table, records.where(is_sound).withColumnsRenamed(AS_ORIGIN))
+        entry = {
+            "loaded": F.lit(True),
+            "reason": F.lit(None),
+            "log_id": F.lit(_audit(warehouse, append, layout.table, row_count)),
+        }
+        counts = records.groupBy("file_id").agg(F.count_if(is_sound).alias("row_count"))
+        append(FILE_JOURNAL, new.join(counts, "file_id").withColumns(entry))
 
 
 def salvage_rejected(warehouse: Warehouse, files: DataFrame, layout: Layout) -> None:
-    """:func:`load_sound_records` for those of the files that were rejected and not yet salvaged."""
-    waiting = (
-        warehouse.read(FILE_JOURNAL)
-        .where("NOT loaded")
-        .join(warehouse.read(QUARANTINE).select("file_id").distinct(), "file_id", "anti")
-    )
-    load_sound_records(warehouse, files.join(waiting, "file_id", "semi"), layout)
+    """:func:`load_sound_records` for those of the files that were rejected."""
+    rejected = warehouse.read(FILE_JOURNAL).where("NOT loaded")
+    load_sound_records(warehouse, files.join(rejected, "file_id", "semi"), layout)
 
 
 def file_audit(warehouse: Warehouse) -> DataFrame:

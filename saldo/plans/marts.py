@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import arrived_before, on_days
 from saldo.operators.balances import balance_spans, daily_balances, opening_balances
-from saldo.operators.turnover import TurnoverMethod, credit_side_turnover
+from saldo.operators.turnover import TurnoverMethod, credit_side_turnover, entries
 from saldo.operators.versions import distinct_days
 from saldo.periods import Period
 from saldo.plans.stages import stage
@@ -34,11 +34,11 @@ AMBIGUITIES = {
 
 
 @stage("opening balances")
-def store_opening_balances(warehouse: Warehouse, ledger: Ledger, day: date) -> None:
-    """Start the balance mart: the source balances become its rows for ``day``."""
+def store_opening_balances(warehouse: Warehouse, ledger: Ledger) -> None:
+    """Start the balance mart: the source balances become its rows for the opening day."""
     warehouse.create(BALANCE_MART)
-    warehouse.replace_days(BALANCE_MART, opening_balances(ledger, day), [day])
-    warehouse.mark_days(BALANCE_MART, [day])
+    warehouse.replace_days(BALANCE_MART, opening_balances(ledger), [ledger.opening_day])
+    warehouse.mark_days(BALANCE_MART, [ledger.opening_day])
 
 
 @stage("turnover")
@@ -54,13 +54,24 @@ def refresh_turnover(
 
 
 @stage("balances")
-def refresh_balances(warehouse: Warehouse, ledger: Ledger, period: Period) -> None:
-    """Roll the balances through a period from the stored day before it and the stored turnover."""
+def refresh_balances(
+    warehouse: Warehouse, ledger: Ledger, period: Period, only: DataFrame | None = None
+) -> None:
+    """Roll the balances through a period from the stored day before it and the stored turnover.
+
+    Given ``only`` some ``account_rk``, the other accounts keep their stored rows.
+    """
     if period.eve not in warehouse.stored_days(BALANCE_MART):
         raise ValueError(f"the balance mart has no {period.eve} to go on from")
-    previous = warehouse.read(BALANCE_MART).where(F.col("on_date") == period.eve)
-    spans = balance_spans(ledger.accounts, previous, warehouse.read(TURNOVER_MART), period)
-    warehouse.replace_days(BALANCE_MART, daily_balances(spans), period)
+    stored, turnover = warehouse.read(BALANCE_MART), warehouse.read(TURNOVER_MART)
+    inputs = [ledger.accounts, stored.where(F.col("on_date") == period.eve), turnover]
+    if only is not None:
+        inputs = [rows.join(only, "account_rk", "semi") for rows in inputs]
+    balances = daily_balances(balance_spans(*inputs, period)).select(BALANCE_MART.columns)
+    if only is not None:
+        others = stored.where(on_days("on_date", period)).join(only, "account_rk", "anti")
+        balances = balances.unionByName(others)
+    warehouse.replace_days(BALANCE_MART, balances, period)
     warehouse.mark_days(BALANCE_MART, period)
 
 
@@ -84,13 +95,16 @@ def build_marts(
 ) -> None:
     """Fill both marts for a period.
 
-    The source balances open the books on the day before the period, unless the mart already goes
-    further back. The period then continues from the stored balances.
+    It continues from the stored balances of the day before it. An empty mart is filled from the
+    ledger's opening day on, and a gap between the stored days and the period is an error.
     """
     warehouse.create(TURNOVER_MART, BALANCE_MART)
+    books = ledger.books_through(period)
+    if period != books and not warehouse.stored_days(BALANCE_MART):
+        period = books
     jobs = [partial(refresh_turnover, warehouse, ledger, period, method)]
-    if all(day >= period.eve for day in warehouse.stored_days(BALANCE_MART)):
-        jobs.append(partial(store_opening_balances, warehouse, ledger, period.eve))
+    if period == books:
+        jobs.append(partial(store_opening_balances, warehouse, ledger))
     run_together(warehouse.spark, *jobs)
     refresh_balances(warehouse, ledger, period)
 
@@ -148,9 +162,9 @@ def restate(
 ) -> DataFrame:
     """Bring a built period up to date with the postings that arrived on or after ``since``.
 
-    Turnover is recomputed for the days with late postings, and balances from the first such day
-    to the period's end. Returns the old and new balances of each credited account, from the day
-    of its first late posting on.
+    Turnover is recomputed for the days with late postings, and the balances of their accounts from
+    the first such day to the period's end. Returns the old and new balances of each credited
+    account, from the day of its first late posting on.
     """
     late = ledger.booked_on(period).postings.where(~arrived_before("loaded_at", since))
     days = distinct_days(late)
@@ -165,6 +179,7 @@ def restate(
         before = store(_balances_since(warehouse, first_days, affected).withColumnsRenamed(as_old))
         if days:
             refresh_turnover(warehouse, ledger, days, method)
-            refresh_balances(warehouse, ledger, affected)
+            posted = store(entries(late).select("account_rk").distinct())
+            refresh_balances(warehouse, ledger, affected, only=posted)
         after = _balances_since(warehouse, first_days, affected)
         return materialize(before.join(after, ["on_date", "account_rk"]))

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions.amounts import HALF_KOPECK, or_zero
 from saldo.functions.values import DOUBLE, matches, parse_value
 from saldo.operators.skew import join_salted, running_totals
 from saldo.session import materialize
 from saldo.sources.deliveries import (
     accepted_rows,
     bind_headers,
+    files_for,
     parse_files,
     record_fields,
     with_header,
@@ -16,7 +18,7 @@ from saldo.sources.deliveries import (
     with_text,
 )
 from saldo.sources.layouts import ALL_LAYOUTS, REPORT_FILES
-from saldo.tables import FORM_101, FORM_101_AMOUNTS
+from saldo.tables import FORM_101, FORM_101_AMOUNTS, FORM_101_MEASURES
 
 
 def encodings(files: DataFrame) -> DataFrame:
@@ -163,3 +165,33 @@ def report_edits(files: DataFrame) -> DataFrame:
         )
         .where("old_value IS DISTINCT FROM new_value")
     )
+
+
+def consolidated_reports(files: DataFrame) -> DataFrame:
+    """The sum of the sound report files per period, ledger account and type.
+
+    Resent files are ignored, and of the others with one name only the last counts.
+    ``unbalanced_records`` are those in which some total is not its roubles plus its currency.
+    """
+    reports = files_for(files, [REPORT_FILES])
+    parsed = materialize(parse_files(reports, [REPORT_FILES]))
+    last_edits = (
+        parsed.where(F.isnull("reason"))
+        .join(repeated_files(reports), "file_id", "anti")
+        .groupBy("file_name")
+        .agg(F.max(F.struct("received_at", "file_id"))["file_id"].alias("file_id"))
+    )
+    gaps = (
+        F.abs(or_zero(f"{measure}_total") - (or_zero(f"{measure}_rub") + or_zero(f"{measure}_val")))
+        for measure in FORM_101_MEASURES
+    )
+    return (
+        accepted_rows(parsed.join(last_edits, "file_id", "semi"), REPORT_FILES)
+        .groupBy("from_date", "to_date", "ledger_account", "characteristic")
+        .agg(
+            F.count_distinct("file_id").alias("file_count"),
+            F.count("*").alias("record_count"),
+            F.count_if(F.greatest(*gaps) > HALF_KOPECK).alias("unbalanced_records"),
+            *(F.sum(amount).alias(amount) for amount in FORM_101_AMOUNTS),
+        )
+    )

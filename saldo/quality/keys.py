@@ -8,10 +8,10 @@ from saldo.quality.accounts import version_counts
 from saldo.sources.ledger import Ledger
 
 
-def _repeated_rates(ledger: Ledger, period: Period) -> DataFrame:
+def _repeated_rates(ledger: Ledger) -> DataFrame:
     looked_up = (
         ledger.postings.select("currency_rk", F.col("oper_date").alias("on_date"))
-        .union(ledger.source_balances.select("currency_rk", F.lit(period.eve)))
+        .union(ledger.source_balances.select("currency_rk", F.lit(ledger.opening_day)))
         .distinct()
     )
     return (
@@ -23,12 +23,12 @@ def _repeated_rates(ledger: Ledger, period: Period) -> DataFrame:
     )
 
 
-def _repeated_openings(ledger: Ledger, period: Period) -> DataFrame:
+def _repeated_openings(ledger: Ledger) -> DataFrame:
     return (
         ledger.source_balances.groupBy("account_rk")
         .count()
         .where("count > 1")
-        .select(F.lit("opening"), "account_rk", F.lit(period.eve), "count")
+        .select(F.lit("opening"), "account_rk", F.lit(ledger.opening_day), "count")
     )
 
 
@@ -55,8 +55,8 @@ def ambiguous_keys(ledger: Ledger, period: Period) -> DataFrame:
     the period on which several of its versions are valid.
     """
     return (
-        _repeated_rates(ledger, period)
-        .union(_repeated_openings(ledger, period))
+        _repeated_rates(ledger)
+        .union(_repeated_openings(ledger))
         .union(_overlapping_versions(ledger, period))
         .toDF("kind", "key_rk", "on_date", "row_count")
     )

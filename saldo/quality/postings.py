@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from saldo.functions.amounts import HALF_KOPECK, or_zero
 from saldo.operators.rates import rates_by_start_day
-from saldo.operators.skew import join_null_safe, join_salted
+from saldo.operators.skew import join_salted
 from saldo.operators.turnover import entries
-from saldo.operators.versions import as_of, distinct_days, timeline
+from saldo.operators.versions import as_of, timeline
 from saldo.tables import POSTING_VALUES
 
 
@@ -31,7 +31,7 @@ def orphans(postings: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy(*keys, "oper_date")
         .agg(F.count("*").alias("postings"), F.sum("amount").alias("amount"))
     )
-    validity = timeline(accounts, "account_rk", distinct_days(postings))
+    validity = timeline(accounts, "account_rk")
     known = accounts.groupBy("account_rk").agg(F.lit("not_valid").alias("reason"))
     return (
         as_of(daily, validity.withColumn("valid", F.lit(True)), "account_rk")
@@ -102,7 +102,7 @@ def reversal_origins(postings: DataFrame) -> DataFrame:
         {"credit_amount": -F.col("credit_amount"), "debet_amount": -F.col("debet_amount")}
     )
     reversed_keys = reversals.select(key).distinct()
-    candidates = join_null_safe(negated.select(*POSTING_VALUES), reversed_keys, key, "semi")
+    candidates = join_salted(negated.select(*POSTING_VALUES), reversed_keys, key, "semi")
     so_far = Window.partitionBy(*key).orderBy("oper_date")
     history = (
         candidates.withColumn("candidate_date", F.col("oper_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.analytics import activity, balances, flows, sampling, sketches, statements, turnover
 from saldo.analytics.components import linked_accounts
-from saldo.operators.balances import ledger_balance_spans
+from saldo.operators.balances import balances_before, ledger_balance_spans
 from saldo.operators.turnover import credit_side_turnover
 from saldo.periods import Period
 from saldo.queries.dates import JANUARY, QUARTER
@@ -39,7 +39,7 @@ def balance_workings(spark: SparkSession, data_dir: str, period: Period = JANUAR
     ledger = Ledger.from_folder(spark, data_dir).without_rates()
     return balances.balance_workings(
         ledger_balance_spans(ledger, period),
-        ledger.source_balances,
+        balances_before(ledger, period),
         credit_side_turnover(ledger),
         period,
     )

@@ -5,8 +5,7 @@ so that they share no shortcut with the Spark plans that they test.
 """
 
 from saldo.functions.accounts import ASSET, LIABILITY, ROUBLE_CODES
-from saldo.periods import Period
-from saldo.queries.dates import OPENING_DAY
+from saldo.periods import OPENING_DAY, Period
 
 
 def statement(*parts: str) -> str:

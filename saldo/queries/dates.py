@@ -9,9 +9,6 @@ FEBRUARY = Period(date(2018, 2, 1), date(2018, 2, 28))
 MARCH = Period(date(2018, 3, 1), date(2018, 3, 31))
 QUARTER = Period(JANUARY.start, MARCH.end)
 
-# The source balances are those at the end of this day.
-OPENING_DAY = JANUARY.eve
-
 # A month is reported on the first day of the next.
 REPORT_DATES = (date(2018, 2, 1), date(2018, 3, 1), date(2018, 4, 1))
 JANUARY_REPORT = REPORT_DATES[0]

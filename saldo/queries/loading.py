@@ -1,27 +1,36 @@
 """Loads, exports and warehouse setup. Each result is read back from what was stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saldo.functions.dates import arrived_before
+from saldo.learning.charsets import guess_single_byte_charsets
 from saldo.operators.conform import conform
+from saldo.operators.versions import distinct_days
+from saldo.periods import DAY
 from saldo.plans.accounts import merge_account_changes
 from saldo.plans.ingest import load_files, load_rows, load_sound_records, reconcile_loads
 from saldo.plans.setup import create_tables, inventory, move_in
-from saldo.session import scratch_folder
+from saldo.plans.upkeep import compact, files_per_day, withdraw_files
+from saldo.quality.files import repeated_files
+from saldo.session import materialize, scratch_folder, write_table
 from saldo.sources import layouts
-from saldo.sources.csv_files import export_csv, read_delivery
+from saldo.sources.csv_files import export_csv, open_delivery
 from saldo.sources.deliveries import read_deliveries
 from saldo.sources.jdbc import Database
 from saldo.sources.ledger import read_parquet
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import (
     ACCOUNTS,
+    CHART,
     DETAIL_TABLES,
     FILE_JOURNAL,
     LOAD_LOGS,
+    POSTINGS,
     QUARANTINE,
     RATES,
     SOURCE_BALANCES,
@@ -44,6 +53,10 @@ def _table_after_load(warehouse: Warehouse, data_dir: str, layout: layouts.Layou
     return warehouse.read(layout.table)
 
 
+def _stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the chart, balance, posting and account files, and say of each whether it was loaded."""
     warehouse = Warehouse.scratch(spark)
@@ -91,6 +104,55 @@ def import_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table_after_load(Warehouse.scratch(spark), data_dir, layouts.REPORT_FILES)
 
 
+def load_guessed_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account and chart records, each file loaded in the charset guessed from its bytes."""
+    warehouse, files = Warehouse.scratch(spark), read_deliveries(spark, data_dir)
+    guesses = guess_single_byte_charsets(files)
+    wanted = (layouts.ACCOUNT_FILES, layouts.CHART_FILES)
+    load_files(warehouse, files.join(guesses, "file_id", "left"), wanted)
+    records = _stacked(
+        warehouse.read_with_origin(table).withColumn("target_table", F.lit(table.name))
+        for table in (ACCOUNTS, CHART)
+    ).withColumnsRenamed({"source_file": "file_id", "source_record": "record_number"})
+    leading = ("file_id", "record_number", "target_table", "guessed_charset")
+    return records.join(guesses, "file_id", "left").select(
+        *leading, *ACCOUNTS.columns, *CHART.columns
+    )
+
+
+def withdraw_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four extract tables after loading all files and withdrawing the resent ones, twice."""
+    warehouse, files = Warehouse.scratch(spark), read_deliveries(spark, data_dir)
+    load_files(warehouse, files)
+    resent = repeated_files(files)
+    withdraw_files(warehouse, resent)
+    withdraw_files(warehouse, resent)
+    return _stacked(
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), "*")
+        for table in (POSTINGS, SOURCE_BALANCES, ACCOUNTS, CHART)
+    )
+
+
+def compact_posting_table(
+    spark: SparkSession, data_dir: str, stop: date = date(2018, 2, 15)
+) -> DataFrame:
+    """The postings loaded week by week and compacted, with their day's files before and after."""
+    warehouse, postings = Warehouse.scratch(spark), read_parquet(spark, data_dir, POSTINGS)
+    for monday in distinct_days(postings, F.trunc(F.col("loaded_at").cast("date"), "week")):
+        since = postings.where(~arrived_before("loaded_at", monday))
+        load_rows(warehouse, POSTINGS, since.where(arrived_before("loaded_at", monday + 7 * DAY)))
+
+    def files_now(name: str) -> DataFrame:
+        counts = files_per_day(warehouse, POSTINGS).select("oper_date", F.col("files").alias(name))
+        return write_table(counts, scratch_folder(spark, "file-counts"))
+
+    before = files_now("files_before")
+    for limit in (stop, None, None):
+        compact(warehouse, POSTINGS, before=limit)
+    counted = warehouse.read(POSTINGS).join(before, "oper_date")
+    return counted.join(files_now("files_after"), "oper_date")
+
+
 def quarantine_posting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sound records of the posting files, and list the records that were set aside."""
     warehouse = Warehouse.scratch(spark)
@@ -135,7 +197,8 @@ def export_table_csv(
     rows, folder = read_parquet(spark, data_dir, table), scratch_folder(spark, "export")
     export_csv(rows, folder)
     export_csv(rows, folder)
-    return read_delivery(spark, folder, layouts.Layout.of_export(table))
+    with open_delivery(spark, folder, layouts.Layout.of_export(table)) as read_back:
+        return materialize(read_back)
 
 
 def database_append_and_read(
@@ -147,4 +210,4 @@ def database_append_and_read(
     """
     database = database or Database.embedded(spark)
     database.append(read_parquet(spark, data_dir, ACCOUNTS), ACCOUNTS.name)
-    return database.read(spark, ACCOUNTS.name, "data_actual_date")
+    return database.read(spark, ACCOUNTS.name, "account_rk")

@@ -8,6 +8,7 @@ from saldo.functions.accounts import LIABILITY
 from saldo.functions.dates import on_days, report_period, valid_in
 from saldo.operators.form101 import account_chapters
 from saldo.operators.rates import postings_in_roubles
+from saldo.operators.skew import HotKeys
 from saldo.operators.versions import versions_on
 from saldo.periods import Period
 from saldo.queries.dates import JANUARY
@@ -16,19 +17,20 @@ from saldo.sources.statements import run_statement
 from saldo.tables import ACCOUNTS, POSTINGS
 
 # Versions are clipped to the range and made distinct first, so the calendar bounds how many of
-# them a posting is compared with.
+# them a posting is compared with. The salt spreads a busy account over several tasks.
 POSTINGS_BY_CREDIT_TYPE = """
 WITH typed AS (
-    SELECT DISTINCT account_rk,
+    SELECT DISTINCT account_rk, salt,
            greatest(data_actual_date, :first_day) AS from_date,
            least(data_actual_end_date, :last_day) AS to_date
     FROM md_account_d
     WHERE char_type = :char_type
 )
-SELECT p.*
+SELECT p.* EXCEPT (salt)
 FROM ft_posting_f p
 LEFT SEMI JOIN (SELECT * FROM typed WHERE from_date <= to_date) t
-    ON t.account_rk = p.credit_account_rk AND p.oper_date BETWEEN t.from_date AND t.to_date
+    ON t.account_rk = p.credit_account_rk AND t.salt = p.salt
+    AND p.oper_date BETWEEN t.from_date AND t.to_date
 WHERE p.oper_date BETWEEN :first_day AND :last_day
 """
 
@@ -83,6 +85,10 @@ def bound_sql_query(
 ) -> DataFrame:
     """A period's postings to accounts of one type, through SQL with bound values."""
     ledger = Ledger.from_folder(spark, data_dir)
-    tables = {table.name: ledger.read(table) for table in (POSTINGS, ACCOUNTS)}
+    hot = HotKeys.find(ledger.booked_on(period).postings, "credit_account_rk")
+    tables = {
+        POSTINGS.name: hot.scatter(ledger.postings, "credit_account_rk", "debet_account_rk"),
+        ACCOUNTS.name: hot.replicate(ledger.accounts, "account_rk"),
+    }
     values = {"first_day": period.start, "last_day": period.end, "char_type": char_type}
     return run_statement(spark, tables, POSTINGS_BY_CREDIT_TYPE, values)

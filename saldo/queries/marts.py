@@ -8,9 +8,9 @@ from saldo.functions.dates import arrived_before, on_days
 from saldo.operators import turnover
 from saldo.operators.balances import ledger_balance_spans
 from saldo.operators.versions import distinct_days
-from saldo.periods import DAY, Period
+from saldo.periods import DAY, OPENING_DAY, Period
 from saldo.plans import marts
-from saldo.queries.dates import JANUARY, OPENING_DAY, QUARTER
+from saldo.queries.dates import JANUARY, QUARTER
 from saldo.sources.ledger import Ledger
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import BALANCE_MART, TURNOVER_MART
@@ -25,7 +25,7 @@ def _stored_balances(warehouse: Warehouse, period: Period) -> DataFrame:
 def opening_balance(spark: SparkSession, data_dir: str, day: date = OPENING_DAY) -> DataFrame:
     """The balance mart as it starts: the source balances on the opening day, also in roubles."""
     warehouse = Warehouse.scratch(spark)
-    marts.store_opening_balances(warehouse, Ledger.from_folder(spark, data_dir), day)
+    marts.store_opening_balances(warehouse, Ledger.from_folder(spark, data_dir, day))
     return warehouse.read(BALANCE_MART)
 
 
@@ -37,7 +37,7 @@ def daily_turnover(spark: SparkSession, data_dir: str, day: date = date(2018, 1,
 
 
 def daily_balance(spark: SparkSession, data_dir: str, day: date = JANUARY.start) -> DataFrame:
-    """The balance mart rolled forward by one day from the opening balances."""
+    """One day of the balance mart, rolled forward from the opening balances."""
     warehouse, period = Warehouse.scratch(spark), Period.day(day)
     marts.build_marts(warehouse, Ledger.from_folder(spark, data_dir), period)
     return _stored_balances(warehouse, period)
@@ -64,10 +64,11 @@ def mart_backfill_resume(
 ) -> DataFrame:
     """The balances of a backfill resumed after stopping between a day's turnover and balances."""
     warehouse, ledger = Warehouse.scratch(spark), Ledger.from_folder(spark, data_dir)
-    marts.store_opening_balances(warehouse, ledger, period.eve)
-    marts.refresh_turnover(warehouse, ledger, Period(period.start, stop))
-    if stop > period.start:
-        marts.refresh_balances(warehouse, ledger, Period(period.start, stop - DAY))
+    first_day = ledger.books_through(period).start
+    marts.store_opening_balances(warehouse, ledger)
+    marts.refresh_turnover(warehouse, ledger, Period(first_day, stop))
+    if stop > first_day:
+        marts.refresh_balances(warehouse, ledger, Period(first_day, stop - DAY))
 
     reopened = Warehouse(spark, warehouse.root, warehouse.prefix)
     marts.resume_backfill(reopened, ledger, period)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saldo.operators.balances import ledger_balance_spans
+from saldo.operators.balances import balances_before, ledger_balance_spans
 from saldo.operators.turnover import credit_side_turnover
 from saldo.periods import Period
 from saldo.quality import accounts, balances, files, keys, loads, postings
@@ -103,7 +103,7 @@ def balance_rollforward_check(
     ledger = Ledger.from_folder(spark, data_dir).without_rates()
     return balances.rollforward_breaks(
         ledger_balance_spans(ledger, period),
-        ledger.source_balances,
+        balances_before(ledger, period),
         credit_side_turnover(ledger),
         period,
     )

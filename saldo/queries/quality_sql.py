@@ -1,6 +1,7 @@
 """DuckDB statements of the quality checks that need no file to be decoded."""
 
 from saldo.functions.accounts import ASSET, LIABILITY
+from saldo.periods import OPENING_DAY
 from saldo.queries.common_sql import (
     ENTRIES,
     RATED_POSTINGS,
@@ -11,7 +12,7 @@ from saldo.queries.common_sql import (
     valid_on,
     within,
 )
-from saldo.queries.dates import JANUARY, OPENING_DAY, QUARTER
+from saldo.queries.dates import JANUARY, QUARTER
 from saldo.tables import DETAIL_TABLES
 
 REPEATED_FILES = """

@@ -2,36 +2,41 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from saldo.functions.dates import is_late
-from saldo.operators.balances import balances_on, ledger_balance_spans, opening_balances
+from saldo.functions.dates import arrived_before, is_late
+from saldo.operators.balances import balances_before, balances_on, ledger_balance_spans
 from saldo.operators.form101 import account_summaries, form_101_counted_once
 from saldo.operators.turnover import credit_side_turnover
+from saldo.operators.versions import distinct_days
 from saldo.periods import Period
-from saldo.plans.marts import build_marts
+from saldo.plans.ingest import import_table
+from saldo.plans.marts import build_marts, refresh_turnover
 from saldo.plans.month_close import close_month
 from saldo.plans.reports import copy_report, refresh_reports
-from saldo.queries.dates import JANUARY, JANUARY_REPORT, REPORT_DATES, books_until
+from saldo.quality.files import consolidated_reports
+from saldo.queries.dates import JANUARY, JANUARY_REPORT, REPORT_DATES
 from saldo.queries.loading import warehouse_holding
 from saldo.session import scratch_folder
+from saldo.sources.csv_files import export_csv
 from saldo.sources.deliveries import read_deliveries
 from saldo.sources.ledger import Ledger
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import BALANCE_MART, DETAIL_TABLES, FORM_101, FORM_101_COPY
+from saldo.tables import BALANCE_MART, DETAIL_TABLES, FORM_101, FORM_101_COPY, TURNOVER_MART
 
 
 def _build_and_report(warehouse: Warehouse, ledger: Ledger, report_dates: Sequence[date]) -> None:
-    build_marts(warehouse, ledger, books_until(Period.month_before(max(report_dates)).end))
+    build_marts(warehouse, ledger, ledger.books_through(Period.month_before(max(report_dates))))
     refresh_reports(warehouse, ledger, report_dates)
 
 
 def _unstored_marts(ledger: Ledger, month: Period) -> tuple[DataFrame, DataFrame]:
     """The balances and turnover that a month's report reads, computed without storing the marts."""
-    books = books_until(month.end)
-    month_ends = balances_on(ledger_balance_spans(ledger, books), [month.eve, month.end])
-    balances = opening_balances(ledger, books.eve).union(month_ends.select(BALANCE_MART.columns))
+    closing = balances_on(ledger_balance_spans(ledger, month), [month.end])
+    balances = balances_before(ledger, month).union(closing.select(BALANCE_MART.columns))
     return balances, credit_side_turnover(ledger)
 
 
@@ -81,6 +86,36 @@ def month_close(
     return warehouse.read(FORM_101_COPY)
 
 
+def second_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copy table after closing January with the files received by then, and then February."""
+    warehouse = warehouse_holding(spark, data_dir, DETAIL_TABLES)
+    files, export_folder = read_deliveries(spark, data_dir), scratch_folder(spark, "export")
+    first, second = REPORT_DATES[:2]
+    close_month(warehouse, files.where(arrived_before("received_at", first)), first, export_folder)
+    close_month(warehouse, files, second, export_folder)
+    return warehouse.read(FORM_101_COPY)
+
+
+def restore_marts_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both marts and Form 101 after moving them to another warehouse through their exports."""
+    source, target = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    ledger, tables = Ledger.from_folder(spark, data_dir), (TURNOVER_MART, BALANCE_MART, FORM_101)
+    _build_and_report(source, ledger, [JANUARY_REPORT])
+    refresh_turnover(source, ledger, set(distinct_days(ledger.postings)) - set(JANUARY))
+    for table in tables:
+        folder = scratch_folder(spark, "export")
+        export_csv(source.read(table), folder)
+        import_table(target, folder, table)
+    restored = (target.read(table).withColumn("table_name", F.lit(table.name)) for table in tables)
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), restored)
+    return together.select("table_name", *TURNOVER_MART.columns, "balance_out", *FORM_101.columns)
+
+
+def consolidate_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered Form 101 files summed into one report per period, each by its last edit."""
+    return consolidated_reports(read_deliveries(spark, data_dir))
+
+
 def f101_report_counted_once(
     spark: SparkSession, data_dir: str, month: Period = JANUARY
 ) -> DataFrame:

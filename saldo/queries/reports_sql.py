@@ -34,12 +34,30 @@ LEFT JOIN (SELECT chapter AS chart_chapter FROM md_ledger_account_s)
 GROUP BY chart_chapter, ledger_account, char_type"""
 
 
-JANUARY_FORM_101 = statement(marts(JANUARY), _filed(JANUARY))
-
-JANUARY_FORM_101_COPY = f"""
+def _copied(report: str) -> str:
+    """A report after its export and import."""
+    return f"""
 SELECT * REPLACE (nullif(chapter, '') AS chapter, nullif(ledger_account, '') AS ledger_account,
                   nullif(characteristic, '') AS characteristic)
-FROM ({JANUARY_FORM_101})"""
+FROM ({report})"""
+
+
+JANUARY_FORM_101 = statement(marts(JANUARY), _filed(JANUARY))
+
+JANUARY_FORM_101_COPY = _copied(JANUARY_FORM_101)
+
+FEBRUARY_FORM_101_COPY = _copied(statement(marts(books_until(FEBRUARY.end)), _filed(FEBRUARY)))
+
+RESTORED_MARTS = statement(
+    marts(JANUARY),
+    f"""
+SELECT 'dm_account_turnover_f' AS table_name, * EXCLUDE (currency_rk) FROM turnover
+UNION ALL BY NAME
+SELECT 'dm_account_balance_f' AS table_name, on_date, account_rk, balance_out
+FROM (FROM opening UNION ALL BY NAME FROM balances)
+UNION ALL BY NAME
+SELECT 'dm_f101_round_f' AS table_name, * FROM ({_copied(_filed(JANUARY))})""",
+)
 
 QUARTER_FORM_101 = statement(
     marts(QUARTER), " UNION ALL ".join(map(_filed, (JANUARY, FEBRUARY, MARCH)))

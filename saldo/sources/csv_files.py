@@ -1,23 +1,19 @@
-"""CSV of any size through Spark's own reader and writer.
-
-A path holds one delivery: a file, or a folder of files that share an encoding and a header.
-"""
+"""CSV deliveries and exports of any size. A delivery is a file, or a folder of them."""
 
 from __future__ import annotations
 
-import codecs
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from saldo.functions.amounts import plain_digits
 from saldo.functions.charsets import FALLBACK_CHARSET, enable_decoding
-from saldo.functions.csv_text import leaves_quote_open, split_fields
-from saldo.operators.conform import check_rows, fault, values_or_fail
+from saldo.session import work_tables
 from saldo.sources import paths
+from saldo.sources.file_scans import files_at, scanned_files
 from saldo.sources.layouts import Layout
 
 # The names of the files that an export leaves in its folder.
@@ -32,26 +28,6 @@ WITHOUT_CHECKSUMS = {
 # Spark's default format stops at milliseconds.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# Spark's reader copies a record here when it has more or fewer fields than the header.
-MISSHAPEN = "_misshapen_record"
-
-
-class RejectedDelivery(ValueError):
-    """A delivery's encoding or header does not fit its table."""
-
-
-def _reader(spark: SparkSession, separator: str, encoding: str, multiline: bool) -> DataFrameReader:
-    enable_decoding(spark)
-    return spark.read.options(
-        header=True,
-        sep=separator,
-        encoding=encoding,
-        multiLine=multiline,
-        escape='"',
-        # Left unset, this is the NUL character, which would then vanish from quoted fields.
-        charToEscapeQuoteEscaping='"',
-    )
-
 
 def scan_csv(
     spark: SparkSession,
@@ -67,97 +43,60 @@ def scan_csv(
     Columns are text unless ``infer_types`` is set; inference turns the code ``036`` into 36.
     ``multiline`` allows line breaks in quoted fields, at the price of one task per file.
     """
-    return _reader(spark, separator, encoding, multiline).csv(
-        path, inferSchema=infer_types, enforceSchema=False
+    enable_decoding(spark)
+    return spark.read.csv(
+        path,
+        header=True,
+        sep=separator,
+        encoding=encoding,
+        multiLine=multiline,
+        escape='"',
+        # Left unset, this is the NUL character, which would then vanish from quoted fields.
+        charToEscapeQuoteEscaping='"',
+        inferSchema=infer_types,
+        enforceSchema=False,
     )
 
 
-def inspect_delivery(spark: SparkSession, path: str, layout: Layout) -> tuple[str, bool]:
-    """A delivery's encoding, and whether its files may be split across tasks at any line end.
-
-    It is UTF-16 by its byte-order mark, else UTF-8 if every line is valid, else in the fallback
-    charset. Dates and numbers read alike in the last two and hold no line breaks, so only a layout
-    with text needs the scan.
-    """
-    lines = spark.read.text(path)
-    first = lines.select(F.substring(F.col("value").cast("binary"), 1, 2)).first()
-    if first and first[0] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE):
-        return "utf-16", False
-    if all(field.type != "string" for field in layout.fields):
-        return "utf-8", True
-    not_utf8, continued = lines.agg(
-        F.bool_or(~F.is_valid_utf8("value")),
-        F.bool_or(F.expr(leaves_quote_open("value", layout.separator))),
-    ).first()
-    # Line by line, Spark would take a record of one blank field for an empty line.
-    return FALLBACK_CHARSET if not_utf8 else "utf-8", not continued and len(layout.fields) > 1
-
-
-def read_delivery(
-    spark: SparkSession, path: str, layout: Layout, encoding: str | None = None
-) -> DataFrame:
-    """A delivery's records, bound by header name and typed as the layout declares.
+@contextmanager
+def open_delivery(
+    spark: SparkSession, path: str, layout: Layout, fallback_charset: str = FALLBACK_CHARSET
+) -> Iterator[DataFrame]:
+    """Yield a delivery's typed rows, each file read by its own encoding and header.
 
-    A bad header raises :class:`RejectedDelivery` at once. A faulty record fails whichever job
-    reads it, so a write of the result stores all rows or none. The encoding is detected unless
-    given. Empty lines and a UTF-8 byte-order mark are passed over, even in a strict layout.
+    Whatever would reject one of the files fails the job that reads the rows, so a write of them
+    stores all or none.
     """
-    detected, splittable = inspect_delivery(spark, path, layout)
-    if layout.strict and detected != "utf-8":
-        raise RejectedDelivery(f"encoding: {detected}")
-    reader = _reader(spark, layout.separator, encoding or detected, multiline=not splittable)
-    header = reader.csv(path).columns
-    names = header if layout.exact_header else [name.lower() for name in header]
-    check_header(names, layout)
-
-    schema = StructType([StructField(name, StringType()) for name in (*header, MISSHAPEN)])
-    texts = reader.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord=MISSHAPEN).toDF(
-        *names, MISSHAPEN
-    )
-    surplus = f"size({split_fields(MISSHAPEN, layout.separator)}) > {len(names)}"
-    too_short = fault(None, "missing_field") if layout.strict else "fault"
-    found = F.expr(
-        f"CASE WHEN {MISSHAPEN} IS NULL THEN fault "
-        f"WHEN {surplus} THEN {fault(None, 'surplus_field')} ELSE {too_short} END"
-    )
-    return values_or_fail(check_rows(texts, layout.fields).withColumn("fault", found), path)
-
-
-def check_header(names: list[str], layout: Layout) -> None:
-    """Raise unless the names hold every required column and, where it matters, no unknown one."""
-    problems = [f"missing {name}" for name in layout.required_columns if name not in names]
-    if not layout.exact_header:
-        problems += [f"unknown {name}" for name in names if name not in layout.columns]
-    if problems or not names:
-        raise RejectedDelivery(f"header: {', '.join(problems) if names else 'no_header'}")
-
-
-def _with_plain_amounts(rows: DataFrame) -> DataFrame:
-    # Columns are taken by position, since the names of a query's result can be any text.
-    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
-    columns = (
-        plain_digits(F.col(name)) if type_name == "double" else name
-        for name, type_name in numbered.dtypes
-    )
-    return numbered.select(*columns).toDF(*rows.columns)
+    files = files_at(spark, [(path, layout.table.name)])
+    if files.isEmpty():
+        raise FileNotFoundError(f"{path} holds no file")
+    with scanned_files(files, layout, fallback_charset) as scanned:
+        yield scanned.rows_or_fail()
 
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows as UTF-8, comma-separated files with a header, replacing an earlier export.
 
     Every value reads back equal, except that the empty string, like null, is an empty field.
-    A path that holds anything but an earlier export is refused.
+    An earlier export is touched only once all the new rows are computed and stored, so a failing
+    query leaves it whole. A path that holds anything but an earlier export is refused.
     """
-    others = [
-        name
-        for name in paths.entry_names(rows.sparkSession, folder)
-        if not EXPORT_FILE.fullmatch(name)
-    ]
-    if others:
+    earlier = paths.entry_names(rows.sparkSession, folder)
+    if others := [name for name in earlier if not EXPORT_FILE.fullmatch(name)]:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
+    # Columns are taken by position, since the names of a query's result can be any text.
+    numbered = rows.toDF(*(f"column_{index}" for index in range(len(rows.columns))))
+    plain = numbered.withColumns(
+        {name: plain_digits(F.col(name)) for name, kind in numbered.dtypes if kind == "double"}
+    )
+    with work_tables(rows.sparkSession) as store:
+        _write_csv((store(plain) if earlier else plain).toDF(*rows.columns), folder)
+
+
+def _write_csv(rows: DataFrame, folder: str) -> None:
     # A record of a single empty field would be an empty line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
-    _with_plain_amounts(rows).write.format("csv").save(
+    rows.write.format("csv").save(
         folder,
         mode="overwrite",
         header=True,

@@ -2,7 +2,8 @@
 
 Each file has its own encoding and header and is accepted or rejected alone. Decoding, splitting,
 typing and the verdict all happen inside the file's row, so parsing is one scan with no shuffle.
-A file too large for one row goes through :mod:`saldo.sources.csv_files` instead.
+Files on a file system, whatever their size, go through :mod:`saldo.sources.file_scans`, which
+applies the rules stated here line by line.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from saldo.functions.charsets import FALLBACK_CHARSET, decode_text, detect_encod
 from saldo.functions.csv_text import first_record, split_fields, split_records
 from saldo.operators.conform import fault, first_fault, typed_values
 from saldo.sources.layouts import ALL_LAYOUTS, ARRIVAL_COLUMN, Layout
-from saldo.sources.ledger import no_rows, read_parquet
+from saldo.sources.ledger import read_parquet
 from saldo.tables import DELIVERIES, Field
 
 
@@ -28,30 +29,6 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
 
 
-def files_at(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
-    """The files at each ``(path or glob, target table)`` as delivered files.
-
-    A file's id is a hash of its target, path and modification time, so offering it again is
-    harmless and a rewritten file is a new delivery.
-    """
-    scans = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64(F.lit(target), "path", "modificationTime").alias("file_id"),
-            F.col("path").alias("file_name"),
-            F.lit(target).alias("target_table"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-            F.lit(None).cast("string").alias("declared_charset"),
-            "content",
-        )
-        for path, target in sources
-    )
-    files = reduce(DataFrame.unionByName, scans, no_rows(spark, DELIVERIES))
-    may_overlap = len({target for _, target in sources}) < len(sources)
-    return files.dropDuplicates(["file_id"]) if may_overlap else files
-
-
 def files_for(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     return files.where(F.col("target_table").isin([layout.table.name for layout in layouts]))
 
@@ -77,11 +54,16 @@ def record_fields(record: str, layouts: Sequence[Layout] = ALL_LAYOUTS) -> str:
 
 
 def with_text(files: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
-    """Add each file's ``encoding`` and decoded ``text``."""
+    """Add each file's ``encoding`` and decoded ``text``.
+
+    A file's own ``guessed_charset``, if it has one, takes the place of the fallback.
+    """
     enable_decoding(files.sparkSession)
-    content = F.col("content")
+    content, charset = F.col("content"), F.lit(fallback)
+    if "guessed_charset" in files.columns:
+        charset = F.coalesce("guessed_charset", charset)
     return files.withColumns(
-        {"encoding": detect_encoding(content, fallback), "text": decode_text(content, fallback)}
+        {"encoding": detect_encoding(content, charset), "text": decode_text(content, charset)}
     )
 
 
@@ -131,27 +113,31 @@ def _positions(layout: Layout) -> str:
     return f"array({', '.join(each)})"
 
 
-def bind_headers(
-    files: DataFrame, layouts: Sequence[Layout], fallback: str = FALLBACK_CHARSET
-) -> DataFrame:
-    """The layouts' files, decoded, with each header held against its table.
+def bind_names(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Hold each file's ``header`` against its table.
 
     ``problems`` lists the header's distinct ``(problem, column_name)`` pairs, and ``positions``
     says where in a record each of the table's columns stands, or -1.
     """
-    return (
-        with_header(with_text(files_for(files, layouts), fallback), layouts)
-        .selectExpr("*", f"{_by_layout(layouts, _names)} AS names")
-        .selectExpr(
-            "*",
-            f"{_by_layout(layouts, _header_problems)} AS problems",
-            f"{_by_layout(layouts, _positions)} AS positions",
-        )
+    return files.selectExpr("*", f"{_by_layout(layouts, _names)} AS names").selectExpr(
+        "*",
+        f"{_by_layout(layouts, _header_problems)} AS problems",
+        f"{_by_layout(layouts, _positions)} AS positions",
     )
 
 
-def _checked(layout: Layout) -> str:
-    """SQL for an array with each record's typed ``values`` and first ``fault``."""
+def bind_headers(
+    files: DataFrame, layouts: Sequence[Layout], fallback: str = FALLBACK_CHARSET
+) -> DataFrame:
+    """The layouts' files, decoded, with :func:`bind_names` applied to their first record."""
+    return bind_names(with_header(with_text(files_for(files, layouts), fallback), layouts), layouts)
+
+
+def record_checks(layout: Layout) -> tuple[str, ...]:
+    """SQL steps that turn the text ``record`` into its typed ``values`` and first ``fault``.
+
+    Each step's result is the ``record`` of the next.
+    """
 
     def texts(array: str) -> dict[Field, str]:
         return {field: f"get({array}, positions[{n}])" for n, field in enumerate(layout.fields)}
@@ -162,29 +148,42 @@ def _checked(layout: Layout) -> str:
             THEN {fault(None, "missing_field")}
         ELSE {first_fault(texts("record.texts"), "record.values")}
     END"""
-    # One transform per step, since a lambda computes a subexpression as often as it is written.
-    steps = (
+    return (
         split_fields("record", layout.separator),
         f"struct(record AS texts, {typed_values(texts('record'))} AS values)",
         f"struct(record.values, {verdict} AS fault)",
     )
+
+
+def _checked(layout: Layout) -> str:
+    """SQL for an array with each record's typed ``values`` and first ``fault``."""
+    # One transform per step, since a lambda computes a subexpression as often as it is written.
+    steps = record_checks(layout)
     checked = reduce(lambda array, step: f"transform({array}, record -> {step})", steps, "records")
     return f"if(size(problems) = 0, {checked}, NULL)"
 
 
-def _rejection(layout: Layout) -> str:
+def fault_message(number: str, reason: str, column_name: str) -> str:
+    return f"concat_ws(' ', 'record', ({number}) || ':', {reason}, {column_name})"
+
+
+def rejection(layout: Layout, first_record_fault: str) -> str:
     """SQL for why a file is rejected, null if it is accepted."""
     problems = "transform(problems, each -> concat_ws(' ', each.problem, each.column_name))"
-    message = "concat_ws(' ', 'record', (index + 1) || ':', fault.reason, fault.column_name)"
-    faults = f"transform({layout.table.name}.fault, (fault, index) -> nvl2(fault, {message}, NULL))"
     return f"""CASE
         WHEN {layout.strict} AND encoding NOT IN ('ascii', 'utf-8') THEN 'encoding: ' || encoding
         WHEN size(problems) > 0 THEN 'header: ' || array_join({problems}, ', ')
         WHEN {layout.strict} AND has_empty_line THEN 'empty line'
-        ELSE get(array_compact({faults}), 0)
+        ELSE {first_record_fault}
     END"""
 
 
+def _rejection(layout: Layout) -> str:
+    message = fault_message("index + 1", "fault.reason", "fault.column_name")
+    faults = f"transform({layout.table.name}.fault, (fault, index) -> nvl2(fault, {message}, NULL))"
+    return rejection(layout, f"get(array_compact({faults}), 0)")
+
+
 def parse_files(
     files: DataFrame, layouts: Sequence[Layout], fallback: str = FALLBACK_CHARSET
 ) -> DataFrame:
@@ -212,11 +211,10 @@ def parse_files(
 
 
 def accepted_rows(parsed: DataFrame, layout: Layout) -> DataFrame:
-    """The typed records of a layout's accepted files, with ``file_id`` and their arrival time."""
-    return parsed.select(
-        "file_id",
-        F.col("received_at").alias(ARRIVAL_COLUMN),
-        F.inline(F.when(F.isnull("reason"), F.col(layout.table.name))),
+    """The typed records of a layout's accepted files, with their file, number and arrival time."""
+    records = F.posexplode(F.when(F.isnull("reason"), F.col(layout.table.name)))
+    return parsed.select("file_id", "received_at", records).selectExpr(
+        "file_id", f"received_at AS {ARRIVAL_COLUMN}", "bigint(pos + 1) AS record_number", "col.*"
     )
 
 

@@ -15,7 +15,7 @@ from saldo.tables import (
     Table,
 )
 
-# Filled by the load, never by the file.
+# Filled by the load. Only an export holds it.
 ARRIVAL_COLUMN = "loaded_at"
 
 
@@ -43,7 +43,8 @@ class Layout:
 
     @property
     def fields(self) -> tuple[Field, ...]:
-        return tuple(field for field in self.table.fields if field.name != ARRIVAL_COLUMN)
+        sent = tuple(field for field in self.table.fields if field.name != ARRIVAL_COLUMN)
+        return self.table.fields if self.strict else sent
 
     @property
     def columns(self) -> list[str]:

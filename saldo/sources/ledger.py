@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.functions.dates import on_days
+from saldo.periods import DAY, OPENING_DAY, Period
 from saldo.session import apply_defaults
 from saldo.tables import ACCOUNTS, CHART, POSTINGS, RATES, SOURCE_BALANCES, Table
 
@@ -26,17 +27,32 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Ledger:
-    """The five detail tables. Each is opened when it is first used."""
+    """The five detail tables. Each is opened when it is first used.
 
-    def __init__(self, read: Callable[[Table], DataFrame]) -> None:
+    The source balances are those at the end of ``opening_day``; every balance rolls on from there.
+    """
+
+    def __init__(self, read: Callable[[Table], DataFrame], opening_day: date = OPENING_DAY) -> None:
         self.read = cache(read)
+        self.opening_day = opening_day
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Ledger:
-        return cls(partial(read_parquet, spark, folder))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, opening_day: date = OPENING_DAY
+    ) -> Ledger:
+        return cls(partial(read_parquet, spark, folder), opening_day)
+
+    def books_through(self, period: Period) -> Period:
+        """The days from the opening of the books to the end of a period after it."""
+        if period.start <= self.opening_day:
+            raise ValueError(f"{period.start} is not after the opening day, {self.opening_day}")
+        return Period(self.opening_day + DAY, period.end)
 
     def replacing(self, replaced: Table, rows: DataFrame) -> Ledger:
-        return Ledger(lambda table: rows if table == replaced else self.read(table))
+        def read(table: Table) -> DataFrame:
+            return rows if table == replaced else self.read(table)
+
+        return Ledger(read, self.opening_day)
 
     def with_postings(self, postings: DataFrame) -> Ledger:
         """The same ledger with other postings, such as those known at some moment."""

@@ -1,8 +1,11 @@
 """Looking at and making paths on any file system that Spark can reach."""
 
+import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -28,35 +31,65 @@ def _entries(spark: SparkSession, path: str):
     return file_system.listStatus(location) if file_system.exists(location) else []
 
 
-def entry_count(spark: SparkSession, folder: str) -> int:
-    return len(_entries(spark, folder))
-
-
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, a file's own name, or nothing if the path does not exist."""
     return [entry.getPath().getName() for entry in _entries(spark, path)]
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    return len(_entries(spark, folder)) == 0
+
+
+class DataFile(NamedTuple):
+    """``uri`` is the ``path`` as a scan's ``_metadata.file_path`` spells it."""
+
+    path: str
+    uri: str
+    size: int
+    modified_millis: int
+
+
+def data_files(spark: SparkSession, pattern: str) -> Iterator[DataFile]:
+    """The files that a path or glob names, and those in the folders that it names.
+
+    Hidden files are passed over, as Spark does. Raises if nothing at all matches.
+    """
+    file_system, location = _locate(spark, pattern)
+    if not (matches := file_system.globStatus(location)):
+        raise FileNotFoundError(pattern)
+    parse = spark._jvm.org.apache.hadoop.fs.Path
+    for match in matches:
+        for entry in file_system.listStatus(match.getPath()) if match.isDirectory() else [match]:
+            path = entry.getPath().toString()
+            if not posixpath.basename(path).startswith(("_", ".")) and entry.isFile():
+                uri = parse(path).toUri().toString()
+                yield DataFile(path, uri, entry.getLen(), entry.getModificationTime())
+
+
+def literal_pattern(path: str) -> str:
+    """The glob that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def temporary_folder(
+    spark: SparkSession, parent: str, keep_on_error: bool = False
+) -> Iterator[str]:
     """Make a folder of a random name inside ``parent``, and remove that folder afterwards."""
     file_system, location = _locate(spark, f"{parent}/work-{uuid.uuid4().hex}")
     file_system.mkdirs(location)
+    finished = False
     try:
         yield location.toString()
+        finished = True
     finally:
-        file_system.delete(location, True)
-
-
-def make_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+        if finished or not keep_on_error:
+            file_system.delete(location, True)
 
 
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
@@ -64,3 +97,23 @@ def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Make ``text`` appear whole at ``path``, unless something is there. Of rivals, one wins."""
+    # Renaming a folder never replaces another that holds a file, whereas a file may be replaced.
+    author = uuid.uuid4().hex
+    write_new(spark, f"{path}.{author}/text", f"{author}\n{text}".encode())
+    file_system, location = _locate(spark, path)
+    file_system.rename(location.suffix(f".{author}"), location)
+    return read_text(spark, f"{path}/text").startswith(author)
+
+
+def read_published(spark: SparkSession, path: str) -> str:
+    return read_text(spark, f"{path}/text").partition("\n")[2]

@@ -1,41 +1,48 @@
-"""The warehouse: partitioned Parquet tables under one folder, registered in Spark's catalog.
+"""The warehouse: Parquet tables under one folder, partitioned by day and known to the catalog.
 
-Computed tables are refreshed by overwriting whole days. Loaded tables are partitioned by load
-batch as well, and a batch counts only once its marker file exists. So a load's rows, audit and
-journal become visible together, and a load that dies halfway leaves nothing to be counted twice.
-One job at a time may load.
+Computed tables are refreshed by overwriting whole days. Loaded tables are appended to; each row
+carries its load batch, and counts only once :mod:`saldo.sources.batch_log` says that the batch has
+finished. So a load's rows, audit and journal become visible together or not at all.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
+from functools import cache
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import on_days
+from saldo.periods import OPENING_DAY
 from saldo.session import apply_defaults, scratch_folder
 from saldo.sources import paths
+from saldo.sources.batch_log import BatchLog, OverlappingLoad
 from saldo.sources.ledger import Ledger
-from saldo.tables import CONTROL_TABLES, CORE_TABLES, Table
-
-log = logging.getLogger(__name__)
+from saldo.tables import CONTROL_TABLES, CORE_TABLES, LOAD_LOGS, Field, Table
 
+# What a loaded table stores beside its own columns: the batch, file and record of each row.
 BATCH = "load_batch"
+ORIGIN = (Field(BATCH, "int"), Field("source_file", "bigint"), Field("source_record", "bigint"))
 
-Append = Callable[[Table, DataFrame], int]
+# The name of the partition for a null day.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _partition_columns(table: Table) -> list[str]:
-    return [column for column in (BATCH if table.loaded else None, table.day_column) if column]
+def _as_stored(table: Table) -> Table:
+    """The table with all of its stored columns, the partition column last."""
+    fields = (*table.fields, *(ORIGIN if table.loaded else ()))
+    return replace(table, fields=tuple(sorted(fields, key=lambda f: f.name == table.day_column)))
 
 
-def _stored_columns(table: Table) -> list[str]:
-    return [column for column in table.columns if column != table.day_column]
+def _in_stored_form(table: Table, rows: DataFrame) -> DataFrame:
+    unknown = {f.name: f"{f.type}(NULL) AS {f.name}" for f in ORIGIN if f.name not in rows.columns}
+    return rows.selectExpr(*(unknown.get(name, name) for name in _as_stored(table).columns))
 
 
 def _quoted(text: str) -> str:
@@ -48,16 +55,25 @@ def _partition_clause(partition: Mapping[str, object]) -> str:
 
 
 class Warehouse:
-    """The tables under ``root``, in catalog schemas named ``prefix`` plus their layer."""
+    """The tables under ``root``, in catalog schemas named ``prefix`` plus their layer.
+
+    The source balances are those at the end of ``opening_day``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", opening_day: date = OPENING_DAY
+    ) -> None:
         if prefix and not prefix.isidentifier():
             raise ValueError(f"{prefix!r} cannot start the name of a schema")
         apply_defaults(spark)
         self.spark = spark
         self.root = paths.qualified(spark, root)
         self.prefix = prefix
+        self.opening_day = opening_day
+        self.batch_log = cache(lambda name: BatchLog(spark, f"{self.root}/ctl/batches/{name}"))
         self._created: set[Table] = set()
+        if paths.exists(spark, f"{self.root}/ctl/finished_batches"):
+            raise ValueError(f"{root} has the layout of version 0.1; move its data to a new folder")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -71,6 +87,9 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
+    def has_files(self, table: Table) -> bool:
+        return not paths.is_empty(self.spark, self.location(table))
+
     def create(self, *tables: Table) -> None:
         """Create the tables if absent. Files already at a table's location become its rows."""
         for table in tables:
@@ -90,41 +109,50 @@ class Warehouse:
             raise ValueError(f"schema {schema} lies at {found}; give this warehouse another prefix")
 
     def _create_table(self, table: Table) -> None:
-        location = self.location(table)
-        has_files = paths.entry_count(self.spark, location) > 0
+        location, has_files = self.location(table), self.has_files(table)
         paths.make_folder(self.spark, location)
-        columns = f"{table.schema}, {BATCH} int" if table.loaded else table.schema
+        partitioning = f"PARTITIONED BY ({table.day_column})" if table.day_column else ""
         # insertInto ignores a writer's partitionOverwriteMode, so the table itself carries it.
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') "
-            f"PARTITIONED BY ({', '.join(_partition_columns(table))}) LOCATION {_quoted(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_as_stored(table).schema}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"{partitioning} LOCATION {_quoted(location)}"
         )
-        if has_files:
+        if has_files and table.day_column:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. For a loaded table, those of the batches finished by now."""
-        return self._scan(table).select(table.columns)
-
-    def _scan(self, table: Table) -> DataFrame:
+        return self.read_with_origin(table).select(table.columns)
+
+    def read_with_origin(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, with the ``ORIGIN`` columns of a loaded table."""
+        if not table.loaded:
+            return self.scan_files(table)
+        marker = self.batch_log(table.batch_log).latest()
+        rows = self.scan_files(table)
+        if table.name in marker.rewrites:
+            new_rows, days = self._rewritten(table, *marker.rewrites[table.name])
+            others = ~on_days(table.day_column, days) if table.day_column else F.lit(False)
+            rows = rows.where(others).union(new_rows)
+        return rows.where(marker.counts(F.col(BATCH)))
+
+    def scan_files(self, table: Table) -> DataFrame:
+        """All that a table's files hold, the rows of unfinished batches included."""
         self.create(table)
         # A stream writes through a session of its own, which this one's cache does not notice.
         self.spark.catalog.refreshTable(self.name(table))
-        rows = self.spark.table(self.name(table))
-        return rows.where(F.col(BATCH) <= self.finished_batches()) if table.loaded else rows
+        return self.spark.table(self.name(table))
 
     def ledger(self) -> Ledger:
-        return Ledger(self.read)
+        return Ledger(self.read, self.opening_day)
 
-    def partitions(self, table: Table) -> list[dict[str, str]]:
+    def stored_days(self, table: Table) -> set[date]:
         """The table's partitions, from the catalog alone."""
         self.create(table)
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return [dict(part.split("=") for part in row.partition.split("/")) for row in listing]
-
-    def stored_days(self, table: Table) -> set[date]:
-        return {date.fromisoformat(part[table.day_column]) for part in self.partitions(table)}
+        names = {row.partition.partition("=")[2] for row in listing}
+        return set(map(date.fromisoformat, names - {NO_DAY}))
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days``, and touch no other day.
@@ -138,9 +166,13 @@ class Warehouse:
         held = {day for day in self.stored_days(table) if day in days}
         # As text, since an observed date passes through Java's Julian calendar and time zone.
         day_names = F.collect_set(F.col(column).cast("string"))
-        written = self._write(table, rows, day_names, gather=len(days) > 1)
-        for day in sorted(held - set(map(date.fromisoformat, written))):
-            self._clear(table, {column: day})
+        written = self.write(table, rows, overwrite=True, by_day=len(days) > 1, days=day_names)
+        for day in sorted(held - set(map(date.fromisoformat, written["days"]))):
+            nulls = ", ".join("NULL" for _ in _as_stored(table).columns[:-1])
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name(table)} {_partition_clause({column: day})} "
+                f"SELECT {nulls} WHERE false"
+            )
 
     def mark_days(self, table: Table, days: Collection[date]) -> None:
         """Make ``days`` count among the stored days even where they have no rows."""
@@ -149,81 +181,131 @@ class Warehouse:
             clauses = " ".join(_partition_clause({table.day_column: day}) for day in absent)
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {clauses}")
 
-    def finished_batches(self) -> int:
-        """How many load batches have finished. They are numbered from 1 without gaps."""
-        return paths.entry_count(self.spark, f"{self.root}/ctl/finished_batches")
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        overwrite: bool = False,
+        by_day: bool = True,
+        **metrics: Column,
+    ) -> dict:
+        """Append ``rows``, or overwrite the partitions that they fall in, in one job.
+
+        They are rebalanced into files of even size; ``by_day`` brings each day's rows together,
+        though a large day is still split over tasks. Returns their ``count`` and other ``metrics``.
+        """
+        self.create(table)
+        observation, metrics = Observation(), {"count": F.count("*"), **metrics}
+        (
+            _in_stored_form(table, rows)
+            .hint("rebalance", *([table.day_column] if table.day_column and by_day else []))
+            .observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+            .write.insertInto(self.name(table), overwrite)
+        )
+        return observation.get
 
     @contextmanager
-    def load_batch(self) -> Iterator[Append]:
+    def load_batch(self, batch_log: str = Table.batch_log) -> Iterator[LoadBatch]:
         """Append to several loaded tables so that all of the rows appear, or none.
 
-        Yields ``append(table, rows)``, which returns the number of rows written. It may be called
-        once per table, from any thread.
+        Raises :class:`OverlappingLoad` if another batch finishes first, so whatever is read inside
+        the block still holds when its rows appear.
         """
-        batch = self.finished_batches() + 1
-        self._clear_unfinished(batch)
-        appended: set[Table] = set()
-
-        def append(table: Table, rows: DataFrame) -> int:
-            if table in appended or not table.loaded:
-                raise ValueError(f"{table.name} cannot take these rows in load batch {batch}")
-            appended.add(table)
-            stamped = rows.withColumn(BATCH, F.lit(batch))
-            return self._write(table, stamped, F.count("*"), gather=table.day_column is not None)
-
-        yield append
-        paths.make_marker(self.spark, f"{self.root}/ctl/finished_batches/{batch}")
-
-    def _clear_unfinished(self, batch: int) -> None:
-        for table in {*CORE_TABLES, *CONTROL_TABLES, *self._created}:
-            if table.loaded and paths.exists(self.spark, f"{self.location(table)}/{BATCH}={batch}"):
-                log.warning("discarding the rows of an unfinished load of %s", table.name)
-                self.create(table)
-                self.spark.catalog.recoverPartitions(self.name(table))
-                for partition in self.partitions(table):
-                    if partition[BATCH] == str(batch):
-                        self._clear(table, partition)
-
-    def rewrite(
-        self, table: Table, keep: Callable[[DataFrame], DataFrame], added: DataFrame
-    ) -> None:
-        """Cut a loaded dimension down to ``keep(its rows)`` and add rows, in a single write.
+        batch = LoadBatch(self, batch_log)
+        if batch.before.rewrites:
+            raise OverlappingLoad("a table is being rewritten; if that job died, run it again")
+        yield batch
+        batch.finish()
 
-        Kept rows stay in their batch, so a stop between two batches' swaps cannot double them.
+    @contextmanager
+    def rewrite_batch(self, table: Table) -> Iterator[RewriteBatch]:
+        """A load batch that may also replace rows of ``table`` and of the tables loaded with it.
+
+        The new rows are first written beside the table, and readers take them from there while
+        the table's own files are overwritten. A stop at any point therefore loses nothing, and the
+        next such batch finishes the swap. Only one may run at a time.
         """
-        if _partition_columns(table) != [BATCH]:
-            raise ValueError(f"{table.name} is not a loaded dimension")
-        if self.finished_batches() == 0:
-            with self.load_batch() as append:
-                append(table, added)
+        self._swap_in_rewrites(table)
+        with paths.temporary_folder(self.spark, f"{self.root}/ctl", keep_on_error=True) as folder:
+            batch = RewriteBatch(self, table.batch_log, folder)
+            yield batch
+            batch.finish()
+            self._swap_in_rewrites(table)
+
+    def _rewritten(self, table: Table, path: str, days: list[str]) -> tuple[DataFrame, list[date]]:
+        rows = self.spark.read.schema(_as_stored(table).schema).parquet(path)
+        return rows, list(map(date.fromisoformat, days))
+
+    def _swap_in_rewrites(self, table: Table) -> None:
+        log = self.batch_log(table.batch_log)
+        marker = log.latest()
+        by_name = {each.name: each for each in (*CORE_TABLES, *CONTROL_TABLES, table)}
+        for name, rewrite in marker.rewrites.items():
+            rows, days = self._rewritten(by_name[name], *rewrite)
+            if by_name[name].day_column:
+                self.replace_days(by_name[name], rows, days)
+            else:
+                self.write(by_name[name], rows, overwrite=True)
+        if marker.rewrites:
+            log.publish(marker, rewrites={})
+
+
+class LoadBatch:
+    """Call it as ``append(table, rows)``: once per table, from any thread. Returns the row count.
+
+    ``before`` is the marker at the batch's start, and ``changes`` go into the next one.
+    """
+
+    def __init__(self, warehouse: Warehouse, batch_log: str) -> None:
+        self._warehouse, self._log_name = warehouse, batch_log
+        self._log = warehouse.batch_log(batch_log)
+        self._appended: dict[Table, int] = {}
+        self._number, self._claiming = 0, Lock()
+        self.started, self.before = datetime.now(), self._log.latest()
+        self.changes: dict = {}
+
+    @property
+    def number(self) -> int:
+        with self._claiming:
+            self._number = self._number or self._log.claim(self.before)
+        return self._number
+
+    def __call__(self, table: Table, rows: DataFrame) -> int:
+        if table in self._appended or not table.loaded or table.batch_log != self._log_name:
+            raise ValueError(f"{table.name} cannot take these rows in this load batch")
+        metrics = {"last_log_id": F.max("log_id")} if table == LOAD_LOGS else {}
+        stamped = rows.withColumn(BATCH, F.lit(self.number))
+        written = self._warehouse.write(table, stamped, **metrics)
+        if (written.get("last_log_id") or 0) > self.before.last_log_id:
+            self.changes["last_log_id"] = written["last_log_id"]
+        self._appended[table] = written["count"]
+        return written["count"]
+
+    def finish(self) -> None:
+        if not self._appended and not self.changes:
             return
-        last = self.finished_batches()
-        rows = keep(self._scan(table)).unionByName(added.withColumn(BATCH, F.lit(last)))
-        held = {int(partition[BATCH]) for partition in self.partitions(table)}
-        written = self._write(table, rows, F.collect_set(BATCH), gather=len(held) > 1)
-        for batch in sorted(held - set(written)):
-            self._clear(table, {BATCH: batch})
-
-    def _write(self, table: Table, rows: DataFrame, metric: Column, gather: bool):
-        """Overwrite the partitions that ``rows`` fall in, and return an aggregate of the rows.
-
-        The rows are rebalanced into files of even size. Where they fall in several partitions,
-        ``gather`` brings each one's rows together; a large partition is still split over tasks.
+        skipped = range(self.before.last_batch + 1, self.number)
+        # Jobs that append to one folder at once can discard each other's unfinished files.
+        if skipped or self._log.is_claimed(self.number + 1):
+            for table, count in self._appended.items():
+                own = self._warehouse.scan_files(table).where(F.col(BATCH) == self.number)
+                if own.count() != count:
+                    raise OverlappingLoad(f"another load disturbed the write to {table.name}")
+        abandoned = [*self.before.abandoned, *skipped]
+        self._log.publish(self.before, last_batch=self.number, abandoned=abandoned, **self.changes)
+
+
+class RewriteBatch(LoadBatch):
+    def __init__(self, warehouse: Warehouse, batch_log: str, folder: str) -> None:
+        super().__init__(warehouse, batch_log)
+        self._folder = folder
+
+    def replace(self, table: Table, rows: DataFrame, days: Collection[date] = ()) -> None:
+        """Make ``rows`` all that ``days`` hold, or all that a table without days holds.
+
+        Rows keep their ``ORIGIN``; those without one belong to this batch.
         """
-        self.create(table)
-        partitioning = _partition_columns(table)
-        observation = Observation()
-        (
-            rows.select(*_stored_columns(table), *partitioning)
-            .hint("rebalance", *(partitioning if gather else ()))
-            .observe(observation, metric.alias("metric"))
-            .write.insertInto(self.name(table), overwrite=True)
-        )
-        return observation.get["metric"]
-
-    def _clear(self, table: Table, partition: Mapping[str, object]) -> None:
-        nulls = ", ".join(f"NULL AS {column}" for column in _stored_columns(table))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name(table)} {_partition_clause(partition)} "
-            f"SELECT {nulls} WHERE false"
-        )
+        path = f"{self._folder}/{table.name}"
+        batch = F.coalesce(BATCH, F.lit(self.number))
+        _in_stored_form(table, rows).withColumn(BATCH, batch).write.parquet(path)
+        self.changes.setdefault("rewrites", {})[table.name] = (path, list(map(str, days)))

@@ -1,5 +1,6 @@
 """Streams over an inbox: a folder into which Parquet files of one table keep arriving."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.session import scratch_folder
+from saldo.sources import paths
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import Table
 
@@ -36,6 +38,16 @@ def replay(rows: DataFrame, table: Table, arrival_column: str, batches: int = 3)
     return read_inbox(spark, inbox, table, files_per_batch)
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/ctl/streams/{name}"
+
+
+def stream_id(warehouse: Warehouse, name: str) -> str:
+    """The id of a started stream. It lasts across restarts, but not beyond its checkpoint."""
+    metadata = paths.read_text(warehouse.spark, f"{_checkpoint(warehouse, name)}/metadata")
+    return json.loads(metadata)["id"]
+
+
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -52,7 +64,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{warehouse.prefix}{name}")
-        .option("checkpointLocation", f"{warehouse.root}/ctl/streams/{name}")
+        .option("checkpointLocation", _checkpoint(warehouse, name))
         .foreachBatch(apply_batch)
         .trigger(**trigger)
         .start()

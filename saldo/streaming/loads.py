@@ -3,7 +3,9 @@
 Each function starts a query and returns it. For ``every``, see :func:`saldo.streaming.inbox.start`.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,34 @@ from saldo.functions.dates import on_days
 from saldo.operators.skew import join_null_safe
 from saldo.operators.versions import distinct_days
 from saldo.plans.ingest import load_files, load_rows
+from saldo.plans.stages import StageFailed
+from saldo.session import work_tables
+from saldo.sources.batch_log import OverlappingLoad
 from saldo.sources.layouts import EXTRACT_LAYOUTS, Layout
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.inbox import start
 from saldo.tables import POSTING_VALUES, POSTINGS
 
+log = logging.getLogger(__name__)
+
+# The most fingerprints in one broadcast: a hash table of about 200 MB.
+PER_SCAN = 4_000_000
+
+# How often a batch is tried again when other loads keep finishing first.
+RETRIES = 5
+
+
+def _beside_other_loads(load: Callable[[], object]) -> None:
+    for _ in range(RETRIES):
+        try:
+            load()
+            return
+        except StageFailed as failure:
+            if not isinstance(failure.__cause__, OverlappingLoad):
+                raise
+            log.warning("%s; trying again", failure)
+    load()
+
 
 def load_arriving_files(
     warehouse: Warehouse,
@@ -28,23 +53,39 @@ def load_arriving_files(
     """Load and audit a stream of delivered files. The file journal keeps each to exactly once."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        load_files(warehouse, batch, layouts)
+        _beside_other_loads(lambda: load_files(warehouse, batch, layouts))
 
     return start(files, warehouse, "arriving_files", apply_batch, every)
 
 
+def possible_copies(stored: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``stored`` rows whose fingerprint one of the distinct ``postings`` has too.
+
+    The fingerprints are broadcast, in as many scans as their number calls for, so that no stored
+    row is shuffled to be looked at.
+    """
+    fingerprint = F.xxhash64(*POSTING_VALUES)
+    wanted, scans = postings.select(fingerprint.alias("wanted")), 1 + postings.count() // PER_SCAN
+    parts = (F.broadcast(wanted.where(f"pmod(wanted, {scans}) = {n}")) for n in range(scans))
+    found = (stored.join(part, fingerprint == F.col("wanted"), "semi") for part in parts)
+    return reduce(DataFrame.union, found)
+
+
 def append_unseen_postings(warehouse: Warehouse, postings: DataFrame) -> int:
     """Load and audit the first copy of each posting not stored yet, and return their number.
 
-    Copies share their booking day, so only the days of ``postings`` are searched. The search is a
-    semi-join, which for a batch small enough to broadcast scans those days without a shuffle.
+    Copies share their booking day, so only the days of ``postings`` are searched. Values are
+    compared only where fingerprints agree.
     """
-    days = distinct_days(postings)
-    stored = warehouse.read(POSTINGS).where(on_days("oper_date", days))
-    first_copies = postings.groupBy(*POSTING_VALUES).agg(F.min("loaded_at").alias("loaded_at"))
-    seen = join_null_safe(stored, first_copies, POSTING_VALUES, "semi")
-    unseen = join_null_safe(first_copies, seen, POSTING_VALUES, "anti")
-    return load_rows(warehouse, POSTINGS, unseen)
+    with work_tables(warehouse.spark) as store:
+        firsts = store(postings.groupBy(*POSTING_VALUES).agg(F.min("loaded_at").alias("loaded_at")))
+        on_its_days = on_days("oper_date", distinct_days(firsts))
+
+        def unseen() -> DataFrame:
+            seen = possible_copies(warehouse.read(POSTINGS).where(on_its_days), firsts)
+            return join_null_safe(firsts, seen, POSTING_VALUES, "anti")
+
+        return load_rows(warehouse, POSTINGS, unseen)
 
 
 def load_arriving_postings(
@@ -53,6 +94,6 @@ def load_arriving_postings(
     """Append a stream of postings to the detail table, dropping copies however late they come."""
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        append_unseen_postings(warehouse, batch)
+        _beside_other_loads(lambda: append_unseen_postings(warehouse, batch))
 
     return start(postings, warehouse, "arriving_postings", apply_batch, every)

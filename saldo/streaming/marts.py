@@ -3,21 +3,23 @@
 Each function starts a query and returns it. For ``every``, see :func:`saldo.streaming.inbox.start`.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saldo.analytics.turnover import ledger_turnover
 from saldo.functions.accounts import balance_sign
 from saldo.functions.dates import delay_days, hour_start, is_late, month_start
-from saldo.operators.balances import UNITS, balance_spans, balances_on, net_debit, opening_balances
+from saldo.operators.balances import UNITS, balance_spans, balances_before, balances_on, net_debit
 from saldo.operators.turnover import credit_side_turnover
-from saldo.operators.versions import as_of, distinct_days
+from saldo.operators.versions import as_of
 from saldo.periods import Period
-from saldo.session import materialize
+from saldo.session import Store, materialize, work_tables
 from saldo.sources.ledger import Ledger, no_rows
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.inbox import start
+from saldo.streaming.inbox import start, stream_id
 from saldo.streaming.totals import LiveTotals
 from saldo.tables import (
     ACCOUNTS,
@@ -59,12 +61,28 @@ LIVE_ARRIVALS = LiveTotals(
     },
 )
 
-LIVE_TABLES = [
-    live.table for live in (LIVE_TURNOVER, LIVE_BALANCES, LIVE_LEDGER_TURNOVER, LIVE_ARRIVALS)
-]
 
-# Spark numbers a stream's batches from 0.
-BEFORE_FIRST_BATCH = -1
+def _maintain(
+    warehouse: Warehouse,
+    live: LiveTotals,
+    postings: DataFrame,
+    totals_of: Callable[[DataFrame, Store], DataFrame],
+    every: str | None,
+    suffix: str = "",
+) -> StreamingQuery:
+    name = live.stream_name(warehouse) + suffix
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with work_tables(warehouse.spark) as store:
+            live.add(warehouse, totals_of(batch, store), name, stream_id(warehouse, name), batch_id)
+
+    return start(postings, warehouse, name, apply_batch, every)
+
+
+def _of_credited_accounts(rows: DataFrame, batch: DataFrame, store: Store) -> DataFrame:
+    """Stored, a small batch's accounts are broadcast, and the other accounts' rows never move."""
+    credited = store(batch.select(F.col("credit_account_rk").alias("account_rk")).distinct())
+    return rows.join(credited, "account_rk", "semi")
 
 
 def maintain_turnover(
@@ -72,11 +90,10 @@ def maintain_turnover(
 ) -> StreamingQuery:
     """Keep the turnover per day, credit account and currency current in ``LIVE_TURNOVER``."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        totals = credit_side_turnover(ledger.with_postings(batch))
-        LIVE_TURNOVER.merge(warehouse, totals, distinct_days(batch), batch_id)
+    def totals_of(batch: DataFrame, _: Store) -> DataFrame:
+        return credit_side_turnover(ledger.with_postings(batch))
 
-    return start(postings, warehouse, LIVE_TURNOVER.name, apply_batch, every)
+    return _maintain(warehouse, LIVE_TURNOVER, postings, totals_of, every)
 
 
 def maintain_ledger_turnover(
@@ -84,14 +101,11 @@ def maintain_ledger_turnover(
 ) -> StreamingQuery:
     """Keep Form 101's month-to-date turnover current in ``LIVE_LEDGER_TURNOVER``."""
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        credited = batch.select(F.col("credit_account_rk").alias("account_rk")).distinct()
-        accounts = ledger.accounts.join(credited, "account_rk", "semi")
-        totals = ledger_turnover(ledger.with_postings(batch).replacing(ACCOUNTS, accounts))
-        months = distinct_days(batch, month_start("oper_date"))
-        LIVE_LEDGER_TURNOVER.merge(warehouse, totals, months, batch_id)
+    def totals_of(batch: DataFrame, store: Store) -> DataFrame:
+        accounts = _of_credited_accounts(ledger.accounts, batch, store)
+        return ledger_turnover(ledger.with_postings(batch).replacing(ACCOUNTS, accounts))
 
-    return start(postings, warehouse, LIVE_LEDGER_TURNOVER.name, apply_batch, every)
+    return _maintain(warehouse, LIVE_LEDGER_TURNOVER, postings, totals_of, every)
 
 
 def _signs_until_close(spans: DataFrame, period: Period) -> DataFrame:
@@ -120,23 +134,23 @@ def maintain_closing_balances(
 
     A closing balance is linear in the postings. The table starts as it would be without any, and
     each batch adds its signed turnover. The period opens with the balance mart's rows for the day
-    before it, or with the source balances if the mart does not hold that day.
+    before it. If the mart does not hold that day, they are rolled forward from the ledger.
     """
     if period.eve in warehouse.stored_days(BALANCE_MART):
         previous = warehouse.read(BALANCE_MART).where(F.col("on_date") == period.eve)
     else:
-        previous = opening_balances(ledger, period.eve)
-    no_turnover = no_rows(warehouse.spark, TURNOVER_MART)
+        previous = balances_before(ledger, period)
+    no_turnover, suffix = no_rows(warehouse.spark, TURNOVER_MART), f"_{period.end:%Y%m%d}"
     spans = materialize(balance_spans(ledger.accounts, previous, no_turnover, period))
-    if period.end not in warehouse.stored_days(LIVE_BALANCES.table):
-        untouched = balances_on(spans, [period.end])
-        LIVE_BALANCES.merge(warehouse, untouched, [period.end], BEFORE_FIRST_BATCH)
+    untouched = balances_on(spans, [period.end])
+    LIVE_BALANCES.add(warehouse, untouched, f"opening{suffix}", str(period.start), batch_id=0)
     signs = materialize(_signs_until_close(spans, period))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def totals_of(batch: DataFrame, store: Store) -> DataFrame:
         booked = ledger.with_postings(batch).booked_on(period)
-        changes = (
-            as_of(credit_side_turnover(booked), signs, "account_rk", day="on_date")
+        own_signs = _of_credited_accounts(signs, booked.postings, store)
+        return (
+            as_of(credit_side_turnover(booked), own_signs, "account_rk", day="on_date")
             .where(F.isnotnull("sign"))
             .groupBy("account_rk")
             .agg(
@@ -147,19 +161,13 @@ def maintain_closing_balances(
                 ),
             )
         )
-        LIVE_BALANCES.merge(warehouse, changes, [period.end], batch_id)
-
-    name = f"{LIVE_BALANCES.name}_{period.end:%Y%m%d}"
-    return start(postings, warehouse, name, apply_batch, every)
 
-
-def _arrival_month() -> Column:
-    return month_start(F.col("loaded_at").cast("date"))
+    return _maintain(warehouse, LIVE_BALANCES, postings, totals_of, every, suffix)
 
 
 def hourly_arrivals(postings: DataFrame) -> DataFrame:
     """Per hour of arrival, how many postings were late and how far back they reach."""
-    arrival_month = _arrival_month()
+    arrival_month = month_start(F.col("loaded_at").cast("date"))
     return postings.groupBy(arrival_month, hour_start("loaded_at")).agg(
         F.count("*").alias("postings"),
         F.count_if(is_late()).alias("late_postings"),
@@ -173,9 +181,6 @@ def monitor_arrivals(
     warehouse: Warehouse, postings: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_arrivals` current in ``LIVE_ARRIVALS``."""
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        months = distinct_days(batch, _arrival_month())
-        LIVE_ARRIVALS.merge(warehouse, hourly_arrivals(batch), months, batch_id)
-
-    return start(postings, warehouse, LIVE_ARRIVALS.name, apply_batch, every)
+    return _maintain(
+        warehouse, LIVE_ARRIVALS, postings, lambda batch, _: hourly_arrivals(batch), every
+    )

@@ -1,20 +1,28 @@
 """Stored totals that a stream keeps current.
 
-The table itself is the stream's state. No watermark is needed to bound a state store, so a posting
-may come any time late, and a batch reads and rewrites only the days that it touches.
+The table itself is the stream's state, so no watermark is needed and a posting may come any time
+late. A batch appends its own totals and reads nothing stored. Readers add these parts up, and now
+and then the stream folds them together.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import on_days
-from saldo.sources.warehouse import Warehouse
+from saldo.operators.versions import distinct_days
+from saldo.sources.warehouse import BATCH, Warehouse
 from saldo.tables import Field, Table
 
+# After this many batches a stream looks for days to fold.
+FOLD_EVERY = 64
+
+
+class ForeignStream(RuntimeError):
+    """The totals hold the batches of another stream, which this one's numbers say nothing about."""
+
 
 @dataclass(frozen=True)
 class LiveTotals:
@@ -29,32 +37,51 @@ class LiveTotals:
 
     @property
     def table(self) -> Table:
-        fields = (*self.keys, *self.measures, Field("last_batch", "bigint"))
-        return Table("dm", self.name, fields, day_column=self.keys[0].name)
+        fields = (*self.keys, *self.measures)
+        return Table("dm", self.name, fields, self.keys[0].name, loaded=True, batch_log=self.name)
+
+    def _folded(self, parts: DataFrame) -> DataFrame:
+        merged = (f"{how}({field.name}) AS {field.name}" for field, how in self.measures.items())
+        return parts.groupBy(*(key.name for key in self.keys)).agg(*map(F.expr, merged))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.table).drop("last_batch")
+        return self._folded(warehouse.read(self.table))
+
+    def stream_name(self, warehouse: Warehouse) -> str:
+        """A name for the feeding stream's checkpoint that changes with every :meth:`reset`."""
+        return f"{self.name}_{warehouse.batch_log(self.name).latest().first_batch}"
 
-    def merge(
-        self, warehouse: Warehouse, totals: DataFrame, days: Collection[date], batch_id: int
+    def reset(self, warehouse: Warehouse) -> None:
+        """Forget all totals, so that the next stream works through its inbox from the start."""
+        with warehouse.rewrite_batch(self.table) as batch:
+            batch.changes.update(first_batch=batch.number + 1, streams={})
+
+    def add(
+        self, warehouse: Warehouse, totals: DataFrame, stream: str, stream_id: str, batch_id: int
     ) -> None:
-        """Upsert one batch's totals, which all fall on ``days``.
+        """Add the totals of a stream's batch, unless that batch has been added before.
+
+        Raises :class:`ForeignStream` if the stream of that name has lost its checkpoint.
+        """
+        if warehouse.batch_log(self.name).latest().rewrites or (batch_id + 1) % FOLD_EVERY == 0:
+            self.fold(warehouse)
+        with warehouse.load_batch(self.name) as append:
+            known_id, last_added = append.before.streams.get(stream, (stream_id, -1))
+            if known_id != stream_id:
+                raise ForeignStream(f"{stream} has lost its checkpoint; rebuild {self.name}")
+            if batch_id > last_added:
+                append(self.table, totals)
+                append.changes["streams"] = {**append.before.streams, stream: (stream_id, batch_id)}
+
+    def fold(self, warehouse: Warehouse) -> None:
+        """Merge the parts of each day that has very many, or more rows outside its largest than in.
 
-        Each row records the last batch merged into it, so a batch that is applied again after a
-        stop changes only the days that it had not reached.
+        A large, old day with a few late postings is left alone.
         """
-        table = self.table
-        merged = (
-            f"IF(max(last_batch) >= {batch_id}, max_by({field.name}, last_batch), "
-            f"{aggregate}({field.name})) AS {field.name}"
-            for field, aggregate in self.measures.items()
-        )
-        last_batch = F.greatest(F.max("last_batch"), F.lit(batch_id)).alias("last_batch")
-        rows = (
-            warehouse.read(table)
-            .where(on_days(table.day_column, days))
-            .unionByName(totals, allowMissingColumns=True)
-            .groupBy(*(key.name for key in self.keys))
-            .agg(*map(F.expr, merged), last_batch)
-        )
-        warehouse.replace_days(table, rows, days)
+        day = self.table.day_column
+        with warehouse.rewrite_batch(self.table) as batch:
+            parts = warehouse.read_with_origin(self.table)
+            due = F.expr(f"count(*) >= {FOLD_EVERY} OR sum(count) >= 2 * max(count) AS due")
+            sizes = parts.groupBy(day, BATCH).count().groupBy(day).agg(due)
+            if days := distinct_days(sizes.where("due"), day):
+                batch.replace(self.table, self._folded(parts.where(on_days(day, days))), days)

@@ -23,7 +23,8 @@ class Table:
     """A table in one layer of the warehouse.
 
     ``day_column`` is the date by which the table is partitioned. A ``loaded`` table grows by
-    load batches; any other is computed, and is refreshed by replacing whole days.
+    load batches; any other is computed, and is refreshed by replacing whole days. One batch can
+    span the tables that share a ``batch_log``.
     """
 
     layer: str
@@ -31,6 +32,7 @@ class Table:
     fields: tuple[Field, ...]
     day_column: str | None = None
     loaded: bool = False
+    batch_log: str = "loads"
 
     @property
     def columns(self) -> list[str]:
@@ -206,6 +208,18 @@ QUARANTINE = Table(
     loaded=True,
 )
 
+WITHDRAWALS = Table(
+    "ctl",
+    "withdrawn_files",
+    (
+        Field("file_id", "bigint", required=True),
+        Field("target_table", "string"),
+        Field("row_count", "bigint"),
+        Field("withdrawn_at", "timestamp_ntz"),
+    ),
+    loaded=True,
+)
+
 # Staging: input that has arrived but is not loaded yet. The warehouse only reads it.
 
 DELIVERIES = Table(
@@ -239,4 +253,4 @@ REJECTED_ACCOUNTS = Table(
 
 DETAIL_TABLES = (POSTINGS, SOURCE_BALANCES, ACCOUNTS, RATES, CHART)
 CORE_TABLES = (*DETAIL_TABLES, TURNOVER_MART, BALANCE_MART, FORM_101, FORM_101_COPY, LOAD_LOGS)
-CONTROL_TABLES = (FILE_JOURNAL, QUARANTINE, REJECTED_ACCOUNTS)
+CONTROL_TABLES = (FILE_JOURNAL, QUARANTINE, WITHDRAWALS, REJECTED_ACCOUNTS)

@@ -1,8 +1,10 @@
 """The queries that decode delivered files, against the same rules in plain Python."""
 
+import math
 import re
 from collections import defaultdict
-from itertools import pairwise
+from datetime import date, datetime
+from itertools import batched, pairwise
 
 import pytest
 
@@ -19,7 +21,15 @@ from saldo.tables import (
     SOURCE_BALANCES,
 )
 from tests import plain_loader
-from tests.support import assert_matches_sql, assert_same_rows, stored_rows, write_folder
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    delivery,
+    jan,
+    stored_rows,
+    version,
+    write_folder,
+)
 
 EXTRACT_TARGETS = [table.name for table in (CHART, SOURCE_BALANCES, POSTINGS, ACCOUNTS)]
 
@@ -91,6 +101,103 @@ def test_month_close_reports_the_enlarged_tables(spark, data_dir, files, tmp_pat
     assert_matches_sql(copy, write_folder(tmp_path, contents), reports_sql.JANUARY_FORM_101_COPY)
 
 
+def test_closing_february_in_a_new_warehouse_rolls_through_january(spark, odd_dir, tmp_path):
+    files = stored_rows(odd_dir, DELIVERIES)
+    contents = {table: enlarged(odd_dir, files, table) for table in DETAIL_TABLES}
+    copy = reports.month_close(spark, odd_dir, date(2018, 3, 1))
+    assert_matches_sql(copy, write_folder(tmp_path, contents), reports_sql.FEBRUARY_FORM_101_COPY)
+
+
+def test_a_second_close_keeps_january_and_goes_on_from_its_stored_balance(spark, tmp_path):
+    header = "oper_date;credit_account_rk;debet_account_rk;debet_amount\n"
+    late = header + "2018-01-20;1;2;1000\n2018-02-09;1;2;7"
+    contents = {
+        ACCOUNTS: [version(1, jan(1), number="30102")],
+        SOURCE_BALANCES: [(jan(1), 1, None, 10.0)],
+        DELIVERIES: [
+            delivery(1, POSTINGS, header + "2018-01-09;1;2;5"),
+            delivery(2, POSTINGS, late, received_at=datetime(2018, 2, 1)),
+        ],
+    }
+    copy = reports.second_month_close(spark, write_folder(tmp_path, contents))
+    balances = copy.selectExpr("month(to_date)", "balance_in_total", "balance_out_total")
+    assert_same_rows(balances, [(1, 10.0, 15.0), (1, 10.0, 15.0), (2, 15.0, 22.0)])
+
+
+def without_resent(files):
+    """The first delivery of each content for each table, in order of arrival."""
+    firsts = {}
+    for file in sorted(files, key=lambda file: (file["received_at"], file["file_id"])):
+        firsts.setdefault((file["target_table"], file["content"]), file)
+    return list(firsts.values())
+
+
+@pytest.mark.parametrize("query", [loading.withdraw_loaded_files])
+def test_withdrawing_resent_files_equals_never_loading_them(result, files):
+    stored, remaining = result.collect(), without_resent(files)
+    assert len(remaining) < len(files)
+    for table in (POSTINGS, SOURCE_BALANCES, ACCOUNTS, CHART):
+        own = [row for row in stored if row.table_name == table.name]
+        values = [tuple(row[name] for name in table.columns) for row in own]
+        assert_same_rows(values, plain_loader.loaded_rows(remaining, table), tolerance=0)
+
+
+@pytest.mark.parametrize("query", [loading.compact_posting_table])
+def test_compaction_keeps_every_posting_in_one_file_per_day(result, data_dir):
+    rows, stored = result.collect(), stored_rows(data_dir, POSTINGS)
+    assert_same_rows([row[:-2] for row in rows], [tuple(row.values()) for row in stored], 0)
+    weeks = defaultdict(set)
+    for row in rows:
+        weeks[row.oper_date].add(row.loaded_at.isocalendar()[:2])
+    assert all(row.files_before >= len(weeks[row.oper_date]) for row in rows)
+    assert {row.files_after for row in rows} == {1}
+
+
+@pytest.mark.parametrize("query", [reports.consolidate_report_files])
+def test_consolidation_sums_the_last_sound_edit_of_each_file(result, files):
+    last_edits = {}
+    for file in without_resent(files):
+        if file["target_table"] == FORM_101_COPY.name:
+            if (rows := plain_loader.accepted_rows(file)) is not None:
+                last_edits[file["file_name"]] = rows
+    lines = defaultdict(list)
+    for name, rows in last_edits.items():
+        for row in rows:
+            lines[row[:2] + row[3:5]].append((name, row[5:]))
+
+    def unbalanced(amounts):
+        parts = batched((amount or 0 for amount in amounts), 3)
+        return any(abs(total - (rub + val)) > 0.005 for rub, val, total in parts)
+
+    expected = []
+    for line, records in lines.items():
+        names, amounts = zip(*records)
+        known = ([value for value in column if value is not None] for column in zip(*amounts))
+        sums = (math.fsum(values) if values else None for values in known)
+        expected.append((*line, len(set(names)), len(names), sum(map(unbalanced, amounts)), *sums))
+    assert_same_rows(result, expected)
+
+
+def test_guessed_charsets_keep_account_types_and_names_intact(spark, tmp_path):
+    accounts = "data_actual_date;account_rk;char_type\n2018-01-01;1;А\n\n2018-01-01;2;П"
+    chart = "ledger_name;characteristic\nКасса кредитных организаций;А"
+    charsets = ["utf-8", "windows-1251", "koi8-r", "ibm866"]
+    files = [
+        delivery(10 * number + place, table, text.encode(charset))
+        for number, charset in enumerate(charsets)
+        for place, (table, text) in enumerate({ACCOUNTS: accounts, CHART: chart}.items())
+    ]
+    loaded = loading.load_guessed_charsets(spark, write_folder(tmp_path, {DELIVERIES: files}))
+    records = [(0, 1, "А"), (0, 2, "П"), (1, 1, "Касса кредитных организаций")]
+    expected = [
+        (10 * number + place, record, None if charset == "utf-8" else charset, text)
+        for number, charset in enumerate(charsets)
+        for place, record, text in records
+    ]
+    columns = ("file_id", "record_number", "guessed_charset", "nvl(char_type, ledger_name)")
+    assert_same_rows(loaded.selectExpr(*columns), expected)
+
+
 def test_quarantine_names_each_faulty_record(spark, data_dir, files):
     expected = [
         (file["file_id"], number, *fault)

@@ -8,16 +8,19 @@ from saldo.plans import ingest
 from saldo.plans.accounts import merge_account_changes
 from saldo.plans.setup import move_in
 from saldo.plans.stages import StageFailed
-from saldo.sources.deliveries import files_at
+from saldo.sources.file_scans import files_at
 from saldo.sources.layouts import (
     ACCOUNT_FILES,
     ALL_LAYOUTS,
     BALANCE_FILES,
+    CHART_FILES,
     POSTING_FILES,
     RATE_FILES,
+    REPORT_FILES,
 )
 from saldo.tables import (
     ACCOUNTS,
+    BALANCE_MART,
     CHART,
     DELIVERIES,
     FILE_JOURNAL,
@@ -123,7 +126,40 @@ def test_salvaging_loads_sound_records_once_and_keeps_the_text_of_others(spark,
         warehouse.read(QUARANTINE), [(5, 2, "credit_account_rk", "malformed", "2018-01-09;x;2")]
     )
     audit = warehouse.read(LOAD_LOGS).select("log_id", "row_count")
-    assert_same_rows(audit, [(1, 1), (2, 1), (3, 0)])
+    assert_same_rows(audit, [(1, 1), (2, 1)])
+
+
+def test_a_file_salvaged_without_a_faulty_record_is_not_salvaged_again(spark, warehouse, tmp_path):
+    (tmp_path / "report.csv").write_bytes("chapter\nА".encode("utf-8-sig"))
+    files = files_at(spark, [(str(tmp_path), FORM_101_COPY.name)])
+    ingest.load_files(warehouse, files, [REPORT_FILES])
+    assert warehouse.read(FORM_101_COPY).isEmpty()
+    for _ in range(2):
+        ingest.salvage_rejected(warehouse, files, REPORT_FILES)
+    assert_same_rows(warehouse.read(FORM_101_COPY).select("chapter"), [("А",)])
+
+
+def test_a_file_loaded_record_by_record_is_not_loaded_again(spark, warehouse):
+    file = delivery(1, SOURCE_BALANCES, BALANCES)
+    ingest.load_sound_records(warehouse, frame(spark, DELIVERIES, [file]), BALANCE_FILES)
+    load(warehouse, file)
+    assert warehouse.read(SOURCE_BALANCES).count() == 2
+
+
+def test_each_file_of_a_bulk_load_has_its_own_encoding_and_header(warehouse, tmp_path):
+    (tmp_path / "a.csv").write_bytes("ledger_name\nКасса".encode())
+    (tmp_path / "b [1]*.csv").write_bytes("chapter;ledger_name\n;Касса".encode("windows-1251"))
+    (tmp_path / "в%20.csv").write_bytes("LEDGER_NAME\r\nКасса\r\n".encode("utf-16"))
+    ingest.load_csv(warehouse, str(tmp_path), CHART_FILES)
+    assert_same_rows(warehouse.read(CHART), [(None, None, "Касса", None)] * 3)
+
+
+def test_imported_mart_days_add_to_stored_rows_and_can_be_replaced(spark, warehouse, tmp_path):
+    (tmp_path / "mart.csv").write_text("on_date,account_rk\n2018-01-01,1\n2018-01-02,1")
+    for _ in range(2):
+        assert ingest.import_table(warehouse, str(tmp_path), BALANCE_MART) == 2
+    warehouse.replace_days(BALANCE_MART, frame(spark, BALANCE_MART, []), [jan(2)])
+    assert_same_rows(warehouse.read(BALANCE_MART), [(jan(1), 1, None, None)] * 2)
 
 
 @pytest.mark.parametrize("charset", CHARSETS)
@@ -142,9 +178,9 @@ def test_a_bulk_load_without_text_columns(warehouse, tmp_path, charset):
     assert ingest.load_csv(warehouse, str(tmp_path), BALANCE_FILES) == 2
 
 
-def test_a_bulk_load_of_rates_ignores_other_columns(warehouse, tmp_path):
-    header = ",".join(["fault", *RATES.columns])
-    (tmp_path / "rates.csv").write_text(f"{header}\nx,2018-01-09,,11,5.5,036")
+def test_a_bulk_load_of_rates_ignores_other_and_repeated_columns(warehouse, tmp_path):
+    header = ",".join(["fault", *RATES.columns, "code_iso_num"])
+    (tmp_path / "rates.csv").write_text(f"{header}\nx,2018-01-09,,11,5.5,036,999")
     ingest.load_csv(warehouse, str(tmp_path), RATE_FILES)
     assert_same_rows(warehouse.read(RATES), [(jan(9), None, 11, 5.5, "036")])
 

@@ -9,11 +9,12 @@ from saldo.operators.balances import daily_balances
 from saldo.periods import Period
 from saldo.plans import marts, reports
 from saldo.plans.stages import StageFailed
+from saldo.queries import analytics
 from saldo.queries import marts as mart_queries
 from saldo.queries import marts_sql, reports_sql
-from saldo.queries.dates import FEBRUARY, JANUARY, MARCH, REPORT_DATES
+from saldo.queries.dates import FEBRUARY, JANUARY, MARCH, QUARTER, REPORT_DATES
 from saldo.sources.ledger import Ledger
-from saldo.tables import ACCOUNTS, BALANCE_MART, FORM_101, FORM_101_COPY
+from saldo.tables import ACCOUNTS, BALANCE_MART, FORM_101, FORM_101_COPY, SOURCE_BALANCES
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -52,6 +53,26 @@ def test_closing_month_by_month_equals_the_quarter(warehouse, ledger, odd_dir):
     assert_matches_sql(warehouse.read(FORM_101), odd_dir, reports_sql.QUARTER_FORM_101)
 
 
+def test_a_later_day_rolls_on_from_the_opening_day(spark, odd_dir):
+    expected = f"{marts_sql.JANUARY_BALANCES} WHERE on_date = DATE '{jan(15)}'"
+    assert_matches_sql(mart_queries.daily_balance(spark, odd_dir, jan(15)), odd_dir, expected)
+
+
+def test_an_analysis_of_february_agrees_with_that_of_the_quarter(spark, odd_dir):
+    quarter = analytics.balance_workings(spark, odd_dir, QUARTER).collect()
+    expected = [row for row in quarter if row.on_date in FEBRUARY]
+    assert_same_rows(analytics.balance_workings(spark, odd_dir, FEBRUARY), expected)
+
+
+def test_a_ledger_can_open_on_another_day_but_has_no_balances_before_it(spark, warehouse):
+    contents = {ACCOUNTS: [version(1, jan(1))], SOURCE_BALANCES: [(jan(3), 1, None, 5.0)]}
+    ledger = Ledger(ledger_of(spark, contents).read, opening_day=jan(3))
+    with pytest.raises(ValueError, match="opening day"):
+        marts.build_marts(warehouse, ledger, FIRST_DAYS)
+    marts.build_marts(warehouse, ledger, Period.day(jan(5)))
+    assert_same_rows(warehouse.read(BALANCE_MART), [(jan(day), 1, 5.0, 5.0) for day in (3, 4, 5)])
+
+
 def test_spans_expand_to_the_daily_balances(spark, data_dir):
     days = daily_balances(mart_queries.running_balance(spark, data_dir))
     assert_matches_sql(days.select(BALANCE_MART.columns), data_dir, marts_sql.QUARTER_BALANCES)
@@ -85,7 +106,7 @@ def test_a_day_without_accounts_still_counts_as_finished(spark, warehouse):
 
 
 def test_skipping_days_is_refused(warehouse, ledger):
-    marts.store_opening_balances(warehouse, ledger, JANUARY.eve)
+    marts.store_opening_balances(warehouse, ledger)
     with pytest.raises(StageFailed, match="no 2018-01-02"):
         marts.build_marts(warehouse, ledger, Period.day(jan(3)))
     with pytest.raises(StageFailed, match="no 2018-01-31"):

@@ -41,6 +41,7 @@ STATEMENTS = {
     reports.f101_report: reports_sql.JANUARY_FORM_101,
     reports.f101_quarter: reports_sql.QUARTER_FORM_101,
     reports.f101_export_import: reports_sql.JANUARY_FORM_101_COPY,
+    reports.restore_marts_from_csv: reports_sql.RESTORED_MARTS,
     reports.replace_report_period: reports_sql.RESTATED_JANUARY_AND_TIMELY_FEBRUARY,
     reports.f101_report_counted_once: reports_sql.FORM_101_COUNTED_ONCE,
     reports.account_period_summary: reports_sql.ACCOUNT_SUMMARIES,

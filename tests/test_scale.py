@@ -9,21 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.analytics.components import linked_accounts
+from saldo.learning import unusual
+from saldo.operators import graphs
 from saldo.operators.balances import ledger_balance_spans
-from saldo.operators.skew import HotKeys, join_salted, running_totals, serial_numbers
+from saldo.operators.skew import HotKeys, join_salted, most_frequent, running_totals, serial_numbers
 from saldo.operators.turnover import credit_side_turnover
 from saldo.operators.versions import STRETCH_DAYS, timeline
 from saldo.periods import Period
 from saldo.plans.setup import move_in
+from saldo.quality import postings as checks
 from saldo.queries import analytics, lookups, marts, quality, reports
 from saldo.queries.dates import JANUARY
-from saldo.session import shared_folder, work_tables
+from saldo.session import default_setting, materialize, shared_folder, work_tables
 from saldo.sources import paths
 from saldo.sources.deliveries import parse_files
 from saldo.sources.layouts import ALL_LAYOUTS
 from saldo.sources.ledger import Ledger, read_parquet
 from saldo.tables import ACCOUNTS, BALANCE_MART, DELIVERIES, POSTINGS
-from tests.support import frame, jan, posting, version
+from tests.support import frame, jan, posting, version, write_folder
 
 
 def plan_of(rows):
@@ -129,6 +132,71 @@ def test_a_timeline_of_very_many_versions_has_at_most_one_span_per_day(spark):
     assert sorted(spans.collect()) == [(1, day, day, day.toordinal()) for day in days]
 
 
+def test_one_accounts_stray_dates_add_no_spans_for_another(spark):
+    stray = [version(1, date(1700 + year, 1, 1)) for year in range(300)]
+    spans = timeline(frame(spark, ACCOUNTS, [*stray, version(2, jan(5))]), "account_rk")
+    assert spans.where("account_rk = 2").collect() == [(2, jan(5), date.max)]
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    with pytest.raises(ValueError, match="share must lie"):
+        most_frequent("id", 1e-6)
+
+
+def tasks_with(rows, condition):
+    tagged = materialize(rows.withColumn("task", F.spark_partition_id()))
+    return tagged.where(condition).select("task").distinct().count()
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with (
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
+
+
+@pytest.fixture(scope="module")
+def hub_dir(tmp_path_factory):
+    """Half the postings are copies of one, and all accounts are in one ledger account."""
+    spokes = [posting(jan(9), 1 if key % 2 else key, key + 1) for key in range(2, 2000)]
+    postings = [*spokes, *[posting(jan(9), 1, 2)] * 2000, posting(jan(10), 1, 2, -1.0, -1.0)]
+    accounts = [version(key, jan(1), char_type="П", number="40817") for key in range(2001)]
+    return write_folder(tmp_path_factory.mktemp("hub"), {POSTINGS: postings, ACCOUNTS: accounts})
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_bound_sql_joins_the_busy_account_in_several_tasks(spark, hub_dir):
+    assert tasks_with(lookups.bound_sql_query(spark, hub_dir), "credit_account_rk = 1") > 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize(
+    "module, run, key",
+    [
+        (unusual, unusual.posting_scores, "peer_group"),
+        (checks, lambda books: checks.reversal_origins(books.postings), "currency_rk"),
+        (graphs, lambda books: linked_accounts(books.postings), "leader"),
+    ],
+)
+def test_a_hot_key_is_joined_in_several_tasks(spark, hub_dir, monkeypatch, module, run, key):
+    spreads = []
+
+    def watched(rows, lookup, keys, how="inner"):
+        joined = join_salted(rows, lookup, keys, how)
+        if key in keys:
+            commonest, count = joined.groupBy(key).count().orderBy(F.desc("count")).first()
+            spreads.append((count, tasks_with(joined, F.col(key).eqNullSafe(commonest))))
+        return joined
+
+    monkeypatch.setattr(module, "join_salted", watched)
+    ledger = Ledger.from_folder(spark, hub_dir)
+    run(ledger.with_postings(materialize(ledger.postings.repartition(16))))
+    hottest, tasks = max(spreads)
+    assert hottest > 100 and tasks > 1
+
+
 def test_long_chains_scattered_over_many_tasks(spark):
     links = spark.range(60_000).selectExpr("id AS debet_account_rk", "id + 3 AS credit_account_rk")
     sets = linked_accounts(links.repartition(32)).groupBy("component_rk", "component_size").count()

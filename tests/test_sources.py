@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from saldo.functions.csv_text import split_fields, split_records
-from saldo.sources.csv_files import export_csv, inspect_delivery, read_delivery, scan_csv
+from saldo.sources.csv_files import export_csv, open_delivery, scan_csv
 from saldo.sources.jdbc import Database
 from saldo.sources.layouts import Layout
 from saldo.sources.statements import run_statement
@@ -16,6 +16,11 @@ from tests.support import assert_same_rows, failing, frame, jan, sequences, vers
 NOTES = Table("test", "notes", (Field("before", "string"), Field("after", "string")))
 
 
+def exported_rows(spark, folder, table):
+    with open_delivery(spark, str(folder), Layout.of_export(table)) as rows:
+        return rows.collect()
+
+
 def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
     texts = frame(spark, NOTES, [(text, None) for text in sequences('a;"\r\n', 6)])
     fields = f"if(record = '', array(), {split_fields('record', ';')})"
@@ -29,10 +34,8 @@ def test_splitting_agrees_with_the_csv_module_on_every_short_text(spark):
 def test_every_short_text_survives_an_export(spark, tmp_path, line_breaks):
     texts = [*sequences('я ,"\\\t#\0' + line_breaks, 3), "NULL", "007", None]
     export_csv(frame(spark, NOTES, [(text, text) for text in texts]), str(tmp_path))
-    read_back = read_delivery(spark, str(tmp_path), Layout.of_export(NOTES))
+    read_back = exported_rows(spark, tmp_path, NOTES)
     assert_same_rows(read_back, [(text or None, text or None) for text in texts])
-    splittable = inspect_delivery(spark, str(tmp_path), Layout.of_export(NOTES))[1]
-    assert splittable == (not line_breaks)
 
 
 @pytest.mark.parametrize(
@@ -46,7 +49,7 @@ def test_every_short_text_survives_an_export(spark, tmp_path, line_breaks):
 )
 def test_values_survive_an_export_exactly(spark, tmp_path, table, rows):
     export_csv(frame(spark, table, rows), str(tmp_path))
-    read_back = read_delivery(spark, str(tmp_path), Layout.of_export(table)).collect()
+    read_back = exported_rows(spark, tmp_path, table)
     assert sorted(map(tuple, read_back), key=repr) == sorted(rows, key=repr)
 
 
@@ -66,6 +69,13 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert_same_rows(scan_csv(spark, str(tmp_path)), [("0",)])
 
 
+def test_a_failed_export_leaves_the_one_before(spark, tmp_path):
+    export_csv(spark.range(1), str(tmp_path))
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(failing(spark.range(5), "id"), str(tmp_path))
+    assert_same_rows(scan_csv(spark, str(tmp_path)), [("0",)])
+
+
 def test_an_export_leaves_other_files_alone(spark, tmp_path):
     kept = tmp_path / "notes.txt"
     kept.write_text("keep")
@@ -95,6 +105,13 @@ def test_database_appends_add_up(spark):
         assert_same_rows(database.read(spark, "accounts", split_column), rows * 2)
 
 
+def test_clustered_keys_are_read_in_even_parts(spark):
+    database = Database.embedded(spark)
+    database.append(spark.range(800).selectExpr("if(id = 0, 1e12, 8 * id)::bigint AS rk"), "keys")
+    parts = database.read(spark, "keys", "rk").selectExpr("spark_partition_id() AS part")
+    assert max(size for _, size in parts.groupBy("part").count().collect()) < 150
+
+
 def test_a_failed_database_write_raises_and_adds_nothing(spark):
     database, rows = Database.embedded(spark), frame(spark, ACCOUNTS, [version(1, jan(1))])
     database.append(rows, "accounts")

@@ -6,18 +6,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from saldo.operators.turnover import credit_side_turnover
 from saldo.plans.ingest import reconcile_loads
 from saldo.plans.marts import build_marts
 from saldo.queries import analytics_sql, marts_sql, streams_sql
 from saldo.queries.dates import FEBRUARY, JANUARY
+from saldo.session import default_setting
 from saldo.sources.ledger import Ledger
-from saldo.streaming import inbox, loads, marts
+from saldo.streaming import inbox, loads, marts, totals
 from saldo.tables import CHART, DELIVERIES, POSTINGS
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
     delivery,
+    frame,
+    jan,
+    ledger_of,
+    posting,
     reopened,
     stored_rows,
 )
@@ -106,12 +112,60 @@ def test_no_file_is_lost_or_doubled(spark, warehouse, tmp_path):
     assert_same_rows(reconcile_loads(restarted, [CHART]), [(CHART.name, 2, 1, 3, 3)])
 
 
-def test_a_later_month_opens_with_the_stored_balances(spark, warehouse, odd_dir):
+@pytest.mark.parametrize("stored", [True, False])
+def test_a_later_month_opens_with_the_balances_before_it(spark, warehouse, odd_dir, stored):
     ledger = Ledger.from_folder(spark, odd_dir)
-    build_marts(warehouse, ledger, JANUARY)
+    if stored:
+        build_marts(warehouse, ledger, JANUARY)
     postings = inbox.replay(ledger.postings, POSTINGS, "loaded_at")
     running = marts.maintain_closing_balances(warehouse, ledger, postings, FEBRUARY)
     running.awaitTermination()
     assert len(running.recentProgress) == 3
     closing = f"{marts_sql.QUARTER_BALANCES} WHERE on_date = DATE '{FEBRUARY.end}'"
     assert_matches_sql(marts.LIVE_BALANCES.read(warehouse), odd_dir, closing)
+
+
+def add_batch(warehouse, batch_id, *days, stream_id="first"):
+    ledger = ledger_of(warehouse.spark, {POSTINGS: [posting(jan(day), 1, 2) for day in days]})
+    marts.LIVE_TURNOVER.add(warehouse, credit_side_turnover(ledger), "test", stream_id, batch_id)
+
+
+def credits(warehouse):
+    rows = marts.LIVE_TURNOVER.read(warehouse).collect()
+    return sorted((row.on_date.day, row.credit_amount) for row in rows)
+
+
+def test_a_late_posting_leaves_the_stored_files_alone_until_they_are_folded(warehouse):
+    def files():
+        return set(warehouse.read(marts.LIVE_TURNOVER.table).inputFiles())
+
+    add_batch(warehouse, 0, 1, 2)
+    before = files()
+    add_batch(warehouse, 1, 1)
+    assert before < files() and credits(warehouse) == [(1, 2), (2, 1)]
+
+    marts.LIVE_TURNOVER.fold(warehouse)
+    add_batch(warehouse, 1, 1)
+    assert len(files()) == 2 and len(before & files()) == 1
+    assert credits(warehouse) == [(1, 2), (2, 1)]
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused_until_the_totals_are_reset(warehouse):
+    add_batch(warehouse, 0, 1)
+    add_batch(warehouse, 1, 1)
+    with pytest.raises(totals.ForeignStream):
+        add_batch(warehouse, 0, 1, 1, stream_id="second")
+    marts.LIVE_TURNOVER.reset(warehouse)
+    add_batch(warehouse, 0, 1, 1, stream_id="second")
+    add_batch(warehouse, 1, 1, stream_id="second")
+    assert credits(warehouse) == [(1, 3)]
+
+
+def test_the_search_for_copies_shuffles_no_stored_row(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(loads, "PER_SCAN", 2)
+    stored = Ledger.from_folder(spark, odd_dir).postings
+    arriving = stored.limit(5).collect()
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = loads.possible_copies(stored, frame(spark, POSTINGS, arriving))
+        assert {row[:-1] for row in found.collect()} == {row[:-1] for row in arriving}
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()

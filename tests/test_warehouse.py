@@ -1,13 +1,19 @@
 """What the warehouse promises when jobs are repeated, fail, or die halfway."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from saldo.periods import Period
+from saldo.plans.ingest import load_rows
+from saldo.plans.stages import StageFailed
+from saldo.plans.upkeep import compact
+from saldo.sources import paths
+from saldo.sources.batch_log import BatchLog, OverlappingLoad
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import ACCOUNTS, BALANCE_MART, POSTINGS
+from saldo.tables import ACCOUNTS, BALANCE_MART, LOAD_LOGS, POSTINGS
 from tests.support import assert_same_rows, failing, frame, jan, posting, reopened, version
 
 THREE_DAYS = [(jan(day), 1, 1.0, 1.0) for day in (1, 2, 3)]
@@ -79,15 +85,75 @@ def test_a_batch_takes_each_table_once(spark, warehouse):
         append(ACCOUNTS, rows)
 
 
+def accounts(spark, *keys):
+    return frame(spark, ACCOUNTS, [version(key, jan(1)) for key in keys])
+
+
+@pytest.mark.parametrize("winner", [0, 1])
+def test_of_two_overlapping_loads_the_later_to_finish_fails_unseen(spark, warehouse, winner):
+    batches = [each.load_batch() for each in (warehouse, reopened(warehouse))]
+    for key, batch in enumerate(batches):
+        batch.__enter__()(ACCOUNTS, accounts(spark, key))
+    batches[winner].__exit__(None, None, None)
+    with pytest.raises(OverlappingLoad):
+        batches[1 - winner].__exit__(None, None, None)
+
+    with warehouse.load_batch() as append:
+        append(ACCOUNTS, accounts(spark, 2))
+    assert_same_rows(reopened(warehouse).read(ACCOUNTS).select("account_rk"), [(winner,), (2,)])
+
+
+def test_rivals_for_one_marker_have_exactly_one_winner(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        won = list(pool.map(lambda n: paths.publish(spark, f"{tmp_path}/1", str(n)), range(8)))
+    assert won.count(True) == 1
+    assert paths.read_published(spark, f"{tmp_path}/1") == str(won.index(True))
+
+
+def test_the_last_of_many_markers_is_found(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path))
+    for number in range(1, 20):
+        log.publish(log.latest(), last_batch=number)
+        assert BatchLog(spark, str(tmp_path)).latest().last_batch == number
+
+
 def test_rewriting_can_empty_an_earlier_batch(spark, warehouse):
     for account in (1, 2):
         with warehouse.load_batch() as append:
-            append(ACCOUNTS, frame(spark, ACCOUNTS, [version(account, jan(1))]))
-    added = frame(spark, ACCOUNTS, [version(3, jan(1))])
-    warehouse.rewrite(ACCOUNTS, lambda rows: rows.where(F.col("account_rk") != 1), added)
+            append(ACCOUNTS, accounts(spark, account))
+    with warehouse.rewrite_batch(ACCOUNTS) as batch:
+        kept = warehouse.read(ACCOUNTS).where(F.col("account_rk") != 1)
+        batch.replace(ACCOUNTS, kept.union(accounts(spark, 3)))
     assert_same_rows(warehouse.read(ACCOUNTS), [version(2, jan(1)), version(3, jan(1))])
 
 
+def test_compaction_survives_a_stop_in_the_middle_of_its_swap(spark, warehouse, monkeypatch):
+    loads = [[posting(jan(day), load, 2) for day in range(1, load + 1)] for load in (1, 2, 3)]
+    for rows in loads:
+        load_rows(warehouse, POSTINGS, frame(spark, POSTINGS, rows))
+    loaded, audit = sum(loads, []), warehouse.read(LOAD_LOGS).collect()
+    (compact_already,) = (f for f in warehouse.read(POSTINGS).inputFiles() if "=2018-01-03" in f)
+
+    def lose_the_days(table, rows, days):
+        Warehouse.replace_days(warehouse, table, rows.limit(0), days)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(warehouse, "replace_days", lose_the_days)
+    with pytest.raises(KeyboardInterrupt):
+        compact(warehouse, POSTINGS, before=jan(2))
+    restarted = reopened(warehouse)
+    assert_same_rows(restarted.read(POSTINGS), loaded)
+    with pytest.raises(StageFailed, match="being rewritten"):
+        load_rows(restarted, POSTINGS, frame(spark, POSTINGS, loads[0]))
+
+    assert [compact(restarted, POSTINGS) for _ in range(2)] == [2, 0]
+    files = restarted.read(POSTINGS).inputFiles()
+    assert len(files) == 3 and compact_already in files
+    assert_same_rows(restarted.read(LOAD_LOGS), audit)
+    load_rows(restarted, POSTINGS, frame(spark, POSTINGS, loads[0]))
+    assert_same_rows(restarted.read(POSTINGS), loaded + loads[0])
+
+
 def test_two_warehouses_cannot_share_a_prefix(spark, filled, tmp_path):
     with pytest.raises(ValueError, match="another prefix"):
         Warehouse(spark, str(tmp_path), filled.prefix).create(BALANCE_MART)
