@@ -77,6 +77,18 @@ def with_label(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
+def commonest(counts: DataFrame, count: str, most: int) -> DataFrame:
+    """The rows with the greatest ``count``, ``most`` at most; a tie at the cut is left out whole.
+
+    The cut is read off a histogram. A top-k would send ``most`` rows per partition to one task.
+    """
+    histogram = counts.groupBy(count).agg(F.count("*")).orderBy(F.desc(count)).limit(most + 1)
+    for value, rows in histogram.collect():
+        if (most := most - rows) < 0:
+            return counts.where(F.col(count) > value)
+    return counts
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``; inside a lambda Spark would redo it per element."""
     return F.transform(F.array(value), body)[0]

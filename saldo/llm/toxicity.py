@@ -164,12 +164,13 @@ def _train_dictionaries(counts: DataFrame) -> Dictionaries:
         (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - usual)), F.lit(0)
     )
 
-    def best(words: DataFrame, by, limit: int) -> list[str]:
-        chosen = words.orderBy(F.desc(by), "word").limit(limit).select("word").toArrow()
-        return [f" {word} " for word in chosen["word"].to_pylist()]
+    def framed(words: DataFrame) -> list[str]:
+        found = words.toArrow().sort_by([("texts", "descending"), ("word", "ascending")])
+        return [f" {word} " for word in found["word"].to_pylist()]
 
-    telling = best(counts.where(leaning & (surprise >= math.log(tried))), surprise, TOXIC_WORDS)
-    common = best(counts.where(~leaning), "texts", ORDINARY_WORDS)
+    significant = counts.where(leaning & (surprise >= math.log(tried)))
+    telling = framed(significant.orderBy(surprise.desc(), "word").limit(TOXIC_WORDS))
+    common = framed(commonest(counts.where(~leaning), "texts", ORDINARY_WORDS))
     return Dictionaries("".join(telling).encode(), "".join(_look_alikes(telling, common)).encode())
 
 
