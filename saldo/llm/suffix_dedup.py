@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.batches import binary_column, bounds_of, chunks, flat_bytes, list_column
-from saldo.llm.corpus import KEY_TYPE, keep_table, row_key
+from saldo.llm.corpus import KEY_TYPE, hashed, keep_table, row_key
 from saldo.llm.suffix_sort import Stretches, anchored_stretches, compare_bucket
 from saldo.operators.skew import join_salted
 from saldo.session import Store, work_tables
@@ -81,7 +81,7 @@ def _cut_stretches(contents: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, ["key", "start", "before", "bytes"])
 
     schema = f"key {KEY_TYPE}, start bigint, before bigint, bytes binary"
-    return contents.join(wanted, "key").mapInArrow(cut, schema)
+    return contents.join(hashed(wanted), "key").mapInArrow(cut, schema)
 
 
 def _compare(bucket: pa.RecordBatch, window: int, lead: int) -> pa.RecordBatch:
@@ -208,7 +208,7 @@ def remove_repeats(
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")),
             "repeated-spans",
         )
-    return contents.join(spans, "key", "left").mapInArrow(
+    return contents.join(hashed(spans), "key", "left").mapInArrow(
         _cut_spans,
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
         "kept binary",
