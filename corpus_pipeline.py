@@ -40,12 +40,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, packed_ids, decoded_sha256)``: the ids and a digest of their text."""
-    vocabulary = byte_bpe()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        F.expr("length(packed_ids) div 4").alias("n_tokens"),
-        "packed_ids",
-        F.sha2("text", 256).alias("decoded_sha256"),
+    return bpe.round_trip(docs, byte_bpe()).select(
+        "doc_id", "n_tokens", "packed_ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 
 

@@ -8,6 +8,7 @@ only those that it does not know, so the lexicon changes the speed and never the
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ from saldo.llm.transducer import Transducer
 from saldo.session import scratch_folder
 from saldo.sources import paths
 
+ENCODED = "doc_id bigint, token_ids array<int>"
+DECODED = "doc_id bigint, n_tokens bigint, packed_ids binary, text string"
+
+Batches = Iterable[pa.RecordBatch]
+
 
 def word_counts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     """``(word, count)`` for every distinct word that the vocabulary cuts the texts into."""
@@ -54,6 +60,44 @@ def compile_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, size: int = 100_
     return path
 
 
+def _distribute(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None) -> str:
+    """Have every executor, also a later one, fetch the lexicon. Returns its name there."""
+    lexicon = lexicon or compile_lexicon(docs, vocabulary)
+    docs.sparkSession.sparkContext.addFile(lexicon)
+    return posixpath.basename(lexicon)
+
+
+def _encode_batches(batches: Batches, vocabulary: BpeVocabulary, lexicon_name: str) -> Batches:
+    transducer = Transducer.memory_mapped(SparkFiles.get(lexicon_name))
+    for chunk in chunks(batches):
+        words = vocabulary.split(chunk["text"])
+        known, listed = transducer.look_up(words.distinct)
+        spelled = pa.concat_arrays([listed, vocabulary.merge(words.distinct.filter(~known))])
+        place = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
+        ids, by_word = flat_list(spelled.take(place[words.codes]))
+        token_ids = list_column(ids, by_word[words.bounds])
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
+
+
+def _decode_batches(batches: Batches, vocabulary: BpeVocabulary) -> Batches:
+    spellings = pa.concat_arrays([vocabulary.token_bytes, pa.array([b""], pa.large_binary())])
+    for chunk in chunks(batches, "token_ids"):
+        lists = chunk["token_ids"]
+        given = lists.flatten().is_valid().to_numpy(zero_copy_only=False)
+        bounds = bounds_of(given)[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
+        ids = lists.flatten().drop_null().to_numpy().astype("<u4")
+        data, by_token = flat_bytes(spellings.take(ids.clip(max=len(spellings) - 1)))
+        raw = binary_column(data, by_token[bounds]).to_pylist()
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "packed_ids": binary_column(ids.view(np.uint8), 4 * bounds).cast(pa.binary()),
+                "text": [text.decode(errors="replace") for text in raw],
+            }
+        )
+
+
 def encode(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
     """``(doc_id, token_ids)`` for every row, with the ids that the tokenizers library gives.
 
@@ -62,48 +106,27 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = Non
     no ids, and nothing is truncated. Repeated rows and null ids are encoded like any other, other
     columns are ignored, and an empty table gives no rows.
     """
-    lexicon = lexicon or compile_lexicon(docs, vocabulary)
-    docs.sparkSession.sparkContext.addFile(lexicon)
-
-    def encode_batches(batches):
-        transducer = Transducer.memory_mapped(SparkFiles.get(posixpath.basename(lexicon)))
-        for chunk in chunks(batches):
-            words = vocabulary.split(chunk["text"])
-            known, listed = transducer.look_up(words.distinct)
-            spelled = pa.concat_arrays([listed, vocabulary.merge(words.distinct.filter(~known))])
-            place = np.where(known, np.cumsum(known), len(listed) + np.cumsum(~known)) - 1
-            ids, by_word = flat_list(spelled.take(place[words.codes]))
-            token_ids = list_column(ids, by_word[words.bounds])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
-
-    texts = docs.select(document_id(), whole_text())
-    return texts.mapInArrow(encode_batches, "doc_id bigint, token_ids array<int>")
+    name = _distribute(docs, vocabulary, lexicon)
+    return docs.select(document_id(), whole_text()).mapInArrow(
+        lambda batches: _encode_batches(batches, vocabulary, name), ENCODED
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
-    """``(doc_id, packed_ids, text)`` for every row of ``(doc_id, token_ids)``.
+    """``(doc_id, n_tokens, packed_ids, text)`` for every row of ``(doc_id, token_ids)``.
 
     ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, as training files do.
     Special tokens are written out. Null ids are dropped, unknown ones give no text, bytes that
     are not UTF-8 become replacement characters, and a null list counts as empty.
     """
-    spellings = pa.concat_arrays([vocabulary.token_bytes, pa.array([b""], pa.large_binary())])
+    rows = encoded.select(document_id(), F.col("token_ids").cast("array<int>").alias("token_ids"))
+    return rows.mapInArrow(lambda batches: _decode_batches(batches, vocabulary), DECODED)
 
-    def decode_batches(batches):
-        for chunk in chunks(batches, "token_ids"):
-            lists = chunk["token_ids"]
-            given = lists.flatten().is_valid().to_numpy(zero_copy_only=False)
-            bounds = bounds_of(given)[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
-            ids = lists.flatten().drop_null().to_numpy().astype("<u4")
-            data, by_token = flat_bytes(spellings.take(ids.clip(max=len(spellings) - 1)))
-            raw = binary_column(data, by_token[bounds]).to_pylist()
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "packed_ids": binary_column(ids.view(np.uint8), 4 * bounds).cast(pa.binary()),
-                    "text": [text.decode(errors="replace") for text in raw],
-                }
-            )
 
-    rows = encoded.select(document_id(), F.col("token_ids").cast("array<int>").alias("token_ids"))
-    return rows.mapInArrow(decode_batches, "doc_id bigint, packed_ids binary, text string")
+def round_trip(docs: DataFrame, vocabulary: BpeVocabulary, lexicon: str | None = None) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two."""
+    name = _distribute(docs, vocabulary, lexicon)
+    return docs.select(document_id(), whole_text()).mapInArrow(
+        lambda batches: _decode_batches(_encode_batches(batches, vocabulary, name), vocabulary),
+        DECODED,
+    )
