@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.batches import bounds_of, chunks, plain_words, run_starts
-from saldo.llm.corpus import document_id, whole_text
+from saldo.llm.corpus import commonest, document_id, whole_text
 from saldo.session import work_tables
 
 WINDOW_WORDS = 64
