@@ -64,7 +64,7 @@ def is_late() -> Column:
 
 def arrived_before(column: str, day: date) -> Column:
     """Whether a local timestamp lies before the start of ``day``."""
-    return F.col(column) < F.lit(day).cast("timestamp_ntz")
+    return F.col(column) < F.expr(_literal(day)).cast("timestamp_ntz")
 
 
 def report_period(report_date: Column | str) -> list[Column]:

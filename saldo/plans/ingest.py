@@ -127,13 +127,15 @@ def _store_files(
         log.warning("rejected %d of %d files; %s says why", offered - accepted, offered, name)
 
 
-def _audit(warehouse: Warehouse, append: LoadBatch, table: Table, row_count: int) -> int:
+def _audit(
+    warehouse: Warehouse, append: LoadBatch, table: Table, row_count: int, started: datetime
+) -> int:
     """Audit a batch as a single load, and return its id."""
     log_id = append.before.last_log_id + 1
     load = warehouse.spark.sql(
         "SELECT ? AS log_id, ? AS target_table, ? AS row_count", [log_id, table.name, row_count]
     )
-    append(LOAD_LOGS, audit_rows(load, append.started))
+    append(LOAD_LOGS, audit_rows(load, started))
     return log_id
 
 
@@ -141,15 +143,18 @@ def _audit(warehouse: Warehouse, append: LoadBatch, table: Table, row_count: int
 def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame | Callable[[], DataFrame]) -> int:
     """Append typed rows to any table as one audited load, and return how many were written.
 
-    Rows that depend on what is stored should be given as a function: it is called inside the
-    batch, which fails if another load gets in between.
+    Rows that depend on what a loaded table holds should be given as a function: it is called
+    inside the batch, which fails if another load gets in between. A computed table has no batches;
+    its rows appear when their one job commits, and are audited after that.
     """
+    started, make_rows = datetime.now(), rows if callable(rows) else lambda: rows
+    if not table.loaded:
+        row_count = warehouse.write(table, make_rows())["count"]
     with warehouse.load_batch() as append:
-        rows = rows if isinstance(rows, DataFrame) else rows()
-        # A computed table has no batches. Its rows appear when their one job commits.
-        row_count = append(table, rows) if table.loaded else warehouse.write(table, rows)["count"]
+        if table.loaded:
+            row_count = append(table, make_rows())
         if table != LOAD_LOGS:
-            _audit(warehouse, append, table, row_count)
+            _audit(warehouse, append, table, row_count, started)
     return row_count
 
 
@@ -214,7 +219,7 @@ def load_sound_records(
         entry = {
             "loaded": F.lit(True),
             "reason": F.lit(None),
-            "log_id": F.lit(_audit(warehouse, append, layout.table, row_count)),
+            "log_id": F.lit(_audit(warehouse, append, layout.table, row_count, append.started)),
         }
         counts = records.groupBy("file_id").agg(F.count_if(is_sound).alias("row_count"))
         append(FILE_JOURNAL, new.join(counts, "file_id").withColumns(entry))

@@ -3,7 +3,7 @@
 from saldo.periods import Period
 from saldo.queries.common_sql import balances, bucket_sums, marts, statement, turnover, within
 from saldo.queries.dates import FEBRUARY, JANUARY, MARCH, QUARTER, books_until
-from saldo.tables import FORM_101_MEASURES
+from saldo.tables import FORM_101, FORM_101_MEASURES, TURNOVER_MART
 
 _AMOUNTS = ",".join(bucket_sums(measure, measure) for measure in FORM_101_MEASURES)
 
@@ -51,12 +51,13 @@ FEBRUARY_FORM_101_COPY = _copied(statement(marts(books_until(FEBRUARY.end)), _fi
 RESTORED_MARTS = statement(
     marts(JANUARY),
     f"""
-SELECT 'dm_account_turnover_f' AS table_name, * EXCLUDE (currency_rk) FROM turnover
-UNION ALL BY NAME
-SELECT 'dm_account_balance_f' AS table_name, on_date, account_rk, balance_out
-FROM (FROM opening UNION ALL BY NAME FROM balances)
-UNION ALL BY NAME
-SELECT 'dm_f101_round_f' AS table_name, * FROM ({_copied(_filed(JANUARY))})""",
+SELECT table_name, {", ".join(TURNOVER_MART.columns)}, balance_out, {", ".join(FORM_101.columns)}
+FROM (
+    SELECT 'dm_account_turnover_f' AS table_name, * FROM turnover
+    UNION ALL BY NAME SELECT 'dm_account_balance_f' AS table_name, * FROM opening
+    UNION ALL BY NAME SELECT 'dm_account_balance_f' AS table_name, * FROM balances
+    UNION ALL BY NAME SELECT 'dm_f101_round_f' AS table_name, * FROM ({_copied(_filed(JANUARY))})
+)""",
 )
 
 QUARTER_FORM_101 = statement(

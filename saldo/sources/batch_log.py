@@ -43,11 +43,14 @@ class Marker:
 
 
 class BatchLog:
-    """The claims and markers in a folder. Only the last marker is ever read, and none is listed."""
+    """The claims and markers in a folder. Only the last marker is ever read, and none is listed.
+
+    ``last_foreign`` is the sequence number of the latest marker that was published elsewhere.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
-        self._seen = Marker()
+        self._seen, self.last_foreign = Marker(), 0
 
     def latest(self) -> Marker:
         def absent(sequence: int) -> bool:
@@ -61,6 +64,7 @@ class BatchLog:
             last = bisect_left(range(marker.sequence + step), True, known, key=absent) - 1
             text = paths.read_published(self.spark, f"{self.folder}/finished/{last}")
             marker = self._seen = Marker(**json.loads(text))
+            self.last_foreign = last
         return marker
 
     def claim(self, after: Marker) -> int:
@@ -77,3 +81,4 @@ class BatchLog:
         path = f"{self.folder}/finished/{marker.sequence}"
         if not paths.publish(self.spark, path, json.dumps(asdict(marker))):
             raise OverlappingLoad("another load finished while this one ran")
+        self._seen = marker

@@ -72,6 +72,7 @@ class Warehouse:
         self.opening_day = opening_day
         self.batch_log = cache(lambda name: BatchLog(spark, f"{self.root}/ctl/batches/{name}"))
         self._created: set[Table] = set()
+        self._days_listed_at: dict[Table, int] = {}
         if paths.exists(spark, f"{self.root}/ctl/finished_batches"):
             raise ValueError(f"{root} has the layout of version 0.1; move its data to a new folder")
 
@@ -129,7 +130,13 @@ class Warehouse:
         """Like :meth:`read`, with the ``ORIGIN`` columns of a loaded table."""
         if not table.loaded:
             return self.scan_files(table)
-        marker = self.batch_log(table.batch_log).latest()
+        log = self.batch_log(table.batch_log)
+        marker = log.latest()
+        if table.day_column and self._days_listed_at.get(table, 0) < log.last_foreign:
+            # Another process has loaded, perhaps days that this one's catalog does not know.
+            self.create(table)
+            self.spark.catalog.recoverPartitions(self.name(table))
+            self._days_listed_at[table] = marker.sequence
         rows = self.scan_files(table)
         if table.name in marker.rewrites:
             new_rows, days = self._rewritten(table, *marker.rewrites[table.name])

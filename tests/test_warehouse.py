@@ -103,6 +103,13 @@ def test_of_two_overlapping_loads_the_later_to_finish_fails_unseen(spark, wareho
     assert_same_rows(reopened(warehouse).read(ACCOUNTS).select("account_rk"), [(winner,), (2,)])
 
 
+def test_days_that_another_process_has_loaded_are_read(spark, warehouse):
+    for day, loader in enumerate((warehouse, reopened(warehouse)), 1):
+        load_rows(loader, POSTINGS, frame(spark, POSTINGS, [posting(jan(day), 1, 2)]))
+    assert warehouse.read(POSTINGS).count() == 2
+    assert_same_rows(warehouse.read(LOAD_LOGS).select("log_id"), [(1,), (2,)])
+
+
 def test_rivals_for_one_marker_have_exactly_one_winner(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
         won = list(pool.map(lambda n: paths.publish(spark, f"{tmp_path}/1", str(n)), range(8)))
