@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables
 ``documents``, ``labels`` and ``benchmark``. Its result is written to the shared folder and read
 back for the next stage, so a lost executor costs part of one stage at most.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
+last return the columns that they were given, extra ones included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +22,46 @@ from saldo.session import work_tables
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the texts labelled good finds too surprising."""
+    """Drop the documents that a model of the texts labelled good finds too surprising.
+
+    Null and blank texts go too, and a text exactly at its threshold stays. A null language gets
+    the threshold of all together. Repeated rows and rows with a null id are judged like any other.
+    """
     return keep_fluent(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines that many sources share, and drop the documents that had nothing else."""
+    """Cut the lines that many sources share, and drop the documents that had nothing else.
+
+    Null and empty texts stay. A null source counts as none, repeated rows count as one, and rows
+    with a null id are cleaned like any other.
+    """
     return remove_boilerplate(docs, drop_emptied=True)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id.
+
+    Of rows with the same id, the one with the least text stays. Null and empty texts are copies of
+    each other. Rows with a null id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have a twentieth or more of their words from the benchmark."""
+    """Drop the documents that have a twentieth or more of their words from the benchmark.
+
+    The others stay unchanged, null and empty texts among them. Repeated rows and rows with a null
+    id are judged like any other.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, packed_ids, decoded_sha256)``: the ids and a digest of their text."""
+    """``(doc_id, n_tokens, packed_ids, decoded_sha256)``: the ids and a digest of their text.
+
+    Every row gets a result, repeated or not, whatever its id. A null or empty text has no ids.
+    """
     return bpe.round_trip(docs, byte_bpe()).select(
         "doc_id", "n_tokens", "packed_ids", F.sha2("text", 256).alias("decoded_sha256")
     )
