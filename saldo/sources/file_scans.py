@@ -39,7 +39,7 @@ FIRST = -1
 
 @dataclass(frozen=True)
 class ScannedFiles:
-    """``summaries`` has a row per file, and ``records`` one per data record under a sound header.
+    """``summaries`` describe each file once per block; ``records`` are those under a sound header.
 
     A faulty record has a ``reason``, the ``column_name`` at fault, and its ``record_text``.
     """
@@ -57,7 +57,8 @@ class ScannedFiles:
             .agg(F.min_by(message, "record_number").alias("first_fault"))
         )
         reason = f"{rejection(self.layout, 'first_fault')} AS reason"
-        return self.summaries.join(first_faults, "file_id", "left").selectExpr(
+        files = self.summaries.dropDuplicates(["file_id"])
+        return files.join(first_faults, "file_id", "left").selectExpr(
             "file_id", "file_name", "target_table", reason, "records"
         )
 
@@ -302,17 +303,16 @@ def scanned_files(files: DataFrame, layout: Layout, fallback: str) -> Iterator[S
         bound = _with_bound_header(probed, layout)
         blocks = store(bound.observe(seen, F.bool_or("in_order").alias("in_order")))
 
-        one_per_file = blocks.dropDuplicates(["file_id"])
-        summaries = one_per_file.where("NOT in_order")
-        records = lines.join(blocks.where("NOT in_order"), ["file_id", "block"]).selectExpr(
+        summaries = blocks.where("NOT in_order")
+        records = lines.join(summaries, ["file_id", "block"]).selectExpr(
             "*",
             "place + shift AS record_number",
             f"{_without_return(_decoded('bytes', fallback))} AS text",
         )
         checked = _checked(records, layout)
         if seen.get["in_order"]:
-            others = store(one_per_file.where("in_order").select(probed.columns))
-            others, their_records = _read_in_order(lines, others, layout, fallback, store)
+            others = blocks.where("in_order").select(probed.columns).dropDuplicates(["file_id"])
+            others, their_records = _read_in_order(lines, store(others), layout, fallback, store)
             summaries = summaries.unionByName(others)
             checked = checked.union(_checked(their_records, layout))
 
