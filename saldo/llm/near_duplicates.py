@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.batches import bounds_of, chunks, flat_list, list_column, plain_words
-from saldo.llm.corpus import document_id, keep_table, whole_text
+from saldo.llm.corpus import document_id, hashed, keep_table, whole_text
 from saldo.llm.word_sequences import (
     edit_distance_within,
     jaccard,
@@ -92,7 +92,8 @@ def _sketches(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
             columns = [chunk["doc_id"], digests, sizes, _hash_lists(bands)]
             yield pa.record_batch(columns, ["doc_id", "digest", "size", "bands"])
 
-    return texts.mapInArrow(sketch, "doc_id bigint, digest binary, size bigint, bands array<bigint>")
+    schema = "doc_id bigint, digest binary, size bigint, bands array<bigint>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _word_lists(texts: DataFrame) -> DataFrame:
@@ -193,7 +194,7 @@ def _prefixes(texts: DataFrame, settings: OrderMinHash, store: Store) -> DataFra
 
 
 def _remaining_pairs(prefixes: DataFrame, store: Store) -> DataFrame:
-    """The ``(doc_id, partner)`` of different classes with a k-mer that leaves room for each other."""
+    """``(doc_id, partner)`` of different classes, with a k-mer that leaves room for each other."""
     by_class = prefixes.groupBy("kmer", "leader").agg(
         F.count("*").alias("texts"), F.min("size").alias("least")
     )
@@ -228,7 +229,7 @@ def _class_ids(docs: DataFrame, settings: OrderMinHash) -> DataFrame:
 
         buckets = _shared_buckets(placed.where("doc_id = partner"), store)
         outer = store(_with_centres(buckets))
-        words = store(_word_lists(texts.join(buckets, "doc_id", "semi").distinct()))
+        words = store(_word_lists(texts.join(hashed(buckets), "doc_id", "semi").distinct()))
         sizes = ("size", "centre.size")
         alike = F.least(*sizes) >= (settings.similarity - SLACK) * F.greatest(*sizes)
         pairs = outer.where(alike).select("doc_id", F.col("centre.doc_id").alias("partner"))
@@ -266,7 +267,7 @@ def drop_near_duplicates(docs: DataFrame, settings: OrderMinHash = OrderMinHash(
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
     firsts = (
         rows.where("doc_id IS NOT NULL")
-        .join(_class_ids(docs, settings), "doc_id", "anti")
+        .join(hashed(_class_ids(docs, settings)), "doc_id", "anti")
         .withColumn("turn", turn)
         .where("turn = 1")
     )
