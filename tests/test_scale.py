@@ -177,7 +177,7 @@ def test_bound_sql_joins_the_busy_account_in_several_tasks(spark, hub_dir):
     [
         (unusual, unusual.posting_scores, "peer_group"),
         (checks, lambda books: checks.reversal_origins(books.postings), "currency_rk"),
-        (graphs, lambda books: linked_accounts(books.postings), "leader"),
+        (graphs, lambda books: linked_accounts(books.postings.coalesce(2)), "leader"),
     ],
 )
 def test_a_hot_key_is_joined_in_several_tasks(spark, hub_dir, monkeypatch, module, run, key):
