@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from saldo.llm.batches import binary_column, bounds_of, chunks, flat_bytes, flat_list, list_column
 from saldo.llm.bpe_vocabulary import SHORT_WORD, BpeVocabulary
-from saldo.llm.corpus import document_id, whole_text
+from saldo.llm.corpus import commonest, document_id, whole_text
 from saldo.llm.transducer import Transducer
-from saldo.session import scratch_folder
+from saldo.session import scratch_folder, work_tables
 from saldo.sources import paths
 
 ENCODED = "doc_id bigint, token_ids array<int>"
@@ -44,16 +44,11 @@ def word_counts(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
 
 
 def compile_lexicon(docs: DataFrame, vocabulary: BpeVocabulary, size: int = 100_000) -> str:
-    """Compile the ``size`` commonest words into a file in the shared folder; return its path."""
+    """Compile up to ``size`` commonest words into a file in the shared folder; return its path."""
     spark = docs.sparkSession
-    frequent = (
-        word_counts(docs, vocabulary)
-        .where(F.length("word") <= SHORT_WORD)
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
-        .toArrow()["word"]
-        .combine_chunks()
-    )
+    short = word_counts(docs, vocabulary).where(F.length("word") <= SHORT_WORD)
+    with work_tables(spark) as store:
+        frequent = commonest(store(short), "count", size).toArrow()["word"].combine_chunks()
     lexicon = Transducer.compile(zip(frequent.to_pylist(), vocabulary.merge(frequent).to_pylist()))
     path = paths.qualified(spark, scratch_folder(spark, "lexicon") + ".fst")
     paths.write_new(spark, path, lexicon.to_bytes())
