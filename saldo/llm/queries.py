@@ -44,11 +44,9 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every text: its token count, and digests of its ids and decoded text."""
-    vocabulary = byte_bpe(tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), byte_bpe(tokenizer_dir)).select(
         "doc_id",
-        F.expr("length(packed_ids) div 4").alias("n_tokens"),
+        "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
