@@ -8,7 +8,6 @@ new pre-token costs only its characters beyond the longest known prefix, and a k
 from __future__ import annotations
 
 import math
-from collections import deque
 from collections.abc import Mapping
 
 import numpy as np
@@ -30,6 +29,9 @@ SCORE_SCALE, COUNT_BITS = 1_000_000, 32
 # Longer prefixes are seldom shared, so their scores are computed without being stored.
 TRIE_DEPTH = 64
 
+# An edge is keyed by its node times this, plus its code point. Being odd, it spreads the hashes.
+EDGES = 0x110001
+
 
 def _cost(log_probability: float, tokens: int) -> int:
     return (round(-log_probability * SCORE_SCALE) << COUNT_BITS) + tokens
@@ -76,17 +78,20 @@ class UnigramVocabulary:
 
 
 class PrefixTrie:
-    """The pre-tokens met so far. Beyond ``max_nodes`` it starts afresh, which only costs time."""
+    """The pre-tokens met so far. Beyond ``max_nodes`` it starts afresh, which only costs time.
+
+    The counts of whole pre-tokens outlast their nodes, up to the same number.
+    """
 
     def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int) -> None:
         self.vocabulary, self.max_nodes = vocabulary, max_nodes
         self.endings: dict[str, tuple] = {}
+        self.terminal_counts: dict[bytes, int] = {}
         self._clear()
 
     def _clear(self) -> None:
         self.children: dict[int, int] = {}
         self.costs, self.tails = [0], [""]
-        self.terminal_counts: dict[bytes, int] = {}
 
     def count(self, word: bytes) -> int:
         return self.terminal_counts.get(word) or self._insert(word)
@@ -99,22 +104,33 @@ class PrefixTrie:
     def _insert(self, word: bytes) -> int:
         if len(self.costs) > self.max_nodes:
             self._clear()
+        if len(self.terminal_counts) > self.max_nodes:
+            self.terminal_counts.clear()
         children, costs, tails, endings = self.children, self.costs, self.tails, self.endings
-        node, tail, path = 0, "", deque([0], self.vocabulary.longest)
-        for depth, character in enumerate(word.decode()):
-            edge = node << 21 | ord(character)
-            if edge in children:
-                node = children[edge]
-                tail = tails[node]
-                path.append(costs[node])
-                continue
+        text, node, path = word.decode(), 0, [0]
+        for character in text:
+            if not (child := children.get(node * EDGES + ord(character))):
+                break
+            node = child
+            path.append(costs[node])
+
+        depth, tail = len(path) - 1, tails[node]
+        for character in text[depth:]:
             tail += character
             tail, pieces = endings.get(tail) or self._pieces_ending(tail)
-            path.append(min([path[-length] + cost for length, cost in pieces]))
+            best = None
+            for length, cost in pieces:
+                cost += path[-length]
+                if best is None or cost < best:
+                    best = cost
+            path.append(best)
             if depth < TRIE_DEPTH:
-                node = children[edge] = len(costs)
-                costs.append(path[-1])
+                children[node * EDGES + ord(character)] = len(costs)
+                node, depth = len(costs), depth + 1
+                costs.append(best)
                 tails.append(tail)
+            else:
+                del path[: -self.vocabulary.longest]
         tokens = path[-1] % (1 << COUNT_BITS)
         if len(word) <= TRIE_DEPTH:
             self.terminal_counts[word] = tokens
