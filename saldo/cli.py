@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from saldo.functions.charsets import FALLBACK_CHARSET
-from saldo.learning.charsets import guess_single_byte_charsets
+from saldo.learning.charsets import with_guessed_charsets
 from saldo.operators.turnover import METHODS
 from saldo.periods import OPENING_DAY, Period
 from saldo.plans import accounts, ingest, marts, reports, setup, upkeep
@@ -91,7 +91,7 @@ METHOD = option("--method", choices=METHODS, default="credit-side", help="how tu
 FILES = (
     option("--file", type=_file_source, action="append", default=[], metavar="TABLE=PATH"),
     option("--deliveries", metavar="FOLDER", help="a folder that holds extract_files.parquet"),
-    option("--guess-charsets", action="store_true", help="learn each delivery's 8-bit charset"),
+    option("--guess-charsets", action="store_true", help="learn each file's 8-bit charset"),
 )
 DATABASE = (
     option("connection", type=Path, help="a JSON file with the JDBC url and its properties"),
@@ -107,12 +107,10 @@ def _period(args: Args) -> Period:
 
 def _files(warehouse: Warehouse, args: Args) -> DataFrame:
     files = files_at(warehouse.spark, args.file)
-    if not args.deliveries:
-        return files
-    delivered = read_deliveries(warehouse.spark, args.deliveries)
-    if args.guess_charsets:
-        delivered = delivered.join(guess_single_byte_charsets(delivered), "file_id", "left")
-    return files.unionByName(delivered, allowMissingColumns=True)
+    if args.deliveries:
+        delivered = read_deliveries(warehouse.spark, args.deliveries)
+        files = files.unionByName(delivered, allowMissingColumns=True)
+    return with_guessed_charsets(files) if args.guess_charsets else files
 
 
 def _database(args: Args) -> Database:

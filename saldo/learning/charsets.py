@@ -6,13 +6,15 @@ letters on different bytes.
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import ASSET, LIABILITY
 from saldo.functions.charsets import BYTEWISE, FALLBACK_CHARSET, detect_encoding
 from saldo.learning.splits import split_by_id
 from saldo.session import materialize, scratch_folder, write_table
+from saldo.sources.file_scans import byte_lines
 
 # The bytes that differ between charsets: the zeros of UTF-16 and everything above ASCII.
 TELLING_BYTES = [0, *range(128, 256)]
@@ -29,25 +31,51 @@ SINGLE_BYTE_CHARSETS = (FALLBACK_CHARSET, "koi8-r", "ibm866")
 KNOWN_TEXTS = (ASSET, LIABILITY, "".join(map(chr, range(ord("а"), ord("я") + 1))))
 
 
+def _telling_bytes(content: str) -> Column:
+    return F.regexp_extract_all(F.decode(content, BYTEWISE), F.lit(r"[\x00\x80-\xff]"), 0)
+
+
 def _byte_shares(files: DataFrame) -> DataFrame:
     """The files with a byte above 127, with each telling byte's share as ``features``."""
-    one_character_per_byte = F.decode("content", BYTEWISE)
-    telling = F.regexp_extract_all(one_character_per_byte, F.lit(r"[\x00\x80-\xff]"), 0)
-    rows = files.where(one_character_per_byte.rlike(r"[\x80-\xff]")).select(
-        "file_id", "declared_charset", "split", telling.alias("bytes")
+    rows = files.where(F.decode("content", BYTEWISE).rlike(r"[\x80-\xff]")).select(
+        "file_id", "declared_charset", "split", _telling_bytes("content").alias("bytes")
     )
     counter = CountVectorizerModel.from_vocabulary(list(map(chr, TELLING_BYTES)), "bytes", "counts")
     shares = Normalizer(p=1.0, inputCol="counts", outputCol="features")
     return shares.transform(counter.transform(rows)).drop("bytes", "counts")
 
 
+def _scanned_byte_shares(files: DataFrame) -> DataFrame:
+    """The same ``features`` for the files on disk that are not UTF-8, counted split by split."""
+    is_valid = F.is_valid_utf8(F.col("bytes").cast("string")).alias("is_valid")
+    counts = (
+        byte_lines(files)
+        .select("file_id", is_valid, "bytes")
+        .select("file_id", "is_valid", F.explode(_telling_bytes("bytes")).alias("byte"))
+        .groupBy("file_id", "byte")
+        .agg(F.count("*").alias("count"), F.bool_and("is_valid").alias("is_valid"))
+        .groupBy("file_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("byte", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+            F.bool_and("is_valid").alias("is_valid"),
+        )
+    )
+    shares = F.transform(
+        F.lit(list(map(chr, TELLING_BYTES))),
+        lambda byte: F.zeroifnull(F.try_element_at("counts", byte)) / F.col("total"),
+    )
+    return counts.where("NOT is_valid").select("file_id", array_to_vector(shares).alias("features"))
+
+
 def predict_charsets(files: DataFrame) -> DataFrame:
     """``(file_id, split, predicted_charset)`` for each file that is not plain ASCII.
 
     The model is naive Bayes over byte shares, fitted to the ``train`` files. Charsets are weighted
     equally, so a rare one is recognised as well as a common one.
     """
-    return _fit_and_predict(files.select("*", split_by_id("file_id", "declared_charset")))
+    split = split_by_id("file_id", "declared_charset")
+    return _fit_and_predict(_byte_shares(files.select("*", split)))
 
 
 def guess_single_byte_charsets(files: DataFrame) -> DataFrame:
@@ -55,7 +83,13 @@ def guess_single_byte_charsets(files: DataFrame) -> DataFrame:
 
     Beside the labelled files, the model learns how each charset spells the ``KNOWN_TEXTS``, so it
     can also name one that no sender has labelled yet.
+
+    A file comes with its ``content`` or, at any size, with its ``path``. A marked file on disk may
+    get a guess too, which a load ignores.
     """
+    spark = files.sparkSession
+    optional = spark.createDataFrame([], "content binary, declared_charset string, path string")
+    files = files.unionByName(optional.limit(0), allowMissingColumns=True)
     label, split = F.col("declared_charset"), split_by_id("file_id", "declared_charset")
     undecided = (
         files.where(detect_encoding(F.col("content")) == FALLBACK_CHARSET)
@@ -67,14 +101,20 @@ def guess_single_byte_charsets(files: DataFrame) -> DataFrame:
         for charset in SINGLE_BYTE_CHARSETS
         for text in KNOWN_TEXTS
     )
-    spark = files.sparkSession
-    guesses = _fit_and_predict(undecided.union(spark.sql(f"VALUES {known}"))).dropna()
-    guesses = guesses.selectExpr("file_id", "predicted_charset AS guessed_charset")
-    return write_table(guesses, scratch_folder(spark, "charsets"))
+    shares = _byte_shares(undecided.union(spark.sql(f"VALUES {known}")))
+    if not (on_disk := files.where(F.isnotnull("path"))).isEmpty():
+        shares = shares.unionByName(_scanned_byte_shares(on_disk), allowMissingColumns=True)
+    guesses = _fit_and_predict(shares).selectExpr("file_id", "predicted_charset AS guessed_charset")
+    return write_table(guesses.dropna(), scratch_folder(spark, "charsets"))
+
+
+def with_guessed_charsets(files: DataFrame) -> DataFrame:
+    """The files with their ``guessed_charset``, which a load prefers to its fallback."""
+    return files.join(guess_single_byte_charsets(files), "file_id", "left")
 
 
-def _fit_and_predict(files: DataFrame) -> DataFrame:
-    rows = materialize(_byte_shares(files))
+def _fit_and_predict(shares: DataFrame) -> DataFrame:
+    rows = materialize(shares)
     training = rows.where("split = 'train'")
     sizes = dict(training.groupBy("declared_charset").count().limit(MAX_CHARSETS + 1).collect())
     if len(sizes) > MAX_CHARSETS:

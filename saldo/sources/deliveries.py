@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.charsets import FALLBACK_CHARSET, decode_text, detect_encoding, enable_decoding
@@ -53,15 +53,16 @@ def record_fields(record: str, layouts: Sequence[Layout] = ALL_LAYOUTS) -> str:
     return _by_separator(layouts, split_fields, record)
 
 
-def with_text(files: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
-    """Add each file's ``encoding`` and decoded ``text``.
+def single_byte_charset(files: DataFrame, fallback: str) -> Column:
+    """What a file is in unless it is Unicode: its ``guessed_charset``, or else the fallback."""
+    guessed = ["guessed_charset"] if "guessed_charset" in files.columns else []
+    return F.coalesce(*guessed, F.lit(fallback))
 
-    A file's own ``guessed_charset``, if it has one, takes the place of the fallback.
-    """
+
+def with_text(files: DataFrame, fallback: str = FALLBACK_CHARSET) -> DataFrame:
+    """Add each file's ``encoding`` and decoded ``text``."""
     enable_decoding(files.sparkSession)
-    content, charset = F.col("content"), F.lit(fallback)
-    if "guessed_charset" in files.columns:
-        charset = F.coalesce("guessed_charset", charset)
+    content, charset = F.col("content"), single_byte_charset(files, fallback)
     return files.withColumns(
         {"encoding": detect_encoding(content, charset), "text": decode_text(content, charset)}
     )

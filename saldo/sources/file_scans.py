@@ -25,7 +25,13 @@ from saldo.functions.csv_text import leaves_quote_open, split_fields
 from saldo.operators.skew import join_salted
 from saldo.session import Store, cached, work_tables
 from saldo.sources import paths
-from saldo.sources.deliveries import bind_names, fault_message, record_checks, rejection
+from saldo.sources.deliveries import (
+    bind_names,
+    fault_message,
+    record_checks,
+    rejection,
+    single_byte_charset,
+)
 from saldo.sources.layouts import ARRIVAL_COLUMN, Layout
 
 UTF_16 = ("utf-16le", "utf-16be")
@@ -98,11 +104,12 @@ def files_at(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFra
     )
 
 
-def _byte_lines(files: DataFrame, locations: Sequence[str]) -> DataFrame:
+def byte_lines(files: DataFrame) -> DataFrame:
     """``(file_id, block, line, place, bytes)``, where a block is one task's part of a file.
 
     Within a block, ``line`` rises with every line, and ``place`` by 1 with each that is not empty.
     """
+    locations = [path for (path,) in files.select("path").collect()]
     ids = files.select("uri", "file_id")
     scan = files.sparkSession.read.text(list(map(paths.literal_pattern, locations)), lineSep="\n")
     return (
@@ -124,9 +131,9 @@ def _byte_lines(files: DataFrame, locations: Sequence[str]) -> DataFrame:
     )
 
 
-def _decoded(line: str, fallback: str) -> str:
+def _decoded(line: str) -> str:
     """SQL for the text of a line of a file that is not in UTF-16."""
-    return f"if(encoding = '{fallback}', decode({line}, '{fallback}'), make_valid_utf8({line}))"
+    return f"if(startswith(encoding, 'utf-'), make_valid_utf8({line}), decode({line}, encoding))"
 
 
 def _without_return(text: str) -> str:
@@ -163,13 +170,14 @@ def _probe(lines: DataFrame, files: DataFrame, layout: Layout, fallback: str) ->
     marks = " ".join(f"WHEN opening = X'{BYTE_ORDER_MARKS[e].hex()}' THEN '{e}'" for e in UTF_16)
     # The scan drops a UTF-8 byte-order mark and counts a line feed after the last line too.
     encoding = f"""CASE {marks} WHEN unscanned IN (2, 3) THEN 'utf-8-bom'
-        WHEN NOT is_utf8 THEN '{fallback}' ELSE 'utf-8' END"""
+        WHEN NOT is_utf8 THEN charset ELSE 'utf-8' END"""
     # A carriage return at the very end of a file is text, not part of a line end.
     in_order = f"encoding IN {UTF_16} OR continued OR unended AND closing = X'0D'"
     return (
-        files.join(blocks, "file_id", "left")
+        files.withColumn("charset", single_byte_charset(files, fallback))
+        .join(blocks, "file_id", "left")
         .selectExpr(
-            *("file_id", "file_name", "target_table", "received_at", "block"),
+            *("file_id", "file_name", "target_table", "received_at", "charset", "block"),
             f"sum(filled) {so_far} - filled - first_place AS shift",
             f"sum(filled) {whole} - 1 AS records",
             f"sum(lines - filled) {whole} > 0 AS has_empty_line",
@@ -182,8 +190,8 @@ def _probe(lines: DataFrame, files: DataFrame, layout: Layout, fallback: str) ->
         )
         .selectExpr("*", f"{encoding} AS encoding", "unscanned IN (-1, 2) AS unended")
         .selectExpr(
-            "* EXCEPT (first_filled, opening, closing, continued, is_utf8, unscanned)",
-            f"{_without_return(_decoded('first_filled', fallback))} AS first_record",
+            "* EXCEPT (first_filled, opening, closing, continued, is_utf8, charset, unscanned)",
+            f"{_without_return(_decoded('first_filled'))} AS first_record",
             f"({in_order}) IS TRUE AS in_order",
         )
     )
@@ -201,14 +209,14 @@ def _joined(pieces: DataFrame, opens: Column) -> DataFrame:
     )
 
 
-def _text_lines(lines: DataFrame, fallback: str) -> DataFrame:
+def _text_lines(lines: DataFrame) -> DataFrame:
     """``(file_id, encoding, line, text)``: the decoded lines, each with its own line end."""
     in_order = Window.partitionBy("file_id").orderBy("line")
     is_unended = F.col("unended") & F.lead("line").over(in_order).isNull()
     ended = F.concat("bytes", F.when(is_unended, F.lit(b"")).otherwise(F.lit(b"\n")))
     pieces = lines.withColumn("bytes", ended)
     is_wide, is_little = F.col("encoding").isin(*UTF_16), F.col("encoding") == UTF_16[0]
-    narrow = pieces.where(~is_wide).withColumn("text", F.expr(_decoded("bytes", fallback)))
+    narrow = pieces.where(~is_wide).withColumn("text", F.expr(_decoded("bytes")))
 
     # In UTF-16 the byte 0A is a line feed only beside a zero byte in the same pair.
     odd_start = (F.sum(F.length("bytes")).over(in_order) - F.length("bytes")) % 2 == 1
@@ -228,7 +236,7 @@ def _text_lines(lines: DataFrame, fallback: str) -> DataFrame:
     return wide.union(narrow.select(wide.columns))
 
 
-def _records_in_order(lines: DataFrame, layout: Layout, fallback: str) -> DataFrame:
+def _records_in_order(lines: DataFrame, layout: Layout) -> DataFrame:
     """``(file_id, record_number, text)``, the header being record 0. Empty lines are included."""
     in_order = Window.partitionBy("file_id").orderBy("line")
     # A line ends inside quotes or outside whatever it began in, or keeps that state, or flips it.
@@ -238,7 +246,7 @@ def _records_in_order(lines: DataFrame, layout: Layout, fallback: str) -> DataFr
     flips = F.sum((F.col("outside") > F.col("inside")).cast("int")).over(in_order)
     settled = F.when(F.col("outside") == F.col("inside"), F.col("outside").cast("int") + flips)
     states = (
-        _text_lines(lines, fallback)
+        _text_lines(lines)
         .withColumns({"outside": from_outside, "inside": from_inside})
         .withColumns({"flips": flips, "settled": settled})
         .withColumn("settled", F.last("settled", ignorenulls=True).over(in_order))
@@ -276,11 +284,11 @@ def _checked(records: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _read_in_order(
-    lines: DataFrame, files: DataFrame, layout: Layout, fallback: str, store: Store
+    lines: DataFrame, files: DataFrame, layout: Layout, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The files with their true header and counts, and their records beside those."""
     own_lines = lines.join(files.select("file_id", "encoding", "unended"), "file_id")
-    records = store(_records_in_order(own_lines, layout, fallback))
+    records = store(_records_in_order(own_lines, layout))
     counts = records.groupBy("file_id").agg(
         F.max("record_number").alias("records"), F.expr("bool_or(text = '') AS has_empty_line")
     )
@@ -297,8 +305,7 @@ def scanned_files(files: DataFrame, layout: Layout, fallback: str) -> Iterator[S
     """Parse files from :func:`files_at` that are all meant for the layout's table."""
     spark = files.sparkSession
     enable_decoding(spark)
-    locations = [path for (path,) in files.select("path").collect()]
-    with work_tables(spark) as store, cached(_byte_lines(files, locations)) as lines:
+    with work_tables(spark) as store, cached(byte_lines(files)) as lines:
         probed, seen = _probe(lines, files, layout, fallback), Observation()
         bound = _with_bound_header(probed, layout)
         blocks = store(bound.observe(seen, F.bool_or("in_order").alias("in_order")))
@@ -307,12 +314,12 @@ def scanned_files(files: DataFrame, layout: Layout, fallback: str) -> Iterator[S
         records = lines.join(summaries, ["file_id", "block"]).selectExpr(
             "*",
             "place + shift AS record_number",
-            f"{_without_return(_decoded('bytes', fallback))} AS text",
+            f"{_without_return(_decoded('bytes'))} AS text",
         )
         checked = _checked(records, layout)
         if seen.get["in_order"]:
             others = blocks.where("in_order").select(probed.columns).dropDuplicates(["file_id"])
-            others, their_records = _read_in_order(lines, store(others), layout, fallback, store)
+            others, their_records = _read_in_order(lines, store(others), layout, store)
             summaries = summaries.unionByName(others)
             checked = checked.union(_checked(their_records, layout))
 

@@ -87,3 +87,23 @@ def test_a_failed_stage_gives_a_failing_exit_code(saldo, caplog):
 def test_a_ready_made_query_needs_no_warehouse(spark, odd_dir, capsys):
     assert main(["query", "report_periods", odd_dir]) == 0
     assert "prev_date" in capsys.readouterr().out
+
+
+def test_files_on_disk_load_in_their_guessed_charsets(spark, saldo, tmp_path):
+    texts = {
+        "md_account_d": FILES["md_account_d"],
+        "md_ledger_account_s": 'ledger_account;ledger_name\n20202;"Касса кредитных\nорганизаций"',
+    }
+    charsets, sources = ("windows-1251", "koi8-r", "ibm866", "utf-8", "utf-16"), []
+    for table, text in texts.items():
+        for charset in charsets:
+            (tmp_path / f"{table}-{charset}.csv").write_bytes(text.encode(charset))
+        sources += ["--file", f"{table}={tmp_path}/{table}-*.csv"]
+    assert saldo("load-files", "--guess-charsets", *sources) == 0
+
+    statement = (
+        "SELECT char_type FROM md_account_d UNION ALL SELECT ledger_name FROM md_ledger_account_s"
+    )
+    assert saldo("sql", statement, "--csv", f"{tmp_path}/out") == 0
+    found = sorted(text for (text,) in scan_csv(spark, f"{tmp_path}/out").collect())
+    assert found == ["А"] * 5 + ["Касса кредитных\nорганизаций"] * 5
