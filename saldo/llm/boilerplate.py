@@ -4,6 +4,9 @@ A line that one site repeats may be that site's content; a line on many sites is
 or footer. Each line's sites are counted by a HyperLogLog sketch, which has a fixed size and merges
 map-side, so a line on a third of all pages costs no more than another. Only the lines whose
 estimate is too near the threshold to decide are counted exactly.
+
+An article that many sites mirror is on many sites too, but cutting its lines would erase every
+copy. A widespread line therefore goes only if it also stands in many different texts.
 """
 
 from pyspark.sql import DataFrame
@@ -62,18 +65,26 @@ def widespread_lines(
     return possible.where(certain).withColumn("exact", F.lit(False)).unionByName(counted)
 
 
+def _in_many_texts(lines: DataFrame, min_texts: int) -> DataFrame:
+    """The occurrences of those ``lines`` that ``min_texts`` different texts or more have."""
+    texts = lines.groupBy("line_hash").agg(F.count_distinct("key.text_hash").alias("n_texts"))
+    return join_salted(lines, texts.where(F.col("n_texts") >= min_texts), ["line_hash"], "semi")
+
+
 def remove_boilerplate(
     docs: DataFrame,
     site: str = "source",
     min_sites: int = MIN_SITES,
     precision: int = PRECISION,
     drop_emptied: bool = False,
+    min_texts: int | None = None,
 ) -> DataFrame:
     """``docs``, with all their columns, without the lines that ``min_sites`` sites or more have.
 
-    Lines end at ``\\n`` and are compared without their outer white space. Every occurrence goes,
-    so a text that so many sites mirror whole is left blank; ``drop_emptied`` drops such rows.
-    ``n_chars``, if present, follows the text.
+    Such a line must also stand in ``min_texts`` different texts, by default as many as
+    ``min_sites``, so a text that is merely mirrored stays whole. Lines end at ``\\n`` and are
+    compared without their outer white space. Every occurrence goes, which leaves a text of nothing
+    else blank; ``drop_emptied`` drops such rows. ``n_chars``, if present, follows the text.
 
     Blank lines, and null or empty texts, stay as they are. A null site counts as no site, though
     its documents are cleaned too. Repeated rows add no site and all stay, as do rows with a null
@@ -82,7 +93,8 @@ def remove_boilerplate(
     with work_tables(docs.sparkSession) as store:
         lines = store(site_lines(docs, site))
         shared = widespread_lines(lines, min_sites, precision)
-        found = join_salted(lines.drop("site"), shared, ["line_hash"], "semi")
+        found = store(join_salted(lines.drop("site"), shared, ["line_hash"], "semi"))
+        found = _in_many_texts(found, min_sites if min_texts is None else min_texts)
         removed = found.groupBy("key").agg(F.collect_set("place").alias("removed"))
         rows = with_findings(docs, keep_table(removed, "boilerplate"))
 

@@ -38,13 +38,14 @@ DOCUMENTS_WITHOUT_BOILERPLATE = r"""
 WITH lines AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM (
-        SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line,
+        SELECT doc_id, source, md5(text) AS digest, unnest(string_split(text, chr(10))) AS line,
             generate_subscripts(string_split(text, chr(10)), 1) AS place
         FROM documents
     )
 ), judged AS (
-    SELECT *, content != '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS shared
-    FROM lines
+    SELECT *, content != '' AND count(DISTINCT source) OVER alike >= 10
+        AND count(DISTINCT digest) OVER alike >= 10 AS shared
+    FROM lines WINDOW alike AS (PARTITION BY content)
 ), cleaned AS (
     SELECT doc_id,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT shared), '') AS remaining

@@ -30,6 +30,18 @@ def test_only_emptied_documents_are_dropped(spark):
     assert set(result) == {0, 1, 3, 4, 5, 6}
 
 
+def test_a_mirrored_article_loses_only_the_lines_that_other_texts_have_too(spark):
+    mirrors = [(10 + n, "headline\nstory\nAccept cookies", "aa", f"mirror{n}") for n in range(5)]
+    docs = documents(spark, PAGES + mirrors)
+
+    def remaining(**options):
+        cleaned = remove_boilerplate(docs, min_sites=3, drop_emptied=True, **options)
+        return [row.text for row in cleaned.where("doc_id >= 10").collect()]
+
+    assert remaining() == ["headline\nstory"] * 5
+    assert remaining(min_texts=1) == []
+
+
 def test_a_coarse_sketch_still_decides_exactly_at_the_threshold(spark):
     spreads = [1, 20, *range(190, 211), 1000]
     pages = [
