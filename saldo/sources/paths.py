@@ -92,6 +92,16 @@ def temporary_folder(
             file_system.delete(location, True)
 
 
+@contextmanager
+def finished_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new name beside ``path``; what the block writes there then takes ``path`` whole."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".unfinished-{uuid.uuid4().hex[:12]}")
+    yield draft.toString()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{draft.toString()} could not become {path}")
+
+
 def write_new(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file, failing if it is already there."""
     file_system, location = _locate(spark, path)
