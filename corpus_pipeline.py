@@ -6,8 +6,13 @@ back for the next stage, so a lost executor costs part of one stage at most.
 
 Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
 last return the columns that they were given, extra ones included, whatever their names.
+
+As a script, ``spark-submit corpus_pipeline.py TABLES OUTPUT`` calls :func:`run_into`.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +23,10 @@ from saldo.llm.decontamination import decontaminate
 from saldo.llm.near_duplicates import drop_near_duplicates
 from saldo.llm.perplexity import keep_fluent
 from saldo.llm.queries import byte_bpe
-from saldo.session import work_tables
+from saldo.session import session_builder, work_tables, write_table
+from saldo.sources import paths
+
+log = logging.getLogger(__name__)
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +41,7 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that many sources share, and drop the documents that had nothing else.
 
+    A text that many sources mirror keeps its own lines, so that the next stage can keep one copy.
     Null and empty texts stay. A null source counts as none, repeated rows count as one, and rows
     with a null id are cleaned like any other.
     """
@@ -84,3 +93,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return keep_table(last(spark, docs, sf_dir), name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's table as ``output/<stage>`` and log its size.
+
+    A table gets that name only once it is complete, and a stage that has one is skipped, so after
+    a stop the same call goes on where it was. The input must not change meanwhile; an ``output``
+    begun from another folder raises ``ValueError``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    source, marker = paths.qualified(spark, sf_dir), f"{output}/_source"
+    if not paths.exists(spark, marker):
+        paths.publish(spark, marker, source)
+    if (begun := paths.read_published(spark, marker)) != source:
+        raise ValueError(f"{output} was begun from {begun}")
+    for name, stage in STAGES:
+        table = f"{output}/{name}"
+        if not paths.exists(spark, table):
+            with paths.finished_folder(spark, table) as draft:
+                write_table(stage(spark, docs, sf_dir), draft)
+        docs = spark.read.parquet(table)
+        log.info("%s: %d documents", name, docs.count())
+    return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and tokenize a corpus.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="where each stage's table goes; a rerun skips those done")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run_into(session_builder().getOrCreate(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
