@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -16,6 +17,8 @@ def test_every_stages_decisions_reach_the_token_ids(spark, tmp_path):
         # Only without its footer is the first document near enough to this one.
         f"{clean[0]} kalo",
         f"{prose(61)} {question}",
+        # Mirrored on more sites than it takes to make a line boilerplate.
+        *[clean[2]] * 12,
     ]
     texts = [f"{text}\n{footer}" if n % 3 == 0 else text for n, text in enumerate(clean)] + planted
     tables = {
@@ -32,3 +35,24 @@ def test_every_stages_decisions_reach_the_token_ids(spark, tmp_path):
     for row, text in zip(result, clean):
         assert np.frombuffer(row.packed_ids, "<u4").tolist() == library.encode(text).ids
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    for folder in ("corpus", "another"):
+        documents(spark, ["a", "b", "c"]).write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+    started = []
+
+    def keeping(name, condition):
+        return name, lambda spark, docs, folder: started.append(name) or docs.where(condition)
+
+    def run(second_condition, folder="corpus"):
+        stages = [keeping("first", "doc_id > 0"), keeping("second", second_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, f"{tmp_path}/{folder}", f"{tmp_path}/output")
+
+    with pytest.raises(Exception, match="stopped"):
+        run("doc_id = 1 OR assert_true(text = 'b', 'stopped') IS NULL")
+    assert [row.text for row in run("doc_id > 1").collect()] == ["c"]
+    assert started == ["first", "second", "second"]
+    with pytest.raises(ValueError, match="begun from"):
+        run("true", "another")
