@@ -31,6 +31,9 @@ CONTAMINATED_PERCENT = 5
 BROADCAST_BYTES = 256 << 20
 ENTRY_BYTES = 48
 
+# The most that a window adds to the table of openings: an entry with a list of one length.
+OPENING_BYTES = ENTRY_BYTES + 32
+
 
 def _words() -> Column:
     lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
@@ -49,6 +52,36 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFra
     )
 
 
+def _runs(docs: DataFrame, windows: DataFrame, lengths: list[int], broadcast: bool) -> DataFrame:
+    """``(key, start, window)`` for the documents' runs of words that could be among ``windows``.
+
+    Short items make windows of many ``lengths``. A broadcast table tells which of them can follow
+    the first few words, so each place is looked up once. Without it every length is tried, since a
+    shuffled lookup would carry a text's words along with each of its places.
+    """
+    shortest = min(lengths, default=1)
+
+    def opening(words: str, start: Column | int) -> Column:
+        return F.xxhash64(*(F.col(words)[start + step] for step in range(shortest)))
+
+    start, size = F.col("start"), F.size("words")
+    starts = docs.select(row_key(), _words()).withColumn(
+        "start", F.explode(places(size - shortest + 1))
+    )
+    if broadcast:
+        openings = windows.groupBy(opening("window", 0).alias("opening")).agg(
+            F.collect_set(F.size("window")).alias("lengths")
+        )
+        starts = starts.join(F.broadcast(openings), opening("words", start) == F.col("opening"))
+    else:
+        starts = starts.withColumn("lengths", F.lit(lengths).cast("array<int>"))
+    return (
+        starts.withColumn("length", F.explode("lengths"))
+        .where(start + F.col("length") <= size)
+        .select("key", "start", F.slice("words", start + 1, "length").alias("window"))
+    )
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, size: int, broadcast_bytes: int) -> DataFrame:
     """``(key, hit_words, item_ids)`` for the documents in which some window occurs."""
     windows = keep_table(benchmark_windows(benchmark, size), "benchmark-windows")
@@ -59,17 +92,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, size: int, broadcast_bytes: int
         F.collect_set(F.size("window")),
     ).first()
     hashes = windows.select(F.xxhash64("window").alias("hash"))
+    scanned = _runs(docs, windows, lengths, count * OPENING_BYTES <= broadcast_bytes)
     if count * ENTRY_BYTES <= broadcast_bytes:
         hashes = F.broadcast(hashes)
     if count * ENTRY_BYTES + (text_bytes or 0) <= broadcast_bytes:
         windows = F.broadcast(windows)
 
-    scanned = (
-        docs.select(row_key(), _words())
-        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-        .withColumn("start", F.explode(places(F.size("words") - F.col("length") + 1)))
-        .select("key", "start", F.slice("words", F.col("start") + 1, "length").alias("window"))
-    )
     likely = scanned.join(hashes, F.xxhash64("window") == F.col("hash"), "semi")
     # A window that a text repeats is verified once.
     grouped = likely.groupBy("key", "window").agg(F.collect_set("start").alias("starts"))
@@ -104,8 +132,9 @@ def contamination(
     ``hit_words`` are 0-based places, and ``item_ids`` the items found, as sorted strings. A
     document is contaminated if at least ``percent`` of its words, and at least one, are hit.
 
-    Every window of every text is looked up in a broadcast set of the benchmark's hashes, and only
-    what is found there is compared word by word. A side over ``broadcast_bytes`` is shuffled.
+    Every run of words that opens like a window is looked up in a broadcast set of the benchmark's
+    hashes, and only what is found there is compared word by word. A side over ``broadcast_bytes``
+    is shuffled, with the same result.
 
     A null text, in either table, has no words. An item with a null id hits words but is not
     listed, and a repeated id is listed once. Repeated documents and null ids each get their row,
