@@ -106,7 +106,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without the lines that ten sources or more have."""
+    """The documents without the lines that ten sources and ten different texts or more have."""
     return remove_boilerplate(read_table(spark, data_dir, "documents"))
 
 
