@@ -66,12 +66,17 @@ def with_new_text(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(document.alias("document")).select("document.*")
 
 
+def distinct_labels(labels: DataFrame, name: str) -> DataFrame:
+    """The ``(doc_id, <name>)`` without nulls, each once, so that a repeat multiplies no join."""
+    return labels.select("doc_id", name).dropna().distinct()
+
+
 def with_label(docs: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """The documents that have a non-null label ``name``, as ``(doc_id, text, <name>)``.
 
     Up to ``BROADCAST_LABELS`` labels are broadcast, so that no text is shuffled.
     """
-    known = labels.select("doc_id", name).dropna()
+    known = distinct_labels(labels, name)
     if known.count() <= BROADCAST_LABELS:
         known = F.broadcast(known)
     return docs.select("doc_id", "text").join(known, "doc_id")

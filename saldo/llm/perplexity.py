@@ -169,8 +169,13 @@ def _verdicts(
     scored = perplexities(docs, train_language_model(training, order))
     scored = scored.withColumn("doc_id", F.col("key.doc_id"))
 
-    unseen = scored.where(_calibrates(F.col("key")) & F.col("perplexity").isNotNull())
-    unseen = unseen.join(trusted.select("doc_id"), "doc_id", "semi")
+    # Each text counts once, or a large group of copies would itself be the quantile.
+    unseen = (
+        scored.where(_calibrates(F.col("key")) & F.col("perplexity").isNotNull())
+        .join(trusted.select("doc_id"), "doc_id", "semi")
+        .groupBy("lang", "key.text_hash")
+        .agg(F.min("perplexity").alias("perplexity"))
+    )
     # Rounded, the values are so few that their exact quantile merges map-side in bounded memory.
     limit = tolerance * F.exp(F.percentile(F.round(F.log("perplexity"), 3), quantile))
     limits = keep_table(
@@ -199,7 +204,8 @@ def classify_by_perplexity(
 
     The trusted texts are all those whose ``quality`` in ``labels`` is 1. Four fifths train the
     model. A language's threshold is ``tolerance`` times the ``quantile`` of the perplexities of
-    its other trusted texts, and a document is kept up to and including that threshold.
+    its other trusted texts, copies counting once, and a document is kept up to and including that
+    threshold. A repeated label counts once.
 
     A null or rare ``lang`` gets the threshold of all languages together. Without trusted texts
     there is no threshold, and every text with a word is kept. A null or blank text has no

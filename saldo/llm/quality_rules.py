@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.llm.corpus import document_id, let, places, whole_text
+from saldo.llm.corpus import distinct_labels, document_id, let, places, whole_text
 from saldo.llm.decision_list import DecisionList, learn_decision_list
 from saldo.session import work_tables
 
@@ -111,10 +111,11 @@ def _fails_base_rules() -> Column:
 def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> DecisionList:
     """Learn which documents have ``quality`` 0, from all labelled ones that pass the base rules.
 
-    Null labels and null ids are skipped. Without poor examples there are no rules.
+    Null labels and null ids are skipped, and a repeated label counts once. Without poor examples
+    there are no rules.
     """
     examples = statistics.where(~_fails_base_rules()).join(
-        labels.select("doc_id", "quality"), "doc_id"
+        distinct_labels(labels, "quality"), "doc_id"
     )
     with work_tables(statistics.sparkSession) as store:
         stored = store(examples.select(*RATIOS, "quality"))
