@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from saldo.llm import bpe, queries
-from saldo.llm.batches import flat_list, list_column
+from saldo.llm.batches import CHUNK_SIZE, flat_list, list_column
 from saldo.llm.bpe_vocabulary import BpeVocabulary
 from saldo.llm.corpus import read_table
 from saldo.llm.transducer import Transducer
@@ -33,6 +33,15 @@ def library_ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
+def encode_here(texts, vocabulary, monkeypatch):
+    """What a task makes of one batch with an empty lexicon, in this process."""
+    monkeypatch.setattr(bpe.SparkFiles, "get", str)
+    monkeypatch.setattr(Transducer, "memory_mapped", lambda _: Transducer.compile([]))
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    encoded = pa.Table.from_batches(bpe._encode_batches([batch], vocabulary, "lexicon"))
+    return encoded["token_ids"].to_pylist()
+
+
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_splitting_and_merging_equal_the_library(vocabulary, library, texts):
@@ -49,6 +58,39 @@ def test_long_words_merge_like_short_ones(vocabulary, library, alphabet, length)
     assert vocabulary.merge(pa.array([word.encode()])).to_pylist() == [library_ids(library, word)]
 
 
+def test_a_merge_ranks_only_its_neighbouring_pairs_again(library, monkeypatch):
+    vocabulary = queries.byte_bpe()
+    word, ranked, rank = "international" * 3, [], vocabulary.pairs.get_indexer
+
+    def watched(pairs):
+        ranked.extend(pairs)
+        return rank(pairs)
+
+    monkeypatch.setattr(vocabulary.pairs, "get_indexer", watched)
+    assert vocabulary.merge(pa.array([word.encode()])).to_pylist() == [library_ids(library, word)]
+    assert len(ranked) <= 3 * len(word)
+
+
+def test_a_word_in_several_chunks_is_merged_once(vocabulary, library, monkeypatch):
+    text, merged, merge = " spellbinding" * (CHUNK_SIZE // 13), [], BpeVocabulary.merge
+
+    def watched(self, words):
+        merged.extend(words.to_pylist())
+        return merge(self, words)
+
+    monkeypatch.setattr(BpeVocabulary, "merge", watched)
+    assert encode_here([text] * 3, vocabulary, monkeypatch) == [library_ids(library, text)] * 3
+    assert merged == [b" spellbinding"]
+
+
+@pytest.mark.parametrize("pool_bytes", [1, 100_000, 1 << 30])
+def test_ids_do_not_depend_on_how_chunks_are_pooled(vocabulary, library, monkeypatch, pool_bytes):
+    texts = [*(text or "" for text in ODD_TEXTS), *(f"row {n % 999}" for n in range(20_000))]
+    monkeypatch.setattr(bpe, "POOL_BYTES", pool_bytes)
+    expected = [library_ids(library, text) for text in texts]
+    assert encode_here(texts, vocabulary, monkeypatch) == expected
+
+
 SHORT_WORDS = st.text("ab\0", max_size=5).map(str.encode)
 
 

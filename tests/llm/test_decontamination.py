@@ -62,3 +62,12 @@ def test_removal_of_documents_and_spans(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     (row,) = contamination(documents(spark, ["some words"]), benchmark(spark, [])).collect()
     assert tuple(row) == (0, 2, 0, [], [], False)
+
+
+def test_a_shared_opening_is_no_hit_and_every_ascii_separator_splits(spark):
+    words = prose(1, 13).split()
+    texts = [" ".join([*words[:12], "other"]), *(chr(code).join(words) for code in range(130))]
+    items = [(1, " ".join(words))]
+    result = by_id(contamination(documents(spark, texts), benchmark(spark, items)))
+    for number, text in enumerate(texts):
+        assert tuple(result[number]) == (number, *brute_force(text, items, 13))
