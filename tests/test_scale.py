@@ -1,10 +1,13 @@
 """The shapes of plans, and the tools that keep a hot key from filling one task."""
 
 import re
+import tracemalloc
 from collections import Counter
 from datetime import date, timedelta
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -203,6 +206,32 @@ def test_long_chains_scattered_over_many_tasks(spark):
     assert sorted(sets.collect()) == [(first, 20_001, 20_001) for first in range(3)]
 
 
+def test_a_task_reduces_millions_of_links_in_bounded_memory(spark, monkeypatch):
+    links = spark.range(1).selectExpr("id AS one", "id AS other")
+    monkeypatch.setattr(type(links), "mapInArrow", lambda _, task, schema: task)
+    task, draw = graphs._forests(links, 0), np.random.default_rng(1)
+    ends = (draw.integers(1000, size=(2, 10_000)) for _ in range(250))
+    batches = (pa.record_batch([*pairs, *pairs], list("abcd")) for pairs in ends)
+    tracemalloc.start()
+    try:
+        stars = pa.Table.from_batches(task(batches))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
+    assert stars.to_pydict() == {"node": list(range(1000)), "root": [0] * 1000}
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_chains_longer_than_a_task_may_hold(spark, monkeypatch, copies):
+    monkeypatch.setattr(graphs, "LINKS_PER_FOREST", 700)
+    links = spark.range(3000 * copies, numPartitions=1).selectExpr(
+        f"id div {copies} AS debet_account_rk", f"id div {copies} + 3 AS credit_account_rk"
+    )
+    sets = linked_accounts(links).groupBy("component_rk", "component_size").count()
+    assert sorted(sets.collect()) == [(first, 1001, 1001) for first in range(3)]
+
+
 def test_work_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     with work_tables(spark) as store:
         (file,) = store(spark.range(1, numPartitions=1)).inputFiles()
