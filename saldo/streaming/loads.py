@@ -5,7 +5,6 @@ Each function starts a query and returns it. For ``every``, see :func:`saldo.str
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from saldo.operators.skew import join_null_safe
 from saldo.operators.versions import distinct_days
 from saldo.plans.ingest import load_files, load_rows
 from saldo.plans.stages import StageFailed
-from saldo.session import work_tables
+from saldo.session import Store, materialize, work_tables
 from saldo.sources.batch_log import OverlappingLoad
 from saldo.sources.layouts import EXTRACT_LAYOUTS, Layout
 from saldo.sources.warehouse import Warehouse
@@ -25,8 +24,11 @@ from saldo.tables import POSTING_VALUES, POSTINGS
 
 log = logging.getLogger(__name__)
 
-# The most fingerprints in one broadcast: a hash table of about 200 MB.
-PER_SCAN = 4_000_000
+# The most blocks in the filter that a scan is given: a broadcast of some tens of megabytes.
+PER_SCAN = 500_000
+
+# The 64-bit words of a block, each with the places in a fingerprint that choose its two bits.
+BLOCK_WORDS = {"low": (28, 34), "middle": (40, 46), "high": (52, 58)}
 
 # How often a batch is tried again when other loads keep finishing first.
 RETRIES = 5
@@ -58,31 +60,39 @@ def load_arriving_files(
     return start(files, warehouse, "arriving_files", apply_batch, every)
 
 
-def possible_copies(stored: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``stored`` rows whose fingerprint one of the distinct ``postings`` has too.
+def possible_copies(
+    stored: DataFrame, postings: DataFrame, store: Store = materialize
+) -> DataFrame:
+    """All ``stored`` rows that are copies of ``postings``, and some that are not.
 
-    The fingerprints are broadcast, in as many scans as their number calls for, so that no stored
-    row is shuffled to be looked at.
+    The postings' fingerprints are folded into a Bloom filter, which is broadcast so that the
+    stored rows it rules out are never shuffled. Its size is bounded: a batch of many millions
+    lets more rows through instead of taking more memory.
     """
-    fingerprint = F.xxhash64(*POSTING_VALUES)
-    wanted, scans = postings.select(fingerprint.alias("wanted")), 1 + postings.count() // PER_SCAN
-    parts = (F.broadcast(wanted.where(f"pmod(wanted, {scans}) = {n}")) for n in range(scans))
-    found = (stored.join(part, fingerprint == F.col("wanted"), "semi") for part in parts)
-    return reduce(DataFrame.union, found)
+    fingerprint = f"xxhash64({', '.join(POSTING_VALUES)})"
+    block = f"pmod({fingerprint}, {PER_SCAN})"
+    masks = {
+        word: " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {n}) & 63))" for n in places)
+        for word, places in BLOCK_WORDS.items()
+    }
+    words = (F.expr(f"bit_or({mask}) AS {word}") for word, mask in masks.items())
+    bloom = store(postings.groupBy(F.expr(f"{block} AS block")).agg(*words))
+    all_set = " AND ".join(f"({word} | {mask}) = {word}" for word, mask in masks.items())
+    return stored.join(F.broadcast(bloom), F.expr(f"block = {block} AND {all_set}"), "semi")
 
 
 def append_unseen_postings(warehouse: Warehouse, postings: DataFrame) -> int:
     """Load and audit the first copy of each posting not stored yet, and return their number.
 
     Copies share their booking day, so only the days of ``postings`` are searched. Values are
-    compared only where fingerprints agree.
+    compared only for the :func:`possible_copies`.
     """
     with work_tables(warehouse.spark) as store:
         firsts = store(postings.groupBy(*POSTING_VALUES).agg(F.min("loaded_at").alias("loaded_at")))
         on_its_days = on_days("oper_date", distinct_days(firsts))
 
         def unseen() -> DataFrame:
-            seen = possible_copies(warehouse.read(POSTINGS).where(on_its_days), firsts)
+            seen = possible_copies(warehouse.read(POSTINGS).where(on_its_days), firsts, store)
             return join_null_safe(firsts, seen, POSTING_VALUES, "anti")
 
         return load_rows(warehouse, POSTINGS, unseen)

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from saldo.operators.turnover import credit_side_turnover
 from saldo.plans.ingest import reconcile_loads
@@ -169,3 +170,23 @@ def test_the_search_for_copies_shuffles_no_stored_row(spark, odd_dir, monkeypatc
         found = loads.possible_copies(stored, frame(spark, POSTINGS, arriving))
         assert {row[:-1] for row in found.collect()} == {row[:-1] for row in arriving}
     assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_batch_is_deduplicated_exactly_with_a_bounded_broadcast(warehouse, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def watched(rows):
+        sizes.append(rows.count())
+        return broadcast(rows)
+
+    def append(keys):
+        postings = frame(warehouse.spark, POSTINGS, [posting(jan(9), key, key) for key in keys])
+        return loads.append_unseen_postings(warehouse, postings)
+
+    assert append(range(300)) == 300
+    monkeypatch.setattr(loads, "PER_SCAN", 10)
+    monkeypatch.setattr(F, "broadcast", watched)
+    assert append([*range(200, 500), 499]) == 200
+    assert 0 < sum(sizes) <= 10
+    stored = warehouse.read(POSTINGS).collect()
+    assert sorted(row.credit_account_rk for row in stored) == list(range(500))
